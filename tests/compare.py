@@ -1,7 +1,6 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
 import math
-from collections.abc import Mapping
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +9,9 @@ from pyspark.sql import DataFrame
 from tickloom.sources.inputs import table_path
 from tickloom.sources.schemas import INPUT_TABLES
 
+# Vectors are 32-bit, so engines that add in another order may round an entry the other way.
+FROM_FLOAT_VECTORS = {"vector", "distance", "similarity"}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each input table."""
@@ -36,7 +38,7 @@ def close(actual, expected, tolerance: float = 1e-9) -> bool:
     return actual == expected
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table, tolerances: Mapping[str, float] | None = None) -> None:
+def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The same rows in any order, on the columns that ``expected`` has."""
     found = actual.select(expected.column_names).toArrow()
     assert found.num_rows == expected.num_rows
@@ -47,6 +49,6 @@ def assert_same_table(actual: DataFrame, expected: pa.Table, tolerances: Mapping
     for name in expected.column_names:
         if found[name].equals(expected[name]):
             continue
-        tolerance = (tolerances or {}).get(name, 1e-9)
+        tolerance = 1e-6 if name in FROM_FLOAT_VECTORS else 1e-9
         for i, (a, e) in enumerate(zip(found[name].to_pylist(), expected[name].to_pylist())):
             assert close(a, e, tolerance), f"{name} is {a}, not {e}, in {found.slice(i, 1).to_pylist()}"

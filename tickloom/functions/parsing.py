@@ -28,8 +28,7 @@ def parse_json(text: str, data_type: str) -> Column:
     """The value of a text that is exactly one JSON document of the given type.
 
     ``from_json`` ignores whatever follows the first value, so the text is parsed as the head of a list that
-    must end in our own ``null``. The result is a one-row generator, which keeps filters on it from being
-    pushed down as further copies of the parse.
+    must end in our own ``null``. The result is a one-row generator, so filters on it do not parse again.
     """
     parsed = f"from_json(concat('[', {text}, ',null]'), 'ARRAY<{data_type}>', {_STRICT_JSON})"
     return F.expr(f"explode(transform(array({parsed}), p -> IF(size(p) = 2 AND p[1] IS NULL, p[0], NULL)))")

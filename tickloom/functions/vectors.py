@@ -18,10 +18,10 @@ def mean(terms: Sequence[str]) -> Column:
     return F.expr(f"({' + '.join(terms)}) / {len(terms)}D")
 
 
-def deviation(terms: Sequence[str], centre: str) -> Column:
-    """The population standard deviation of ``terms``, given their mean."""
+def variance(terms: Sequence[str], centre: str) -> Column:
+    """The population variance of ``terms``, given their mean."""
     squares = " + ".join(f"pow({term} - {centre}, 2)" for term in terms)
-    return F.expr(f"sqrt(({squares}) / {len(terms)}D)")
+    return F.expr(f"({squares}) / {len(terms)}D")
 
 
 def zscores(terms: Sequence[str], centre: str, scale: str) -> Column:

@@ -45,12 +45,12 @@ def compute_signals(
     if max_candles is not None:
         history = checkpoint(newest_candles(usable_candles(history), max_candles))
     split = HistorySplit(history, shape)
-    index = PatternIndex(split.train_patterns, SIGNAL_FACTS)
+    index = PatternIndex(split.train_patterns, NEIGHBOURS, SIGNAL_FACTS)
     extent = spark.sql(f"SELECT {index.size}L AS index_size").withColumn("cutoff", split.cutoff)
     cutoff = export_json(extent, f"{output}/split").select(iso_time("cutoff")).first()[0]
     log.info("training ends at %s and gives an index of %d patterns", cutoff, index.size)
     table = SnapshotTable(spark, f"{output}/signals", schemas.SIGNALS)
-    table.replace(summarize_matches(index.search(split.test_queries, NEIGHBOURS, point_in_time=True)))
+    table.replace(summarize_matches(index.search(split.test_queries, point_in_time=True)))
     return table.read()
 
 

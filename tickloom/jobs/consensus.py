@@ -17,6 +17,33 @@ from tickloom.sources.messages import MessageLog, decode_messages
 from tickloom.sources.tables import AppendTable, SnapshotTable
 
 
+class _Engine:
+    """One portfolio's decisions, published orders, log of sent and refused entries, and open positions."""
+
+    def __init__(self, spark: SparkSession, path: str, portfolio_id: int, terms: Terms):
+        self._spark, self._portfolio_id, self._terms = spark, portfolio_id, terms
+        self.decisions = AppendTable(spark, f"{path}/decisions", schemas.DECISIONS)
+        self.orders = MessageLog(spark, f"{path}/orders")
+        self.trade_log = AppendTable(spark, f"{path}/trade_log", schemas.TRADE_LOG)
+        self.positions = SnapshotTable(spark, f"{path}/positions", schemas.POSITIONS)
+
+    def act_on_stored_decisions(self) -> None:
+        version, held = self.decisions.last_version(), self.positions.read()
+        if version == self.positions.last_version():
+            return
+        decisions = self.decisions.read_batch(version).withColumn("portfolio_id", F.expr(f"{self._portfolio_id}L"))
+        eventful = decisions.where("wants_entry OR wants_exit OR refused")
+        tracked = checkpoint(positions.track_positions(eventful, held=held))
+        orders = positions.place_orders(tracked, f"consensus/{self._portfolio_id}", self._terms)
+        entries = positions.trade_log_entries(orders, positions.refused_entries(tracked, self._terms))
+        concurrently(
+            self._spark,
+            lambda: self.orders.publish(positions.order_requests(orders), version),
+            lambda: self.trade_log.append(entries, version),
+        )
+        self.positions.replace(positions.advance_positions(held, decisions, orders), version)
+
+
 def trade_on_consensus(
     spark: SparkSession,
     ticks: str,
@@ -32,34 +59,22 @@ def trade_on_consensus(
 ) -> DataFrame:
     """Decide the minutes not yet decided, publish the orders that follow, and return all orders so far.
 
-    A run stores its decisions first and its positions last. One that stops in between is finished from the
-    stored decisions by the next, so orders, log and positions agree even if the inputs have grown meanwhile.
+    A run stores its decisions first and its positions last. One that stopped in between is first finished
+    from its stored decisions, so orders, log and positions agree even if the inputs have grown meanwhile.
     """
-    decided = AppendTable(spark, f"{output}/decisions", schemas.DECISIONS)
-    order_log = MessageLog(spark, f"{output}/orders")
-    trade_log = AppendTable(spark, f"{output}/trade_log", schemas.TRADE_LOG)
-    saved = SnapshotTable(spark, f"{output}/positions", schemas.POSITIONS)
-    version, held = saved.next_version(), saved.read()
+    engine = _Engine(spark, output, portfolio_id, terms)
+    engine.act_on_stored_decisions()
 
     context = signal_context(
         PriceClock(read_archive(spark, ticks)),
         read_source(spark, signals, schemas.SIGNAL_FEED),
         read_source(spark, narratives, schemas.NARRATIVES),
     )
+    gated = entry_gates(context, read_source(spark, gate_status, schemas.GATE_STATUS), thresholds, limits, terms)
+    due = gated.join(engine.positions.read(), "pair", "left").where("decided_through IS NULL OR ts > decided_through")
     if until is not None:
-        context = context.where(F.col("ts") <= until)
-    due = context.join(held, "pair", "left").where("decided_through IS NULL OR ts > decided_through")
-    gated = entry_gates(due, read_source(spark, gate_status, schemas.GATE_STATUS), thresholds, limits, terms)
-    decided.append(consensus_intents(gated, thresholds), version)
+        due = due.where(F.col("ts") <= until)
+    engine.decisions.append(consensus_intents(due, thresholds))
 
-    decisions = decided.read_batch(version).withColumn("portfolio_id", F.expr(f"{portfolio_id}L"))
-    tracked = checkpoint(positions.track_positions(decisions.where("wants_entry OR wants_exit OR refused"), held=held))
-    orders = positions.place_orders(tracked, f"consensus/{portfolio_id}", terms)
-    entries = positions.trade_log_entries(orders, positions.refused_entries(tracked, terms))
-    concurrently(
-        spark,
-        lambda: order_log.publish(positions.order_requests(orders), version),
-        lambda: trade_log.append(entries, version),
-    )
-    saved.replace(positions.advance_positions(held, decisions, orders), version)
-    return decode_messages(order_log.read(), schemas.ORDER_REQUESTS)
+    engine.act_on_stored_decisions()
+    return decode_messages(engine.orders.read(), schemas.ORDER_REQUESTS)

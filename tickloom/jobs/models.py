@@ -58,8 +58,7 @@ def train_profit_model(
     model = _save_and_reload(spark, output, forecasts.fit_profitable(split.train_patterns, min_gain_pct), split.cutoff)
     label = F.expr(forecasts.is_profitable(min_gain_pct)).alias("profitable")
     predictions = split.test_patterns.select(*PATTERN_KEY, label, model.probability().alias("probability"))
-    area = spark.sql("SELECT double(:area) AS area_under_roc", {"area": forecasts.area_under_roc(predictions)})
-    return Evaluation(predictions, export_json(area, f"{output}/report"))
+    return Evaluation(predictions, export_json(forecasts.area_under_roc(predictions), f"{output}/report"))
 
 
 def train_sentiment_model(spark: SparkSession, narratives: Location, output: str) -> Evaluation:

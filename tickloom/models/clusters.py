@@ -15,6 +15,9 @@ from tickloom.functions.numbers import double
 from tickloom.operators.ordered import number_rows
 from tickloom.operators.patterns import PATTERN_KEY
 from tickloom.operators.shape_kernels import as_matrix, closest_centres
+from tickloom.session import checkpoint
+
+BLOCK_VECTORS = 1_000
 
 
 def assign_clusters(patterns: DataFrame, clusters: int = 16, iterations: int = 10) -> DataFrame:
@@ -25,8 +28,9 @@ def assign_clusters(patterns: DataFrame, clusters: int = 16, iterations: int = 1
     positions = [j * total // clusters + 1 for j in range(clusters)]
     seeds = dict(numbered.where(F.col("position").isin(positions)).select("position", "vector").collect())
     centres = np.array([seeds[position] for position in positions])
+    blocks = checkpoint(numbered.select("vector").mapInArrow(_pack, "block BINARY"))
     for _ in range(iterations - 1):
-        centres = _move_centres(numbered, centres)
+        centres = _move_centres(blocks, centres)
 
     @F.arrow_udf("int")
     def cluster_id(vectors: pa.Array) -> pa.Array:
@@ -35,18 +39,26 @@ def assign_clusters(patterns: DataFrame, clusters: int = 16, iterations: int = 1
     return numbered.select(*patterns.columns, cluster_id("vector").alias("cluster_id"))
 
 
-def _move_centres(patterns: DataFrame, centres: np.ndarray) -> np.ndarray:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors as blocks of bytes, so that the iterations do not convert them row by row again."""
+    for batch in batches:
+        vectors = as_matrix(batch["vector"])
+        blocks = np.array_split(vectors, -(-len(vectors) // BLOCK_VECTORS))
+        yield pa.record_batch({"block": [block.tobytes() for block in blocks]})
+
+
+def _move_centres(blocks: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Each centre moved to the mean of its members; one without members stays."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(centres), centres.shape[1] + 1))
-        for batch in batches:
-            vectors = as_matrix(batch["vector"])
+        for block in (block for batch in batches for block in batch["block"]):
+            vectors = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, centres.shape[1])
             membership = np.eye(len(centres))[closest_centres(vectors, centres)]
             sums += membership.T @ np.hstack([vectors, np.ones((len(vectors), 1))])
         yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
 
-    partials = patterns.select("vector").mapInArrow(partial_sums, "entry BIGINT, value DOUBLE")
+    partials = blocks.mapInArrow(partial_sums, "entry BIGINT, value DOUBLE")
     sums = np.array([total for _, total in sorted(partials.groupBy("entry").sum("value").collect())])
     totals, members = np.hsplit(sums.reshape(len(centres), -1), [centres.shape[1]])
     return np.where(members > 0, totals / np.maximum(members, 1), centres)

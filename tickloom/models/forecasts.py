@@ -4,7 +4,6 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -61,13 +60,14 @@ def fit_profitable(patterns: DataFrame, min_gain_pct: float, penalty: float = 0.
     total, gains = patterns.selectExpr("count(*)", f"count_if({label})").first()
     if gains in (0, total):
         return LinearModel(math.log((gains + 1) / (total - gains + 1)), (), gains / max(total, 1))
-    logistic = LogisticRegression(standardization=False, regParam=penalty, maxIter=30, tol=1e-6)
+    logistic = LogisticRegression(standardization=False, regParam=penalty, maxIter=10, tol=1e-5)
     return _from_fitted(logistic.fit(_examples(patterns, label)), gains / total)
 
 
-def area_under_roc(scored: DataFrame) -> float | None:
-    """How well ``probability`` ranks the ``profitable`` rows first; undefined unless both labels occur."""
-    if scored.select("profitable").distinct().count() < 2:
-        return None
-    labelled = scored.selectExpr("probability AS rawPrediction", "double(profitable) AS label")
-    return BinaryClassificationEvaluator().evaluate(labelled)
+def area_under_roc(scored: DataFrame, bins: int = 10_000) -> DataFrame:
+    """One row: the chance that a ``profitable`` row gets a higher ``probability`` than another; null without both."""
+    histogram = scored.groupBy(F.expr(f"floor(probability * {bins}) AS bin")).agg(
+        F.expr("double(count_if(profitable)) AS gains"), F.expr("double(count_if(NOT profitable)) AS others")
+    )
+    ranked = histogram.selectExpr("*", "sum(others) OVER (ORDER BY bin) - others / 2 AS outranked")
+    return ranked.selectExpr("try_divide(sum(gains * outranked), sum(gains) * sum(others)) AS area_under_roc")

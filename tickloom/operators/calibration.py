@@ -8,7 +8,7 @@ from tickloom.functions.times import MINUTE, floor_time
 from tickloom.operators.candles import usable_candles
 from tickloom.operators.commentary import with_sentiment
 from tickloom.operators.decisions import final_revisions
-from tickloom.operators.patterns import describe_candles
+from tickloom.operators.runs import describe_candles
 from tickloom.operators.trends import FLAT_BAND_PCT
 from tickloom.settings import Shape
 

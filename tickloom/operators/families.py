@@ -4,43 +4,63 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import double
 from tickloom.operators.shape_cells import CELL_ROWS, Cells, visit
 from tickloom.operators.shape_kernels import link_cell
-from tickloom.session import checkpoint
+from tickloom.session import checkpoint, lookup_table
 
-_LINKED = "pair STRING, window_start TIMESTAMP, root TIMESTAMP, links BIGINT"
+_LINKED = "pair STRING, window_start TIMESTAMP, copies BIGINT, node TIMESTAMP, links BIGINT"
 _NODE = ["pair", "node"]
+_SHAPE = ["pair", "window_start"]
 
 
 def pattern_families(patterns: DataFrame, min_similarity: float, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Each pattern's family, named by its earliest member, with the family's size and the pattern's own links.
 
-    Identical vectors are compared once. Each cell then reduces its links to local groups, and only the
-    overlaps between those groups are joined up across the cluster. ``patterns`` is read twice.
+    Of identical vectors only the earliest is compared. Each cell then reduces its links to local groups, and
+    only the overlaps between those groups are joined up across the cluster. ``patterns`` is read twice.
     """
-    shapes = patterns.groupBy("pair", "vector").agg(F.expr("min(window_start) AS window_start"), F.expr("count(*) AS copies"))
-    shapes = checkpoint(shapes)
+    earliest = (F.expr("min(window_start) AS window_start"), F.expr("count(*) AS copies"))
+    shapes = checkpoint(patterns.groupBy("pair", "vector").agg(*earliest))
     cells = Cells(shapes, cell_rows)
     visitors = cells.within(shapes, double(1 / min_similarity - 1))
     work = partial(link_cell, min_similarity=min_similarity)
-    linked = checkpoint(
-        visit(visitors, cells.residents, "window_start", cell_rows, work, _LINKED)
-        .groupBy("pair", F.expr("window_start AS shape_start"))
-        .agg(F.expr("sum(links) - 1 AS links"), F.expr("min(root) AS node"), F.expr("collect_set(root) AS roots"))
+    batch_rows = cell_rows if cells.is_split else None
+    linked = checkpoint(visit(visitors, cells.residents, "window_start", batch_rows, work, StructType.fromDDL(_LINKED)))
+    if cells.is_split:
+        linked = _join_up(linked)
+
+    sizes = linked.groupBy(_NODE).agg(F.expr("sum(copies) AS family_size")).where("family_size > 1")
+    repeats = (
+        patterns.selectExpr("pair", "vector", "window_start AS member")
+        .join(lookup_table(shapes.where("copies > 1")), ["pair", "vector"])
+        .select(*_SHAPE, "member")
     )
-    overlaps = linked.selectExpr("pair", "explode(roots) AS node", "node AS parent").where("node <> parent")
-    members = (
-        linked.join(connected_components(overlaps), _NODE, "left")
-        .selectExpr("pair", "shape_start", "links", "coalesce(parent, node) AS family_start")
-        .join(shapes.withColumnRenamed("window_start", "shape_start"), ["pair", "shape_start"])
-    )
-    sizes = members.groupBy("pair", "family_start").agg(F.expr("sum(copies) AS family_size"))
     return (
-        patterns.join(members.join(sizes, ["pair", "family_start"]), ["pair", "vector"])
-        .select("pair", "window_start", "family_start", "family_size", "links")
+        linked.join(lookup_table(sizes), _NODE, "left")
+        .join(repeats, _SHAPE, "left")
+        .selectExpr(
+            "pair",
+            "coalesce(member, window_start) AS window_start",
+            "node AS family_start",
+            "coalesce(family_size, 1L) AS family_size",
+            "links - 1 AS links",
+        )
+    )
+
+
+def _join_up(linked: DataFrame) -> DataFrame:
+    """One row per shape from its rows in several cells. The local groups that share a shape become one."""
+    shapes = checkpoint(
+        linked.groupBy(*_SHAPE, "copies").agg(
+            F.expr("sum(links) AS links"), F.expr("min(node) AS node"), F.expr("collect_set(node) AS nodes")
+        )
     )
+    overlaps = shapes.selectExpr("pair", "explode(nodes) AS node", "node AS parent").where("node <> parent")
+    merged = shapes.join(connected_components(overlaps), _NODE, "left")
+    return merged.withColumn("node", F.expr("coalesce(parent, node)")).select(linked.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

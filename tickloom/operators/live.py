@@ -16,7 +16,8 @@ from tickloom.operators.candles import (
     usable_candles,
 )
 from tickloom.operators.matching import PatternIndex, profitable
-from tickloom.operators.patterns import as_queries, describe_candles
+from tickloom.operators.patterns import as_queries
+from tickloom.operators.runs import describe_candles
 from tickloom.operators.ticks import with_lateness
 from tickloom.session import checkpoint, concurrently
 from tickloom.settings import Matching, Shape
@@ -65,7 +66,7 @@ def match_live_log(
         ticks.sparkSession,
         lambda: checkpoint(warm_buffer(usable_candles(candles), shape)),
         lambda: advance_candles(ticks),
-        lambda: PatternIndex(checkpoint(profitable(patterns, matching.min_gain_pct))),
+        lambda: PatternIndex(checkpoint(profitable(patterns, matching.min_gain_pct)), matching.k),
     )
     series = checkpoint(extend_buffer(buffer, closed_candles(advanced)))
-    return checkpoint(index.search(checkpoint(as_queries(describe_candles(series, shape))), matching.k))
+    return checkpoint(index.search(checkpoint(as_queries(describe_candles(series, shape)))))

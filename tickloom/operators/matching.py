@@ -15,10 +15,10 @@ from tickloom.functions import vectors
 from tickloom.functions.numbers import double, snap_to_zero
 from tickloom.functions.times import DAY, iso_time, period_number
 from tickloom.operators.ordered import running, top_per_key
-from tickloom.operators.patterns import OUTCOMES
+from tickloom.operators.runs import OUTCOMES
 from tickloom.operators.shape_cells import CELL_ROWS, Cells, measure, visit
 from tickloom.operators.shape_kernels import search_cell
-from tickloom.session import checkpoint
+from tickloom.session import checkpoint, lookup_table
 
 BATCH_ROWS = 8_192
 # Up to this many queries per pair, one pass over the patterns is cheaper than shuffling them into cells.
@@ -27,6 +27,7 @@ PATTERN_FACTS = ("volatility", "mean_price", *OUTCOMES)
 SIGNAL_FACTS = ("outcome_pct", "outcome_max_pct")
 
 _QUERY_KEY = ["pair", "ts"]
+_RANKING = ["distance", "window_start"]
 
 
 def profitable(patterns: DataFrame, min_gain_pct: float) -> DataFrame:
@@ -35,23 +36,24 @@ def profitable(patterns: DataFrame, min_gain_pct: float) -> DataFrame:
 
 
 class PatternIndex:
-    """Stored or checkpointed patterns, prepared once for any number of searches. Matches carry the ``facts``."""
+    """Stored or checkpointed patterns, prepared once for any number of searches for the ``k`` nearest."""
 
     def __init__(
         self,
         patterns: DataFrame,
+        k: int,
         facts: Sequence[str] = PATTERN_FACTS,
         cell_rows: int = CELL_ROWS,
         batch_rows: int = BATCH_ROWS,
     ):
         self._fields = ["window_start", "window_end", *facts]
-        self._cells = Cells(patterns.select("pair", "vector", *self._fields), cell_rows)
-        self._batch_rows = batch_rows
+        self._cells = Cells(patterns.select("pair", "vector", *self._fields), cell_rows, copies_needed=k)
+        self._k, self._batch_rows = k, batch_rows
         self.size = self._cells.size
         fields = (StructField(name, patterns.schema[name].dataType) for name in self._fields)
         self._matches_type = ArrayType(StructType([StructField("distance", DoubleType()), *fields]))
 
-    def search(self, queries: DataFrame, k: int, point_in_time: bool = False, reach: float = 1.0) -> DataFrame:
+    def search(self, queries: DataFrame, point_in_time: bool = False, reach: float = 1.0) -> DataFrame:
         """One match set per query. Queries are unique by ``pair`` and ``ts``, and stored or checkpointed.
 
         A query first searches the cell it falls into. That bounds its k-th distance, and it then visits only
@@ -59,47 +61,40 @@ class PatternIndex:
         factor, which skips marginal cells at the price of an occasional miss.
         With ``point_in_time``, a query sees only patterns that ended before its ``ts``.
         """
-        askers = queries.where("vector IS NOT NULL")
-        _, busiest, dimensions = measure(askers)
-        if not busiest or not self.size:
-            return queries.drop("vector").withColumn("matches", self._no_matches())
+        _, busiest, dimensions = measure(queries)
+        if not dimensions or not self.size:
+            return queries.drop("vector").withColumn("matches", F.array().cast(self._matches_type))
         if dimensions != self._cells.dimensions:
             raise ValueError(f"queries have {dimensions} values per vector but the index has {self._cells.dimensions}")
-        askers = askers.select(*_QUERY_KEY, "vector")
         if busiest <= FEW_QUERIES:
-            found = self._scan(askers, k, point_in_time)
-        else:
-            found = self._visit(self._cells.home(askers, "ts"), k, point_in_time)
-            if self._cells.is_split:
-                found = self._widen(checkpoint(found), k, point_in_time, reach)
-        answered = queries.drop("vector").join(found.select(*_QUERY_KEY, "matches"), _QUERY_KEY, "left")
-        return answered.withColumn("matches", F.coalesce("matches", self._no_matches()))
-
-    def _no_matches(self):
-        return F.array().cast(self._matches_type)
-
-    def _scan(self, askers: DataFrame, k: int, point_in_time: bool) -> DataFrame:
-        candidates = self._cells.residents.join(askers.withColumnRenamed("vector", "wanted"), "pair")
+            return self._scan(queries, point_in_time)
+        batch_rows = self._batch_rows if busiest > self._batch_rows else None
+
+        def ask(visitors: DataFrame, kept: Sequence[str]) -> DataFrame:
+            schema = StructType([*visitors.select(kept).schema, StructField("matches", self._matches_type)])
+            work = partial(search_cell, k=self._k, point_in_time=point_in_time)
+            return visit(visitors, self._cells.residents, "ts", batch_rows, work, schema.toNullable())
+
+        visitors, carried = self._cells.home(queries, "ts"), queries.drop("vector").columns
+        if not self._cells.is_split:
+            return ask(visitors, carried)
+        at_home = checkpoint(ask(visitors, visitors.columns))
+        radius = f"coalesce(get(matches, {self._k - 1}).distance * {double(reach)}, double('Infinity')) AS radius"
+        bounded = at_home.where("vector IS NOT NULL").selectExpr(*queries.columns, "cell AS home", radius)
+        elsewhere = ask(self._cells.within(bounded, "radius").where("cell <> home").drop("home", "radius"), carried)
+        best = F.expr(f"slice(sort_array(flatten(collect_list(matches))), 1, {self._k}) AS matches")
+        return elsewhere.unionByName(at_home.select(elsewhere.columns)).groupBy(carried).agg(best)
+
+    def _scan(self, queries: DataFrame, point_in_time: bool) -> DataFrame:
+        askers = queries.where("vector IS NOT NULL").selectExpr(*_QUERY_KEY, "vector AS wanted")
+        candidates = self._cells.residents.join(lookup_table(askers), "pair")
         if point_in_time:
             candidates = candidates.where("window_end < ts")
-        measured = candidates.withColumn("distance", vectors.squared_distance("wanted", "vector", self._cells.dimensions))
-        best = top_per_key(measured, _QUERY_KEY, ["distance", "window_start"], k, "rank")
-        matches = F.sort_array(F.collect_list(F.struct("distance", *self._fields)))
-        return best.groupBy(_QUERY_KEY).agg(matches.alias("matches"))
-
-    def _visit(self, visitors: DataFrame, k: int, point_in_time: bool) -> DataFrame:
-        kept = [*_QUERY_KEY, "cell", "vector"] if self._cells.is_split else _QUERY_KEY
-        schema = StructType([*visitors.select(kept).schema, StructField("matches", self._matches_type)]).toNullable()
-        work = partial(search_cell, k=k, point_in_time=point_in_time)
-        return visit(visitors, self._cells.residents, "ts", self._batch_rows, work, schema)
-
-    def _widen(self, at_home: DataFrame, k: int, point_in_time: bool, reach: float) -> DataFrame:
-        radius = f"coalesce(get(matches, {k - 1}).distance, double('Infinity')) * {double(reach)} AS radius"
-        bounded = at_home.selectExpr(*_QUERY_KEY, "vector", "cell AS home", radius)
-        visitors = self._cells.within(bounded, "radius").where("cell <> home").drop("home", "radius")
-        everywhere = at_home.unionByName(self._visit(visitors, k, point_in_time))
-        best = F.expr(f"slice(sort_array(flatten(collect_list(matches))), 1, {k}) AS matches")
-        return everywhere.groupBy(_QUERY_KEY).agg(best)
+        distance = vectors.squared_distance("wanted", "vector", self._cells.dimensions)
+        best = top_per_key(candidates.withColumn("distance", distance), _QUERY_KEY, _RANKING, self._k, "rank")
+        matches = F.sort_array(F.collect_list(F.struct("distance", *self._fields))).alias("matches")
+        answered = queries.drop("vector").join(best.groupBy(_QUERY_KEY).agg(matches), _QUERY_KEY, "left")
+        return answered.withColumn("matches", F.coalesce("matches", F.array().cast(self._matches_type)))
 
 
 def ranked_matches(match_sets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from tickloom.functions.numbers import double
 from tickloom.session import checkpoint
@@ -25,18 +25,21 @@ Running = tuple[Callable[[str], Column], str]
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: str, *extra: Column) -> DataFrame:
     """Per key, the whole row with the lowest ``order``, and any ``extra`` aggregates over all its rows."""
-    return _one_per_key(rows, keys, "min_by", order, extra)
+    return rows.groupBy(*keys).agg(*_picks(rows, keys, "min_by", order), *extra)
 
 
-def last_by(rows: DataFrame, keys: Sequence[str], order: str, *extra: Column) -> DataFrame:
-    """Per key, the whole row with the highest ``order``, and any ``extra`` aggregates over all its rows."""
-    return _one_per_key(rows, keys, "max_by", order, extra)
+def last_by(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key, the whole row with the highest ``order``. Each task sends on only one row per key."""
+    values = (field.dataType for field in rows.schema if field.name not in keys)
+    if all(isinstance(value, NumericType | TimestampType | BooleanType) for value in values):
+        return rows.groupBy(*keys).agg(*_picks(rows, keys, "max_by", order))
+    # Text cannot be aggregated in a hash table, and once rows must be sorted, ranking is the faster way.
+    return top_per_key(rows, keys, [F.desc(order)], 1, "_rank").drop("_rank")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: str, extra: Sequence[Column]) -> DataFrame:
-    # One aggregate per column, not one struct: unused columns get pruned and numbers stay in a hash table.
-    picks = [F.expr(f"{pick}({name}, {order}) AS {name}") for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picks, *extra)
+def _picks(rows: DataFrame, keys: Sequence[str], pick: str, order: str) -> list[Column]:
+    """One aggregate per column rather than one for a struct, so that Spark can prune the unused ones."""
+    return [F.expr(f"{pick}({name}, {order}) AS {name}") for name in rows.columns if name not in keys]
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int, rank: str) -> DataFrame:
@@ -45,25 +48,24 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
 
 
 def balanced_blocks(rows: DataFrame, column: str, block_rows: int = BLOCK_ROWS) -> Column:
-    """Blocks of similar size along a number or time whose density is unknown. Reads that column once.
+    """Blocks of similar size along an integer or time whose density is unknown. Reads that column once.
 
     Approximate quantiles cut the range into segments, and large segments are divided evenly again. The cuts
     become literals, so a retried task puts every row where it was before.
     """
-    is_time = isinstance(rows.schema[column].dataType, TimestampType)
-    value = f"double(unix_micros({column}))" if is_time else f"double({column})"
+    value = f"unix_micros({column})" if isinstance(rows.schema[column].dataType, TimestampType) else column
     shares = ", ".join(double(i / QUANTILES) for i in range(QUANTILES + 1))
     count, quantiles = rows.selectExpr("count(*)", f"percentile_approx({value}, array({shares}), 1000)").first()
-    cuts = [double(cut) for cut in sorted(set(quantiles or ()))]
+    cuts = [f"{cut}L" for cut in sorted(set(quantiles or [0]))]
     if len(cuts) < 3:
-        return F.expr(f"int({value} >= {cuts[-1] if cuts else 0})")
-    segment = " + ".join(f"int({value} >= {cut})" for cut in cuts[1:-1])
+        return F.expr(f"int({value} >= {cuts[-1]})")
+    branches = " ".join(f"WHEN {value} < {cut} THEN {i}" for i, cut in enumerate(cuts[1:-1]))
+    segment = f"CASE {branches} ELSE {len(cuts) - 2} END"
     pieces = math.ceil(count / (len(cuts) - 1) / block_rows)
     if pieces == 1:
         return F.expr(segment)
-    edges = f"array({', '.join(cuts)})"
-    piece = f"width_bucket({value}, get({edges}, {segment}), get({edges}, {segment} + 1), {pieces})"
-    return F.expr(f"({segment}) * {pieces + 2}L + {piece}")
+    low, high = (f"get(array({', '.join(edges)}), {segment})" for edges in (cuts[:-1], cuts[1:]))
+    return F.expr(f"{segment} * {pieces + 2}L + coalesce(width_bucket({value}, {low}, {high}, {pieces}), 0)")
 
 
 def running(

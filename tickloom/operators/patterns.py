@@ -1,109 +1,20 @@
-"""Price patterns: the shape of a run of closes, labelled with what the price did next.
-
-Runs and horizons count candles, not minutes, so a hole in the history does not interrupt them.
-"""
+"""Price patterns: the shape of a run of closes, labelled with what the price did next."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions import vectors
-from tickloom.functions.numbers import double, round_scaled
+from tickloom.functions.numbers import double
 from tickloom.functions.times import DAY, period_number
 from tickloom.operators.candles import newest_candles, usable_candles
-from tickloom.session import checkpoint, spread
+from tickloom.operators.runs import OUTCOMES, describe_candles, full_horizons, full_runs
+from tickloom.session import checkpoint, concurrently
 from tickloom.settings import Shape
 
-CHUNK_ROWS = 32_768
 TRAIN_FRACTION = 0.7
 
-OUTCOMES = ("outcome_pct", "outcome_max_pct", "outcome_min_pct")
 PATTERN_KEY = ("pair", "window_start")
 PATTERN_COLUMNS = (*PATTERN_KEY, "window_end", "vector", "volatility", "mean_price", *OUTCOMES)
 
-_CHUNK = "PARTITION BY pair, chunk ORDER BY ts"
-
-
-def _overlapping_chunks(series: DataFrame, before: int, after: int, chunk_rows: int) -> DataFrame:
-    """Deal each pair's candles into chunks that also hold the ``before`` and ``after`` candles around them.
-
-    Counting candles per day tells where each day lies in its pair's history, however many holes there are.
-    A day goes whole to every chunk that needs any of it; ``owned`` marks the one chunk that answers for a row.
-    """
-    candles = series.select("pair", F.expr("window_start AS ts"), "window_end", "close")
-    candles = candles.withColumn("day", period_number("ts", DAY))
-    first_chunk = f"greatest(offset - {after}, 0) div {chunk_rows}"
-    last_chunk = f"(least(offset + candles + {before}, total) - 1) div {chunk_rows}"
-    days = (
-        candles.groupBy("pair", "day")
-        .agg(F.expr("count(*) AS candles"))
-        .selectExpr(
-            "*",
-            "sum(candles) OVER (PARTITION BY pair ORDER BY day) - candles AS offset",
-            "sum(candles) OVER (PARTITION BY pair) AS total",
-        )
-        .selectExpr("pair", "day", "offset", f"explode(sequence({first_chunk}, {last_chunk})) AS chunk")
-    )
-    position = f"first(offset) OVER ({_CHUNK} ROWS UNBOUNDED PRECEDING) + row_number() OVER ({_CHUNK}) - 1"
-    dealt = spread(candles.join(days, ["pair", "day"]), "pair", "chunk")
-    return dealt.withColumn("owned", F.expr(f"({position}) div {chunk_rows} = chunk"))
-
-
-def describe_candles(series: DataFrame, shape: Shape = Shape(), chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """For each candle of a series with one row per pair and start, the run it ends and the horizon it begins.
-
-    ``ts``, ``window_end`` and ``close`` are the candle's own. The run's columns mean something where its
-    ``window_start`` is not null, and the outcomes where ``horizon_end`` is not. Spark computes only the
-    columns that the caller goes on to use.
-    """
-    run = f"OVER ({_CHUNK} ROWS {shape.size - 1} PRECEDING)"
-    ahead = f"OVER ({_CHUNK} ROWS BETWEEN 1 FOLLOWING AND {max(shape.horizon, 1)} FOLLOWING)"
-    measured = _overlapping_chunks(series, shape.size - 1, shape.horizon, chunk_rows).selectExpr(
-        "*",
-        f"lag(ts, {shape.size - 1}) OVER ({_CHUNK}) AS window_start",
-        f"collect_list(close) {run} AS closes",
-        f"avg(close) {run} AS mean_price",
-        f"stddev_pop(close) {run} AS deviation",
-        f"avg(close) OVER ({_CHUNK} ROWS {shape.step - 1} PRECEDING) AS step_mean",
-        f"lead(ts, {shape.horizon}) OVER ({_CHUNK}) AS horizon_ts",
-        f"lead(window_end, {shape.horizon}) OVER ({_CHUNK}) AS horizon_end",
-        f"lead(close, {shape.horizon}) OVER ({_CHUNK}) AS last_ahead",
-        f"max(close) {ahead} AS highest_ahead",
-        f"min(close) {ahead} AS lowest_ahead",
-    )
-    steps = [f"step_{i}" for i in range(shape.dimensions)]
-    lags = (f"lag(step_mean, {shape.size - (i + 1) * shape.step}) OVER ({_CHUNK}) AS {s}" for i, s in enumerate(steps))
-    changes = [
-        f"try_divide({later} - close, close) * 100" if shape.horizon else "double(NULL)"
-        for later in ("last_ahead", "highest_ahead", "lowest_ahead")
-    ]
-    return (
-        measured.selectExpr("*", *lags)
-        .where("owned")
-        .withColumns({"centre": vectors.mean(steps), "deviation_pct": F.expr("try_divide(deviation, mean_price) * 100")})
-        .withColumn("volatility", vectors.deviation(steps, "centre"))
-        .withColumns(
-            {
-                "steps": F.array(*steps),
-                "vector": vectors.zscores(steps, "centre", "volatility"),
-                "is_flat": F.expr(f"deviation_pct < {double(shape.min_deviation_pct)}"),
-                "change_pct": F.expr(changes[0]),
-                **{name: round_scaled(change, 4) for name, change in zip(OUTCOMES, changes)},
-            }
-        )
-        .drop("day", "offset", "chunk", "owned", "step_mean", "deviation", "centre", *steps)
-        .drop("last_ahead", "highest_ahead", "lowest_ahead")
-    )
-
-
-def full_runs(described: DataFrame) -> DataFrame:
-    """The described candles that have enough predecessors to end a run."""
-    return described.where("window_start IS NOT NULL")
-
-
-def full_horizons(described: DataFrame) -> DataFrame:
-    """The described candles that have enough successors for their outcomes to be known."""
-    return described.where("horizon_end IS NOT NULL")
-
 
 def as_patterns(described: DataFrame) -> DataFrame:
     """The runs worth indexing: complete, with known outcomes and not flat."""
@@ -122,7 +33,7 @@ def build_patterns(series: DataFrame, shape: Shape = Shape()) -> DataFrame:
 
 def latest_queries(series: DataFrame, shape: Shape = Shape()) -> DataFrame:
     """The query made of each pair's newest candles, if it has enough."""
-    return as_queries(describe_candles(newest_candles(series, shape.size), shape))
+    return as_queries(describe_candles(newest_candles(series, shape.size), shape, chunk_rows=None))
 
 
 def split_cutoff(candles: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
@@ -131,7 +42,7 @@ def split_cutoff(candles: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFr
     Ranking whole days first means that only the day holding the cutoff is ever put in order.
     """
     starts = usable_candles(candles).select("window_start").distinct()
-    starts = checkpoint(starts.withColumn("day", period_number("window_start", DAY)))
+    starts = starts.withColumn("day", period_number("window_start", DAY))
     wanted = f"floor(sum(starts) OVER () * {double(fraction)})"
     day = (
         starts.groupBy("day")
@@ -139,7 +50,8 @@ def split_cutoff(candles: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFr
         .selectExpr("*", f"{wanted} - (sum(starts) OVER (ORDER BY day) - starts) AS place")
         .where("place >= 0 AND place < starts")
     )
-    return starts.join(day, "day").selectExpr("get(sort_array(collect_list(window_start)), int(max(place))) AS cutoff")
+    of_that_day = starts.join(F.broadcast(day.limit(1)), "day")
+    return of_that_day.selectExpr("get(sort_array(collect_list(window_start)), int(max(place))) AS cutoff")
 
 
 def split_summary(candles: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
@@ -161,10 +73,13 @@ class HistorySplit:
     """
 
     def __init__(self, candles: DataFrame, shape: Shape = Shape(), fraction: float = TRAIN_FRACTION):
-        micros = split_cutoff(candles, fraction).selectExpr("unix_micros(cutoff)").first()[0]
+        columns = [*PATTERN_COLUMNS, "ts", "close", "is_flat", "horizon_ts", "horizon_end"]
+        micros, runs = concurrently(
+            candles.sparkSession,
+            lambda: split_cutoff(candles, fraction).selectExpr("unix_micros(cutoff)").first()[0],
+            lambda: checkpoint(full_runs(describe_candles(usable_candles(candles), shape)).select(columns)),
+        )
         self.cutoff = F.timestamp_micros(F.lit(micros).cast("bigint"))
-        runs = full_runs(describe_candles(usable_candles(candles), shape))
-        runs = checkpoint(runs.select(*PATTERN_COLUMNS, "ts", "close", "is_flat", "horizon_ts", "horizon_end"))
         future = runs.where(F.col("window_start") > self.cutoff)
         self.train_patterns = as_patterns(runs.where(F.col("horizon_ts") <= self.cutoff))
         self.test_patterns = as_patterns(future)

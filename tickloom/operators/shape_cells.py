@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions import vectors
 from tickloom.functions.numbers import double
+from tickloom.operators.ordered import top_per_key
 from tickloom.operators.shape_kernels import shape_axes
-from tickloom.session import checkpoint, spread
+from tickloom.session import checkpoint, lookup_table, spread
 
 CELL_ROWS = 100_000
 # Keeps rounding in the lower bounds from ruling out a cell that holds an exact tie.
 BOUND_MARGIN = 1e-9
+NO_CELL = -1
 
 _CELL = ["pair", "cell"]
 _HALVINGS_PER_AXIS = 4
@@ -33,37 +35,44 @@ def measure(rows: DataFrame) -> tuple[int, int, int]:
 
 
 class Cells:
-    """``residents`` is ``patterns`` with a ``cell`` column. ``patterns`` should be stored or checkpointed."""
+    """``residents`` is ``patterns`` with a ``cell`` column. ``patterns`` should be stored or checkpointed.
 
-    def __init__(self, patterns: DataFrame, cell_rows: int = CELL_ROWS):
+    ``copies_needed`` says that of identical vectors only so many of the earliest can matter to the caller.
+    """
+
+    def __init__(self, patterns: DataFrame, cell_rows: int = CELL_ROWS, copies_needed: int | None = None):
         self.size, largest, self.dimensions = measure(patterns)
         self.is_split = largest > cell_rows
         self.residents = patterns.withColumn("cell", F.expr("0L"))
-        if self.is_split:
-            self._axes = {f"axis_{i}": vectors.dot("vector", axis) for i, axis in enumerate(shape_axes(self.dimensions))}
-            self.residents = checkpoint(self._divide(patterns, cell_rows))
-            extents = (F.expr(f"{f}({axis}) AS {f}_{axis}") for axis in self._axes for f in ("min", "avg", "max"))
-            self._boxes = checkpoint(self.residents.withColumns(self._axes).groupBy(_CELL).agg(*extents))
+        if not self.is_split:
+            return
+        if copies_needed is not None:
+            patterns = top_per_key(patterns, ["pair", "vector"], ["window_start"], copies_needed, "copy").drop("copy")
+        self._axes = {f"axis_{i}": vectors.dot("vector", axis) for i, axis in enumerate(shape_axes(self.dimensions))}
+        self.residents = checkpoint(self._divide(patterns, cell_rows))
+        extents = (F.expr(f"{fold}({axis}) AS {fold}_{axis}") for axis in self._axes for fold in ("min", "avg", "max"))
+        self._boxes = lookup_table(self.residents.withColumns(self._axes).groupBy(_CELL).agg(*extents))
 
     def _divide(self, patterns: DataFrame, cell_rows: int) -> DataFrame:
-        """Walk a Z-order curve through a fixed grid of shapes and start a new cell every ``cell_rows`` patterns.
+        """Halve the space of shapes, widest extent first, until no part holds more than ``cell_rows`` patterns.
 
-        The curve halves the widest remaining extent first. A crowded grid square is shared out by hash.
+        A pattern's ``path`` has one bit per halving, so its prefixes name the parts that contain it, and
+        counting paths once settles all levels. A part that is still crowded at the end is shared out by hash.
         """
         extents = {axis: 2 * math.sqrt(self.dimensions / (i + 1)) for i, axis in enumerate(self._axes)}
-        cuts = sorted((extent / 2 ** (n + 1), axis) for axis, extent in extents.items() for n in range(_HALVINGS_PER_AXIS))
-        square = " + ".join(
-            f"pmod(floor(({axis} + {double(extents[axis] / 2)}) / {double(width)}), 2) * {2**bit}"
-            for bit, (width, axis) in enumerate(cuts)
-        )
-        placed = patterns.withColumns(self._axes).withColumn("square", F.expr(square))
-        squares = (
-            placed.groupBy("pair", "square")
+        cuts = sorted((extents[axis] / 2 ** (n + 1), axis) for axis in extents for n in range(_HALVINGS_PER_AXIS))
+        bits = (f"pmod(floor({axis} / {double(width)}), 2) * {2**bit}" for bit, (width, axis) in enumerate(cuts))
+        placed = patterns.withColumns(self._axes).withColumn("path", F.expr(f"{2 ** len(cuts)} + {' + '.join(bits)}"))
+        parts = (
+            placed.groupBy("pair", "path")
             .agg(F.expr("count(*) AS crowd"))
-            .selectExpr("*", "sum(crowd) OVER (PARTITION BY pair ORDER BY square) - crowd AS offset")
+            .withColumn("prefix", F.expr(f"explode(transform(sequence(0, {len(cuts)}), n -> shiftright(path, n)))"))
+            .withColumn("fits", F.expr(f"sum(crowd) OVER (PARTITION BY pair, prefix) <= {cell_rows}"))
+            .groupBy("pair", "path", F.expr(f"ceil(crowd / {cell_rows}) AS shares"))
+            .agg(F.expr("coalesce(min(IF(fits, prefix, NULL)), path) AS part"))
         )
-        cell = F.expr(f"(offset + pmod(xxhash64(window_start), crowd)) div {cell_rows} AS cell")
-        return placed.join(squares, ["pair", "square"]).select(*patterns.columns, cell)
+        cell = F.expr(f"part + shiftleft(pmod(xxhash64(window_start), shares), {len(cuts) + 1}) AS cell")
+        return placed.join(lookup_table(parts), ["pair", "path"]).select(*patterns.columns, cell)
 
     def _beside_boxes(self, rows: DataFrame) -> DataFrame:
         gaps = (f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D), 2)" for axis in self._axes)
@@ -72,46 +81,49 @@ class Cells:
         return rows.withColumns(self._axes).join(self._boxes, "pair").withColumns(measures)
 
     def home(self, rows: DataFrame, time: str) -> DataFrame:
-        """Each row, identified by pair and ``time``, with the cell whose centre is closest to its vector."""
+        """Each row, identified by pair and ``time``, with the cell whose centre is closest to its vector, if any."""
         if not self.is_split:
             return rows.withColumn("cell", F.expr("0L"))
         closest = F.expr("min_by(cell, shiftleft(bigint(off_centre * 1024), 32) + cell) AS cell")
-        return rows.join(self._beside_boxes(rows).groupBy("pair", time).agg(closest), ["pair", time])
+        homes = self._beside_boxes(rows.where("vector IS NOT NULL")).groupBy("pair", time).agg(closest)
+        return rows.join(homes, ["pair", time], "left").fillna(NO_CELL, ["cell"])
 
     def within(self, rows: DataFrame, radius: str) -> DataFrame:
         """Each row once for every cell that may hold a pattern within the squared distance ``radius``."""
         if not self.is_split:
             return rows.withColumn("cell", F.expr("0L"))
-        return self._beside_boxes(rows).where(f"bound <= {radius} + {double(BOUND_MARGIN)}").select(*rows.columns, "cell")
+        reachable = self._beside_boxes(rows).where(f"bound <= {radius} + {double(BOUND_MARGIN)}")
+        return reachable.select(*rows.columns, "cell")
 
 
 def visit(
     visitors: DataFrame,
     residents: DataFrame,
     time: str,
-    batch_rows: int,
+    batch_rows: int | None,
     work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
+    schema: StructType,
 ) -> DataFrame:
     """Run ``work`` on each cell's residents together with batches of about ``batch_rows`` of its visitors.
 
-    A popular cell is copied once per batch. Cells that lack visitors or residents give nothing.
+    A popular cell is copied once per batch. ``batch_rows=None`` is for visitors known to be few in every cell.
     """
     task = [*_CELL, "batch"]
-    load = visitors.groupBy(_CELL).agg(F.expr(f"ceil(count(*) / {batch_rows}) AS batches"))
-    left = visitors.join(load, _CELL).withColumn("batch", F.expr(f"pmod(xxhash64({time}), batches)"))
-    right = residents.join(load, _CELL).withColumn("batch", F.expr("explode(sequence(0L, batches - 1))"))
-    arrow_schema = _arrow_schema(schema)
+    if batch_rows is None:
+        sides = [side.withColumn("batch", F.lit(0)) for side in (visitors, residents)]
+    else:
+        load = lookup_table(visitors.groupBy(_CELL).agg(F.expr(f"ceil(count(*) / {batch_rows}) AS batch")))
+        sides = [
+            visitors.join(load, _CELL).withColumn("batch", F.expr(f"pmod(xxhash64({time}), batch)")),
+            residents.join(load, _CELL).withColumn("batch", F.expr("explode(sequence(0L, batch - 1))")),
+        ]
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batch: pa.Table, cell: pa.Table) -> pa.Table:
-        if not batch.num_rows or not cell.num_rows:
+        if not batch.num_rows:
             return arrow_schema.empty_table()
-        return work(batch.drop_columns("batch"), cell.drop_columns(task)).select(arrow_schema.names).cast(arrow_schema)
+        return work(batch, cell.drop_columns(task)).select(arrow_schema.names).cast(arrow_schema)
 
     # Both sides may come from one table; toDF gives each its own columns, so that the cogroup can tell them apart.
-    left, right = (spread(side.toDF(*side.columns).drop("batches"), *task).groupBy(task) for side in (left, right))
+    left, right = (spread(side.toDF(*side.columns), *task).groupBy(task) for side in sides)
     return left.cogroup(right).applyInArrow(run, schema)
-
-
-def _arrow_schema(schema: StructType | str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)

@@ -33,6 +33,11 @@ def exact_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(np.square(left[..., i].astype(np.float64) - right[..., i]) for i in range(left.shape[-1]))
 
 
+def _where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a sparse mask's true entries; several times faster than ``np.nonzero``."""
+    return np.divmod(np.flatnonzero(mask), max(mask.shape[1], 1))
+
+
 def _screen(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Rows whose dot products are the squared distances, and a bound on the error of that."""
     left_norms, right_norms = (np.square(side).sum(axis=1, keepdims=True) for side in (left, right))
@@ -61,15 +66,16 @@ def nearest(queries: np.ndarray, patterns: np.ndarray, visible: np.ndarray, k: i
     left, right, error = _screen(queries, patterns)
     lanes = max(-(-len(patterns) // LANE_LENGTH), 4 * k)
     right = np.ascontiguousarray(np.pad(right, ((0, -len(patterns) % lanes), (0, 0))).T)
+    buffer = np.empty((QUERY_TILE, right.shape[1]), np.float32)
     for start in range(0, len(queries), QUERY_TILE):
-        scores = left[start : start + QUERY_TILE] @ right
         seen = visible[start : start + QUERY_TILE]
+        scores = np.matmul(left[start : start + QUERY_TILE], right, out=buffer[: len(seen)])
         scores[:, seen.min() :][np.arange(seen.min(), scores.shape[1]) >= seen[:, None]] = np.inf
         scores = scores.reshape(len(seen), -1, lanes)
         lane_best = scores.min(axis=1)
         limit = np.nan_to_num(np.partition(lane_best, k - 1, axis=1)[:, k - 1 : k] + np.float32(2 * error))
-        row, lane = np.nonzero(lane_best <= limit)
-        hit, depth = np.nonzero(scores[row, :, lane] <= limit[row])
+        row, lane = _where(lane_best <= limit)
+        hit, depth = _where(scores[row, :, lane] <= limit[row])
         query, pattern = start + row[hit], depth * lanes + lane[hit]
         distance = exact_distances(queries[query], patterns[pattern])
         ranked = np.lexsort((pattern, distance, query))
@@ -78,16 +84,21 @@ def nearest(queries: np.ndarray, patterns: np.ndarray, visible: np.ndarray, k: i
 
 
 def search_cell(queries: pa.Table, patterns: pa.Table, k: int, point_in_time: bool) -> pa.Table:
-    """The queries, each with the list of its nearest patterns in this cell."""
+    """The queries, each with the list of its nearest patterns in this cell; empty for a query without a vector."""
     patterns = patterns.sort_by("window_start")
-    visible = np.full(len(queries), len(patterns))
-    if point_in_time:
-        visible = np.searchsorted(patterns["window_end"].to_numpy(), queries["ts"].to_numpy())
-    found = nearest(as_matrix(queries["vector"]), as_matrix(patterns["vector"]), visible, k)
-    query, pattern, distance = (np.concatenate(part) for part in zip(*found))
-    matched = patterns.drop_columns("vector").take(pattern).add_column(0, "distance", pa.array(distance))
-    offsets = np.searchsorted(query, np.arange(len(queries) + 1)).astype(np.int32)
-    return queries.append_column("matches", pa.ListArray.from_arrays(offsets, matched.to_struct_array().combine_chunks()))
+    askers = np.flatnonzero(queries["vector"].is_valid().to_numpy())
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(askers) and len(patterns):
+        visible = np.full(len(askers), len(patterns))
+        if point_in_time:
+            visible = np.searchsorted(patterns["window_end"].to_numpy(), queries["ts"].to_numpy()[askers])
+        found += nearest(as_matrix(queries["vector"].drop_null()), as_matrix(patterns["vector"]), visible, k)
+    asker, pattern, distance = (np.concatenate(part) for part in zip(*found))
+    matched = patterns.drop_columns("vector").take(pattern)
+    fields = [pa.array(distance), *(column.combine_chunks() for column in matched.columns)]
+    matches = pa.StructArray.from_arrays(fields, ["distance", *matched.column_names])
+    offsets = np.searchsorted(askers[asker], np.arange(len(queries) + 1)).astype(np.int32)
+    return queries.append_column("matches", pa.ListArray.from_arrays(offsets, matches))
 
 
 def _nearby_tiles(left: np.ndarray, right: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -120,8 +131,8 @@ def link_cell(visitors: pa.Table, residents: pa.Table, min_similarity: float) ->
 
     The links themselves never leave the task: the result has one row per shape involved.
     """
-    starts = np.concatenate([side["window_start"].to_numpy() for side in (visitors, residents)])
-    starts, member = np.unique(starts, return_inverse=True)
+    both = pa.concat_tables(side.select(["window_start", "copies"]) for side in (visitors, residents))
+    starts, first, member = np.unique(both["window_start"].to_numpy(), return_index=True, return_inverse=True)
     visitor, resident = member[: len(visitors)], member[len(visitors) :]
     ours, theirs, copies = as_matrix(visitors["vector"]), as_matrix(residents["vector"]), residents["copies"].to_numpy()
     left, right, error = _screen(ours, theirs)
@@ -129,23 +140,23 @@ def link_cell(visitors: pa.Table, residents: pa.Table, min_similarity: float) ->
 
     root, links = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for tile, near in _nearby_tiles(ours @ axes, theirs @ axes, radius + error):
-        scores = (left[tile] @ right[near].T).ravel()
-        hits = np.flatnonzero(scores <= radius + error)
-        row, column = np.divmod(hits, max(len(near), 1))
-        linked = scores[hits] < radius - error
-        unsure = ~linked
-        linked[unsure] = 1 / (1 + exact_distances(ours[tile[row[unsure]]], theirs[near[column[unsure]]])) >= min_similarity
+        scores = left[tile] @ right[near].T
+        row, column = _where(scores <= radius + error)
+        linked = scores[row, column] < radius - error
+        unsure = np.flatnonzero(~linked)
+        distances = exact_distances(ours[tile[row[unsure]]], theirs[near[column[unsure]]])
+        linked[unsure] = 1 / (1 + distances) >= min_similarity
         row, other = row[linked], near[column[linked]]
         links[visitor[tile]] = np.bincount(row, copies[other], len(tile))
         root = _unite(root, visitor[tile[row]], resident[other])
 
     involved = np.flatnonzero((links > 0) | (root != np.arange(len(starts))))
-    time_type = visitors.schema.field("window_start").type
     return pa.table(
         {
             "pair": pa.repeat(visitors["pair"][0], len(involved)),
-            "window_start": pa.array(starts[involved], time_type),
-            "root": pa.array(starts[root[involved]], time_type),
+            "window_start": both["window_start"].take(first[involved]),
+            "copies": both["copies"].take(first[involved]),
+            "node": both["window_start"].take(first[root[involved]]),
             "links": links[involved],
         }
     )

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double
 from tickloom.functions.parsing import parse_json, parse_number, parse_time
+from tickloom.functions.planning import once
 from tickloom.functions.times import MINUTE, floor_time, iso_time, seconds_between, utc_day
 from tickloom.operators.ordered import balanced_blocks, number_rows, running
 
@@ -40,10 +41,15 @@ def rejected_frames(messages: DataFrame) -> DataFrame:
     return rejects.selectExpr("arrival", "reason", "frame.type AS message_type", "payload")
 
 
+def type_amounts(wire: DataFrame) -> DataFrame:
+    """Every wire tick with real numbers; unreadable ones are null."""
+    return wire.withColumns({name: parse_number(name) for name in AMOUNTS})
+
+
 def type_ticks(wire: DataFrame) -> DataFrame:
     """Every wire tick with real numbers and a real time; unreadable ones are null."""
-    amounts = (parse_number(name).alias(name) for name in AMOUNTS)
-    return wire.select("arrival", "pair", *amounts, parse_time("time").alias("event_time"), "sequence")
+    timed = type_amounts(wire.withColumn("event_time", once(parse_time("time"))))
+    return timed.select("arrival", "pair", *AMOUNTS, "event_time", "sequence")
 
 
 def to_wire(ticks: DataFrame) -> DataFrame:
@@ -110,7 +116,7 @@ def latest_quotes(ticks: DataFrame, previous: DataFrame | None = None) -> DataFr
     )
 
 
-def _last_known(name: str, order: str):
+def _last_known(name: str, order: str) -> Column:
     return F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {order})) AS {name}")
 
 

@@ -1,6 +1,7 @@
 """The results of the decision queries, in DuckDB SQL. Order ids are left out."""
 
-from tickloom.plans.ticks_sql import minute_prices
+from tickloom.plans.matches_sql import LIVE_SIGNALS, standing_comments
+from tickloom.plans.ticks_sql import TICKS_WITH_FRONTIER, minute_prices, trends
 
 SENTIMENT = r"""
 coalesce(nullif(regexp_extract(narrative, 'Sentiment:[\t-\r\x{85}\p{Z}]*(Bullish|Bearish|Neutral)', 1), ''), 'Unknown')
@@ -43,14 +44,18 @@ FROM ({signals})"""
 
 EXTRACT_SENTIMENT = f"SELECT arrival, pair, ts, {SENTIMENT} AS sentiment FROM narratives"
 
-SIGNAL_CONTEXT = f"""
+
+def _context(prices: str, signals: str, comments: str) -> str:
+    return f"""
 SELECT p.*, s.ts AS signal_ts, coalesce(s.similarity, 0) AS similarity, coalesce(s.avg_outcome, 0) AS avg_outcome,
        coalesce(s.avg_max_outcome, 0) AS avg_max_outcome, {SENTIMENT} AS sentiment
-FROM ({minute_prices("FROM archived_ticks")}) p
-ASOF LEFT JOIN ({final_revisions("signal_feed")}) s ON s.pair = p.pair AND p.ts >= s.ts
-ASOF LEFT JOIN ({final_revisions("narratives")}) n ON n.pair = p.pair AND p.ts >= n.ts"""
+FROM ({prices}) p
+ASOF LEFT JOIN ({signals}) s ON s.pair = p.pair AND p.ts >= s.ts
+ASOF LEFT JOIN ({comments}) n ON n.pair = p.pair AND p.ts >= n.ts"""
+
 
-ENTRY_GATES = f"""
+def _gated(context: str) -> str:
+    return f"""
 SELECT c.pair, c.ts, price, similarity, sentiment,
        CASE WHEN NOT trading_enabled THEN 'kill_switch'
             WHEN circuit_broken THEN 'drawdown'
@@ -61,7 +66,32 @@ SELECT c.pair, c.ts, price, similarity, sentiment,
             WHEN avg_max_outcome > 0 AND avg_max_outcome < 0.45 THEN 'uneconomic' END AS block_reason,
        block_reason IS NULL AND similarity >= 0.2 AND sentiment = 'Bullish' AND avg_outcome > 0 AS wants_entry,
        similarity < 0.1 OR sentiment = 'Bearish' AS wants_exit
-FROM ({SIGNAL_CONTEXT}) c ASOF LEFT JOIN gate_status g ON c.ts >= g.ts"""
+FROM ({context}) c ASOF LEFT JOIN gate_status g ON c.ts >= g.ts"""
+
+
+SIGNAL_CONTEXT = _context(
+    minute_prices("FROM archived_ticks"), final_revisions("signal_feed"), final_revisions("narratives")
+)
+
+ENTRY_GATES = _gated(SIGNAL_CONTEXT)
+
+_CLOSING_TICKS = f"""
+SELECT pair, greatest(event_time, window_start + INTERVAL 1 MICROSECOND) AS event_time, sequence, price
+FROM ({TICKS_WITH_FRONTIER}) t
+WHERE price IS NOT NULL AND (frontier IS NULL OR frontier < window_start + INTERVAL 65 SECOND)
+QUALIFY row_number() OVER (
+  PARTITION BY pair, window_start ORDER BY t.event_time DESC, sequence DESC NULLS LAST, price DESC) = 1"""
+
+_LIVE_PRICES = minute_prices(_CLOSING_TICKS, f"SELECT max(latest) - INTERVAL 5 SECOND FROM ({TICKS_WITH_FRONTIER})")
+
+# What the live system decides for all its engines, from closed candles alone.
+LIVE_DECISIONS = _gated(
+    _context(
+        _LIVE_PRICES,
+        f"SELECT * REPLACE (ts + INTERVAL 1 MINUTE AS ts) FROM ({LIVE_SIGNALS})",
+        standing_comments(trends(_LIVE_PRICES)),
+    )
+)
 
 BLOCKED_ENTRIES = f"""
 SELECT pair, ts, 'BLOCKED' AS status, block_reason AS reason, price, 50 / price AS quantity,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import ledger as jobs
 from tickloom.operators import equity, ledger, portfolios
-from tickloom.operators.ticks import latest_quotes, type_ticks
+from tickloom.operators.ticks import latest_quotes, type_amounts
 from tickloom.session import concurrently, working_folder
 from tickloom.sources.inputs import read_table, table_path
 from tickloom.sources.ledger_store import Ledger
@@ -107,7 +107,7 @@ def fill_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved positions at the latest live prices."""
-    quotes = latest_quotes(type_ticks(read_table(spark, data_dir, "wire_ticks")))
+    quotes = latest_quotes(type_amounts(read_table(spark, data_dir, "wire_ticks")))
     return portfolios.mark_to_market(portfolios.open_positions(read_table(spark, data_dir, "saved_states")), quotes)
 
 

@@ -27,10 +27,10 @@ def _latest_match_sets(spark: SparkSession, data_dir: str, k: int, min_gain_pct:
     series = usable_candles(read_table(spark, data_dir, "candles"))
     index, queries = concurrently(
         spark,
-        lambda: PatternIndex(checkpoint(matching.profitable(build_patterns(series), min_gain_pct))),
+        lambda: PatternIndex(checkpoint(matching.profitable(build_patterns(series), min_gain_pct)), k),
         lambda: checkpoint(latest_queries(series)),
     )
-    return index.search(queries, k)
+    return index.search(queries)
 
 
 def _live_match_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def match_summary(
 def match_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact nearest training patterns of every test run."""
     split = HistorySplit(read_table(spark, data_dir, "candles"))
-    found = PatternIndex(split.train_patterns, SIGNAL_FACTS).search(split.test_queries, NEIGHBOURS, point_in_time=True)
+    found = PatternIndex(split.train_patterns, NEIGHBOURS, SIGNAL_FACTS).search(split.test_queries, point_in_time=True)
     columns = ["pair", "ts", "rank", "window_start", "window_end", "distance", "similarity", *SIGNAL_FACTS]
     return matching.ranked_matches(found).select(columns)
 
@@ -64,8 +64,8 @@ def match_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pattern_matches(spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
     """Nearly the nearest training patterns of every test run; exact for a history that fits one cell."""
     split = HistorySplit(read_table(spark, data_dir, "candles"))
-    index = PatternIndex(split.train_patterns, facts=())
-    found = index.search(split.test_queries, NEIGHBOURS, point_in_time=True, reach=reach)
+    index = PatternIndex(split.train_patterns, NEIGHBOURS, facts=())
+    found = index.search(split.test_queries, point_in_time=True, reach=reach)
     return matching.ranked_matches(found).select("pair", "ts", "rank", "window_start", "distance", "similarity")
 
 

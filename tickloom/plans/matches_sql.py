@@ -59,6 +59,8 @@ ANTI JOIN ({USABLE_CANDLES}) c ON c.pair = r.pair AND c.window_start = r.ts"""
 
 STREAM_MATCHES = f"SELECT * EXCLUDE (volatility, mean_price) FROM ({_published(_nearest(_LIVE_RUNS, _PROFITABLE, 5))})"
 
+LIVE_SIGNALS = _signals(_LIVE_RUNS, _nearest(_LIVE_RUNS, _PROFITABLE, 5))
+
 # Leaves out the wording of the message.
 PATTERN_ALERTS = f"""
 SELECT pair, ts, row_number() OVER (PARTITION BY pair ORDER BY ts) AS alert_number,
@@ -77,9 +79,14 @@ ASOF LEFT JOIN ({_LIVE_CANDLES}) c ON c.pair = t.pair AND t.ts >= c.window_end
 LEFT JOIN ({STREAM_MATCHES}) m ON m.pair = t.pair AND m.ts = c.window_start
 GROUP BY t.pair, t.ts, direction, change_pct"""
 
-MARKET_COMMENTARY = f"""
+
+def standing_comments(trends: str) -> str:
+    return f"""
 SELECT pair, ts, direction,
        last_value(CASE direction WHEN 'rising' THEN 'Sentiment: Bullish' WHEN 'falling' THEN 'Sentiment: Bearish' END
                   IGNORE NULLS) OVER w AS narrative,
        max(ts) FILTER (direction <> 'flat') OVER w AS narrative_ts
-FROM ({_COMMENT_TIMES}) WINDOW w AS (PARTITION BY pair ORDER BY ts)"""
+FROM ({trends}) WHERE minute(ts) % 5 = 0 WINDOW w AS (PARTITION BY pair ORDER BY ts)"""
+
+
+MARKET_COMMENTARY = standing_comments(PRICE_TREND)

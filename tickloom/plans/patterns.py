@@ -6,7 +6,8 @@ from tickloom.jobs.backfill import backfill_copy
 from tickloom.jobs.index import build_index, refresh_index
 from tickloom.operators import families, patterns
 from tickloom.operators.candles import usable_candles
-from tickloom.operators.patterns import OUTCOMES, PATTERN_KEY
+from tickloom.operators.patterns import PATTERN_KEY
+from tickloom.operators.runs import OUTCOMES, describe_candles, full_horizons, full_runs
 from tickloom.session import checkpoint, concurrently, working_folder
 from tickloom.settings import Matching
 from tickloom.sources.candle_store import CandleTable, PatternTable
@@ -14,24 +15,24 @@ from tickloom.sources.inputs import read_table, table_path
 
 
 def _described(spark: SparkSession, data_dir: str) -> DataFrame:
-    return patterns.describe_candles(usable_candles(read_table(spark, data_dir, "candles")))
+    return describe_candles(usable_candles(read_table(spark, data_dir, "candles")))
 
 
 def volatility_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every run of closes varies, and whether that is too little for it to have a shape."""
-    runs = patterns.full_runs(_described(spark, data_dir))
+    runs = full_runs(_described(spark, data_dir))
     return runs.select(*PATTERN_KEY, "window_end", "mean_price", "deviation_pct", "is_flat")
 
 
 def window_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of closes on its way to a vector: as it is, averaged into steps, and scaled to z-scores."""
-    runs = patterns.full_runs(_described(spark, data_dir))
+    runs = full_runs(_described(spark, data_dir))
     return runs.select(*PATTERN_KEY, "window_end", "closes", "steps", "volatility", "vector")
 
 
 def forward_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle with the final, best and worst change over the candles that follow it."""
-    labelled = patterns.full_horizons(_described(spark, data_dir))
+    labelled = full_horizons(_described(spark, data_dir))
     return labelled.selectExpr("pair", "ts AS window_start", "close", "horizon_end", *OUTCOMES)
 
 

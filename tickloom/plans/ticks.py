@@ -44,7 +44,7 @@ def dedup_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's quote and tick counts at the end of the log, without running a stream."""
-    return ticks.latest_quotes(ticks.type_ticks(read_table(spark, data_dir, "wire_ticks"))).drop("high_water")
+    return ticks.latest_quotes(ticks.type_amounts(read_table(spark, data_dir, "wire_ticks"))).drop("high_water")
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ def readable_time(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{form}') THEN {value} END"
 
 
-def minute_prices(ticks: str) -> str:
+def minute_prices(ticks: str, until: str = "SELECT max(event_time) FROM priced") -> str:
     """Each pair's last tradable price at every whole minute."""
     return f"""
 WITH priced AS (SELECT * FROM ({ticks}) WHERE pair <> '' AND event_time IS NOT NULL AND price > 0),
@@ -21,8 +21,7 @@ last_at_time AS (
   SELECT * FROM priced
   QUALIFY row_number() OVER (PARTITION BY pair, event_time ORDER BY sequence DESC NULLS LAST, price DESC) = 1),
 minutes AS (
-  SELECT pair, unnest(generate_series(date_trunc('minute', min(event_time)),
-                                      (SELECT max(event_time) FROM priced), INTERVAL 1 MINUTE)) AS ts
+  SELECT pair, unnest(generate_series(date_trunc('minute', min(event_time)), ({until}), INTERVAL 1 MINUTE)) AS ts
   FROM priced GROUP BY pair)
 SELECT m.pair, m.ts, t.price, t.event_time AS price_ts
 FROM minutes m ASOF JOIN last_at_time t ON m.pair = t.pair AND m.ts >= t.event_time"""
@@ -83,11 +82,13 @@ SELECT pair, arg_max(price, arrival) FILTER (accepted) AS price,
        count(*) AS received, count(*) FILTER (accepted) AS accepted, count(*) FILTER (NOT accepted) AS duplicates
 FROM ({JUDGED_TICKS}) GROUP BY pair"""
 
-PRICE_TREND = f"""
+
+def trends(prices: str) -> str:
+    return f"""
 WITH spans AS (
   SELECT pair, ts, count(*) OVER w AS samples, price AS newest, first_value(price) OVER w AS oldest,
          max(price) OVER w AS high, min(price) OVER w AS low
-  FROM ({minute_prices(TYPED_TICKS)}) WINDOW w AS (PARTITION BY pair ORDER BY ts ROWS 15 PRECEDING)),
+  FROM ({prices}) WINDOW w AS (PARTITION BY pair ORDER BY ts ROWS 15 PRECEDING)),
 changes AS (SELECT *, (newest - oldest) / oldest * 100 AS change FROM spans WHERE samples >= 2)
 SELECT pair, ts, samples::INT AS samples, floor(newest * 100 + 0.5) / 100 AS current_price,
        floor(oldest * 100 + 0.5) / 100 AS price_15m_ago, floor(high * 100 + 0.5) / 100 AS high_15m,
@@ -96,6 +97,9 @@ SELECT pair, ts, samples::INT AS samples, floor(newest * 100 + 0.5) / 100 AS cur
        CASE WHEN change > 0.05 THEN 'rising' WHEN change < -0.05 THEN 'falling' ELSE 'flat' END AS direction
 FROM changes"""
 
+
+PRICE_TREND = trends(minute_prices(TYPED_TICKS))
+
 SCAN_ARCHIVE = """
 SELECT * FROM archived_ticks WHERE dt = '2024-03-12' AND pair IN ('QZORV-USD', 'QGQHK-USD', 'QTHJR-USD')"""
 

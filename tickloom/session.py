@@ -12,12 +12,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS = 1_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Broadcast on measured sizes only; estimates made from compressed files are far too low.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Split a hot join key even where the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -61,6 +65,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_table(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Narrow ``rows`` as the small side of a join: broadcast if a count shows them to be few, shuffled otherwise.
+
+    Left to its estimates, Spark takes an aggregate to be as large as its input and may broadcast the wrong side.
+    """
+    stored = checkpoint(rows)
+    return stored.hint("broadcast" if stored.count() <= max_rows else "shuffle_hash")
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Shuffle at full width. Adaptive execution would merge small inputs that are about to grow a lot."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -120,6 +120,8 @@ class KeyedTable(SnapshotTable):
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_when: str = "false") -> bool:
         """Insert, replace or delete whole rows. ``rows`` has each key once, and no null in a key."""
+        if self.last_version() is None or version in self._versions("snapshot"):
+            return self.replace(rows.where(f"NOT ({delete_when})"), version)
         return self._write(rows.select(*self.columns, F.expr(delete_when).alias("deleted")), "changes", version)
 
     def read(self, through: int | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from tickloom.operators.candles import usable_candles
 from tickloom.operators.live import extend_buffer, warm_buffer
 from tickloom.operators.matching import PatternIndex, profitable, raise_alerts
 from tickloom.operators.ordered import last_by
-from tickloom.operators.patterns import as_queries, describe_candles
+from tickloom.operators.patterns import as_queries
+from tickloom.operators.runs import describe_candles
 from tickloom.settings import Matching, Shape
 from tickloom.sources import schemas
 from tickloom.sources.candle_store import PatternTable, read_candle_files
@@ -53,7 +54,7 @@ class LiveMatcher(MatchTables):
         patterns, stored = PatternTable(spark, index).require(), usable_candles(read_candle_files(spark, history))
         self._index, _ = session.concurrently(
             spark,
-            lambda: PatternIndex(profitable(patterns, matching.min_gain_pct)),
+            lambda: PatternIndex(profitable(patterns, matching.min_gain_pct), matching.k),
             lambda: self._buffer.replace(warm_buffer(stored, shape), version=0),
         )
 
@@ -61,7 +62,7 @@ class LiveMatcher(MatchTables):
         """Store and return the match sets of newly closed candles."""
         series = session.checkpoint(extend_buffer(self._buffer.read(version - 1), candles))
         queries = session.checkpoint(as_queries(describe_candles(series, self._shape)))
-        self.match_sets.append(self._index.search(queries, self._matching.k), version)
+        self.match_sets.append(self._index.search(queries), version)
         found = self.match_sets.read_batch(version)
         latest = last_by(self.latest.read(version - 1).unionByName(found), ["pair"], "ts")
         session.concurrently(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.ticks import judge_sequences, latest_quotes, normalize_ticker, type_ticks
+from tickloom.operators.ticks import judge_sequences, latest_quotes, normalize_ticker, type_amounts, type_ticks
 from tickloom.sources import schemas
 from tickloom.sources.inputs import Location, stream_source
 from tickloom.sources.messages import MessageLog
@@ -86,6 +86,6 @@ def start_quotes(
     quotes = quote_table(spark, table)
 
     def handle(batch: DataFrame, version: int) -> None:
-        quotes.replace(latest_quotes(type_ticks(batch), quotes.read(version - 1)), version)
+        quotes.replace(latest_quotes(type_amounts(batch), quotes.read(version - 1)), version)
 
     return start_batches(stream_source(spark, ticks, schemas.WIRE_TICKS), handle, [quotes], checkpoint, every)
