@@ -86,7 +86,8 @@ def test_each_engine_applies_its_own_safeguards(spark):
     saved = [(i, at(0), cash, [], enabled, broken) for i, (cash, enabled, broken) in enumerate(switches)]
     watchlists = frame(spark, "portfolio_id BIGINT, pair STRING", [(i, "A") for i in range(4)] + [(2, "B")])
     entry = (10.0, 0.5, "Bullish", None, True, False, False)
-    decided = frame(spark, schemas.DECISIONS, [("A", at(60), *entry), ("A", at(120), *entry), ("B", at(86_400), *entry)])
+    moments = [("A", at(60)), ("A", at(120)), ("B", at(86_400))]
+    decided = frame(spark, schemas.DECISIONS, [moment + entry for moment in moments])
     intents = engine_intents(decided, watchlists, begin_trading_day(frame(spark, schemas.SAVED_STATES, saved)))
     assert fetch(intents, "portfolio_id", "pair", "block_reason", "wants_entry") == [
         (0, "A", None, True),

@@ -129,7 +129,7 @@ def test_outages(spark, bumpy_run, check, out):
 
 
 def land(tmp_path, number: int, seconds: list[float]) -> str:
-    rows = [{"arrival": 100 * number + i, "pair": "A", "price": "1", "time": wire_time(s)} for i, s in enumerate(seconds)]
+    rows = [(100 * number + i, "A", "1", "1", "1", "1", wire_time(second)) for i, second in enumerate(seconds)]
     write(tmp_path / f"log/{number}.parquet", schemas.WIRE_TICKS, rows)
     return f"{tmp_path}/log"
 

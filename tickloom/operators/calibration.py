@@ -8,15 +8,16 @@ from tickloom.functions.times import MINUTE, floor_time
 from tickloom.operators.candles import usable_candles
 from tickloom.operators.commentary import with_sentiment
 from tickloom.operators.decisions import final_revisions
-from tickloom.operators.runs import describe_candles
+from tickloom.operators.runs import describe_candles, full_horizons
 from tickloom.operators.trends import FLAT_BAND_PCT
 from tickloom.settings import Shape
 
 
 def with_realized_change(events: DataFrame, candles: DataFrame, shape: Shape = Shape()) -> DataFrame:
     """Add ``realized``, the percent change over the horizon after the event's minute. Events without one drop out."""
-    changes = describe_candles(usable_candles(candles), shape).selectExpr("pair", "ts AS minute", "change_pct AS realized")
-    return events.withColumn("minute", floor_time("ts", MINUTE)).join(changes.where("realized IS NOT NULL"), ["pair", "minute"])
+    known = full_horizons(describe_candles(usable_candles(candles), shape))
+    changes = known.selectExpr("pair", "ts AS minute", "change_pct AS realized")
+    return events.withColumn("minute", floor_time("ts", MINUTE)).join(changes, ["pair", "minute"])
 
 
 def signal_calibration(signals: DataFrame, candles: DataFrame) -> DataFrame:

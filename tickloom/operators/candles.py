@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import parse_json
-from tickloom.functions.times import DAY, MINUTE, floor_time, iso_time, period_number, shift_time, utc_day
+from tickloom.functions.times import DAY, MICROS, MINUTE, floor_time, iso_time, period_number, shift_time, utc_day
 from tickloom.operators.ordered import balanced_blocks, first_by, running, top_per_key
 from tickloom.operators.ticks import judge_sequences, tradable_ticks, valid_ticks
 
@@ -47,8 +47,11 @@ def watermarked_candles(ticks: DataFrame, wait_s: int) -> DataFrame:
 
 def merge_partials(partials: DataFrame, *keys: str) -> DataFrame:
     """One partial candle per pair, start and further ``keys``."""
-    folds = {"first_tick": "min", "last_tick": "max", "high": "max", "low": "min", "tick_count": "sum", "last_seen": "max"}
-    return partials.groupBy(*CANDLE_KEY, *keys).agg(*(F.expr(f"{fold}({name}) AS {name}") for name, fold in folds.items()))
+    return partials.groupBy(*CANDLE_KEY, *keys).agg(
+        *(F.expr(f"min({name}) AS {name}") for name in ("first_tick", "low")),
+        *(F.expr(f"max({name}) AS {name}") for name in ("last_tick", "high", "last_seen")),
+        F.expr("sum(tick_count) AS tick_count"),
+    )
 
 
 def finish_partials(partials: DataFrame, seconds: int | str = MINUTE) -> DataFrame:
@@ -172,7 +175,8 @@ def backfill_requests(candles: DataFrame, page_candles: int = PAGE_CANDLES) -> D
 
 def chart_range(candles: DataFrame, as_of: datetime | Column, minutes: int = 60, pair: str | None = None) -> DataFrame:
     """The stored candles from ``minutes`` before ``as_of`` on, as the numbered points of a candlestick chart."""
-    recent = candles.where(F.col("window_start") >= F.timestamp_micros(F.unix_micros(F.lit(as_of)) - minutes * 60_000_000))
+    since = F.timestamp_micros(F.unix_micros(F.lit(as_of)) - minutes * MINUTE * MICROS)
+    recent = candles.where(F.col("window_start") >= since)
     recent = recent.where("pair IS NOT NULL" if pair is None else F.col("pair") == pair)
     blocks = F.struct("window_start", balanced_blocks(recent, "arrival"))
     numbered = running(recent, ["pair"], ["arrival"], blocks, {"point": (F.sum, "1L")})

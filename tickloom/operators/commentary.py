@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.parsing import parse_sentiment
@@ -48,23 +48,36 @@ def trend_follower(prompt: str, *, temperature: float, max_tokens: int) -> str:
 
 def build_prompts(trends: DataFrame, match_sets: DataFrame) -> DataFrame:
     """A prompt for every trend row, quoting the match set of the pair's latest candle that had ended by then."""
-    known = match_sets.selectExpr("pair", "known_at AS ts", "get(matches, 0) AS best", "slice(matches.distance, 1, 4) AS distances")
-    rows = as_of_join(trends, {"known": known}, ["pair"], "ts", period_number("ts", DAY))
-    rows = rows.selectExpr("*", "coalesce(transform(known.distances, d -> round(1 / (1 + d), 4)), array()) AS similarities")
-    rows = rows.selectExpr("*", "transform(similarities, s -> concat(int(round(s * 100)), '%')) AS percentages")
-    trend_text = F.format_string(_TREND_TEXT, "pair", "current_price", "direction", "change_pct", "low_15m", "high_15m", "volatility_pct")
-    span = (iso_time("known.best.window_start"), iso_time("known.best.window_end"))
-    match_text = F.format_string(_MATCH_TEXT, F.get("percentages", 0), *span, "known.best.mean_price", "known.best.volatility")
-    others_text = F.expr("IF(size(percentages) > 1, 'Next closest: ' || array_join(slice(percentages, 2, 3), ', '), NULL)")
-    prompt = F.concat_ws("\n", trend_text, F.when(F.expr("size(percentages) > 0"), match_text), others_text, F.lit(_REQUEST_TEXT))
-    return rows.select(
+    distances = "slice(matches.distance, 1, 4) AS distances"
+    known = match_sets.selectExpr("pair", "known_at AS ts", "get(matches, 0) AS best", distances)
+    similarities = "coalesce(transform(known.distances, d -> round(1 / (1 + d), 4)), array())"
+    rows = as_of_join(trends, {"known": known}, ["pair"], "ts", period_number("ts", DAY)).selectExpr(
         "pair",
         "ts",
         *TREND_FACTS,
-        F.expr("get(similarities, 0) AS best_similarity"),
-        F.expr("known.best AS top_match"),
-        F.expr("slice(similarities, 2, 3) AS other_similarities"),
-        prompt.alias("prompt"),
+        "known.best AS top_match",
+        f"get({similarities}, 0) AS best_similarity",
+        f"slice({similarities}, 2, 3) AS other_similarities",
+    )
+    return rows.withColumn("prompt", _prompt_text())
+
+
+def _prompt_text() -> Column:
+    trend = ("pair", "current_price", "direction", "change_pct", "low_15m", "high_15m", "volatility_pct")
+    best = (
+        F.expr("int(round(best_similarity * 100))"),
+        iso_time("top_match.window_start"),
+        iso_time("top_match.window_end"),
+        "top_match.mean_price",
+        "top_match.volatility",
+    )
+    others = "array_join(transform(other_similarities, s -> concat(int(round(s * 100)), '%')), ', ')"
+    return F.concat_ws(
+        "\n",
+        F.format_string(_TREND_TEXT, *trend),
+        F.when(F.expr("best_similarity IS NOT NULL"), F.format_string(_MATCH_TEXT, *best)),
+        F.expr(f"'Next closest: ' || nullif({others}, '')"),
+        F.lit(_REQUEST_TEXT),
     )
 
 
@@ -101,6 +114,8 @@ def with_sentiment(narratives: DataFrame) -> DataFrame:
 
 def latest_narratives(narratives: DataFrame) -> DataFrame:
     """Each pair's current comment, its sentiment and the number received. Works on a stream too."""
-    latest = narratives.groupBy("pair").agg(F.expr("max(struct(ts, arrival, narrative)) AS latest"), F.expr("count(*) AS received"))
+    latest = narratives.groupBy("pair").agg(
+        F.expr("max(struct(ts, arrival, narrative)) AS latest"), F.expr("count(*) AS received")
+    )
     sentiment = parse_sentiment("latest.narrative").alias("sentiment")
     return latest.select("pair", "latest.ts", "latest.narrative", sentiment, "received")

@@ -66,7 +66,7 @@ def entry_gates(
     reason = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in gates.items())
     return (
         context.join(in_force, "ts", "left")
-        .withColumns({"signal_age_s": seconds_between("signal_ts", "ts"), "price_age_s": seconds_between("price_ts", "ts")})
+        .withColumns({f"{feed}_age_s": seconds_between(f"{feed}_ts", "ts") for feed in ("signal", "price")})
         .selectExpr(*context.columns, f"CASE {reason} END AS block_reason")
     )
 

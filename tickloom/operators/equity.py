@@ -5,7 +5,7 @@ Equity counts holdings at what they cost, not at what they would fetch, except i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double, round_total, snap_to_zero
@@ -17,6 +17,10 @@ from tickloom.settings import Terms
 
 DRAWDOWN_PCT = "(peak_equity - equity) / peak_equity * 100"
 
+_RUNNING_TOTALS = {"step": "1L", "cash": "cash_change", "equity": "equity_change", "open_positions": "position_change"}
+_UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
+_BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def over_daily_limit(equity: str, terms: Terms) -> str:
     """SQL that tells whether ``equity`` has fallen further below the day's opening than the breaker allows."""
@@ -34,45 +38,47 @@ def equity_path(moves: DataFrame, account: str, order: Sequence[str], terms: Ter
     Paths are traced within blocks of time, relative to the block's start. One summary row per block then
     tells where each block starts, so a busy account is spread over as many tasks as it has blocks.
     """
-    day = period_number("event_time", DAY)
-    moves = moves.withColumns({"day": utc_day("event_time"), "block": day + balanced_blocks(moves, "event_time")})
-    changes = {"step": "1L", "cash": "cash_change", "equity": "equity_change", "open_positions": "position_change"}
-    begin = {"step": "0L", "cash": double(terms.starting_cash), "equity": double(terms.starting_cash), "open_positions": "0L"}
-    up_to_here, before_here = "ROWS UNBOUNDED PRECEDING", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    in_block = f"PARTITION BY {account}, block ORDER BY event_time, {', '.join(order)}"
-    local = moves.selectExpr("*", *(f"sum({change}) OVER ({in_block} {up_to_here}) AS local_{name}" for name, change in changes.items()))
-    local = local.selectExpr(
+    blocks = period_number("event_time", DAY) + balanced_blocks(moves, "event_time")
+    local = _trace_blocks(moves.withColumns({"day": utc_day("event_time"), "block": blocks}), account, order)
+    return local.join(_block_starts(local, account, terms), [account, "block"]).selectExpr(
+        *moves.columns,
+        *(f"start_{name} + local_{name} AS {name}" for name in _RUNNING_TOTALS),
+        "greatest(earlier_peak, start_equity + local_peak) AS peak_equity",
+        "day",
+        "opening_equity",
+        "least(earlier_low, start_equity + local_low) AS day_low",
+    )
+
+
+def _trace_blocks(moves: DataFrame, account: str, order: Sequence[str]) -> DataFrame:
+    block = f"PARTITION BY {account}, block ORDER BY event_time, {', '.join(order)}"
+    totals = (f"sum({change}) OVER ({block} {_UP_TO_HERE}) AS local_{name}" for name, change in _RUNNING_TOTALS.items())
+    return moves.selectExpr("*", *totals).selectExpr(
         "*",
-        f"max(local_equity) OVER ({in_block} {up_to_here}) AS local_peak",
-        f"min(local_equity) OVER ({in_block} {before_here}) AS local_low",
+        f"max(local_equity) OVER ({block} {_UP_TO_HERE}) AS local_peak",
+        f"min(local_equity) OVER ({block} {_BEFORE_HERE}) AS local_low",
     )
 
-    blocks, blocks_of_day = f"PARTITION BY {account} ORDER BY block", f"PARTITION BY {account}, block_day ORDER BY block"
-    starts = (
-        local.groupBy(account, "block")
-        .agg(
-            F.expr("max(day) AS block_day"),
-            F.expr("max(local_equity) AS highest"),
-            F.expr("min(local_equity) AS lowest"),
-            *(F.expr(f"sum({change}) AS total_{name}") for name, change in changes.items()),
-        )
-        .selectExpr("*", *(f"{begin[n]} + coalesce(sum(total_{n}) OVER ({blocks} {before_here}), 0) AS start_{n}" for n in changes))
-        .selectExpr(
-            account,
-            "block",
-            *(f"start_{name}" for name in changes),
-            f"max(start_equity + highest) OVER ({blocks} {before_here}) AS earlier_peak",
-            f"min(start_equity + lowest) OVER ({blocks_of_day} {before_here}) AS earlier_low",
-            f"first(start_equity) OVER ({blocks_of_day} {up_to_here}) AS opening_equity",
-        )
+
+def _block_starts(local: DataFrame, account: str, terms: Terms) -> DataFrame:
+    cash = double(terms.starting_cash)
+    initial = {"step": "0L", "cash": cash, "equity": cash, "open_positions": "0L"}
+    earlier = f"OVER (PARTITION BY {account} ORDER BY block {_BEFORE_HERE})"
+    same_day = f"PARTITION BY {account}, day ORDER BY block"
+    summaries = local.groupBy(account, "block").agg(
+        F.expr("max(day) AS day"),
+        F.expr("max(local_equity) AS highest"),
+        F.expr("min(local_equity) AS lowest"),
+        *(F.expr(f"sum({change}) AS {name}") for name, change in _RUNNING_TOTALS.items()),
     )
-    return local.join(starts, [account, "block"]).selectExpr(
-        *(name for name in moves.columns if name != "block"),
-        *(f"start_{name} + local_{name} AS {name}" for name in changes),
-        f"greatest({begin['equity']}, earlier_peak, start_equity + local_peak) AS peak_equity",
-        "opening_equity",
-        "least(earlier_low, start_equity + local_low) AS day_low",
+    starts = (f"{value} + coalesce(sum({name}) {earlier}, 0) AS start_{name}" for name, value in initial.items())
+    return summaries.selectExpr("*", *starts).selectExpr(
+        account,
+        "block",
+        *(f"start_{name}" for name in initial),
+        f"greatest({cash}, max(start_equity + highest) {earlier}) AS earlier_peak",
+        f"min(start_equity + lowest) OVER ({same_day} {_BEFORE_HERE}) AS earlier_low",
+        f"first(start_equity) OVER ({same_day} {_UP_TO_HERE}) AS opening_equity",
     )
 
 
@@ -92,7 +98,8 @@ def equity_curve(trades: DataFrame, terms: Terms = Terms()) -> DataFrame:
     trades = checkpoint(trades)
     previous = {"previous": (F.max, "struct(event_time, arrival, at_cost, is_open)")}
     blocks = balanced_blocks(trades, "event_time")
-    moves = running(trades, ["portfolio_id", "pair"], ["event_time", "arrival"], blocks, previous, exclusive=True).selectExpr(
+    paired = running(trades, ["portfolio_id", "pair"], ["event_time", "arrival"], blocks, previous, exclusive=True)
+    moves = paired.selectExpr(
         "* EXCEPT (previous, at_cost, is_open)",
         "cash_change + (at_cost - coalesce(previous.at_cost, 0D)) AS equity_change",
         "is_open - coalesce(previous.is_open, 0) AS position_change",
@@ -129,10 +136,8 @@ def daily_breaker(curve: DataFrame, states: DataFrame, terms: Terms = Terms()) -
 
 def market_equity(trades: DataFrame, candles: DataFrame, terms: Terms = Terms()) -> DataFrame:
     """Each portfolio's cash and holdings at market prices at the end of every day since its first trade."""
-    legs = (
-        f"inline(array(struct(string(NULL) AS pair, IF({IS_BUY}, -total_cost, total_cost) AS change),"
-        f" struct(pair, IF({IS_BUY}, quantity, -quantity) AS change)))"
-    )
+    cash_leg = f"string(NULL), IF({IS_BUY}, -total_cost, total_cost)"
+    legs = f"stack(2, {cash_leg}, pair, IF({IS_BUY}, quantity, -quantity)) AS (pair, change)"
     changes = checkpoint(
         trades.dropna(subset=["pair", "event_time", "quantity", "total_cost"])
         .select("portfolio_id", utc_day("event_time").alias("day"), F.expr(legs))
@@ -140,16 +145,11 @@ def market_equity(trades: DataFrame, candles: DataFrame, terms: Terms = Terms())
         .agg(F.expr("sum(change) AS change"))
     )
     last_day = changes.agg(F.max("day")).scalar()
-
-    def until_next(rows: DataFrame, keys: str) -> DataFrame:
-        rows = rows.withColumn("last_day", last_day).where("day <= last_day")
-        rows = rows.selectExpr("*", f"coalesce(lead(day) OVER (PARTITION BY {keys} ORDER BY day) - 1, last_day) AS until")
-        return rows.withColumn("later", F.expr("explode(sequence(0, datediff(until, day)))")).withColumn("day", F.expr("day + later"))
-
     amounts = changes.selectExpr("*", "sum(change) OVER (PARTITION BY portfolio_id, pair ORDER BY day) AS amount")
-    held = until_next(amounts, "portfolio_id, pair").where("pair IS NULL OR abs(amount) >= 1e-6")
+    held = _carry_forward(amounts, "portfolio_id, pair", last_day).where("pair IS NULL OR abs(amount) >= 1e-6")
     closes = candles.where("pair IS NOT NULL AND close > 0").groupBy("pair", utc_day("window_start").alias("day"))
-    prices = until_next(closes.agg(F.expr("max_by(close, struct(window_start, ~arrival)) AS price")), "pair")
+    closes = closes.agg(F.expr("max_by(close, struct(window_start, ~arrival)) AS price"))
+    prices = _carry_forward(closes, "pair", last_day)
     return (
         held.join(prices.select("pair", "day", "price"), ["pair", "day"], "left")
         .groupBy("portfolio_id", "day")
@@ -160,3 +160,15 @@ def market_equity(trades: DataFrame, candles: DataFrame, terms: Terms = Terms())
         )
         .selectExpr("portfolio_id", "day", "cash", "market_value", "cash + market_value AS equity", "unpriced_pairs")
     )
+
+
+def _carry_forward(daily: DataFrame, keys: str, last_day: Column) -> DataFrame:
+    """Repeat each row, one per key and day, on the days until the key's next row or the last day."""
+    until = f"coalesce(lead(day) OVER (PARTITION BY {keys} ORDER BY day) - 1, last_day)"
+    return (
+        daily.withColumn("last_day", last_day)
+        .where("day <= last_day")
+        .withColumn("days_after", F.expr(f"datediff({until}, day)"))
+        .withColumn("days_after", F.expr("explode(sequence(0, days_after))"))
+        .withColumn("day", F.expr("day + days_after"))
+    )

@@ -71,8 +71,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     while True:
         edges = checkpoint(edges.distinct())
-        ends = edges.selectExpr("pair", "inline(array(struct(node, 1 AS parents), struct(parent AS node, 0 AS parents)))")
-        if ends.groupBy(_NODE).agg(F.expr("sum(parents) > 0 AND count(*) > 1 AS inner")).where("inner").isEmpty():
+        ends = edges.selectExpr("pair", "stack(2, node, true, parent, false) AS (node, is_child)")
+        if ends.groupBy(_NODE).agg(F.expr("bool_or(is_child) AND count(*) > 1 AS inner")).where("inner").isEmpty():
             return edges
         edges = _small_star(checkpoint(_large_star(edges)))
 

@@ -54,8 +54,9 @@ def seed_entries(portfolios: DataFrame, terms: Terms = Terms()) -> DataFrame:
 
 def trade_entries(trades: DataFrame) -> DataFrame:
     """The signed cash and asset entries of each trade. Only those of ``complete`` trades belong in a balance."""
-    legs = f"""stack(2, 'cash', '{CASH}', IF({IS_BUY}, -total_cost, total_cost),
-                        'asset', replace(pair, '-{CASH}'), IF({IS_BUY}, quantity, -quantity)) AS (leg, currency, amount)"""
+    cash = f"'cash', '{CASH}', IF({IS_BUY}, -total_cost, total_cost)"
+    asset = f"'asset', replace(pair, '-{CASH}'), IF({IS_BUY}, quantity, -quantity)"
+    legs = f"stack(2, {cash}, {asset}) AS (leg, currency, amount)"
     complete = "pair IS NOT NULL AND quantity IS NOT NULL AND total_cost IS NOT NULL AS complete"
     return trades.selectExpr("portfolio_id", "trade_id", legs, complete)
 
@@ -75,8 +76,8 @@ def sum_balances(entries: DataFrame) -> DataFrame:
 def latest_buys(trades: DataFrame) -> DataFrame:
     """Each portfolio's most recent purchase of each pair. A trade without a time counts as the oldest."""
     buys = trades.where("side = 'BUY' AND pair IS NOT NULL AND price IS NOT NULL")
-    latest = buys.groupBy("portfolio_id", "pair").agg(F.expr("max(struct(event_time, arrival, trade_id, price, quantity)) AS buy"))
-    return latest.select("portfolio_id", "pair", "buy.trade_id", "buy.event_time", "buy.price", "buy.quantity")
+    latest = top_per_key(buys, ["portfolio_id", "pair"], [F.desc("event_time"), F.desc("arrival")], 1, "recency")
+    return latest.select("portfolio_id", "pair", "trade_id", "event_time", "price", "quantity")
 
 
 def trade_audit(trades: DataFrame, terms: Terms = Terms()) -> DataFrame:
@@ -110,7 +111,7 @@ def unmatched_trades(trade_log: DataFrame, trades: DataFrame) -> DataFrame:
     return both.where("NOT logged <=> booked").selectExpr(
         "trade_id",
         "coalesce(booked.portfolio_id, logged.portfolio_id) AS portfolio_id",
-        "CASE WHEN booked IS NULL THEN 'not_cleared' WHEN logged IS NULL THEN 'not_logged' ELSE 'differs' END AS problem",
+        "IF(booked IS NULL, 'not_cleared', IF(logged IS NULL, 'not_logged', 'differs')) AS problem",
         "logged.price * logged.quantity AS logged_value",
         "booked.price * booked.quantity AS ledger_value",
     )
@@ -152,5 +153,6 @@ def fill_quality(trades: DataFrame, ticks: DataFrame, max_quote_age_s: float = 3
         quoted.withColumn("quote", fresh)
         .withColumn("touch_price", F.expr("IF(side = 'BUY', quote.best_ask, quote.best_bid)"))
         .withColumn("cost_bps", F.expr("IF(side = 'BUY', 1, -1) * (fill_price - touch_price) / touch_price * 10000"))
-        .selectExpr("trade_id", "pair", "side", "fill_price", "quote.event_time AS quote_time", "touch_price", "cost_bps")
+        .withColumn("quote_time", F.col("quote.event_time"))
+        .select("trade_id", "pair", "side", "fill_price", "quote_time", "touch_price", "cost_bps")
     )

@@ -54,7 +54,8 @@ def warm_buffer(series: DataFrame, shape: Shape = Shape()) -> DataFrame:
 def extend_buffer(buffer: DataFrame, live: DataFrame) -> DataFrame:
     """The buffered candles, followed by the live ones that have a real close and start after all of them."""
     ends = buffer.groupBy("pair").agg(F.expr("max(window_start) AS buffered_until"))
-    fresh = live.where("close > 0").join(ends, "pair", "left").where("buffered_until IS NULL OR window_start > buffered_until")
+    is_fresh = "close > 0 AND (buffered_until IS NULL OR window_start > buffered_until)"
+    fresh = live.join(ends, "pair", "left").where(is_fresh)
     return buffer.unionByName(fresh.select(*BUFFER_COLUMNS))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double
@@ -22,21 +22,19 @@ SPREAD_QUANTILES = {"p50_bps": 0.5, "p90_bps": 0.9, "p99_bps": 0.99}
 
 def series_summary(ticks: DataFrame) -> DataFrame:
     """Count, extremes, mean and last value of every quote field, per pair and day."""
-    summaries = (
-        F.expr(
-            f"""struct(count({name}) AS samples, min({name}) AS min_value, max({name}) AS max_value, avg({name}) AS mean_value,
-                       max(IF({name} IS NULL, NULL, struct(event_time, sequence, {name} AS value))).value AS last_value)"""
-        ).alias(name)
-        for name in QUOTE_FIELDS
-    )
-    days = with_spread(valid_ticks(ticks)).groupBy("pair", utc_day("event_time").alias("day")).agg(*summaries)
+    summary = """struct(
+        count({0}) AS samples, min({0}) AS min_value, max({0}) AS max_value, avg({0}) AS mean_value,
+        max(IF({0} IS NULL, NULL, struct(event_time, sequence, {0} AS value))).value AS last_value) AS {0}"""
+    ticks_by_day = with_spread(valid_ticks(ticks)).groupBy("pair", utc_day("event_time").alias("day"))
+    days = ticks_by_day.agg(*(F.expr(summary.format(name)) for name in QUOTE_FIELDS))
     metrics = days.unpivot(["pair", "day"], list(QUOTE_FIELDS), "metric", "summary")
     return metrics.select("pair", "day", "metric", "summary.*").where("samples > 0")
 
 
 def sliding_counts(events: DataFrame, time: str, span_s: int, slide_s: int, weight: str = "1L") -> DataFrame:
     """The number of ``events`` per pair in overlapping epoch-aligned windows. Works on a stream too."""
-    counts = events.groupBy("pair", F.window(time, f"{span_s} seconds", f"{slide_s} seconds")).agg(F.expr(f"sum({weight}) AS events"))
+    window = F.window(time, f"{span_s} seconds", f"{slide_s} seconds")
+    counts = events.groupBy("pair", window).agg(F.expr(f"sum({weight}) AS events"))
     return counts.selectExpr("pair", "window.start AS window_start", "window.end AS window_end", "events")
 
 
@@ -74,38 +72,51 @@ def freshness(
     return aged.selectExpr("feed", "subject", "last_seen", "age_s", "age_s > limit_s AS stale")
 
 
-def activity_counts(trade_log: DataFrame, signals: DataFrame, narratives: DataFrame, alert_similarity: float) -> DataFrame:
+def activity_counts(
+    trade_log: DataFrame, signals: DataFrame, narratives: DataFrame, alert_similarity: float
+) -> DataFrame:
     """Event counts by metric, pair and label; '' marks what a metric is not grouped by."""
-    logged = trade_log.fillna("", ["pair", "side", "reason"]).groupBy("pair", "side", "reason", F.expr("status <=> 'BLOCKED' AS blocked"))
-    checked = signals.groupBy("pair", F.expr(f"similarity >= {double(alert_similarity)} AS alerting"))
-    metrics = (
-        (logged, ["IF(blocked, NULL, 'trades_by_pair_side'), pair, side", "IF(blocked, NULL, 'trades_by_side'), '', side",
-                  "IF(blocked, NULL, 'trades_total'), '', ''", "IF(blocked, 'blocked_by_reason', NULL), '', reason"]),
-        (checked, ["'checks_by_pair', pair, ''", "IF(alerting, 'alerts_by_pair', NULL), pair, ''"]),
-        (narratives.groupBy("pair"), ["'comments_by_pair', pair, ''"]),
-    )
+    blocked = F.expr("status <=> 'BLOCKED' AS blocked")
+    alerting = F.expr(f"similarity >= {double(alert_similarity)} AS alerting")
     parts = (
-        groups.count().selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (metric, pair, label)", "count")
-        for groups, rows in metrics
+        _count_under(
+            trade_log.groupBy("pair", "side", "reason", blocked),
+            "IF(blocked, NULL, 'trades_by_pair_side'), pair, side",
+            "IF(blocked, NULL, 'trades_by_side'), '', side",
+            "IF(blocked, NULL, 'trades_total'), '', ''",
+            "IF(blocked, 'blocked_by_reason', NULL), '', reason",
+        ),
+        _count_under(
+            signals.groupBy("pair", alerting),
+            "'checks_by_pair', pair, ''",
+            "IF(alerting, 'alerts_by_pair', NULL), pair, ''",
+        ),
+        _count_under(narratives.groupBy("pair"), "'comments_by_pair', pair, ''"),
     )
-    counts = reduce(DataFrame.unionByName, parts).where("metric IS NOT NULL").fillna("", ["pair"])
+    counts = reduce(DataFrame.unionByName, parts).where("metric IS NOT NULL").fillna("", ["pair", "label"])
     return counts.groupBy("metric", "pair", "label").agg(F.expr("sum(count) AS events"))
 
 
+def _count_under(groups: GroupedData, *headings: str) -> DataFrame:
+    """Each group's size once per heading, which is SQL for a metric, a pair and a label."""
+    return groups.count().selectExpr(f"stack({len(headings)}, {', '.join(headings)}) AS (metric, pair, label)", "count")
+
+
 def annotations(signals: DataFrame, narratives: DataFrame, trade_log: DataFrame, alert_similarity: float) -> DataFrame:
     """Alerts, comments and trades as one feed of chart notes, tagged [source, pair, kind]."""
     alerts = final_revisions(signals).where(f"similarity >= {double(alert_similarity)}")
+    alert_text = "concat(pair, ' is a ', int(round(similarity * 100)), '% match with an earlier pattern')"
     trade_text = "format_string('%s %s: %.6f at %.2f, worth %.2f', side, pair, quantity, price, price * quantity)"
-    notes = (
-        (alerts, "matcher", "'pattern-match'", "concat(pair, ' is a ', int(round(similarity * 100)), '% match with an earlier pattern')"),
-        (final_revisions(narratives), "analyst", "'llm'", "concat(pair, ': ', narrative)"),
-        (sent_orders(trade_log), "trade", "lower(side)", trade_text),
-    )
-    parts = (
-        rows.selectExpr(f"'{source}' AS source", "arrival", "pair", "ts", f"array('{source}', pair, {kind}) AS tags", f"{text} AS text")
-        for rows, source, kind, text in notes
+    return (
+        _notes(alerts, "matcher", "'pattern-match'", alert_text)
+        .unionByName(_notes(final_revisions(narratives), "analyst", "'llm'", "concat(pair, ': ', narrative)"))
+        .unionByName(_notes(sent_orders(trade_log), "trade", "lower(side)", trade_text))
     )
-    return reduce(DataFrame.unionByName, parts)
+
+
+def _notes(events: DataFrame, source: str, kind: str, text: str) -> DataFrame:
+    tags = f"array('{source}', pair, {kind}) AS tags"
+    return events.selectExpr(f"'{source}' AS source", "arrival", "pair", "ts", tags, f"{text} AS text")
 
 
 def with_tags(feed: DataFrame, tags: Sequence[str]) -> DataFrame:

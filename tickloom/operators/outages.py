@@ -39,5 +39,6 @@ def coverage_edges(ticks: DataFrame, known: DataFrame | None = None, max_silence
 def outages(edges: DataFrame, max_silence_s: int = MAX_SILENCE_S) -> DataFrame:
     """The silences between stretches of coverage, from the last tick before each to the first tick after it."""
     resumed = edges.where("change > 0 AND previous_end IS NOT NULL")
-    silences = resumed.select("pair", shift_time("previous_end", -max_silence_s).alias("silent_from"), F.expr("time AS silent_until"))
+    last_tick = shift_time("previous_end", -max_silence_s)
+    silences = resumed.select("pair", last_tick.alias("silent_from"), F.expr("time AS silent_until"))
     return silences.withColumn("seconds", seconds_between("silent_from", "silent_until"))

@@ -10,7 +10,7 @@ from tickloom.settings import Terms
 # Cash that differs from the ledger by more than this has drifted.
 DRIFT_TOLERANCE = 0.01
 
-EQUITY_AT_COST = "cash_balance + coalesce(aggregate(positions, 0D, (total, p) -> total + p.quantity * p.entry_price), 0D)"
+EQUITY_AT_COST = "cash_balance + coalesce(aggregate(positions, 0D, (sum, p) -> sum + p.quantity * p.entry_price), 0D)"
 
 _HOLDING = ["portfolio_id", "pair"]
 
@@ -21,17 +21,19 @@ def open_positions(states: DataFrame) -> DataFrame:
 
 def asset_balances(balances: DataFrame) -> DataFrame:
     """The balances other than cash, under the pair in which the asset trades."""
-    return balances.where(f"currency <> '{CASH}'").selectExpr("portfolio_id", f"currency || '-{CASH}' AS pair", "amount")
+    assets = balances.where(f"currency <> '{CASH}'")
+    return assets.selectExpr("portfolio_id", f"currency || '-{CASH}' AS pair", "amount")
 
 
 def mark_to_market(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """Value and unrealized profit of each position at its pair's latest quote; null without a usable price."""
     priced = positions.join(quotes.where("price > 0").select("pair", "price"), "pair", "left")
-    return priced.selectExpr(*positions.columns, "price", "quantity * price AS market_value", "(price - entry_price) * quantity AS pnl")
+    worth = ("quantity * price AS market_value", "(price - entry_price) * quantity AS pnl")
+    return priced.selectExpr(*positions.columns, "price", *worth)
 
 
 def engine_health(states: DataFrame) -> DataFrame:
-    """One line per engine. ``status`` is 0 when it trades, 1 when its breaker has tripped and 2 when it is switched off."""
+    """One line per engine. ``status`` is 0 if it trades, 1 if its breaker has tripped and 2 if it is off."""
     return states.select(
         "portfolio_id",
         "saved_at",

@@ -44,7 +44,9 @@ def _turns(tracked: DataFrame) -> DataFrame:
     return tracked.where("IF(is_long, wants_exit, wants_entry)")
 
 
-def place_orders(tracked: DataFrame, strategy: str, terms: Terms = Terms(), keys: Sequence[str] = ("pair",)) -> DataFrame:
+def place_orders(
+    tracked: DataFrame, strategy: str, terms: Terms = Terms(), keys: Sequence[str] = ("pair",)
+) -> DataFrame:
     """The decisions that change a position, with ``side``, ``quantity`` and ``order_id``.
 
     The id is a hash of the strategy's name, the keys and the time, so a rerun sends the same order again

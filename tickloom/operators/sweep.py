@@ -6,7 +6,8 @@ bits of the sets it satisfies, so the sets that buy on it are its mask minus the
 Rows multiply by set only at the very end, when they are actual trips.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, fields
 from itertools import batched
 
@@ -24,7 +25,10 @@ from tickloom.settings import Terms, Thresholds
 LANE_WIDTH = 63
 THRESHOLD_COLUMNS = tuple(field.name for field in fields(Thresholds))
 
-Lane = Sequence[tuple[int, Thresholds]]
+_TESTED_THRESHOLD = {"similar": "enter_similarity", "gainful": "min_outcome_pct", "viable": "min_viability_ratio"}
+
+# Threshold sets by their param_id, in the order of their bits.
+Lane = dict[int, Thresholds]
 
 
 def grid_table(spark: SparkSession, grid: Sequence[Thresholds]) -> DataFrame:
@@ -33,31 +37,38 @@ def grid_table(spark: SparkSession, grid: Sequence[Thresholds]) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS grid(param_id, {', '.join(THRESHOLD_COLUMNS)})")
 
 
-def _array(values) -> str:
+def _array(values: Iterable[object]) -> str:
     return f"array({', '.join(map(str, values))})"
 
 
 def _entry_masks(lanes: Sequence[Lane], terms: Terms, tolerance: float) -> tuple[dict[str, str], str]:
     """SQL for a signal's level on each entry test, and for its mask in a ``lane`` given those levels.
 
-    A level is the number of a test's variants that the signal passes. Variants are nested, so that number
-    says which ones they are.
+    A level is the number of a test's variants that the signal passes. Passing one implies passing all the
+    more lenient ones, so that number says which they are.
     """
-    varied_by = {"similar": "enter_similarity", "gainful": "min_outcome_pct", "viable": "min_viability_ratio"}
+    rules = [rule for lane in lanes for rule in lane.values()]
     levels, lookups = {}, []
-    for test, field in varied_by.items():
-        variants = {getattr(entry, field): entry_tests(entry, terms, tolerance)[test] for lane in lanes for _, entry in lane}
+    for test, threshold in _TESTED_THRESHOLD.items():
+        variants = {getattr(rule, threshold): entry_tests(rule, terms, tolerance)[test] for rule in rules}
         levels[test] = " + ".join(f"int({condition})" for condition in variants.values())
-        passed = [sorted(variants)[:level] for level in range(len(variants) + 1)]
+        passed_at_level = [sorted(variants)[:level] for level in range(len(variants) + 1)]
         masks = (
-            f"{sum(1 << bit for bit, (_, entry) in enumerate(lane) if getattr(entry, field) in values)}L"
+            sum(1 << bit for bit, rule in enumerate(lane.values()) if getattr(rule, threshold) in passed)
             for lane in lanes
-            for values in passed
+            for passed in passed_at_level
         )
-        lookups.append(f"get({_array(masks)}, lane * {len(passed)} + {test})")
+        lookups.append(f"get({_array(f'{mask}L' for mask in masks)}, lane * {len(passed_at_level)} + {test})")
     return levels, " & ".join(lookups)
 
 
+def _lanes_by_exit(grid: Sequence[Thresholds], tolerance: float) -> dict[str, list[Lane]]:
+    sets = defaultdict(list)
+    for param_id, rule in enumerate(grid, 1):
+        sets[exit_test(rule, tolerance)].append((param_id, rule))
+    return {test: [dict(lane) for lane in batched(numbered, LANE_WIDTH)] for test, numbered in sets.items()}
+
+
 def grid_trips(
     signals: DataFrame,
     grid: Sequence[Thresholds],
@@ -66,31 +77,30 @@ def grid_trips(
     keys: Sequence[str] = ("pair",),
 ) -> DataFrame:
     """The trips that the threshold rule makes under every set of the grid, each with its ``param_id``."""
-    by_exit: dict[str, list[tuple[int, Thresholds]]] = {}
-    for param_id, entry in enumerate(grid, 1):
-        by_exit.setdefault(exit_test(entry, tolerance), []).append((param_id, entry))
-    next_exits = {f"exit_{i}": (F.min, f"IF({test}, struct(ts, price), NULL)") for i, test in enumerate(by_exit)}
-    sales, lanes = zip(*((sale, lane) for sale, sets in zip(next_exits, by_exit.values()) for lane in batched(sets, LANE_WIDTH)))
+    next_exits, lanes, sales = {}, [], []
+    for i, (test, sharing) in enumerate(_lanes_by_exit(grid, tolerance).items()):
+        next_exits[f"exit_{i}"] = (F.min, f"IF({test}, struct(ts, price), NULL)")
+        lanes += sharing
+        sales.append(f"WHEN lane < {len(lanes)} THEN exit_{i}")
     levels, mask = _entry_masks(lanes, terms, tolerance)
-    sale = " ".join(f"WHEN {lane} THEN {name}" for lane, name in enumerate(sales))
 
-    spell = [*keys, "lane", "sell_time"]
     # Only the first signal with a given mask can buy, which bounds a spell's rows however long it lasts.
     contenders = (
         running(signals, keys, ["ts"], period_number("ts", HOUR), next_exits, reverse=True)
         .withColumns({test: F.expr(level) for test, level in levels.items()})
         .where(" AND ".join(f"{test} > 0" for test in levels))
         .withColumn("lane", F.expr(f"explode({_array(range(len(lanes)))})"))
-        .selectExpr(*keys, "lane", "ts", "price", f"{mask} AS mask", f"CASE lane {sale} END AS sale")
+        .selectExpr(*keys, "lane", "ts", "price", f"{mask} AS mask", f"CASE {' '.join(sales)} END AS sale")
         .where("mask <> 0")
-        .groupBy(*keys, "lane", F.expr("sale.ts AS sell_time"), "mask")
-        .agg(F.expr("min(ts) AS buy_time"), F.expr("min_by(price, ts) AS buy_price"), F.expr("max(sale.price) AS sell_price"))
+        .groupBy(*keys, "lane", "mask", F.expr("sale.ts AS sell_time"), F.expr("sale.price AS sell_price"))
+        .agg(F.expr("min(ts) AS buy_time"), F.expr("min_by(price, ts) AS buy_price"))
     )
+    spell = ["sell_time", *keys, "lane"]
     earlier = f"PARTITION BY {', '.join(spell)} ORDER BY buy_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     buyers = F.expr(f"mask & ~coalesce(bit_or(mask) OVER ({earlier}), 0L)")
     purchases = checkpoint(spread(contenders, *spell).withColumn("mask", buyers).where("mask <> 0"))
 
-    param_ids = _array(_array(param_id for param_id, _ in lane) for lane in lanes)
+    param_ids = _array(_array(lane.keys()) for lane in lanes)
     trip = (*keys, "buy_time", "buy_price", "sell_time", "sell_price")
     by_set = purchases.selectExpr(*trip, "mask", f"posexplode(get({param_ids}, lane)) AS (bit, param_id)")
     return by_set.where("getbit(mask, bit) = 1").select("param_id", *trip)
@@ -98,7 +108,8 @@ def grid_trips(
 
 def _net_results(trips: DataFrame, entrants: DataFrame, keys: Sequence[str], terms: Terms) -> DataFrame:
     """``entrants`` with the ``net_pnl`` and ``buys`` of their trips; idle ones score 0."""
-    totals = price_trips(trips, terms).groupBy(*keys).agg(round_total("sum(returned - paid)").alias("net_pnl"), F.expr("count(*) AS buys"))
+    net_pnl = round_total("sum(returned - paid)").alias("net_pnl")
+    totals = price_trips(trips, terms).groupBy(*keys).agg(net_pnl, F.expr("count(*) AS buys"))
     return entrants.join(totals, list(keys), "left").fillna(0, ["net_pnl", "buys"])
 
 
@@ -117,19 +128,21 @@ def leaders_and_laggards(ranked: DataFrame, best: int = 15, worst: int = 5) -> D
     return counted.where(f"rank <= {best} OR rank > entrants - {worst}").drop("entrants")
 
 
-def walk_forward(signals: DataFrame, grid: Sequence[Thresholds], block_hours: int = 6, terms: Terms = Terms()) -> DataFrame:
+def walk_forward(
+    signals: DataFrame, grid: Sequence[Thresholds], block_hours: int = 6, terms: Terms = Terms()
+) -> DataFrame:
     """How the best set of each block of time fared in the next block, beside the best that was possible there."""
-    block_s = block_hours * HOUR
-    signals = signals.withColumn("block_start", floor_time("ts", block_s))
+    signals = signals.withColumn("block_start", floor_time("ts", block_hours * HOUR))
     trips = grid_trips(signals, grid, terms, keys=["block_start", "pair"])
-    entrants = signals.select("block_start").distinct().withColumn("param_id", F.expr(f"explode(sequence(1, {len(grid)}))"))
+    entrants = signals.select("block_start").distinct().selectExpr("*", f"explode(sequence(1, {len(grid)})) param_id")
     results = checkpoint(_net_results(trips, entrants, ["block_start", "param_id"], terms))
     best = results.groupBy("block_start").agg(
         F.expr("min_by(param_id, struct(-net_pnl, param_id)) AS param_id"), F.expr("max(net_pnl) AS best_pnl")
     )
-    chosen = best.select(shift_time("block_start", block_s).alias("block_start"), "param_id", F.expr("best_pnl AS train_pnl"))
+    next_block = shift_time("block_start", block_hours * HOUR).alias("block_start")
     return (
-        chosen.join(results, ["block_start", "param_id"])
+        best.select(next_block, "param_id", F.expr("best_pnl AS train_pnl"))
+        .join(results, ["block_start", "param_id"])
         .join(best.drop("param_id"), "block_start")
         .selectExpr("block_start", "param_id", "train_pnl", "net_pnl AS test_pnl", "buys AS test_buys", "best_pnl")
     )

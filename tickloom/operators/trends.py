@@ -33,16 +33,16 @@ class PriceClock:
 
     def sample(self, **feeds: DataFrame) -> DataFrame:
         """Per pair and minute ``ts``: the last ``price``, its ``price_ts``, and the last row of each further feed."""
-        minutes_a_day = DAY // MINUTE
+        per_day = DAY // MINUTE
         days = (
             self._quotes.groupBy("pair")
             .agg(F.min(period_number("ts", MINUTE)).alias("first"))
             .withColumn("until", self.until)
             .withColumn("last", period_number("until", MINUTE))
             .where("first <= last")
-            .withColumn("day", F.expr(f"explode(sequence(floor(first / {minutes_a_day}), floor(last / {minutes_a_day})))"))
+            .withColumn("day", F.expr(f"explode(sequence(floor(first / {per_day}), floor(last / {per_day})))"))
         )
-        of_day = f"sequence(greatest(first, day * {minutes_a_day}), least(last, (day + 1) * {minutes_a_day} - 1))"
+        of_day = f"sequence(greatest(first, day * {per_day}), least(last, (day + 1) * {per_day} - 1))"
         minutes = spread(days, "pair", "day").selectExpr("pair", f"explode({of_day}) AS minute")
         minutes = minutes.selectExpr("pair", f"timestamp_seconds(minute * {MINUTE}) AS ts")
         sampled = as_of_join(minutes, {"quote": self._quotes, **feeds}, ["pair"], "ts", period_number("ts", DAY))
@@ -75,5 +75,5 @@ def price_trend(clock: PriceClock, every_minutes: int = 1) -> DataFrame:
         *(round_scaled(value, 2).alias(name) for name, value in prices.items()),
         round_scaled(change, 3).alias("change_pct"),
         round_scaled("(high - low) / oldest * 100", 3).alias("volatility_pct"),
-        F.expr(f"CASE WHEN {change} > {band} THEN 'rising' WHEN {change} < -{band} THEN 'falling' ELSE 'flat' END AS direction"),
+        F.expr(f"IF({change} > {band}, 'rising', IF({change} < -{band}, 'falling', 'flat')) AS direction"),
     )

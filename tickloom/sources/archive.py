@@ -107,7 +107,9 @@ class TickArchive:
         return draft
 
 
-def read_archive(spark: SparkSession, path: str, date: str | None = None, pairs: Sequence[str] | None = None) -> DataFrame:
+def read_archive(
+    spark: SparkSession, path: str, date: str | None = None, pairs: Sequence[str] | None = None
+) -> DataFrame:
     """Archived ticks from a ``TickArchive`` or from any plain Parquet table of them."""
     folder = Folder(spark, path)
     if any((folder / day).names("part=") for day in folder.names("dt=")):

@@ -58,13 +58,17 @@ INPUT_TABLES = {
 # Outputs that more than one job reads or writes.
 HOT_TICKS = f"arrival BIGINT, {TICKS}"
 MESSAGES = "arrival BIGINT, key STRING, value STRING, route INT"
-PATTERN_FACTS = "volatility DOUBLE, mean_price DOUBLE, outcome_pct DOUBLE, outcome_max_pct DOUBLE, outcome_min_pct DOUBLE"
+PATTERN_FACTS = (
+    "volatility DOUBLE, mean_price DOUBLE, outcome_pct DOUBLE, outcome_max_pct DOUBLE, outcome_min_pct DOUBLE"
+)
 PATTERNS = f"pair STRING, window_start TIMESTAMP, window_end TIMESTAMP, vector ARRAY<FLOAT>, {PATTERN_FACTS}"
 MATCH = f"STRUCT<distance DOUBLE, window_start TIMESTAMP, window_end TIMESTAMP, {PATTERN_FACTS}>"
 MATCH_SETS = f"pair STRING, ts TIMESTAMP, known_at TIMESTAMP, price DOUBLE, matches ARRAY<{MATCH}>"
 POSITIONS = "pair STRING, decided_through TIMESTAMP, quantity DOUBLE, entry_price DOUBLE"
 BALANCE_ENTRIES = "portfolio_id BIGINT, trade_id STRING, leg STRING, currency STRING, amount DOUBLE"
-FILLS = "trade_id STRING, pair STRING, side STRING, fill_price DOUBLE, quantity DOUBLE, fee DOUBLE, event_time TIMESTAMP"
+FILLS = (
+    "trade_id STRING, pair STRING, side STRING, fill_price DOUBLE, quantity DOUBLE, fee DOUBLE, event_time TIMESTAMP"
+)
 DECISIONS = (
     "pair STRING, ts TIMESTAMP, price DOUBLE, similarity DOUBLE, sentiment STRING, block_reason STRING, "
     "wants_entry BOOLEAN, wants_exit BOOLEAN, refused BOOLEAN"
