@@ -59,11 +59,13 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, crash_at
     before = contents()
     corrected = (3, 1, "buy", "B-USD", "BUY", 10.0, 2.0)
     later = write(tmp_path / "later.parquet", schemas.ORDER_REQUESTS, [SELL, corrected])
-    with crash_at("/trades/"):
-        jobs.merge_orders(spark, later, path)
-    assert contents() == before
+    for table in ("/trades/", "/entries/"):
+        with crash_at(table):
+            jobs.merge_orders(spark, later, path)
+        assert contents() == before
 
-    jobs.merge_orders(spark, later, path)
+    # A merge of other orders completes the one that was stopped after storing its trades.
+    jobs.merge_orders(spark, write(tmp_path / "none.parquet", schemas.ORDER_REQUESTS, []), path)
     after = contents()
     assert fetch(books.balances().where("currency <> 'USD'"), "currency", "amount") == [("A", -0.5), ("B", 2.0)]
     jobs.merge_orders(spark, later, path)

@@ -36,6 +36,14 @@ def test_an_unfinished_snapshot_is_invisible(spark, tmp_path, crash_at):
     assert fetch(table.read()) == [("new", 3)]
 
 
+def test_an_unfinished_append_is_invisible_to_a_scan_of_the_files(spark, tmp_path, crash_at):
+    table = AppendTable(spark, tmp_path, schemas.STORED_CANDLES)
+    table.append(frame(spark, schemas.STORED_CANDLES, candle_rows([1])))
+    with crash_at("batch=2"):
+        table.append(frame(spark, schemas.STORED_CANDLES, candle_rows([2])))
+    assert fetch(read_candle_files(spark, tmp_path), "close") == [(1.0,)]
+
+
 def test_upserts_replace_delete_and_survive_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
     batches = [[("a", 1), ("b", 1), ("c", 1), ("x", -1)], [("a", None), ("b", -1), ("d", 2)], [("b", 3), ("d", -1)]]

@@ -100,7 +100,7 @@ def test_positions(spark, bumpy_run, check, out):
 
 
 def test_clearing(spark, bumpy_run, check, out):
-    bumpy_run(orders.start_clearing, "order_requests", "/trades/")
+    bumpy_run(orders.start_clearing, "order_requests", "/executed_trades/")
     ledger = Ledger(spark, out)
     check(ledger.balances(), ledger_sql.STREAM_CLEARING)
     check(ledger.fills(), ledger_sql.EXECUTED_TRADES)

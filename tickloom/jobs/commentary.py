@@ -45,9 +45,9 @@ class Commentary:
         answers = self.answers.read_batch(version)
         calls, failures = answers.selectExpr("count(*)", "count_if(answer IS NULL)").first()
         log.info("%d of %d model calls failed or were blank", failures, calls)
-        good = answers.where("answer IS NOT NULL")
-        self.latest.replace(last_by(self.latest.read(version - 1).unionByName(good), ["pair"], "ts"), version)
-        return good
+        candidates = self.latest.read().unionByName(self.answers.read(after=self.latest.last_version()))
+        self.latest.replace(last_by(candidates.where("answer IS NOT NULL"), ["pair"], "ts"), version)
+        return answers.where("answer IS NOT NULL")
 
 
 def comment_on_market(
@@ -71,5 +71,5 @@ def comment_on_market(
         lambda: checkpoint(price_trend(PriceClock(typed), every_minutes).join(asked, ["pair", "ts"], "left_anti")),
         lambda: match_live_log(typed, history, patterns, matching, shape),
     )
-    commentary.ask(build_prompts(trends, match_sets), model, commentary.latest.next_version())
+    commentary.ask(build_prompts(trends, match_sets), model, commentary.answers.next_version())
     return standing_comments(commentary.answers.read())

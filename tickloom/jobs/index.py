@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.candles import newest_candles, usable_candles
+from tickloom.operators.candles import newest_candles, slice_counts, usable_candles
 from tickloom.operators.patterns import build_patterns, diff_patterns
 from tickloom.session import checkpoint
 from tickloom.settings import Shape
@@ -28,7 +28,7 @@ def build_index(
     table = PatternTable(spark, index)
     if not table.replace(build_patterns(series, shape), unless_empty=table.last_version() is not None):
         log.warning("the candles at %s give no pattern; the index at %s is unchanged", candles, index)
-    candle_counts = series.groupBy("pair").agg(F.expr("count(*) AS candles"))
+    candle_counts = slice_counts(series).groupBy("pair").agg(F.expr("sum(candles) AS candles"))
     pattern_counts = table.read().groupBy("pair").agg(F.expr("count(*) AS patterns"))
     return candle_counts.join(pattern_counts, "pair", "full").fillna(0)
 

@@ -31,22 +31,18 @@ def seed_ledger(spark: SparkSession, portfolios: Location, ledger: str, terms: T
 def open_ledger(spark: SparkSession, journal: Location, ledger: str, terms: Terms = Terms()) -> None:
     """Start a ledger from a journal of earlier trades. Does nothing to one that already has trades."""
     books = Ledger(spark, ledger).create()
-    if books.last_version() is None:
+    if books.last_version() in (None, 0):
         versions = read_source(spark, journal, schemas.TRADES)
-        trades, _ = concurrently(
-            spark, lambda: checkpoint(current_trades(versions)), lambda: books.seed(versions, terms)
-        )
-        books.record(trades, "journal", version=0)
+        trades = current_trades(versions)
+        concurrently(spark, lambda: books.seed(versions, terms), lambda: books.record(trades, "journal", version=0))
 
 
 def merge_orders(spark: SparkSession, orders: Location, ledger: str, terms: Terms = Terms()) -> DataFrame:
     """Clear a batch of orders into the ledger, all or nothing, and return its trades."""
     books = Ledger(spark, ledger).create()
     requests = read_source(spark, orders, schemas.ORDER_REQUESTS)
-    trades, _ = concurrently(
-        spark, lambda: checkpoint(cleared_trades(requests, terms)), lambda: books.seed(requests, terms)
-    )
-    books.record(trades, "orders")
+    books.seed(requests, terms)
+    books.record(cleared_trades(requests, terms), "orders")
     return books.trades()
 
 
@@ -88,7 +84,7 @@ def reconcile_states(
     findings = reconcile(before, export.balances(version), export.latest_buys(version), terms)
     if age_s is None or age_s > MAX_SNAPSHOT_AGE_S:
         log.warning("%s has no snapshot from the last %d seconds; nothing reconciled", snapshot, MAX_SNAPSHOT_AGE_S)
-        return findings.limit(0)
+        return findings.where("false")
     findings = checkpoint(findings)
     table.replace(corrected_states(before, findings, F.lit(as_of)))
     return findings

@@ -26,8 +26,8 @@ def quarantine_rejects(spark: SparkSession, messages: Location, quarantine: str)
 
 
 def load_archive(spark: SparkSession, ticks: Location, archive: str) -> None:
-    """Add typed ticks from elsewhere to an archive, each under the day that it carries."""
-    TickArchive(spark, archive).append(read_source(spark, ticks, schemas.ARCHIVED_TICKS))
+    """Start an archive from typed ticks stored elsewhere. A rerun adds only the days that are still missing."""
+    TickArchive(spark, archive).append(read_source(spark, ticks, schemas.ARCHIVED_TICKS), version=0)
 
 
 def compact_archive(spark: SparkSession, archive: str, date: str | None = None) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import double
-from tickloom.operators.shape_cells import CELL_ROWS, Cells, visit
+from tickloom.operators.shape_cells import CELL_ROWS, UNDIVIDED_CELLS, Cells, visit
 from tickloom.operators.shape_kernels import link_cell
 from tickloom.session import checkpoint, lookup_table
 
@@ -27,7 +27,7 @@ def pattern_families(patterns: DataFrame, min_similarity: float, cell_rows: int
     cells = Cells(shapes, cell_rows)
     visitors = cells.within(shapes, double(1 / min_similarity - 1))
     work = partial(link_cell, min_similarity=min_similarity)
-    batch_rows = cell_rows if cells.is_split else None
+    batch_rows = cell_rows * UNDIVIDED_CELLS if cells.is_split else None
     linked = checkpoint(visit(visitors, cells.residents, "window_start", batch_rows, work, StructType.fromDDL(_LINKED)))
     if cells.is_split:
         linked = _join_up(linked)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double, round_total, snap_to_zero
 from tickloom.functions.parsing import parse_time
-from tickloom.functions.times import seconds_between
+from tickloom.functions.times import MINUTE, period_number, seconds_between, shift_time
 from tickloom.operators.ordered import as_of_join, balanced_blocks, last_by, running, top_per_key
-from tickloom.session import checkpoint
+from tickloom.session import checkpoint, lookup_table
 from tickloom.settings import Terms
 
 CASH = "USD"
@@ -140,14 +140,28 @@ def round_trips(trades: DataFrame) -> DataFrame:
     )
 
 
-def fill_quality(trades: DataFrame, ticks: DataFrame, max_quote_age_s: float = 30.0) -> DataFrame:
+def _shortly_before(trades: DataFrame, ticks: DataFrame, seconds: int) -> DataFrame:
+    """Leave out, ahead of any shuffle, the ticks that no trade of their pair follows within ``seconds``."""
+    spans = (
+        trades.withColumn("since", shift_time("event_time", -seconds))
+        .withColumn("slot", F.explode(F.sequence(period_number("since", MINUTE), period_number("event_time", MINUTE))))
+        .groupBy("pair", "slot")
+        .agg(F.expr("min(since) AS since"), F.expr("max(event_time) AS until"))
+    )
+    near = ticks.withColumn("slot", period_number("event_time", MINUTE)).join(lookup_table(spans), ["pair", "slot"])
+    return near.where("event_time BETWEEN since AND until").select(ticks.columns)
+
+
+def fill_quality(trades: DataFrame, ticks: DataFrame, max_quote_age_s: int = 30) -> DataFrame:
     """How much worse than the standing quote each fill was, in basis points; null without a recent quote."""
     fills = trades.where("side IN ('BUY', 'SELL') AND pair IS NOT NULL AND event_time IS NOT NULL AND fill_price > 0")
     fills = checkpoint(fills.select("trade_id", "pair", "side", "fill_price", "event_time"))
-    ticks = ticks.where("pair IS NOT NULL AND event_time IS NOT NULL AND best_bid > 0 AND best_bid <= best_ask")
-    quotes = ticks.groupBy("event_time", "pair").agg(F.expr("max(struct(sequence, best_bid, best_ask)) AS last"))
-    quotes = quotes.select("pair", "event_time", "last.best_bid", "last.best_ask")
-    quoted = as_of_join(fills, {"quote": quotes}, ["pair"], "event_time", balanced_blocks(ticks, "event_time"))
+    ticks = _shortly_before(fills, ticks.where("best_bid > 0 AND best_bid <= best_ask"), max_quote_age_s)
+    last_first = [F.desc(name) for name in ("sequence", "best_bid", "best_ask")]
+    quotes = top_per_key(ticks, ["event_time", "pair"], last_first, 1, "rank")
+    quotes = checkpoint(quotes.select("pair", "event_time", "best_bid", "best_ask"))
+    blocks = balanced_blocks(quotes.unionByName(fills, allowMissingColumns=True), "event_time")
+    quoted = as_of_join(fills, {"quote": quotes}, ["pair"], "event_time", blocks)
     fresh = F.when(seconds_between("quote.event_time", "event_time") <= max_quote_age_s, F.col("quote"))
     return (
         quoted.withColumn("quote", fresh)

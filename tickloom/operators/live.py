@@ -16,6 +16,7 @@ from tickloom.operators.candles import (
     usable_candles,
 )
 from tickloom.operators.matching import PatternIndex, profitable
+from tickloom.operators.ordered import top_per_key
 from tickloom.operators.patterns import as_queries
 from tickloom.operators.runs import describe_candles
 from tickloom.operators.ticks import with_lateness
@@ -51,6 +52,11 @@ def warm_buffer(series: DataFrame, shape: Shape = Shape()) -> DataFrame:
     return newest_candles(series, shape.size - 1).select(*BUFFER_COLUMNS)
 
 
+def trim_buffer(buffer: DataFrame, shape: Shape = Shape()) -> DataFrame:
+    """``warm_buffer`` for a series that is only a little longer than that."""
+    return top_per_key(buffer, ["pair"], [F.desc("window_start")], shape.size - 1, "recency").drop("recency")
+
+
 def extend_buffer(buffer: DataFrame, live: DataFrame) -> DataFrame:
     """The buffered candles, followed by the live ones that have a real close and start after all of them."""
     ends = buffer.groupBy("pair").agg(F.expr("max(window_start) AS buffered_until"))

@@ -20,7 +20,9 @@ from tickloom.operators.shape_cells import CELL_ROWS, Cells, measure, visit
 from tickloom.operators.shape_kernels import search_cell
 from tickloom.session import checkpoint, lookup_table
 
-BATCH_ROWS = 8_192
+# A task gets so many queries that it makes about this many comparisons, but no more than BATCH_ROWS.
+TASK_COMPARISONS = 1_000_000_000
+BATCH_ROWS = 50_000
 # Up to this many queries per pair, one pass over the patterns is cheaper than shuffling them into cells.
 FEW_QUERIES = 3
 PATTERN_FACTS = ("volatility", "mean_price", *OUTCOMES)
@@ -68,7 +70,8 @@ class PatternIndex:
             raise ValueError(f"queries have {dimensions} values per vector but the index has {self._cells.dimensions}")
         if busiest <= FEW_QUERIES:
             return self._scan(queries, point_in_time)
-        batch_rows = self._batch_rows if busiest > self._batch_rows else None
+        per_task = min(self._batch_rows, TASK_COMPARISONS // self._cells.cell_rows)
+        batch_rows = per_task if busiest > per_task else None
 
         def ask(visitors: DataFrame, kept: Sequence[str]) -> DataFrame:
             schema = StructType([*visitors.select(kept).schema, StructField("matches", self._matches_type)])
@@ -79,9 +82,10 @@ class PatternIndex:
         if not self._cells.is_split:
             return ask(visitors, carried)
         at_home = checkpoint(ask(visitors, visitors.columns))
-        radius = f"coalesce(get(matches, {self._k - 1}).distance * {double(reach)}, double('Infinity')) AS radius"
+        radius = f"coalesce(get(matches, {self._k - 1}).distance, double('Infinity')) AS radius"
         bounded = at_home.where("vector IS NOT NULL").selectExpr(*queries.columns, "cell AS home", radius)
-        elsewhere = ask(self._cells.within(bounded, "radius").where("cell <> home").drop("home", "radius"), carried)
+        travellers = self._cells.within(bounded, f"radius * {double(reach)}").where("cell <> home").drop("home")
+        elsewhere = ask(travellers, carried).where("size(matches) > 0")
         best = F.expr(f"slice(sort_array(flatten(collect_list(matches))), 1, {self._k}) AS matches")
         return elsewhere.unionByName(at_home.select(elsewhere.columns)).groupBy(carried).agg(best)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double
-from tickloom.functions.times import DAY, period_number
+from tickloom.functions.times import HOUR, MINUTE, period_number
 from tickloom.operators.candles import newest_candles, usable_candles
 from tickloom.operators.runs import OUTCOMES, describe_candles, full_horizons, full_runs
 from tickloom.session import checkpoint, concurrently
@@ -39,19 +39,18 @@ def latest_queries(series: DataFrame, shape: Shape = Shape()) -> DataFrame:
 def split_cutoff(candles: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """One row with the ``cutoff``: the start time found at ``fraction`` of all distinct usable start times.
 
-    Ranking whole days first means that only the day holding the cutoff is ever put in order.
+    The distinct minutes of each hour are the bits of one number, so only one row per hour is ever put in order.
     """
-    starts = usable_candles(candles).select("window_start").distinct()
-    starts = starts.withColumn("day", period_number("window_start", DAY))
-    wanted = f"floor(sum(starts) OVER () * {double(fraction)})"
-    day = (
-        starts.groupBy("day")
-        .agg(F.expr("count(*) AS starts"))
-        .selectExpr("*", f"{wanted} - (sum(starts) OVER (ORDER BY day) - starts) AS place")
-        .where("place >= 0 AND place < starts")
+    hours = (
+        usable_candles(candles)
+        .groupBy(period_number("window_start", HOUR).alias("hour"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(unix_seconds(window_start), {HOUR}) div {MINUTE}))) AS minutes"))
+        .withColumn("starts", F.expr("bit_count(minutes)"))
     )
-    of_that_day = starts.join(F.broadcast(day.limit(1)), "day")
-    return of_that_day.selectExpr("get(sort_array(collect_list(window_start)), int(max(place))) AS cutoff")
+    place = f"int(floor(sum(starts) OVER () * {double(fraction)}) - (sum(starts) OVER (ORDER BY hour) - starts))"
+    minute = "get(filter(sequence(0, 59), m -> getbit(minutes, m) = 1), place)"
+    placed = hours.withColumn("place", F.expr(place)).where("place >= 0 AND place < starts")
+    return placed.selectExpr(f"max(timestamp_seconds(hour * {HOUR} + {minute} * {MINUTE})) AS cutoff")
 
 
 def split_summary(candles: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:

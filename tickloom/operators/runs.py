@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import vectors
 from tickloom.functions.numbers import double, round_scaled
 from tickloom.functions.planning import once
-from tickloom.functions.times import MINUTE, period_number
+from tickloom.operators.candles import SLICE_MINUTES, slice_counts, time_slice
 from tickloom.session import lookup_table, spread
 from tickloom.settings import Shape
 
@@ -19,35 +19,24 @@ from tickloom.settings import Shape
 CHUNK_ROWS = 3_200
 OUTCOMES = ("outcome_pct", "outcome_max_pct", "outcome_min_pct")
 
-_SLICE_MINUTES = 256
 _EXTREMES_BLOCK = 12
 _CHUNK = "PARTITION BY chunk, pair ORDER BY ts"
 
 
-def _overlapping_chunks(candles: DataFrame, before: int, after: int, chunk_rows: int) -> DataFrame:
-    """Deal each pair's candles into chunks that also hold the ``before`` and ``after`` candles around them.
+def _overlapping_chunks(series: DataFrame, behind: int, ahead: int, chunk_rows: int) -> DataFrame:
+    """Deal each pair's candles into chunks that also hold so many candles ``behind`` and ``ahead`` of their own.
 
-    Counting the candles in slices of time tells where each slice lies in its pair's history, however many
-    holes there are. A slice goes to every chunk that needs any of it, and is ``owned`` by the one it starts in.
+    A slice of time goes whole to every chunk that needs any of it, and is ``owned`` by the one it starts in.
     """
-    candles = candles.withColumns({"slice": period_number("ts", _SLICE_MINUTES * MINUTE)})
-    # A bitmap of minutes ignores repeats, which lets Spark count without de-duplicating the candles first.
-    words = (f"bit_or(IF(bit div 64 = {word}, shiftleft(1L, bit), 0L))" for word in range(_SLICE_MINUTES // 64))
-    first_chunk = f"greatest(offset - {after + _SLICE_MINUTES}, 0) div {chunk_rows}"
-    last_chunk = f"(least(offset + candles + {before}, total) - 1) div {chunk_rows}"
-    slices = (
-        candles.withColumn("bit", F.pmod(period_number("ts", MINUTE), _SLICE_MINUTES).cast("int"))
-        .groupBy("pair", "slice")
-        .agg(F.expr(" + ".join(f"bit_count({word})" for word in words)).alias("candles"))
-        .selectExpr(
-            "*",
-            "sum(candles) OVER (PARTITION BY pair ORDER BY slice) - candles AS offset",
-            "sum(candles) OVER (PARTITION BY pair) AS total",
-        )
+    first_chunk = f"greatest(before - {ahead + SLICE_MINUTES}, 0) div {chunk_rows}"
+    last_chunk = f"(before + candles + least(after, {behind}) - 1) div {chunk_rows}"
+    routes = (
+        slice_counts(series)
         .withColumn("chunk", F.expr(f"explode(sequence({first_chunk}, {last_chunk}))"))
-        .selectExpr("pair", "slice", "chunk", f"offset div {chunk_rows} = chunk AS owned")
+        .selectExpr("pair", "slice", "chunk", f"before div {chunk_rows} = chunk AS owned")
     )
-    return candles.join(lookup_table(slices), ["pair", "slice"])
+    dealt = series.withColumn("slice", time_slice("window_start")).join(lookup_table(routes), ["pair", "slice"])
+    return spread(dealt, "chunk", "pair")
 
 
 def _trailing(aggregate: str, rows: int) -> str:
@@ -69,11 +58,11 @@ def describe_candles(series: DataFrame, shape: Shape = Shape(), chunk_rows: int
 
     Spark adds up a sliding frame afresh for every row, so long frames are put together from a few short ones.
     """
-    candles = series.selectExpr("pair", "window_start AS ts", "window_end", "close")
     if chunk_rows is None:
-        chunks = candles.selectExpr("*", "0 AS chunk", "true AS owned")
+        chunks = series.selectExpr("*", "0 AS chunk", "true AS owned")
     else:
-        chunks = spread(_overlapping_chunks(candles, shape.size - 1, shape.horizon, chunk_rows), "chunk", "pair")
+        chunks = _overlapping_chunks(series, shape.size - 1, shape.horizon, chunk_rows)
+    chunks = chunks.selectExpr("pair", "chunk", "owned", "window_start AS ts", "window_end", "close")
 
     part, horizon = math.gcd(shape.size, shape.step), max(shape.horizon, 1)
     block = min(horizon, _EXTREMES_BLOCK)

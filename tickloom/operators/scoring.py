@@ -115,7 +115,7 @@ class StrategyResult:
 
     def scorecard(self) -> DataFrame:
         """Exactly one row, also when nothing was traded."""
-        only = self.trips.sparkSession.sql("SELECT 1 AS param_id")
+        only = self.trips.sparkSession.sql("SELECT * FROM VALUES (1) AS entrants(param_id)")
         card = score_trips(checkpoint(self.trips.withColumn("param_id", F.lit(1))), only, self._terms)
         blocked = refused_entries(self._tracked, self._terms).agg(F.count("*")).scalar()
         return card.withColumn("blocked", blocked).select(*SCORECARD_COLUMNS)

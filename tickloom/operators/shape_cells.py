@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.functions import vectors
 from tickloom.functions.numbers import double
+from tickloom.functions.planning import once
 from tickloom.operators.ordered import top_per_key
 from tickloom.operators.shape_kernels import shape_axes
 from tickloom.session import checkpoint, lookup_table, spread
 
-CELL_ROWS = 100_000
+CELL_ROWS = 64_000
+# Dividing costs a second pass, which pays only for a pair that fills more than this many cells.
+UNDIVIDED_CELLS = 3
 # Keeps rounding in the lower bounds from ruling out a cell that holds an exact tie.
 BOUND_MARGIN = 1e-9
 NO_CELL = -1
 
 _CELL = ["pair", "cell"]
-_HALVINGS_PER_AXIS = 4
+# Shapes are unevenly spread, so dense regions may be halved this many times more than an even spread needs.
+_SPARE_HALVINGS = 7
 
 
 def measure(rows: DataFrame) -> tuple[int, int, int]:
@@ -42,43 +45,53 @@ class Cells:
 
     def __init__(self, patterns: DataFrame, cell_rows: int = CELL_ROWS, copies_needed: int | None = None):
         self.size, largest, self.dimensions = measure(patterns)
-        self.is_split = largest > cell_rows
+        self.is_split = largest > cell_rows * UNDIVIDED_CELLS
+        self.cell_rows = cell_rows if self.is_split else largest
         self.residents = patterns.withColumn("cell", F.expr("0L"))
         if not self.is_split:
             return
         if copies_needed is not None:
             patterns = top_per_key(patterns, ["pair", "vector"], ["window_start"], copies_needed, "copy").drop("copy")
-        self._axes = {f"axis_{i}": vectors.dot("vector", axis) for i, axis in enumerate(shape_axes(self.dimensions))}
-        self.residents = checkpoint(self._divide(patterns, cell_rows))
+        self._axes = {f"axis_{i}": weights for i, weights in enumerate(shape_axes(self.dimensions).tolist())}
+        halvings = math.ceil(math.log2(largest / cell_rows)) + _SPARE_HALVINGS
+        divided = self._divide(self._with_axes(patterns), halvings)
+        self.residents = divided.select(*patterns.columns, "cell")
         extents = (F.expr(f"{fold}({axis}) AS {fold}_{axis}") for axis in self._axes for fold in ("min", "avg", "max"))
-        self._boxes = lookup_table(self.residents.withColumns(self._axes).groupBy(_CELL).agg(*extents))
+        self._boxes = lookup_table(divided.groupBy(_CELL).agg(*extents))
 
-    def _divide(self, patterns: DataFrame, cell_rows: int) -> DataFrame:
-        """Halve the space of shapes, widest extent first, until no part holds more than ``cell_rows`` patterns.
+    def _with_axes(self, rows: DataFrame) -> DataFrame:
+        # Written out term by term, the products would make a method too long for the JVM to compile.
+        weights = ", ".join(f"array({', '.join(map(double, axis))})" for axis in self._axes.values())
+        product = "aggregate(zip_with(vector, axis, (a, b) -> a * b), 0D, (a, b) -> a + b)"
+        projected = rows.withColumn("axes", once(F.expr(f"transform(array({weights}), axis -> {product})")))
+        return projected.selectExpr(*rows.columns, *(f"get(axes, {i}) AS {axis}" for i, axis in enumerate(self._axes)))
+
+    def _divide(self, patterns: DataFrame, halvings: int) -> DataFrame:
+        """Halve the space of shapes, widest extent first, until no part holds more patterns than a cell may.
 
         A pattern's ``path`` has one bit per halving, so its prefixes name the parts that contain it, and
         counting paths once settles all levels. A part that is still crowded at the end is shared out by hash.
         """
         extents = {axis: 2 * math.sqrt(self.dimensions / (i + 1)) for i, axis in enumerate(self._axes)}
-        cuts = sorted((extents[axis] / 2 ** (n + 1), axis) for axis in extents for n in range(_HALVINGS_PER_AXIS))
-        bits = (f"pmod(floor({axis} / {double(width)}), 2) * {2**bit}" for bit, (width, axis) in enumerate(cuts))
-        placed = patterns.withColumns(self._axes).withColumn("path", F.expr(f"{2 ** len(cuts)} + {' + '.join(bits)}"))
+        cuts = sorted((extents[axis] / 2 ** (n + 1), axis) for axis in extents for n in range(halvings))[-halvings:]
+        bits = (f"shiftleft(floor({axis} * {double(1 / width)}) & 1, {bit})" for bit, (width, axis) in enumerate(cuts))
+        placed = checkpoint(patterns.withColumn("path", F.expr(f"{2**halvings}L | {' | '.join(bits)}")))
         parts = (
             placed.groupBy("pair", "path")
             .agg(F.expr("count(*) AS crowd"))
-            .withColumn("prefix", F.expr(f"explode(transform(sequence(0, {len(cuts)}), n -> shiftright(path, n)))"))
-            .withColumn("fits", F.expr(f"sum(crowd) OVER (PARTITION BY pair, prefix) <= {cell_rows}"))
-            .groupBy("pair", "path", F.expr(f"ceil(crowd / {cell_rows}) AS shares"))
+            .withColumn("prefix", F.expr(f"explode(transform(sequence(0, {halvings}), n -> shiftright(path, n)))"))
+            .withColumn("fits", F.expr(f"sum(crowd) OVER (PARTITION BY pair, prefix) <= {self.cell_rows}"))
+            .groupBy("pair", "path", F.expr(f"ceil(crowd / {self.cell_rows}) AS shares"))
             .agg(F.expr("coalesce(min(IF(fits, prefix, NULL)), path) AS part"))
         )
-        cell = F.expr(f"part + shiftleft(pmod(xxhash64(window_start), shares), {len(cuts) + 1}) AS cell")
+        cell = F.expr(f"part + shiftleft(pmod(xxhash64(window_start), shares), {halvings + 1}) AS cell")
         return placed.join(lookup_table(parts), ["pair", "path"]).select(*patterns.columns, cell)
 
     def _beside_boxes(self, rows: DataFrame) -> DataFrame:
         gaps = (f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D), 2)" for axis in self._axes)
         offsets = (f"pow(avg_{axis} - {axis}, 2)" for axis in self._axes)
         measures = {"bound": F.expr(" + ".join(gaps)), "off_centre": F.expr(" + ".join(offsets))}
-        return rows.withColumns(self._axes).join(self._boxes, "pair").withColumns(measures)
+        return self._with_axes(rows).join(self._boxes, "pair").withColumns(measures)
 
     def home(self, rows: DataFrame, time: str) -> DataFrame:
         """Each row, identified by pair and ``time``, with the cell whose centre is closest to its vector, if any."""

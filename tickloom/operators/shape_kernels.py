@@ -9,8 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-QUERY_TILE = 64
-LINK_TILE = 128
+TILE_SCORES = 2_500_000
+LINK_TILE = 384
 LANE_LENGTH = 32
 
 
@@ -57,23 +57,29 @@ def closest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return closest
 
 
-def nearest(queries: np.ndarray, patterns: np.ndarray, visible: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+def nearest(
+    queries: np.ndarray, patterns: np.ndarray, visible: np.ndarray, k: int, radius: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield (query, pattern, distance) for each query's ``k`` nearest among its first ``visible`` patterns.
 
     Patterns are dealt into lanes. The k-th smallest lane minimum is at least the k-th smallest distance,
     which leaves only a few lanes per query to look into. Ties go to the earlier pattern.
+    Patterns beyond a query's ``radius`` may be left out.
     """
     left, right, error = _screen(queries, patterns)
     lanes = max(-(-len(patterns) // LANE_LENGTH), 4 * k)
     right = np.ascontiguousarray(np.pad(right, ((0, -len(patterns) % lanes), (0, 0))).T)
-    buffer = np.empty((QUERY_TILE, right.shape[1]), np.float32)
-    for start in range(0, len(queries), QUERY_TILE):
-        seen = visible[start : start + QUERY_TILE]
-        scores = np.matmul(left[start : start + QUERY_TILE], right, out=buffer[: len(seen)])
+    buffer = np.empty((np.clip(TILE_SCORES // right.shape[1], 32, 256), right.shape[1]), np.float32)
+    for start in range(0, len(queries), len(buffer)):
+        tile = slice(start, start + len(buffer))
+        seen = visible[tile]
+        scores = np.matmul(left[tile], right, out=buffer[: len(seen)])
         scores[:, seen.min() :][np.arange(seen.min(), scores.shape[1]) >= seen[:, None]] = np.inf
         scores = scores.reshape(len(seen), -1, lanes)
         lane_best = scores.min(axis=1)
         limit = np.nan_to_num(np.partition(lane_best, k - 1, axis=1)[:, k - 1 : k] + np.float32(2 * error))
+        if radius is not None:
+            limit = np.minimum(limit, radius[tile, None] + error)
         row, lane = _where(lane_best <= limit)
         hit, depth = _where(scores[row, :, lane] <= limit[row])
         query, pattern = start + row[hit], depth * lanes + lane[hit]
@@ -92,7 +98,8 @@ def search_cell(queries: pa.Table, patterns: pa.Table, k: int, point_in_time: bo
         visible = np.full(len(askers), len(patterns))
         if point_in_time:
             visible = np.searchsorted(patterns["window_end"].to_numpy(), queries["ts"].to_numpy()[askers])
-        found += nearest(as_matrix(queries["vector"].drop_null()), as_matrix(patterns["vector"]), visible, k)
+        radius = queries["radius"].to_numpy()[askers] if "radius" in queries.column_names else None
+        found += nearest(as_matrix(queries["vector"].drop_null()), as_matrix(patterns["vector"]), visible, k, radius)
     asker, pattern, distance = (np.concatenate(part) for part in zip(*found))
     matched = patterns.drop_columns("vector").take(pattern)
     fields = [pa.array(distance), *(column.combine_chunks() for column in matched.columns)]

@@ -12,6 +12,7 @@ from tickloom.session import checkpoint, concurrently, working_folder
 from tickloom.settings import Matching
 from tickloom.sources.candle_store import CandleTable, PatternTable
 from tickloom.sources.inputs import read_table, table_path
+from tickloom.sources.tables import export_json
 
 
 def _described(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +48,10 @@ def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_pattern_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index every price shape with its outcomes, and read the index."""
-    index = working_folder(spark, "index")
-    build_index(spark, table_path(data_dir, "candles"), index)
-    return PatternTable(spark, index).read()
+    """Index every price shape with its outcomes, report the counts per pair, and read the index."""
+    work = working_folder(spark, "index")
+    export_json(build_index(spark, table_path(data_dir, "candles"), f"{work}/index"), f"{work}/report")
+    return PatternTable(spark, f"{work}/index").read()
 
 
 def refresh_pattern_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.session import lookup_table
+from tickloom.session import checkpoint, lookup_table
 from tickloom.sources import schemas
 from tickloom.sources.folders import Folder
 from tickloom.sources.tables import no_rows
@@ -37,7 +37,10 @@ class TickArchive:
         ticks = ticks.select(StructType.fromDDL(schemas.ARCHIVED_TICKS).names)
         draft = self._write_draft(ticks, file_rows or self.file_bytes // MAX_TICK_BYTES)
         for day in draft.names("dt="):
-            if version not in map(_version, self._parts(day)):
+            versions = [_version(part) for part in self._parts(day)]
+            if version not in versions:
+                if any(later > version for later in versions):
+                    raise ValueError(f"{day} already has ticks from later than version {version}")
                 (draft / day).publish_as(self.folder / f"{day}/part={version:012d}-added")
 
     def read(self, date: str | None = None, pairs: Sequence[str] | None = None) -> DataFrame:
@@ -48,14 +51,14 @@ class TickArchive:
         """Merge the files of every day that has more than its size needs, and return those days' folders."""
         live = {day: self._live_parts(day) for day in self._days(date)}
         live = {day: parts for day, parts in live.items() if parts and parts[-1].endswith("-added")}
-        wanted = lookup_table(self._wanted_files(self._scan(live)))
+        wanted = checkpoint(self._wanted_files(self._scan(live)))
         files_per_day = {f"dt={row.day or NULL_DAY}": row.files for row in wanted.collect()}
         if not files_per_day:
             return []
         ticks = self._scan({day: live[day] for day in files_per_day})
         # A row's place in its old file tells copies apart and is the same on every retry of a task.
         ticks = ticks.withColumn("place", F.expr("xxhash64(_metadata.file_path, _metadata.row_index)"))
-        dealt = ticks.join(wanted, F.expr("dt <=> day"))
+        dealt = ticks.join(lookup_table(wanted), F.expr("dt <=> day"))
         merged = dealt.repartitionById(sum(files_per_day.values()), F.expr("int(first_file + pmod(place, files))"))
         draft = self._write_draft(merged.drop(*wanted.columns, "place"))
         for day in draft.names("dt="):

@@ -29,7 +29,12 @@ class Folder:
         """The sorted names of the entries that start with ``prefix``; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Fetched as one text, "{uri,uri}": asking for a long-lived table's entries one by one would take seconds.
+        packages = self.spark._jvm.org.apache
+        paths = packages.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        listing = packages.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        scheme = listing.partition(":")[0]
+        names = (uri.rpartition("/")[2] for uri in listing.split(f",{scheme}:") if uri)
         return sorted(name for name in names if name.startswith(prefix))
 
     def draft(self) -> "Folder":

@@ -17,8 +17,8 @@ from tickloom.sources.tables import AppendTable, KeyedTable, SnapshotTable
 class Ledger:
     """Four tables that always agree.
 
-    A version's trades are written last, and readers take entries and fills only up to the last version of
-    the trades. A stop between the writes therefore shows the ledger as it was before.
+    A version's trades are stored first, and its entries and fills are made from the stored copy. Readers see
+    a version only once all three have it, and the next booking completes one that was left unfinished.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,23 +37,26 @@ class Ledger:
         self._seeds.append(seed_entries(portfolios, terms).join(self._seeds.read(), "portfolio_id", "left_anti"))
 
     def record(self, trades: DataFrame, origin: str, version: int | None = None) -> None:
-        """Book trades, one row per ``trade_id``. Each wholly replaces an earlier version and its entries.
-
-        ``trades`` is read three times, so it should be a stored or checkpointed table.
-        """
-        version = self._trades.next_version() if version is None else version
-        concurrently(
-            trades.sparkSession,
-            lambda: self._entries.upsert(trade_entries(trades), version, delete_when="NOT complete"),
-            lambda: self._fills.append(trades, version),
-        )
+        """Book trades, one row per ``trade_id``. Each wholly replaces an earlier version and its entries."""
+        self._complete_last_version()
         self._trades.upsert(trades.withColumn("origin", F.lit(origin)), version)
+        self._complete_last_version()
+
+    def _complete_last_version(self) -> None:
+        version = self.last_version()
+        if version is not None and version > self._committed():
+            trades = self._trades.read_batch(version)
+            concurrently(
+                trades.sparkSession,
+                lambda: self._entries.upsert(trade_entries(trades), version, delete_when="NOT complete"),
+                lambda: self._fills.append(trades, version),
+            )
 
     def last_version(self) -> int | None:
         return self._trades.last_version()
 
     def trades(self) -> DataFrame:
-        return self._trades.read()
+        return self._trades.read(self._committed())
 
     def fills(self) -> DataFrame:
         return last_by(self._fills.read(self._committed(), numbered=True), ["trade_id"], "batch").drop("batch")
@@ -69,8 +72,8 @@ class Ledger:
         self._trades.compact()
 
     def _committed(self) -> int:
-        version = self.last_version()
-        return -1 if version is None else version
+        versions = (self._entries.last_version(), self._fills.last_version())
+        return -1 if None in versions else min(versions)
 
 
 class BalanceSnapshot:

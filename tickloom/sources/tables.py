@@ -87,9 +87,10 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, version: int | None = None) -> bool:
         return self._write(rows.select(self.columns), "batch", version)
 
-    def read(self, through: int | None = None, numbered: bool = False) -> DataFrame:
-        """All rows; with ``numbered``, the column ``batch`` tells which version added each."""
-        rows = self._read("batch", self._versions("batch", through))
+    def read(self, through: int | None = None, after: int | None = None, numbered: bool = False) -> DataFrame:
+        """All rows, or those of a range of versions. With ``numbered``, the column ``batch`` is each row's version."""
+        versions = [version for version in self._versions("batch", through) if after is None or version > after]
+        rows = self._read("batch", versions)
         return rows if numbered else rows.drop("batch")
 
     def read_batch(self, version: int) -> DataFrame:
@@ -128,12 +129,21 @@ class KeyedTable(SnapshotTable):
         base = self._versions("snapshot", through)[-1:]
         stored = self._read("snapshot", base).drop("snapshot")
         versions = [version for version in self._versions("changes", through) if not base or version > base[0]]
-        changes = self._read("changes", versions, f"{self.schema}, deleted BOOLEAN")
+        changes = self._read_changes(versions)
         if len(versions) > 1:
             changes = last_by(changes, self.keys, "changes")
         untouched = stored.join(changes, self.keys, "left_anti")
         return changes.where("NOT deleted").select(self.columns).unionByName(untouched)
 
+    def read_batch(self, version: int) -> DataFrame:
+        """The rows that one upsert inserted or replaced."""
+        if version not in self._versions("changes"):
+            return self._read("snapshot", [version]).drop("snapshot")
+        return self._read_changes([version]).where("NOT deleted").select(self.columns)
+
+    def _read_changes(self, versions: Sequence[int]) -> DataFrame:
+        return self._read("changes", versions, f"{self.schema}, deleted BOOLEAN")
+
     def compact(self) -> bool:
         """Fold the upserts so far into a snapshot, which makes reads cheaper. Safe beside the running writer."""
         version = self.last_version()

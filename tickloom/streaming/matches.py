@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import session
 from tickloom.operators.candles import usable_candles
-from tickloom.operators.live import extend_buffer, warm_buffer
+from tickloom.operators.live import extend_buffer, trim_buffer, warm_buffer
 from tickloom.operators.matching import PatternIndex, profitable, raise_alerts
 from tickloom.operators.ordered import last_by
 from tickloom.operators.patterns import as_queries
@@ -69,7 +69,7 @@ class LiveMatcher(MatchTables):
             candles.sparkSession,
             lambda: self.latest.replace(latest, version),
             lambda: self.alerts.append(raise_alerts(found, self._matching.alert_similarity), version),
-            lambda: self._buffer.replace(warm_buffer(series, self._shape), version),
+            lambda: self._buffer.replace(trim_buffer(series, self._shape), version),
         )
         return found
 

@@ -63,13 +63,9 @@ def start_clearing(
     books, set_aside = Ledger(spark, ledger).create(), set_aside_orders(spark, ledger)
 
     def handle(batch: DataFrame, version: int) -> None:
-        trades, *_ = session.concurrently(
-            spark,
-            lambda: session.checkpoint(cleared_trades(batch, terms)),
-            lambda: books.seed(batch, terms),
-            lambda: set_aside.append(batch.where(f"NOT ({IS_COMPLETE_ORDER})"), version),
-        )
-        books.record(trades, "orders", version)
+        incomplete = batch.where(f"NOT ({IS_COMPLETE_ORDER})")
+        session.concurrently(spark, lambda: books.seed(batch, terms), lambda: set_aside.append(incomplete, version))
+        books.record(cleared_trades(batch, terms), "orders", version)
 
     stream = stream_source(spark, orders, schemas.ORDER_REQUESTS)
     return start_batches(stream, handle, [books, set_aside], checkpoint, every)
