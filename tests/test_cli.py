@@ -45,3 +45,9 @@ def test_a_query_by_name(spark, sample_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 10
     with pytest.raises(SystemExit, match="unknown query"):
         main(["query", "nonsense", sample_dir], spark)
+
+
+@pytest.mark.parametrize("command", [["import-backfill", "{0}/typo", "{0}/candles"], ["kill-switch", "{0}/typo"]])
+def test_a_mistyped_location_is_an_error(spark, tmp_path, command):
+    with pytest.raises(SystemExit, match="no .* at .*typo"):
+        main([word.format(tmp_path) for word in command], spark)

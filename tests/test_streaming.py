@@ -157,6 +157,13 @@ def test_tiers_archive_the_late_tick_that_the_watermark_drops(spark, out, tmp_pa
     assert fetch(TickArchive(spark, f"{out}/archive").read(), "dt") == [("2024-03-12",)] * 6
 
 
+def test_tiers_write_a_small_batch_of_candles_as_one_file(spark, messy_dir, out, tmp_path):
+    log = table_path(messy_dir, "wire_ticks")
+    finish(*candles.start_tiers(spark, log, f"{out}/archive", f"{out}/candles", f"{tmp_path}/state", every=None))
+    streamed = CandleTable(spark, f"{out}/candles").streamed
+    assert len(streamed.read().inputFiles()) == streamed.last_version()
+
+
 def test_a_new_checkpoint_over_old_output_is_refused(spark, out, tmp_path):
     log = land(tmp_path, 0, [0])
     finish(ticks.start_dedup(spark, log, out, f"{tmp_path}/first", every=None))

@@ -148,9 +148,16 @@ def _present(result: object) -> None:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    given = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    given = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
     job = COMMANDS[given["command"]]
-    arguments = {parameter.name: _argument(parameter, given) for parameter in _parameters(job)}
-    _present(job(spark or build_session(), **arguments))
+    try:
+        arguments = {parameter.name: _argument(parameter, given) for parameter in _parameters(job)}
+    except ValueError as problem:
+        parser.error(str(problem))
+    try:
+        _present(job(spark or build_session(), **arguments))
+    except (FileNotFoundError, backfill.NothingToStage) as problem:
+        raise SystemExit(f"tickloom: {problem}") from problem

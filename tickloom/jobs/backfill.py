@@ -35,9 +35,10 @@ def stage_if_any(spark: SparkSession, pages: Location, staging: str) -> None:
         log.error("%s", problem)
 
 
-def import_backfill(spark: SparkSession, staging: str, candles: str) -> DataFrame:
+def import_backfill(spark: SparkSession, staging: str, candles: str, missing_ok: bool = False) -> DataFrame:
     """Add the staged candles that the candle table lacks, and return those."""
-    return CandleTable(spark, candles).import_missing(SnapshotTable(spark, staging, schemas.CANDLES).read())
+    table = SnapshotTable(spark, staging, schemas.CANDLES)
+    return CandleTable(spark, candles).import_missing(table.read() if missing_ok else table.require("staged candles"))
 
 
 def backfill_copy(spark: SparkSession, stored: Location, pages: Location, staging: str, candles: str) -> DataFrame:
@@ -48,5 +49,5 @@ def backfill_copy(spark: SparkSession, stored: Location, pages: Location, stagin
         lambda: table.append(read_source(spark, stored, schemas.STORED_CANDLES), version=0),
         lambda: stage_if_any(spark, pages, staging),
     )
-    import_backfill(spark, staging, candles)
+    import_backfill(spark, staging, candles, missing_ok=True)
     return table.read()

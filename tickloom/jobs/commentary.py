@@ -64,7 +64,7 @@ def comment_on_market(
     """Ask the model about each pair and interval that it has not been asked about; return the comments in force."""
     commentary = Commentary(spark, output)
     typed = type_ticks(read_source(spark, ticks, schemas.WIRE_TICKS))
-    history, patterns = read_candle_files(spark, candles), PatternTable(spark, index).read()
+    history, patterns = read_candle_files(spark, candles), PatternTable(spark, index).require()
     asked = commentary.answers.read()
     trends, match_sets = concurrently(
         spark,

@@ -41,7 +41,7 @@ def refresh_index(
     ``added`` is the folder of the new candles. Only their pairs are looked at; without it, all pairs are.
     """
     table = PatternTable(spark, index)
-    history, indexed = read_candle_files(spark, candles), table.read()
+    history, indexed = read_candle_files(spark, candles), table.require()
     if added is not None:
         touched = read_candle_files(spark, added).select("pair").distinct()
         history, indexed = (rows.join(touched, "pair", "left_semi") for rows in (history, indexed))

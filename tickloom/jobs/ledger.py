@@ -53,18 +53,22 @@ def compact_ledger(spark: SparkSession, ledger: str) -> None:
 
 def snapshot_ledger(spark: SparkSession, ledger: str, snapshot: str, as_of: datetime | None = None) -> DataFrame:
     """Export a ledger's balances and latest buys for reconciliation. Meant to run every few minutes."""
-    books, export = Ledger(spark, ledger), BalanceSnapshot(spark, snapshot)
-    export.replace(books.balances(), latest_buys(books.trades()), as_of or datetime.now(UTC))
-    return export.balances()
+    books = Ledger(spark, ledger)
+    return _export(books.balances(), books.trades(), snapshot, as_of)
 
 
 def snapshot_journal(
     spark: SparkSession, journal: Location, snapshot: str, as_of: datetime | None = None, terms: Terms = Terms()
 ) -> DataFrame:
     """Export the balances and latest buys that a journal of trades adds up to."""
-    versions, export = read_source(spark, journal, schemas.TRADES), BalanceSnapshot(spark, snapshot)
-    balances = sum_balances(balance_entries(versions, terms))
-    export.replace(balances, latest_buys(current_trades(versions)), as_of or datetime.now(UTC))
+    versions = read_source(spark, journal, schemas.TRADES)
+    return _export(sum_balances(balance_entries(versions, terms)), current_trades(versions), snapshot, as_of)
+
+
+def _export(balances: DataFrame, trades: DataFrame, snapshot: str, as_of: datetime | None) -> DataFrame:
+    export = BalanceSnapshot(balances.sparkSession, snapshot)
+    if not export.replace(balances, latest_buys(trades), as_of or datetime.now(UTC)):
+        log.warning("there are no balances to export; the snapshot at %s is unchanged", snapshot)
     return export.balances()
 
 
@@ -80,7 +84,7 @@ def reconcile_states(
     as_of = as_of or datetime.now(UTC)
     export, table = BalanceSnapshot(spark, snapshot), SnapshotTable(spark, states, schemas.SAVED_STATES)
     version = export.last_version()
-    before, age_s = table.read(), export.age_s(as_of, version)
+    before, age_s = table.require("engine states"), export.age_s(as_of, version)
     findings = reconcile(before, export.balances(version), export.latest_buys(version), terms)
     if age_s is None or age_s > MAX_SNAPSHOT_AGE_S:
         log.warning("%s has no snapshot from the last %d seconds; nothing reconciled", snapshot, MAX_SNAPSHOT_AGE_S)
@@ -97,5 +101,5 @@ def kill_switch(
     table = SnapshotTable(spark, states, schemas.SAVED_STATES)
     chosen = F.lit(True) if portfolios is None else F.col("portfolio_id").isin(list(portfolios))
     enabled = F.when(chosen, release).otherwise(F.col("trading_enabled"))
-    table.replace(table.read().withColumn("trading_enabled", enabled))
+    table.replace(table.require("engine states").withColumn("trading_enabled", enabled))
     return engine_health(table.read())

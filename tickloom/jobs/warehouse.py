@@ -40,7 +40,7 @@ def rebuild_warehouse(
 
     history_stages = {
         "stage_backfill": lambda: stage_if_any(spark, pages, staging),
-        "import_backfill": lambda: import_backfill(spark, staging, candles),
+        "import_backfill": lambda: import_backfill(spark, staging, candles, missing_ok=True),
         "build_index": lambda: build_index(spark, imported.folder.path, index),
     }
     tick_stages = {

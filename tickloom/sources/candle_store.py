@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources import schemas
-from tickloom.sources.tables import AppendTable, KeyedTable
+from tickloom.sources.tables import AppendTable, KeyedTable, no_rows
 
 # Imported history ranks after every streamed candle, so a live candle wins a minute that has both.
 IMPORTED_ARRIVAL = 2**63 - 1
@@ -36,14 +36,17 @@ class CandleTable:
         """Add closed candles. Those without an ``arrival`` get the version's number."""
         if "arrival" not in candles.columns:
             candles = candles.withColumn("arrival", F.expr(f"{version}L"))
-        self.streamed.append(group_by_pair(candles), version)
+        # A stateful stream's rows belong to a session without adaptive execution, which would write a file per
+        # state partition. The union moves them to the table's own session.
+        adopted = no_rows(self.streamed.spark, schemas.STORED_CANDLES).unionByName(candles, allowMissingColumns=True)
+        self.streamed.append(group_by_pair(adopted), version)
 
     def import_missing(self, staged: DataFrame) -> DataFrame:
         """Add the staged candles whose pair and minute the table lacks, and return them."""
         version = self.imported.next_version()
         missing = staged.join(self.read(), ["pair", "window_start"], "left_anti")
         self.imported.append(group_by_pair(missing.withColumn("arrival", F.lit(IMPORTED_ARRIVAL))), version)
-        return self.imported.read_batch(version)
+        return self.imported.read_batch(version).drop("arrival")
 
     def read(self) -> DataFrame:
         streamed = self.streamed.read().withColumn("imported", F.lit(False))
@@ -54,8 +57,5 @@ class PatternTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.PATTERNS, ["pair", "window_start"])
 
-    def require(self) -> DataFrame:
-        """The patterns, for jobs that cannot work without an index."""
-        if self.last_version() is None:
-            raise FileNotFoundError(f"no pattern index at {self.folder.path}; run the build-index job first")
-        return self.read()
+    def require(self, contents: str = "pattern index") -> DataFrame:
+        return super().require(contents)

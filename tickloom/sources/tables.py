@@ -109,6 +109,12 @@ class SnapshotTable(Table):
     def read(self, through: int | None = None) -> DataFrame:
         return self._read("snapshot", self._versions("snapshot", through)[-1:]).drop("snapshot")
 
+    def require(self, contents: str) -> DataFrame:
+        """``read`` for a job that must not mistake a wrong location for an empty table."""
+        if self.last_version() is None:
+            raise FileNotFoundError(f"no {contents} at {self.folder.path}")
+        return self.read()
+
 
 class KeyedTable(SnapshotTable):
     """A table with one row per key. An upsert writes only its own rows; readers apply them to the snapshot."""
