@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import run_sql
 from tests.rows import at, fetch, frame, records
-from tickloom.operators.monitoring import annotations, freshness, with_tags
+from tickloom.operators.monitoring import annotations, freshness, series_summary, with_tags
 from tickloom.plans import monitoring
 from tickloom.sources import schemas
 
@@ -59,3 +59,8 @@ def test_a_feed_is_stale_only_beyond_its_limit(spark):
     prices = frame(spark, "pair STRING, time TIMESTAMP", [("A", at(0)), ("B", at(0.5)), ("", at(50)), ("C", None)])
     ages = fetch(freshness({"price": prices}, at(60.5)), "subject", "age_s", "stale")
     assert ages == [("", 60.0, False), ("A", 60.5, True), ("B", 60.0, False)]
+
+
+def test_a_summary_can_be_limited_to_a_time_range(spark):
+    ticks = frame(spark, schemas.TICKS, [{"pair": "A", "price": float(i), "event_time": at(i)} for i in range(9)])
+    assert fetch(series_summary(ticks, at(2), at(5)).drop("pair", "day")) == [("price", 3, 2.0, 4.0, 3.0, 4.0)]

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from tests.rows import at, candle_rows, fetch, frame, records
-from tickloom.operators.patterns import HistorySplit, build_patterns, split_cutoff
+from tickloom.operators.patterns import HistorySplit, build_patterns, diff_around, diff_patterns, split_cutoff
 from tickloom.operators.runs import describe_candles
+from tickloom.session import checkpoint
 from tickloom.settings import Shape
 from tickloom.sources import schemas
 
@@ -76,3 +77,16 @@ def test_training_patterns_do_not_depend_on_later_prices(spark):
     assert len(fetch(before.train_patterns)) == 351 - 119
     assert fetch(before.train_patterns) == fetch(after.train_patterns)
     assert fetch(before.test_queries, "min(ts)") == [(at(minutes=351 + 59),)]
+
+
+def test_rebuilding_around_added_candles_finds_every_difference(spark):
+    chance = np.random.default_rng(3)
+    minutes = np.cumsum(np.concatenate([np.ones(3_000, int), chance.choice([1, 40, 900], 1_000)]))
+    rows = candle_rows(100 + np.cumsum(chance.normal(0, 0.1, len(minutes))), minutes=minutes)
+    added = [rows[i] for i in (0, 1_151, 1_152, 2_300, 3_500, 3_999)]
+    before = [row for row in rows if row not in added]
+    old, series, new = (frame(spark, schemas.STORED_CANDLES, part) for part in (before, rows, added))
+    indexed = checkpoint(build_patterns(old))
+    expected = fetch(diff_patterns(indexed, build_patterns(series)))
+    assert 300 < len(expected) < 400
+    assert fetch(diff_around(indexed, series, new)) == expected

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what its SQL returns, on the sample tables and on deliberately messy ones."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,11 +23,27 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_equals_its_sql(spark, request, name, tables):
-    data_dir, query = request.getfixturevalue(tables), QUERIES[name]
-    sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
-    expected = run_sql(data_dir, sql)
+def compare(spark, name: str, data_dir: str) -> None:
+    query = QUERIES[name]
+    expected = run_sql(data_dir, getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper()))
     assert expected.num_rows > 0
     assert_same_table(query(spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample_dir, messy_dir):
+    """The selected comparisons, run a few at a time: on tables this small, one leaves most cores idle."""
+    folders = {"sample": sample_dir, "messy": messy_dir}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, spark, case["name"], folders[case["tables"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
+def test_query_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -141,7 +141,7 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "ShuffledHashJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, capsys, limit, join):
     spark.range(100).join(lookup_table(spark.range(10), limit), "id").explain()
     assert join in capsys.readouterr().out

@@ -1,6 +1,6 @@
 """UTC calendar arithmetic on epoch microseconds, so the session's time zone never matters."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
@@ -40,3 +40,9 @@ def iso_time(time: str, fraction: bool = False) -> Column:
     clock = f"timestampadd(SECOND, unix_seconds({time}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
     digits = f"concat('.', lpad(string(pmod(unix_micros({time}), {MICROS})), 6, '0'))" if fraction else "''"
     return F.expr(f"concat(replace(string({clock}), ' ', 'T'), {digits}, 'Z')")
+
+
+def fixed_time(row: DataFrame, time: str) -> Column:
+    """Compute a time from a one-row frame now, and return it as a constant that filters can push into scans."""
+    micros = row.selectExpr(f"unix_micros({time})").first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

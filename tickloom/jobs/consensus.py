@@ -32,8 +32,7 @@ class _Engine:
         if version == self.positions.last_version():
             return
         decisions = self.decisions.read_batch(version).withColumn("portfolio_id", F.expr(f"{self._portfolio_id}L"))
-        eventful = decisions.where("wants_entry OR wants_exit OR refused")
-        tracked = checkpoint(positions.track_positions(eventful, held=held))
+        tracked = checkpoint(positions.track_positions(positions.eventful(decisions), held=held))
         orders = positions.place_orders(tracked, f"consensus/{self._portfolio_id}", self._terms)
         entries = positions.trade_log_entries(orders, positions.refused_entries(tracked, self._terms))
         concurrently(

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.candles import newest_candles, slice_counts, usable_candles
-from tickloom.operators.patterns import build_patterns, diff_patterns
+from tickloom.operators.candles import newest_candles, usable_candles
+from tickloom.operators.patterns import build_patterns, diff_around, diff_patterns
+from tickloom.operators.presence import slice_counts
 from tickloom.session import checkpoint
 from tickloom.settings import Shape
 from tickloom.sources.candle_store import PatternTable, read_candle_files
@@ -38,13 +39,13 @@ def refresh_index(
 ) -> DataFrame:
     """Apply to the index what new candles change in it, and return those differences.
 
-    ``added`` is the folder of the new candles. Only their pairs are looked at; without it, all pairs are.
+    ``added`` is the folder of the new candles, and only the history around them is looked at. Without it,
+    the whole index is compared with the whole history.
     """
-    table = PatternTable(spark, index)
-    history, indexed = read_candle_files(spark, candles), table.require()
-    if added is not None:
-        touched = read_candle_files(spark, added).select("pair").distinct()
-        history, indexed = (rows.join(touched, "pair", "left_semi") for rows in (history, indexed))
-    differences = checkpoint(diff_patterns(indexed, build_patterns(usable_candles(history), shape)))
+    table, series = PatternTable(spark, index), usable_candles(read_candle_files(spark, candles))
+    if added is None:
+        differences = checkpoint(diff_patterns(table.require(), build_patterns(series, shape)))
+    else:
+        differences = checkpoint(diff_around(table.require(), series, read_candle_files(spark, added), shape))
     table.upsert(differences, delete_when="change = 'removed'")
     return differences

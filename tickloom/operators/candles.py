@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from tickloom.functions.parsing import parse_json
 from tickloom.functions.times import DAY, MICROS, MINUTE, floor_time, iso_time, period_number, shift_time, utc_day
 from tickloom.operators.ordered import balanced_blocks, first_by, running, top_per_key
+from tickloom.operators.presence import WORD_MINUTES, in_slices, minute_words, minutes_in, slice_counts
 from tickloom.operators.ticks import judge_sequences, tradable_ticks, valid_ticks
-from tickloom.session import lookup_table
 
 PRICES = ("open", "high", "low", "close")
 CANDLE_KEY = ("window_start", "pair")
 CANDLE_COLUMNS = ("pair", "window_start", "window_end", *PRICES, "tick_count")
 # The most candles that the exchange's history service returns for one request.
 PAGE_CANDLES = 300
-SLICE_MINUTES = 256
 
 # Ticks with a price, in the order that decides which of them opens and closes a candle.
 _PRICED_TICK = "IF(price IS NULL, NULL, struct(event_time, sequence, price))"
@@ -108,32 +107,9 @@ def dedup_candles(candles: DataFrame) -> DataFrame:
     return unique.select(*CANDLE_COLUMNS, "arrival", "copies", "conflicting")
 
 
-def time_slice(start: str) -> Column:
-    return period_number(start, SLICE_MINUTES * MINUTE)
-
-
-def slice_counts(series: DataFrame) -> DataFrame:
-    """Per pair and ``slice`` of time: its number of ``candles``, and how many lie ``before`` and ``after``.
-
-    This locates any candle in its pair's history, whatever the holes, without sorting the history. Minutes are
-    counted in bitmaps, which ignore repeats, so Spark skips a de-duplication that ``series`` may end in.
-    """
-    bit = F.pmod(period_number("window_start", MINUTE), SLICE_MINUTES).cast("int")
-    words = (f"bit_or(IF(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in range(SLICE_MINUTES // 64))
-    so_far = "sum(candles) OVER (PARTITION BY pair ORDER BY slice)"
-    return (
-        series.withColumn("bit", bit)
-        .groupBy("pair", time_slice("window_start").alias("slice"))
-        .agg(F.expr(" + ".join(f"bit_count({word})" for word in words)).alias("candles"))
-        .selectExpr("*", f"{so_far} - candles AS before", f"sum(candles) OVER (PARTITION BY pair) - {so_far} AS after")
-    )
-
-
 def newest_candles(series: DataFrame, n: int) -> DataFrame:
     """Each pair's ``n`` newest candles, with ``recency`` 1 for the newest. Older history is never shuffled."""
-    needed = slice_counts(series).where(f"after < {n}").groupBy(F.expr("pair AS needed_pair"))
-    needed = lookup_table(needed.agg(F.expr(f"timestamp_seconds(min(slice) * {SLICE_MINUTES * MINUTE}) AS since")))
-    series = series.join(needed, F.expr("pair = needed_pair AND window_start >= since"), "left_semi")
+    series = in_slices(series, slice_counts(series).where(f"after < {n}"))
     if n < int(series.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return top_per_key(series, ["pair"], [F.desc("window_start")], n, "recency")
     days = period_number("window_start", DAY)
@@ -181,11 +157,14 @@ def decode_pages(pages: DataFrame, granularity_s: int = MINUTE) -> DataFrame:
 
 def backfill_requests(candles: DataFrame, page_candles: int = PAGE_CANDLES) -> DataFrame:
     """The requests that would fetch every minute missing between two stored minutes of a pair."""
-    present = candles.where("pair IS NOT NULL").select("pair", period_number("window_start", MINUTE).alias("minute"))
+    # Only the first and the last minute of an unbroken stretch can border on a gap.
+    borders = minute_words(candles.where("pair IS NOT NULL"), "pair").selectExpr(
+        "*", f"explode({minutes_in('bits & ~(shiftleft(bits, 1) & shiftrightunsigned(bits, 1))')}) AS minute"
+    )
     after_previous = {"gap_from": (F.max, "minute + 1")}
-    gaps = running(present.distinct(), ["pair"], ["minute"], F.expr("minute div 1440"), after_previous, exclusive=True)
     return (
-        gaps.where("minute > gap_from")
+        running(borders, ["pair"], ["minute"], F.expr("shiftright(word, 8)"), after_previous, exclusive=True)
+        .where(f"minute > gap_from AND getbit(shiftleft(bits, 1), int(pmod(minute, {WORD_MINUTES}))) = 0")
         .withColumn("start", F.expr(f"explode(sequence(gap_from, greatest(minute - 1, gap_from), {page_candles}L))"))
         .withColumn("stop", F.expr(f"least(start + {page_candles}, minute)"))
         .selectExpr(

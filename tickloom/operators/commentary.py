@@ -24,7 +24,7 @@ _TREND_TEXT = (
     "Price now: %.2f\n"
     "Trend over 15 minutes: %s (%+.3f%%), low %.2f, high %.2f, volatility %.3f%%"
 )
-_MATCH_TEXT = "Closest earlier pattern: %s similar, from %s to %s, mean price %.2f, volatility %.6f"
+_MATCH_TEXT = "Closest earlier pattern: %d%% similar, from %s to %s, mean price %.2f, volatility %.6f"
 _REQUEST_TEXT = (
     "Answer in three lines. Start the first with 'Sentiment:' and one word out of Bullish, Bearish or Neutral, "
     "the second with 'Observation:' and what the price is doing, "

@@ -8,6 +8,7 @@ from tickloom.functions.times import DAY, period_number, utc_day
 from tickloom.operators.equity import over_daily_limit
 from tickloom.operators.ordered import running
 from tickloom.operators.portfolios import EQUITY_AT_COST
+from tickloom.session import lookup_table, spread
 from tickloom.settings import Terms
 
 ENGINE_KEY = ("portfolio_id", "pair")
@@ -26,8 +27,8 @@ def engine_intents(decisions: DataFrame, watchlists: DataFrame, states: DataFram
                       WHEN circuit_broken AND coalesce(day <= trading_day, true) THEN 'drawdown'
                       WHEN cash_balance < {double(terms.trade_size)} THEN 'no_cash' END"""
     return (
-        watchlists.join(states.drop("positions"), "portfolio_id")
-        .join(turns, "pair")
+        spread(watchlists.join(states.drop("positions"), "portfolio_id"), *ENGINE_KEY)
+        .join(lookup_table(turns.drop("previous")), "pair")
         .withColumn("block_reason", F.expr(reason))
         .withColumn("refused", F.expr("wants_entry AND block_reason IS NOT NULL"))
         .withColumn("wants_entry", F.expr("wants_entry AND NOT refused"))

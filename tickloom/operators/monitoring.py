@@ -20,8 +20,12 @@ STALE_AFTER_S = {"price": 60, "signal": 180, "state": 300}
 SPREAD_QUANTILES = {"p50_bps": 0.5, "p90_bps": 0.9, "p99_bps": 0.99}
 
 
-def series_summary(ticks: DataFrame) -> DataFrame:
-    """Count, extremes, mean and last value of every quote field, per pair and day."""
+def series_summary(ticks: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Count, extremes, mean and last value of every quote field per pair and day, optionally within [start, end)."""
+    if start is not None:
+        ticks = ticks.where(F.col("event_time") >= start)
+    if end is not None:
+        ticks = ticks.where(F.col("event_time") < end)
     summary = """struct(
         count({0}) AS samples, min({0}) AS min_value, max({0}) AS max_value, avg({0}) AS mean_value,
         max(IF({0} IS NULL, NULL, struct(event_time, sequence, {0} AS value))).value AS last_value) AS {0}"""

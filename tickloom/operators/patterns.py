@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double
-from tickloom.functions.times import HOUR, MINUTE, period_number
+from tickloom.functions.times import MINUTE, fixed_time
 from tickloom.operators.candles import newest_candles, usable_candles
+from tickloom.operators.presence import in_slices, minute_words, minutes_in, slice_counts, time_slice
 from tickloom.operators.runs import OUTCOMES, describe_candles, full_horizons, full_runs
 from tickloom.session import checkpoint, concurrently
 from tickloom.settings import Shape
@@ -39,29 +40,29 @@ def latest_queries(series: DataFrame, shape: Shape = Shape()) -> DataFrame:
 def split_cutoff(candles: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """One row with the ``cutoff``: the start time found at ``fraction`` of all distinct usable start times.
 
-    The distinct minutes of each hour are the bits of one number, so only one row per hour is ever put in order.
+    Only one row per 64 minutes of the calendar is put in order, whatever the number of pairs.
     """
-    hours = (
-        usable_candles(candles)
-        .groupBy(period_number("window_start", HOUR).alias("hour"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int(pmod(unix_seconds(window_start), {HOUR}) div {MINUTE}))) AS minutes"))
-        .withColumn("starts", F.expr("bit_count(minutes)"))
-    )
-    place = f"int(floor(sum(starts) OVER () * {double(fraction)}) - (sum(starts) OVER (ORDER BY hour) - starts))"
-    minute = "get(filter(sequence(0, 59), m -> getbit(minutes, m) = 1), place)"
-    placed = hours.withColumn("place", F.expr(place)).where("place >= 0 AND place < starts")
-    return placed.selectExpr(f"max(timestamp_seconds(hour * {HOUR} + {minute} * {MINUTE})) AS cutoff")
+    words = minute_words(usable_candles(candles)).withColumn("starts", F.expr("bit_count(bits)"))
+    place = f"int(floor(sum(starts) OVER () * {double(fraction)}) - (sum(starts) OVER (ORDER BY word) - starts))"
+    placed = words.withColumn("place", F.expr(place)).where("place >= 0 AND place < starts")
+    return placed.selectExpr(f"max(timestamp_seconds(get({minutes_in('bits')}, place) * {MINUTE})) AS cutoff")
 
 
 def split_summary(candles: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """How the shared cutoff divides each pair's usable candles. A candle at the cutoff still trains."""
-    series = usable_candles(candles).withColumn("cutoff", split_cutoff(candles, fraction).scalar())
-    return series.groupBy("pair").agg(
-        F.expr("max(cutoff) AS cutoff"),
-        F.expr("count_if(window_start <= cutoff) AS train_candles"),
-        F.expr("count_if(window_start > cutoff) AS test_candles"),
-        F.expr("min(window_start) AS first_start"),
-        F.expr("max(window_start) AS last_start"),
+    cutoff = fixed_time(split_cutoff(candles, fraction), "cutoff")
+    series = usable_candles(candles).withColumn("trains", F.col("window_start") <= cutoff)
+    return (
+        minute_words(series, "pair", "trains")
+        .withColumn("minutes", F.expr(minutes_in("bits")))
+        .groupBy("pair")
+        .agg(
+            cutoff.alias("cutoff"),
+            F.expr("sum(IF(trains, size(minutes), 0)) AS train_candles"),
+            F.expr("sum(IF(trains, 0, size(minutes))) AS test_candles"),
+            F.expr(f"timestamp_seconds(min(array_min(minutes)) * {MINUTE}) AS first_start"),
+            F.expr(f"timestamp_seconds(max(array_max(minutes)) * {MINUTE}) AS last_start"),
+        )
     )
 
 
@@ -73,12 +74,11 @@ class HistorySplit:
 
     def __init__(self, candles: DataFrame, shape: Shape = Shape(), fraction: float = TRAIN_FRACTION):
         columns = [*PATTERN_COLUMNS, "ts", "close", "is_flat", "horizon_ts", "horizon_end"]
-        micros, runs = concurrently(
+        self.cutoff, runs = concurrently(
             candles.sparkSession,
-            lambda: split_cutoff(candles, fraction).selectExpr("unix_micros(cutoff)").first()[0],
+            lambda: fixed_time(split_cutoff(candles, fraction), "cutoff"),
             lambda: checkpoint(full_runs(describe_candles(usable_candles(candles), shape)).select(columns)),
         )
-        self.cutoff = F.timestamp_micros(F.lit(micros).cast("bigint"))
         future = runs.where(F.col("window_start") > self.cutoff)
         self.train_patterns = as_patterns(runs.where(F.col("horizon_ts") <= self.cutoff))
         self.test_patterns = as_patterns(future)
@@ -113,3 +113,24 @@ def diff_patterns(old: DataFrame, new: DataFrame) -> DataFrame:
         .selectExpr(*PATTERN_KEY, change, "coalesce(after, before) AS pattern")
         .select(*PATTERN_KEY, "change", "pattern.*")
     )
+
+
+def diff_around(old: DataFrame, series: DataFrame, added: DataFrame, shape: Shape = Shape()) -> DataFrame:
+    """``diff_patterns`` against the patterns of ``series``, rebuilding only those that ``added`` candles can reach.
+
+    A pattern is ``stale`` if it starts in a slice of time with an added candle, or so shortly before one that
+    its run or horizon may include it. Rebuilding those takes the candles shortly after as well.
+    """
+    span = shape.size + shape.horizon
+    touched = added.select("pair", time_slice("window_start").alias("slice"), F.lit(True).alias("touched")).distinct()
+    next_touch = "min(IF(touched, before, NULL)) OVER (PARTITION BY pair ORDER BY slice DESC)"
+    last_touch = "max(IF(touched, before + candles, NULL)) OVER (PARTITION BY pair ORDER BY slice)"
+    slices = checkpoint(
+        slice_counts(series)
+        .join(touched, ["pair", "slice"], "left")
+        .withColumn("stale", F.expr(f"{next_touch} - (before + candles) < {span}"))
+        .withColumn("needed", F.expr(f"stale OR before - {last_touch} < {span}"))
+        .where("needed")
+    )
+    rebuilt, stale = build_patterns(in_slices(series, slices), shape), slices.where("stale")
+    return diff_patterns(in_slices(old, stale), in_slices(rebuilt, stale))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double, round_total
 from tickloom.operators.ledger import CASH
+from tickloom.session import lookup_table
 from tickloom.settings import Terms
 
 # Cash that differs from the ledger by more than this has drifted.
@@ -27,7 +28,7 @@ def asset_balances(balances: DataFrame) -> DataFrame:
 
 def mark_to_market(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """Value and unrealized profit of each position at its pair's latest quote; null without a usable price."""
-    priced = positions.join(quotes.where("price > 0").select("pair", "price"), "pair", "left")
+    priced = positions.join(lookup_table(quotes.where("price > 0").select("pair", "price")), "pair", "left")
     worth = ("quantity * price AS market_value", "(price - entry_price) * quantity AS pnl")
     return priced.selectExpr(*positions.columns, "price", *worth)
 

@@ -23,7 +23,14 @@ def in_order_signals(feed: DataFrame, positions: DataFrame) -> DataFrame:
     return seen.where("decided_through IS NULL OR ts > decided_through").drop("decided_through")
 
 
-def track_positions(intents: DataFrame, keys: Sequence[str] = ("pair",), held: DataFrame | None = None) -> DataFrame:
+def eventful(intents: DataFrame) -> DataFrame:
+    """The decisions that can lead to an order or a log entry; the others need not be tracked."""
+    return intents.where("wants_entry OR wants_exit OR refused")
+
+
+def track_positions(
+    intents: DataFrame, keys: Sequence[str] = ("pair",), held: DataFrame | None = None, block_s: int = HOUR
+) -> DataFrame:
     """Add ``is_long``, the position just before each decision, and its ``spell``.
 
     ``intents`` is unique by keys and ``ts``. ``held`` has the keys and ``quantity`` of positions opened earlier.
@@ -35,7 +42,7 @@ def track_positions(intents: DataFrame, keys: Sequence[str] = ("pair",), held: D
         start = held.where("quantity > 0").selectExpr(
             *keys, "timestamp(NULL) AS spell", "timestamp(NULL) AS entered", "quantity AS carried"
         )
-    tracked = running(intents, keys, ["ts"], period_number("ts", HOUR), wishes, exclusive=True, start=start)
+    tracked = running(intents, keys, ["ts"], period_number("ts", block_s), wishes, exclusive=True, start=start)
     is_long = "IF(spell IS NULL, entered IS NOT NULL OR carried IS NOT NULL, coalesce(entered > spell, false))"
     return tracked.withColumn("is_long", F.expr(is_long)).drop("entered")
 

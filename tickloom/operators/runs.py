@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import vectors
 from tickloom.functions.numbers import double, round_scaled
 from tickloom.functions.planning import once
-from tickloom.operators.candles import SLICE_MINUTES, slice_counts, time_slice
+from tickloom.operators.presence import SLICE_MINUTES, slice_counts, time_slice
 from tickloom.session import lookup_table, spread
 from tickloom.settings import Shape
 

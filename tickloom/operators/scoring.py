@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double, round_total
 from tickloom.operators.equity import DRAWDOWN_PCT, equity_path, over_daily_limit
-from tickloom.operators.positions import refused_entries, strategy_trips, track_positions
+from tickloom.operators.positions import eventful, refused_entries, strategy_trips, track_positions
 from tickloom.session import checkpoint
 from tickloom.settings import Terms
 
@@ -108,9 +108,9 @@ class StrategyResult:
     """What one strategy's entry and exit wishes come to."""
 
     def __init__(self, intents: DataFrame, terms: Terms = Terms()):
-        self._terms = terms
+        self._terms, self._pairs = terms, intents.select("pair").distinct()
         wishes = intents.select("pair", "ts", "price", "wants_entry", "wants_exit", "refused")
-        self._tracked = checkpoint(track_positions(wishes))
+        self._tracked = checkpoint(track_positions(eventful(wishes)))
         self.trips = strategy_trips(self._tracked)
 
     def scorecard(self) -> DataFrame:
@@ -130,4 +130,4 @@ class StrategyResult:
             round_total("max(pnl)").alias("best_trade"),
             round_total("min(pnl)").alias("worst_trade"),
         )
-        return self._tracked.select("pair").distinct().join(traded, "pair", "left").fillna(0)
+        return self._pairs.join(traded, "pair", "left").fillna(0)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTE, floor_time, seconds_between
+from tickloom.functions.times import MINUTE, fixed_time, floor_time, seconds_between
 from tickloom.jobs import backfill
 from tickloom.jobs import ticks as tick_jobs
 from tickloom.operators import candles
@@ -80,9 +80,7 @@ def candle_range(
 ) -> DataFrame:
     """Chart points for the last minutes before a moment, by default the end of the stored history."""
     stored = read_table(spark, data_dir, "candles")
-    if as_of is None:
-        as_of = F.timestamp_micros(F.lit(stored.selectExpr("unix_micros(max(window_end))").first()[0]).cast("bigint"))
-    return candles.chart_range(stored, as_of, minutes, pair)
+    return candles.chart_range(stored, as_of or fixed_time(stored, "max(window_end)"), minutes, pair)
 
 
 def warm_start_candles(spark: SparkSession, data_dir: str, n: int = Shape.size) -> DataFrame:

@@ -24,6 +24,10 @@ def _consensus_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.consensus_intents(gated)
 
 
+def _threshold_intents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decisions.threshold_intents(decisions.tradable_signals(read_table(spark, data_dir, "signal_feed")))
+
+
 def extract_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict in each of the model's comments."""
     return with_sentiment(read_table(spark, data_dir, "narratives")).drop("narrative")
@@ -43,7 +47,7 @@ def entry_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that a risk gate prevented."""
-    eventful = checkpoint(_consensus_intents(spark, data_dir).where("wants_entry OR wants_exit OR refused"))
+    eventful = checkpoint(positions.eventful(_consensus_intents(spark, data_dir)))
     refused = positions.with_signal_fields(positions.refused_entries(positions.track_positions(eventful)))
     columns = ["pair", "ts", "status", "block_reason AS reason", "price", "quantity", "signal_similarity"]
     return refused.selectExpr(columns)
@@ -58,14 +62,14 @@ def consensus_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the threshold rule says to each recorded signal."""
-    intents = decisions.threshold_intents(decisions.tradable_signals(read_table(spark, data_dir, "signal_feed")))
+    intents = _threshold_intents(spark, data_dir)
     return intents.select("pair", "ts", "price", "similarity", "viable", "wants_entry", "wants_exit")
 
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the threshold rule makes over the recorded signals."""
-    orders = positions.place_orders(positions.track_positions(threshold_intents(spark, data_dir)), "threshold")
-    return orders.select("pair", "ts", *_ORDER, "similarity")
+    tracked = positions.track_positions(positions.eventful(_threshold_intents(spark, data_dir)))
+    return positions.place_orders(tracked, "threshold").select("pair", "ts", *_ORDER, "similarity")
 
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:

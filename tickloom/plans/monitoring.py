@@ -14,9 +14,11 @@ from tickloom.streaming import monitors
 from tickloom.streaming.runner import finish
 
 
-def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_summary(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Daily statistics of each pair's price, bid, ask, volume and spread."""
-    return monitoring.series_summary(read_table(spark, data_dir, "archived_ticks"))
+    return monitoring.series_summary(read_table(spark, data_dir, "archived_ticks"), start, end)
 
 
 def event_rate(spark: SparkSession, data_dir: str) -> DataFrame:

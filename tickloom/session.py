@@ -26,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this, a stream's checkpoints would pile up for as long as it runs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One cycle of a stream generates more classes than the default cache holds, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -73,7 +76,7 @@ def lookup_table(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     Left to its estimates, Spark takes an aggregate to be as large as its input and may broadcast the wrong side.
     """
     stored = checkpoint(rows)
-    return stored.hint("broadcast" if stored.count() <= max_rows else "shuffle_hash")
+    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:

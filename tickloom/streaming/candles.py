@@ -1,10 +1,9 @@
 """Streams that turn the tick log into one-minute candles."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import MINUTE, floor_time, shift_time
+from tickloom.functions.times import MINUTE, fixed_time, floor_time, shift_time
 from tickloom.operators.candles import watermarked_candles
 from tickloom.operators.live import WAIT_S, advance_candles, closed_candles
 from tickloom.operators.ticks import type_ticks, with_day
@@ -46,8 +45,7 @@ class LiveCandles:
     def closed_through(self, version: int) -> Column:
         """The end of the last minute that was closed after this version; null before the first tick."""
         settled = self._open.read(version).select(shift_time("max(last_seen)", -self._wait_s).alias("time"))
-        seconds = settled.select(F.unix_seconds(floor_time("time", MINUTE))).first()[0]
-        return F.timestamp_seconds(F.lit(seconds).cast("bigint"))
+        return fixed_time(settled.select(floor_time("time", MINUTE).alias("minute")), "minute")
 
 
 def start_candles(

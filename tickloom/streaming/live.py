@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import session
+from tickloom.functions.times import DAY
 from tickloom.jobs.commentary import Commentary
 from tickloom.jobs.ledger import open_ledger
 from tickloom.operators import positions
@@ -116,8 +117,8 @@ class TradingDesk:
     def trade(self, decisions: DataFrame, now: Column, version: int) -> None:
         """Send and clear the orders that the decisions call for, then reconcile every engine with the ledger."""
         before = self.states.read(version - 1)
-        intents = session.checkpoint(engine_intents(decisions, self.watchlists.read(), before, self._terms))
-        tracked = session.checkpoint(positions.track_positions(intents, ENGINE_KEY, open_positions(before)))
+        intents = engine_intents(decisions, self.watchlists.read(), before, self._terms)
+        tracked = session.checkpoint(positions.track_positions(intents, ENGINE_KEY, open_positions(before), DAY))
         orders = session.checkpoint(positions.place_orders(tracked, "live", self._terms, ENGINE_KEY))
         requests = positions.order_requests(orders)
         entries = positions.trade_log_entries(orders, positions.refused_entries(tracked, self._terms))

@@ -34,7 +34,7 @@ def start_positions(
     def handle(batch: DataFrame, version: int) -> None:
         held = saved.read(version - 1)
         taken = session.checkpoint(positions.in_order_signals(batch.where("price > 0").fillna(0.0, SCORES), held))
-        tracked = positions.track_positions(threshold_intents(taken, thresholds, terms), held=held)
+        tracked = positions.track_positions(positions.eventful(threshold_intents(taken, thresholds, terms)), held=held)
         placed = session.checkpoint(positions.place_orders(tracked, f"threshold/{portfolio_id}", terms))
         requests = positions.order_requests(placed.withColumn("portfolio_id", F.lit(portfolio_id)))
         session.concurrently(
