@@ -7,7 +7,7 @@ import pytest
 from tests.compare import run_sql
 from tests.rows import at, fetch, frame, records
 from tickloom.operators.monitoring import annotations, freshness, series_summary, with_tags
-from tickloom.plans import monitoring
+from tickloom.plans import monitoring, monitoring_sql
 from tickloom.sources import schemas
 
 
@@ -17,9 +17,7 @@ def data_dir(request) -> str:
 
 
 def test_spread_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    exact = """SELECT pair, list_sort(list((best_ask - best_bid) / ((best_ask + best_bid) / 2) * 10000)) AS spreads
-               FROM archived_ticks WHERE pair <> '' AND best_bid > 0 AND best_bid <= best_ask GROUP BY pair"""
-    spreads = {row["pair"]: row["spreads"] for row in run_sql(data_dir, exact).to_pylist()}
+    spreads = {row["pair"]: row["spreads"] for row in run_sql(data_dir, monitoring_sql.SORTED_SPREADS).to_pylist()}
     estimates = fetch(monitoring.spread_quantiles(spark, data_dir))
     assert {pair: n for pair, n, *_ in estimates} == {pair: len(values) for pair, values in spreads.items()}
     for pair, n, *quantiles in estimates:
@@ -29,11 +27,8 @@ def test_spread_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
-    exact = """SELECT pair, period, count(*) AS ticks, count(DISTINCT sequence) AS sequences
-               FROM (SELECT *, unnest([strftime(event_time, '%Y-%m-%d'), 'all']) AS period FROM archived_ticks)
-               WHERE pair <> '' AND event_time IS NOT NULL AND sequence IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     estimates = records(monitoring.distinct_tick_estimate(spark, data_dir).orderBy("pair", "period"))
-    for found, truth in zip(estimates, run_sql(data_dir, exact).to_pylist(), strict=True):
+    for found, truth in zip(estimates, run_sql(data_dir, monitoring_sql.DISTINCT_TICKS).to_pylist(), strict=True):
         assert (found["pair"], found["period"], found["ticks"]) == (truth["pair"], truth["period"], truth["ticks"])
         assert found["distinct_estimate"] == pytest.approx(truth["sequences"], rel=0.05)
         assert 0 <= found["duplicate_share"] == 1 - found["distinct_estimate"] / found["ticks"]
@@ -49,7 +44,7 @@ def test_annotations_state_their_facts_and_filter_by_tag(spark):
     )
     assert fetch(feed, "source", "text") == [
         ("analyst", "A-USD: Calm,\n100%s so"),
-        ("matcher", "A-USD is a 88% match with an earlier pattern"),
+        ("matcher", "A-USD: 88% match with an earlier pattern"),
         ("trade", "SELL B-USD: 0.040000 at 1234.50, worth 49.38"),
     ]
     assert fetch(with_tags(feed, ["A-USD", "pattern-match"]), "source") == [("matcher",)]

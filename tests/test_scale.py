@@ -52,6 +52,17 @@ def test_no_task_gets_most_of_a_key_that_holds_all_rows(spark, uncoalesced, oper
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 3
 
 
+def test_a_mass_of_trades_in_one_instant_is_divided_too(spark, uncoalesced):
+    trades = spark.range(ROWS).selectExpr(
+        *("id AS arrival", "string(id) AS trade_id", "1L AS portfolio_id", "IF(id % 9 = 0, 'B', 'A') AS pair"),
+        f"timestamp_seconds(IF(id % 4 = 0, id, {ROWS // 2})) AS event_time",
+        *("IF(id % 7 < 4, 'BUY', 'SELL') AS side", "1D + id % 5 AS price", "2D AS quantity", "3D AS total_cost"),
+    )
+    divided = equity.equity_curve(trades, block_rows=1_000)
+    assert fetch(divided) == fetch(equity.equity_curve(trades))
+    assert max(size for _, size in fetch(divided.groupBy(F.spark_partition_id()).agg(F.count("cash")))) < ROWS / 3
+
+
 @pytest.mark.parametrize(
     "name",
     ["entry_gates", "price_trend", "time_split", "freshness", "leaderboard", "daily_market_equity", "fill_quality"],

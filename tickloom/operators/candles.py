@@ -183,8 +183,8 @@ def chart_range(candles: DataFrame, as_of: datetime | Column, minutes: int = 60,
     since = F.timestamp_micros(F.unix_micros(F.lit(as_of)) - minutes * MINUTE * MICROS)
     recent = candles.where(F.col("window_start") >= since)
     recent = recent.where("pair IS NOT NULL" if pair is None else F.col("pair") == pair)
-    blocks = F.struct("window_start", balanced_blocks(recent, "arrival"))
-    numbered = running(recent, ["pair"], ["arrival"], blocks, {"point": (F.sum, "1L")})
+    order = ["window_start", "arrival"]
+    numbered = running(recent, ["pair"], order, balanced_blocks(recent, *order), {"point": (F.sum, "1L")})
     time = iso_time("window_start").alias("time")
     return numbered.select("pair", F.expr("int(point) AS point"), time, *PRICES, F.expr("tick_count AS volume"))
 

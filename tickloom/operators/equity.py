@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double, round_total, snap_to_zero
-from tickloom.functions.times import DAY, period_number, utc_day
+from tickloom.functions.times import utc_day
 from tickloom.operators.ledger import IS_BUY
-from tickloom.operators.ordered import balanced_blocks, running
+from tickloom.operators.ordered import BLOCK_ROWS, balanced_blocks, running
 from tickloom.session import checkpoint
 from tickloom.settings import Terms
 
@@ -28,7 +28,9 @@ def over_daily_limit(equity: str, terms: Terms) -> str:
     return f"(opening_equity > 0 AND {fall} < -{double(terms.daily_loss_limit)})"
 
 
-def equity_path(moves: DataFrame, account: str, order: Sequence[str], terms: Terms = Terms()) -> DataFrame:
+def equity_path(
+    moves: DataFrame, account: str, order: Sequence[str], terms: Terms = Terms(), block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The state of each ``account`` after every move.
 
     A move has an ``event_time``, the further ``order`` columns, and a ``cash_change``, ``equity_change`` and
@@ -38,9 +40,9 @@ def equity_path(moves: DataFrame, account: str, order: Sequence[str], terms: Ter
     Paths are traced within blocks of time, relative to the block's start. One summary row per block then
     tells where each block starts, so a busy account is spread over as many tasks as it has blocks.
     """
-    blocks = period_number("event_time", DAY) + balanced_blocks(moves, "event_time")
+    blocks = balanced_blocks(moves, "event_time", *order, block_rows=block_rows)
     local = _trace_blocks(moves.withColumns({"day": utc_day("event_time"), "block": blocks}), account, order)
-    return local.join(_block_starts(local, account, terms), [account, "block"]).selectExpr(
+    return local.join(_block_starts(local, account, terms), [account, "day", "block"]).selectExpr(
         *moves.columns,
         *(f"start_{name} + local_{name} AS {name}" for name in _RUNNING_TOTALS),
         "greatest(earlier_peak, start_equity + local_peak) AS peak_equity",
@@ -51,7 +53,7 @@ def equity_path(moves: DataFrame, account: str, order: Sequence[str], terms: Ter
 
 
 def _trace_blocks(moves: DataFrame, account: str, order: Sequence[str]) -> DataFrame:
-    block = f"PARTITION BY {account}, block ORDER BY event_time, {', '.join(order)}"
+    block = f"PARTITION BY {account}, day, block ORDER BY event_time, {', '.join(order)}"
     totals = (f"sum({change}) OVER ({block} {_UP_TO_HERE}) AS local_{name}" for name, change in _RUNNING_TOTALS.items())
     return moves.selectExpr("*", *totals).selectExpr(
         "*",
@@ -63,10 +65,9 @@ def _trace_blocks(moves: DataFrame, account: str, order: Sequence[str]) -> DataF
 def _block_starts(local: DataFrame, account: str, terms: Terms) -> DataFrame:
     cash = double(terms.starting_cash)
     initial = {"step": "0L", "cash": cash, "equity": cash, "open_positions": "0L"}
-    earlier = f"OVER (PARTITION BY {account} ORDER BY block {_BEFORE_HERE})"
+    earlier = f"OVER (PARTITION BY {account} ORDER BY day, block {_BEFORE_HERE})"
     same_day = f"PARTITION BY {account}, day ORDER BY block"
-    summaries = local.groupBy(account, "block").agg(
-        F.expr("max(day) AS day"),
+    summaries = local.groupBy(account, "day", "block").agg(
         F.expr("max(local_equity) AS highest"),
         F.expr("min(local_equity) AS lowest"),
         *(F.expr(f"sum({change}) AS {name}") for name, change in _RUNNING_TOTALS.items()),
@@ -74,6 +75,7 @@ def _block_starts(local: DataFrame, account: str, terms: Terms) -> DataFrame:
     starts = (f"{value} + coalesce(sum({name}) {earlier}, 0) AS start_{name}" for name, value in initial.items())
     return summaries.selectExpr("*", *starts).selectExpr(
         account,
+        "day",
         "block",
         *(f"start_{name}" for name in initial),
         f"greatest({cash}, max(start_equity + highest) {earlier}) AS earlier_peak",
@@ -82,7 +84,7 @@ def _block_starts(local: DataFrame, account: str, terms: Terms) -> DataFrame:
     )
 
 
-def equity_curve(trades: DataFrame, terms: Terms = Terms()) -> DataFrame:
+def equity_curve(trades: DataFrame, terms: Terms = Terms(), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``equity_path`` of each portfolio's complete trades. A buy sets its pair's holding; any other side clears it."""
     trades = trades.dropna(subset=["pair", "event_time", "price", "quantity", "total_cost"]).selectExpr(
         "portfolio_id",
@@ -97,14 +99,14 @@ def equity_curve(trades: DataFrame, terms: Terms = Terms()) -> DataFrame:
     )
     trades = checkpoint(trades)
     previous = {"previous": (F.max, "struct(event_time, arrival, at_cost, is_open)")}
-    blocks = balanced_blocks(trades, "event_time")
+    blocks = balanced_blocks(trades, "event_time", "arrival", block_rows=block_rows)
     paired = running(trades, ["portfolio_id", "pair"], ["event_time", "arrival"], blocks, previous, exclusive=True)
     moves = paired.selectExpr(
         "* EXCEPT (previous, at_cost, is_open)",
         "cash_change + (at_cost - coalesce(previous.at_cost, 0D)) AS equity_change",
         "is_open - coalesce(previous.is_open, 0) AS position_change",
     )
-    path = equity_path(checkpoint(moves), "portfolio_id", ["pair", "arrival"], terms)
+    path = equity_path(checkpoint(moves), "portfolio_id", ["pair", "arrival"], terms, block_rows)
     amounts = {"cash": "cash", "holdings": "equity - cash", "equity": "equity"}
     return path.withColumns({name: snap_to_zero(amount) for name, amount in amounts.items()})
 

@@ -119,12 +119,13 @@ def unmatched_trades(trade_log: DataFrame, trades: DataFrame) -> DataFrame:
 
 def round_trips(trades: DataFrame) -> DataFrame:
     """Each buy, closed by the portfolio's very next trade in the pair if that is a sale, with the profit after fees."""
-    fields = ["event_time", "arrival", "trade_id", "side", "price", "fee"]
+    order = ["event_time", "arrival"]
+    fields = [*order, "trade_id", "side", "price", "fee"]
     trades = trades.where("side IN ('BUY', 'SELL')").dropna(subset=["pair", "event_time", "price", "quantity", "fee"])
     trades = checkpoint(trades.select("portfolio_id", "pair", "quantity", *fields))
     following = {"next": (F.min, f"struct({', '.join(fields)})")}
-    blocks = balanced_blocks(trades, "event_time")
-    paired = running(trades, ["portfolio_id", "pair"], fields[:2], blocks, following, exclusive=True, reverse=True)
+    blocks = balanced_blocks(trades, *order)
+    paired = running(trades, ["portfolio_id", "pair"], order, blocks, following, exclusive=True, reverse=True)
     return paired.where("side = 'BUY'").selectExpr("*", "IF(next.side = 'SELL', next, NULL) AS sale").selectExpr(
         "trade_id AS buy_id",
         "portfolio_id",

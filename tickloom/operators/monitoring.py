@@ -109,7 +109,7 @@ def _count_under(groups: GroupedData, *headings: str) -> DataFrame:
 def annotations(signals: DataFrame, narratives: DataFrame, trade_log: DataFrame, alert_similarity: float) -> DataFrame:
     """Alerts, comments and trades as one feed of chart notes, tagged [source, pair, kind]."""
     alerts = final_revisions(signals).where(f"similarity >= {double(alert_similarity)}")
-    alert_text = "concat(pair, ' is a ', int(round(similarity * 100)), '% match with an earlier pattern')"
+    alert_text = "concat(pair, ': ', int(round(similarity * 100)), '% match with an earlier pattern')"
     trade_text = "format_string('%s %s: %.6f at %.2f, worth %.2f', side, pair, quantity, price, price * quantity)"
     return (
         _notes(alerts, "matcher", "'pattern-match'", alert_text)

@@ -6,12 +6,13 @@ the order. Blocks are processed in parallel, and only a one-row summary of each
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, NumericType, StringType, TimestampType
 
 from tickloom.functions.numbers import double
 from tickloom.session import checkpoint
@@ -47,25 +48,38 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(f"{rank} <= {n}")
 
 
-def balanced_blocks(rows: DataFrame, column: str, block_rows: int = BLOCK_ROWS) -> Column:
+def balanced_blocks(rows: DataFrame, column: str, *ties: str, block_rows: int = BLOCK_ROWS) -> Column:
     """Blocks of similar size along an integer or time whose density is unknown. Reads that column once.
 
-    Approximate quantiles cut the range into segments, and large segments are divided evenly again. The cuts
-    become literals, so a retried task puts every row where it was before.
+    Approximate quantiles cut the range into segments, and large segments are divided evenly again. A single
+    value with too many rows is divided by the ``ties``, the order's further columns. The cuts become
+    literals, so a retried task puts every row where it was before.
     """
-    value = f"unix_micros({column})" if isinstance(rows.schema[column].dataType, TimestampType) else column
+    kind = rows.schema[column].dataType
+    if isinstance(kind, StringType):
+        return F.struct(column, balanced_blocks(rows, *ties, block_rows=block_rows)) if ties else F.col(column)
+    value = f"unix_micros({column})" if isinstance(kind, TimestampType) else column
     shares = ", ".join(double(i / QUANTILES) for i in range(QUANTILES + 1))
     count, quantiles = rows.selectExpr("count(*)", f"percentile_approx({value}, array({shares}), 1000)").first()
-    cuts = [f"{cut}L" for cut in sorted(set(quantiles or [0]))]
-    if len(cuts) < 3:
-        return F.expr(f"int({value} >= {cuts[-1]})")
-    branches = " ".join(f"WHEN {value} < {cut} THEN {i}" for i, cut in enumerate(cuts[1:-1]))
-    segment = f"CASE {branches} ELSE {len(cuts) - 2} END"
-    pieces = math.ceil(count / (len(cuts) - 1) / block_rows)
-    if pieces == 1:
+    repeats = Counter(quantiles or [0])
+    crowded = [cut for cut, times in repeats.items() if ties and (times - 1) * count / QUANTILES > block_rows]
+    blocks = _segments(value, sorted({*repeats, *(cut + 1 for cut in crowded)}), math.ceil(count / block_rows))
+    if not crowded:
+        return blocks
+    is_crowded = F.expr(value).isin(crowded)
+    return F.struct(blocks, F.when(is_crowded, balanced_blocks(rows.where(is_crowded), *ties, block_rows=block_rows)))
+
+
+def _segments(value: str, cuts: Sequence[int], wanted: int) -> Column:
+    """The number of the span between two cuts that holds ``value``, subdivided to give ``wanted`` blocks or more."""
+    branches = " ".join(f"WHEN {value} < {cut}L THEN {i}" for i, cut in enumerate(cuts))
+    segment = f"CASE {branches} ELSE {len(cuts)} END"
+    pieces = math.ceil(wanted / max(len(cuts) - 1, 1))
+    if pieces <= 1:
         return F.expr(segment)
-    low, high = (f"get(array({', '.join(edges)}), {segment})" for edges in (cuts[:-1], cuts[1:]))
-    return F.expr(f"{segment} * {pieces + 2}L + coalesce(width_bucket({value}, {low}, {high}, {pieces}), 0)")
+    edges = f"array({', '.join(f'{cut}L' for cut in cuts)})"
+    piece = f"width_bucket({value}, get({edges}, {segment} - 1), get({edges}, {segment}), {pieces})"
+    return F.expr(f"{segment} * {pieces + 2}L + coalesce({piece}, 0)")
 
 
 def running(
@@ -122,7 +136,8 @@ def as_of_join(
     timeline = rows.withColumn("_asks", F.lit(True))
     for name, feed in feeds.items():
         fields = [time, *(column for column in feed.columns if column != time and column not in keys)]
-        timeline = timeline.unionByName(feed.select(*keys, time, F.struct(*fields).alias(name)), True)
+        readings = feed.select(*keys, time, F.struct(*fields).alias(name))
+        timeline = timeline.unionByName(readings, allowMissingColumns=True)
     filled = running(timeline, keys, [time, "_asks"], block, {name: (F.max, name) for name in feeds})
     return filled.where("_asks").drop("_asks")
 

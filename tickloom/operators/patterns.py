@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double
+from tickloom.functions.planning import once
 from tickloom.functions.times import MINUTE, fixed_time
 from tickloom.operators.candles import newest_candles, usable_candles
 from tickloom.operators.presence import in_slices, minute_words, minutes_in, slice_counts, time_slice
@@ -19,7 +20,8 @@ PATTERN_COLUMNS = (*PATTERN_KEY, "window_end", "vector", "volatility", "mean_pri
 
 def as_patterns(described: DataFrame) -> DataFrame:
     """The runs worth indexing: complete, with known outcomes and not flat."""
-    return full_horizons(full_runs(described)).where("NOT is_flat").select(*PATTERN_COLUMNS)
+    labelled = full_horizons(full_runs(described))
+    return labelled.withColumn("is_flat", once(F.col("is_flat"))).where("NOT is_flat").select(*PATTERN_COLUMNS)
 
 
 def as_queries(described: DataFrame) -> DataFrame:

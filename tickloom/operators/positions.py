@@ -14,6 +14,8 @@ from tickloom.functions.times import HOUR, iso_time, period_number
 from tickloom.operators.ordered import balanced_blocks, last_by, running
 from tickloom.settings import Terms
 
+_ORDER = ("portfolio_id", "order_id", "pair", "side", "price", "quantity", "signal_similarity", "signal_sentiment")
+
 
 def in_order_signals(feed: DataFrame, positions: DataFrame) -> DataFrame:
     """The signals that a live trader acts on: each later than all that came before it for its pair."""
@@ -35,8 +37,12 @@ def track_positions(
 
     ``intents`` is unique by keys and ``ts``. ``held`` has the keys and ``quantity`` of positions opened earlier.
     """
-    wishes = {"spell": (F.max, "IF(wants_exit, ts, NULL)"), "entered": (F.max, "IF(wants_entry, ts, NULL)")}
-    wishes["carried"] = (F.max, "double(NULL)")
+    wishes = {
+        "spell": (F.max, "IF(wants_exit, ts, NULL)"),
+        "entered": (F.max, "IF(wants_entry, ts, NULL)"),
+        # No row adds to this one; it hands the held quantity on to every row without a join.
+        "carried": (F.max, "double(NULL)"),
+    }
     start = None
     if held is not None:
         start = held.where("quantity > 0").selectExpr(
@@ -106,12 +112,11 @@ def with_signal_fields(decisions: DataFrame) -> DataFrame:
 def order_requests(orders: DataFrame) -> DataFrame:
     """Orders, which carry a ``portfolio_id``, in the form in which clearing receives them."""
     arrival = "arrival" if "arrival" in orders.columns else F.expr("unix_micros(ts) AS arrival")
-    fields = ("portfolio_id", "order_id", "pair", "side", "price", "quantity", "signal_similarity", "signal_sentiment")
-    return with_signal_fields(orders).select(arrival, *fields, iso_time("ts", fraction=True).alias("time"))
+    return with_signal_fields(orders).select(arrival, *_ORDER, iso_time("ts", fraction=True).alias("time"))
 
 
 def trade_log_entries(orders: DataFrame, refused: DataFrame) -> DataFrame:
     """An engine's own record of the orders it sent and the entries that its gates refused."""
-    entries = with_signal_fields(orders.unionByName(refused.withColumn("reason", F.col("block_reason")), True))
-    fields = ("portfolio_id", "order_id", "pair", "side", "price", "quantity", "signal_similarity", "signal_sentiment")
-    return entries.selectExpr("unix_micros(ts) AS arrival", *fields, "ts", "status", "reason")
+    refusals = refused.withColumn("reason", F.col("block_reason"))
+    entries = with_signal_fields(orders.unionByName(refusals, allowMissingColumns=True))
+    return entries.selectExpr("unix_micros(ts) AS arrival", *_ORDER, "ts", "status", "reason")

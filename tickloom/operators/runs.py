@@ -4,13 +4,13 @@ Runs and horizons count candles, not minutes, so a hole in the history does not
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import vectors
 from tickloom.functions.numbers import double, round_scaled
-from tickloom.functions.planning import once
 from tickloom.operators.presence import SLICE_MINUTES, slice_counts, time_slice
 from tickloom.session import lookup_table, spread
 from tickloom.settings import Shape
@@ -19,6 +19,8 @@ from tickloom.settings import Shape
 CHUNK_ROWS = 3_200
 OUTCOMES = ("outcome_pct", "outcome_max_pct", "outcome_min_pct")
 
+_PLACE = ("pair", "ts", "close", "window_start", "window_end", "horizon_ts", "horizon_end")
+_MEASURES = ("closes", "mean_price", "deviation_pct", "is_flat", "steps", "volatility", "vector")
 _EXTREMES_BLOCK = 12
 _CHUNK = "PARTITION BY chunk, pair ORDER BY ts"
 
@@ -43,67 +45,82 @@ def _trailing(aggregate: str, rows: int) -> str:
     return f"{aggregate}(close) OVER ({_CHUNK} ROWS {rows - 1} PRECEDING)"
 
 
-def _shifted(column: str, offsets: range | list[int]) -> dict[str, str]:
+def _shifted(column: str, offsets: Sequence[int]) -> dict[str, str]:
     """Names and SQL for ``column`` as it is so many rows later, or earlier if negative."""
     names = (f"{column}_{'after' if offset > 0 else 'before'}_{abs(offset)}" for offset in offsets)
     return {name: f"lag({column}, {-offset}) OVER ({_CHUNK})" for name, offset in zip(names, offsets)}
 
 
+class _Frames:
+    """The window columns behind a shape, as names and SQL.
+
+    Spark adds up a sliding frame afresh for every row, so long frames are put together from a few short ones:
+    a run from equal parts, and a horizon's extremes from blocks that cover it.
+    """
+
+    def __init__(self, shape: Shape):
+        part, horizon = math.gcd(shape.size, shape.step), max(shape.horizon, 1)
+        block = min(horizon, _EXTREMES_BLOCK)
+        self._short = {
+            f"mean{shape.step}": _trailing("avg", shape.step),
+            f"mean{part}": _trailing("avg", part),
+            "variance": _trailing("var_pop", part),
+            "high": _trailing("max", block),
+            "low": _trailing("min", block),
+        }
+        part_ends, block_ends = range(part - shape.size, 1, part), [*range(block, horizon, block), horizon]
+        self.steps = _shifted(f"mean{shape.step}", range(shape.step - shape.size, 1, shape.step))
+        self.means, self.variances = _shifted(f"mean{part}", part_ends), _shifted("variance", part_ends)
+        self.highs, self.lows = _shifted("high", block_ends), _shifted("low", block_ends)
+        self._ends = {
+            "window_start": f"lag(ts, {shape.size - 1}) OVER ({_CHUNK})",
+            "horizon_ts": f"lead(ts, {shape.horizon}) OVER ({_CHUNK})",
+            "horizon_end": f"lead(window_end, {shape.horizon}) OVER ({_CHUNK})",
+            "last_close": f"lead(close, {shape.horizon}) OVER ({_CHUNK})",
+            "closes": _trailing("collect_list", shape.size),
+        }
+
+    def add_to(self, chunks: DataFrame) -> DataFrame:
+        for columns in (self._short, self.steps | self.means | self.variances | self.highs | self.lows | self._ends):
+            chunks = chunks.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
+        return chunks
+
+
+def _with_shape(candles: DataFrame, frames: _Frames, shape: Shape) -> DataFrame:
+    steps, means = list(frames.steps), list(frames.means)
+    # A run's variance is the variance within its parts plus the variance between them.
+    deviation = F.sqrt(vectors.mean(list(frames.variances)) + vectors.variance(means, "mean_price"))
+    return (
+        candles.withColumns({"mean_price": vectors.mean(means), "centre": vectors.mean(steps)})
+        .withColumns({"deviation": deviation, "volatility": F.sqrt(vectors.variance(steps, "centre"))})
+        .withColumns({"steps": F.array(*steps), "vector": vectors.zscores(steps, "centre", "volatility")})
+        .withColumn("deviation_pct", F.expr("try_divide(deviation, mean_price) * 100"))
+        .withColumn("is_flat", F.expr(f"deviation_pct < {double(shape.min_deviation_pct)}"))
+    )
+
+
+def _outcomes(frames: _Frames, shape: Shape) -> list[Column]:
+    highest, lowest = f"greatest(last_close, {', '.join(frames.highs)})", f"least(last_close, {', '.join(frames.lows)})"
+    change = "try_divide({} - close, close) * 100" if shape.horizon else "double(NULL)"
+    changes = [change.format(later) for later in ("last_close", highest, lowest)]
+    rounded = (round_scaled(value, 4).alias(name) for name, value in zip(OUTCOMES, changes))
+    return [F.expr(changes[0]).alias("change_pct"), *rounded]
+
+
 def describe_candles(series: DataFrame, shape: Shape = Shape(), chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
     """For each candle of a series with one row per pair and start, the run it ends and the horizon it begins.
 
     ``ts``, ``window_end`` and ``close`` are the candle's own. The run's columns mean something where its
     ``window_start`` is not null, and the outcomes where ``horizon_end`` is not. Spark computes only the
     columns that the caller goes on to use. ``chunk_rows=None`` is for a series known to be short in every pair.
-
-    Spark adds up a sliding frame afresh for every row, so long frames are put together from a few short ones.
     """
     if chunk_rows is None:
         chunks = series.selectExpr("*", "0 AS chunk", "true AS owned")
     else:
         chunks = _overlapping_chunks(series, shape.size - 1, shape.horizon, chunk_rows)
-    chunks = chunks.selectExpr("pair", "chunk", "owned", "window_start AS ts", "window_end", "close")
-
-    part, horizon = math.gcd(shape.size, shape.step), max(shape.horizon, 1)
-    block = min(horizon, _EXTREMES_BLOCK)
-    short_frames = {
-        f"mean{shape.step}": _trailing("avg", shape.step),
-        f"mean{part}": _trailing("avg", part),
-        "variance": _trailing("var_pop", part),
-        "highest": _trailing("max", block),
-        "lowest": _trailing("min", block),
-    }
-    steps = _shifted(f"mean{shape.step}", range(shape.step - shape.size, 1, shape.step))
-    means, variances = (_shifted(name, range(part - shape.size, 1, part)) for name in (f"mean{part}", "variance"))
-    highs, lows = (_shifted(name, [*range(block, horizon, block), horizon]) for name in ("highest", "lowest"))
-    neighbours = {
-        "window_start": f"lag(ts, {shape.size - 1}) OVER ({_CHUNK})",
-        "horizon_ts": f"lead(ts, {shape.horizon}) OVER ({_CHUNK})",
-        "horizon_end": f"lead(window_end, {shape.horizon}) OVER ({_CHUNK})",
-        "last_close": f"lead(close, {shape.horizon}) OVER ({_CHUNK})",
-        "closes": _trailing("collect_list", shape.size),
-    }
-    for columns in (short_frames, steps | means | variances | highs | lows | neighbours):
-        chunks = chunks.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
-
-    later = ("last_close", f"greatest(last_close, {', '.join(highs)})", f"least(last_close, {', '.join(lows)})")
-    changes = [f"try_divide({close} - close, close) * 100" if shape.horizon else "double(NULL)" for close in later]
-    deviation = F.sqrt(vectors.mean(list(variances)) + vectors.variance(list(means), "mean_price"))
-    measured = (
-        chunks.where("owned")
-        .withColumns({"mean_price": vectors.mean(list(means)), "centre": vectors.mean(list(steps))})
-        .withColumns({"deviation": deviation, "volatility": F.sqrt(vectors.variance(list(steps), "centre"))})
-        .withColumn("deviation_pct", once(F.expr("try_divide(deviation, mean_price) * 100")))
-    )
-    return measured.select(
-        *("pair", "ts", "close", "window_start", "window_end", "horizon_ts", "horizon_end"),
-        *("closes", "mean_price", "deviation_pct", "volatility"),
-        F.expr(f"deviation_pct < {double(shape.min_deviation_pct)} AS is_flat"),
-        F.array(*steps).alias("steps"),
-        vectors.zscores(list(steps), "centre", "volatility").alias("vector"),
-        F.expr(changes[0]).alias("change_pct"),
-        *(round_scaled(change, 4).alias(name) for name, change in zip(OUTCOMES, changes)),
-    )
+    frames = _Frames(shape)
+    framed = frames.add_to(chunks.selectExpr("pair", "chunk", "owned", "window_start AS ts", "window_end", "close"))
+    return _with_shape(framed.where("owned"), frames, shape).select(*_PLACE, *_MEASURES, *_outcomes(frames, shape))
 
 
 def full_runs(described: DataFrame) -> DataFrame:

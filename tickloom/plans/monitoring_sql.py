@@ -72,3 +72,13 @@ STREAM_FEED_OUTAGES = f"""
 SELECT pair, lag(event_time) OVER (PARTITION BY pair ORDER BY event_time) AS silent_from, event_time AS silent_until,
        (epoch_us(silent_until) - epoch_us(silent_from)) / 1e6 AS seconds
 FROM (SELECT unnest([pair, '']) AS pair, event_time FROM ({VALID_TICKS})) QUALIFY seconds > 60"""
+
+# The exact values that the two estimating queries approximate.
+SORTED_SPREADS = """
+SELECT pair, list_sort(list((best_ask - best_bid) / ((best_ask + best_bid) / 2) * 10000)) AS spreads
+FROM archived_ticks WHERE pair <> '' AND best_bid > 0 AND best_bid <= best_ask GROUP BY pair"""
+
+DISTINCT_TICKS = f"""
+SELECT pair, period, count(*) AS ticks, count(DISTINCT sequence) AS sequences
+FROM (SELECT *, unnest([strftime(event_time, '%Y-%m-%d'), 'all']) AS period FROM ({_TIMED_TICKS}))
+WHERE sequence IS NOT NULL GROUP BY pair, period ORDER BY pair, period"""

@@ -16,7 +16,8 @@ from tickloom.operators.ordered import last_by
 from tickloom.sources.folders import Folder
 
 _FORMAT_OPTIONS = {
-    "parquet": {"compression": "zstd"},
+    # Prices, times and ids hardly repeat, so dictionaries for them only slow the writer down.
+    "parquet": {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.enable.dictionary#pair": "true"},
     "json": {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
 }
 
