@@ -10,6 +10,7 @@ from tests.feeds import deliver
 from tests.rows import at, fetch, frame, records
 from tickloom.jobs.index import build_index
 from tickloom.operators.engines import begin_trading_day, engine_intents, watch_daily_loss
+from tickloom.operators.ledger import latest_buys
 from tickloom.operators.portfolios import asset_balances, open_positions
 from tickloom.plans import decisions, decisions_sql
 from tickloom.sources import schemas
@@ -55,7 +56,7 @@ def test_the_loop_survives_a_crash_and_trades_from_reconciled_states(spark, mess
     desk, decided = TradingDesk(spark, output), AppendTable(spark, f"{output}/decisions", schemas.DECISIONS)
     assert_same_table(decided.read(), run_sql(messy_dir, decisions_sql.LIVE_DECISIONS))
 
-    watchlists = fetch(desk.watchlists.read())
+    watchlists = fetch(asset_balances(desk.balances.read(0)), "portfolio_id", "pair")
     for version in (1, 2, 3):
         cycle = records(decided.read_batch(version).orderBy("ts"))
         sent = desk.trade_log.read_batch(version).where("status IS NULL")
@@ -70,7 +71,9 @@ def test_the_loop_survives_a_crash_and_trades_from_reconciled_states(spark, mess
     states = desk.states.read().join(balances, "portfolio_id", "left_semi")
     cash = fetch(balances.where("currency = 'USD'"), "portfolio_id", "amount")
     assert close(fetch(states, "portfolio_id", "cash_balance"), cash)
-    assert close(fetch(open_positions(states).drop("entry_price")), fetch(asset_balances(balances).where("amount > 0")))
+    buys = latest_buys(desk.ledger.trades())
+    held = asset_balances(balances).where("amount > 0").join(buys, ["portfolio_id", "pair"], "left")
+    assert close(fetch(open_positions(states)), fetch(held, "portfolio_id", "pair", "amount", "coalesce(price, 0)"))
 
 
 def test_the_summary_of_the_sample_lists_every_engine(spark, sample_dir):

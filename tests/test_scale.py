@@ -86,3 +86,13 @@ def test_the_chart_range_reaches_the_scan(spark, sample_dir, capsys):
 @pytest.mark.parametrize("name", ["recent_trades", "warm_start_candles", "current_trades", "trade_audit"])
 def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, capsys, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(all_queries()[name](spark, sample_dir), capsys))
+
+
+@pytest.mark.parametrize("name", ["dedup_sequence", "round_trips", "match_point_in_time"])
+def test_lost_shuffle_files_are_recomputed_to_the_same_rows(spark, messy_dir, name):
+    result = all_queries()[name](spark, messy_dir)
+    before = fetch(result)
+    # Forgetting an executor's map output is what Spark does when it loses that executor.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert fetch(result) == before

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -39,6 +39,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(context: SparkContext) -> bool:
+    return context.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -51,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not current or urlparse(configured).path.rstrip("/") + "/" not in current:
             context.setCheckpointDir(configured)
     elif not current:
-        if not context.master.startswith("local"):
+        if not _is_local(context):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         temporary = tempfile.mkdtemp(prefix="tickloom-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -81,7 +85,9 @@ def lookup_table(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Shuffle at full width. Adaptive execution would merge small inputs that are about to grow a lot."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    context = rows.sparkSession.sparkContext
+    unless_set = context.defaultParallelism if _is_local(context) else max(context.defaultParallelism, 200)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", str(unless_set))), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

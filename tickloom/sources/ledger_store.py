@@ -45,7 +45,7 @@ class Ledger:
     def _complete_last_version(self) -> None:
         version = self.last_version()
         if version is not None and version > self._committed():
-            trades = self._trades.read_batch(version)
+            trades = self.trades_of(version)
             concurrently(
                 trades.sparkSession,
                 lambda: self._entries.upsert(trade_entries(trades), version, delete_when="NOT complete"),
@@ -58,6 +58,12 @@ class Ledger:
     def trades(self) -> DataFrame:
         return self._trades.read(self._committed())
 
+    def trades_of(self, version: int) -> DataFrame:
+        return self._trades.read_batch(version)
+
+    def entries_of(self, version: int) -> DataFrame:
+        return self._entries.read_batch(version)
+
     def fills(self) -> DataFrame:
         return last_by(self._fills.read(self._committed(), numbered=True), ["trade_id"], "batch").drop("batch")
 

@@ -23,7 +23,7 @@ from tickloom.operators import positions
 from tickloom.operators.commentary import COMMENT_EVERY_MINUTES, Model, build_prompts, trend_follower
 from tickloom.operators.decisions import SCORES, consensus_intents, entry_gates, signal_context
 from tickloom.operators.engines import ENGINE_KEY, begin_trading_day, engine_intents, watch_daily_loss
-from tickloom.operators.ledger import clear_orders, latest_buys
+from tickloom.operators.ledger import clear_orders, latest_buys, sum_balances
 from tickloom.operators.matching import summarize_matches
 from tickloom.operators.ordered import top_per_key
 from tickloom.operators.portfolios import asset_balances, corrected_states, engine_health, open_positions, reconcile
@@ -101,9 +101,9 @@ class TradingDesk:
         self.ledger = Ledger(spark, self._ledger_path)
         self.orders = MessageLog(spark, f"{path}/orders")
         self.trade_log = AppendTable(spark, f"{path}/trade_log", schemas.TRADE_LOG)
-        self.watchlists = SnapshotTable(spark, f"{path}/watchlists", "portfolio_id BIGINT, pair STRING")
+        self.balances = SnapshotTable(spark, f"{path}/balances", "portfolio_id BIGINT, currency STRING, amount DOUBLE")
         self.states = SnapshotTable(spark, f"{path}/states", _ENGINE_STATES)
-        self.outputs = [self.ledger, self.orders, self.trade_log, self.states]
+        self.outputs = [self.ledger, self.orders, self.trade_log, self.balances, self.states]
 
     def open(self, saved_states: Location, journal: Location) -> None:
         """On the first start, take over the earlier trades and correct the saved states from them."""
@@ -111,13 +111,17 @@ class TradingDesk:
             return
         saved = read_source(self._spark, saved_states, schemas.SAVED_STATES)
         open_ledger(self._spark, journal, self._ledger_path, self._terms)
-        self.watchlists.replace(asset_balances(self.ledger.balances()), version=0)
-        self.states.replace(begin_trading_day(self._reconciled(saved, F.expr("timestamp(NULL)"))), version=0)
+        self.balances.replace(self.ledger.balances(), version=0)
+        self.states.replace(begin_trading_day(self._reconciled(saved, F.expr("timestamp(NULL)"), 0)), version=0)
 
     def trade(self, decisions: DataFrame, now: Column, version: int) -> None:
-        """Send and clear the orders that the decisions call for, then reconcile every engine with the ledger."""
-        before = self.states.read(version - 1)
-        intents = engine_intents(decisions, self.watchlists.read(), before, self._terms)
+        """Send and clear the orders that the decisions call for, then reconcile every engine with the ledger.
+
+        These orders never revise earlier ones, so the ledger's new entries just add to the running balances
+        and a cycle's cost does not grow with the ledger's history.
+        """
+        before, balances = self.states.read(version - 1), self.balances.read(version - 1)
+        intents = engine_intents(decisions, asset_balances(balances), before, self._terms)
         tracked = session.checkpoint(positions.track_positions(intents, ENGINE_KEY, open_positions(before), DAY))
         orders = session.checkpoint(positions.place_orders(tracked, "live", self._terms, ENGINE_KEY))
         requests = positions.order_requests(orders)
@@ -128,7 +132,9 @@ class TradingDesk:
             lambda: self.trade_log.append(entries, version),
             lambda: self.ledger.record(clear_orders(requests, self._terms), "orders", version),
         )
-        self.states.replace(watch_daily_loss(self._reconciled(before, now), before, now, self._terms), version)
+        booked = self.ledger.entries_of(version).unionByName(balances, allowMissingColumns=True)
+        self.balances.replace(sum_balances(booked), version)
+        self.states.replace(watch_daily_loss(self._reconciled(before, now, version), before, now, self._terms), version)
 
     def summary(self) -> DataFrame:
         """One row per engine: its health, and what it has done since the system first started."""
@@ -140,8 +146,8 @@ class TradingDesk:
         )
         return engine_health(self.states.read()).join(activity, "portfolio_id", "left").fillna(0)
 
-    def _reconciled(self, states: DataFrame, now: Column) -> DataFrame:
-        balances, buys = session.checkpoint(self.ledger.balances()), latest_buys(self.ledger.trades())
+    def _reconciled(self, states: DataFrame, now: Column, version: int) -> DataFrame:
+        balances, buys = self.balances.read(version), latest_buys(self.ledger.trades_of(version))
         return corrected_states(states, reconcile(states, balances, buys, self._terms), now)
 
 
