@@ -8,6 +8,7 @@ from tests.feeds import deliver
 from tests.rows import at, fetch, wire_time, write
 from tickloom.functions.parsing import parse_time
 from tickloom.jobs.index import build_index
+from tickloom.jobs.ticks import replay_archive
 from tickloom.operators.matching import published_matches
 from tickloom.plans import candles_sql, decisions_sql, ledger_sql, matches_sql, monitoring_sql, ticks_sql
 from tickloom.sources import schemas
@@ -128,6 +129,21 @@ def test_outages(spark, bumpy_run, check, out):
     check(monitors.outage_table(spark, out).read(), monitoring_sql.STREAM_FEED_OUTAGES)
 
 
+def test_a_replayed_archive_streams_into_the_same_candles(spark, check, messy_dir, out, tmp_path):
+    replay_archive(spark, table_path(messy_dir, "archived_ticks"), f"{tmp_path}/replay")
+    finish(candles.start_candles(spark, Source(f"{tmp_path}/replay", "messages"), out, f"{tmp_path}/state", every=None))
+    latest = "SELECT max(event_time) FROM archived_ticks WHERE pair <> ''"
+    closed = f"SELECT * FROM ({candles_sql.REPLAY_CANDLES}) WHERE window_end + INTERVAL 5 SECOND <= ({latest})"
+    check(CandleTable(spark, out).read(), closed)
+
+
+def test_published_orders_can_be_cleared(spark, check, messy_dir, out, tmp_path):
+    signals, log = table_path(messy_dir, "signal_feed"), f"{tmp_path}/orders"
+    finish(orders.start_positions(spark, signals, log, f"{tmp_path}/positions", every=None))
+    finish(orders.start_clearing(spark, Source(log, "messages"), out, f"{tmp_path}/clearing", every=None))
+    check(Ledger(spark, out).trades().withColumnRenamed("event_time", "ts"), decisions_sql.STREAM_POSITIONS)
+
+
 def land(tmp_path, number: int, seconds: list[float]) -> str:
     rows = [(100 * number + i, "A", "1", "1", "1", "1", wire_time(second)) for i, second in enumerate(seconds)]
     write(tmp_path / f"log/{number}.parquet", schemas.WIRE_TICKS, rows)

@@ -16,6 +16,17 @@ def priced(spark, prices_by_second: dict):
     return tick_log(spark, *({"event_time": at(second), "price": price} for second, price in prices_by_second.items()))
 
 
+def test_frames_are_published_for_the_chosen_pairs_or_rejected_with_a_reason(spark):
+    # The frames, broken ones included, are made up.
+    payloads = ['{"type": "ticker", "product_id": "A", "price": " 1"}', '{"type": "ticker", "product_id": "B"}']
+    payloads += ['{"type": "subscriptions"}', '{"type": "ticker", "product_id": ""}', '{"type": "tick']
+    frames = frame(spark, schemas.TICKER_MESSAGES, enumerate(payloads))
+    assert fetch(ticks.normalize_ticker(frames), "pair", "price") == [("A", " 1"), ("B", None)]
+    assert fetch(ticks.normalize_ticker(frames, ["B", "C"]), "pair") == [("B",)]
+    rejects = fetch(ticks.rejected_frames(frames), "arrival", "reason")
+    assert rejects == [(2, "not_ticker"), (3, "no_pair"), (4, "malformed")]
+
+
 def test_overtaken_ticks_are_refused_and_unnumbered_ones_pass(spark):
     log = tick_log(spark, *({"sequence": sequence} for sequence in (-1, 1, 3, 3, 2, None, 4)))
     judged = [row[1:] for row in fetch(ticks.judge_sequences(log), "arrival", "high_water", "accepted")]

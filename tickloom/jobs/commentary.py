@@ -14,7 +14,7 @@ from tickloom.operators.commentary import (
 )
 from tickloom.operators.live import match_live_log
 from tickloom.operators.ordered import last_by
-from tickloom.operators.ticks import type_ticks
+from tickloom.operators.ticks import type_ticks, valid_wire_ticks
 from tickloom.operators.trends import PriceClock, price_trend
 from tickloom.session import checkpoint, concurrently
 from tickloom.settings import Matching, Shape
@@ -63,13 +63,15 @@ def comment_on_market(
 ) -> DataFrame:
     """Ask the model about each pair and interval that it has not been asked about; return the comments in force."""
     commentary = Commentary(spark, output)
-    typed = type_ticks(read_source(spark, ticks, schemas.WIRE_TICKS))
+    wire = read_source(spark, ticks, schemas.WIRE_TICKS)
     history, patterns = read_candle_files(spark, candles), PatternTable(spark, index).require()
-    asked = commentary.answers.read()
+
+    def new_trends() -> DataFrame:
+        trends = price_trend(PriceClock(valid_wire_ticks(wire)), every_minutes)
+        return checkpoint(trends.join(commentary.answers.read(), ["pair", "ts"], "left_anti"))
+
     trends, match_sets = concurrently(
-        spark,
-        lambda: checkpoint(price_trend(PriceClock(typed), every_minutes).join(asked, ["pair", "ts"], "left_anti")),
-        lambda: match_live_log(typed, history, patterns, matching, shape),
+        spark, new_trends, lambda: match_live_log(type_ticks(wire), history, patterns, matching, shape)
     )
     commentary.ask(build_prompts(trends, match_sets), model, commentary.answers.next_version())
     return standing_comments(commentary.answers.read())

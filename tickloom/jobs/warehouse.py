@@ -32,7 +32,7 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Run the stages of a full rebuild that have not finished yet, and return the size of every table.
 
-    History, ticks and ledger do not depend on each other, so they are built side by side.
+    History, hot table, archive and ledger do not depend on each other, so they are built side by side.
     """
     staging, candles, index = (f"{warehouse}/{name}" for name in ("staging", "candles", "patterns"))
     hot, archive, ledger = (f"{warehouse}/{name}" for name in ("hot_ticks", "archive", "ledger"))
@@ -43,8 +43,10 @@ def rebuild_warehouse(
         "import_backfill": lambda: import_backfill(spark, staging, candles, missing_ok=True),
         "build_index": lambda: build_index(spark, imported.folder.path, index),
     }
-    tick_stages = {
+    hot_stages = {
         "hot_ticks": lambda: finish(start_hot_ticks(spark, ticks, hot, f"{checkpoints}/hot_ticks", every=None)),
+    }
+    archive_stages = {
         "tiers": lambda: finish(*start_tiers(spark, ticks, archive, candles, f"{checkpoints}/tiers", every=None)),
     }
     ledger_stages = {
@@ -53,7 +55,7 @@ def rebuild_warehouse(
         "snapshot": lambda: snapshot_ledger(spark, ledger, f"{warehouse}/balance_snapshot"),
     }
     finished = Folder(spark, f"{warehouse}/finished_stages")
-    chains = (history_stages, tick_stages, ledger_stages)
+    chains = (history_stages, hot_stages, archive_stages, ledger_stages)
     concurrently(spark, *(partial(_run_unfinished, finished, stages) for stages in chains))
 
     tables = {

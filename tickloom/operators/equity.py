@@ -17,7 +17,13 @@ from tickloom.settings import Terms
 
 DRAWDOWN_PCT = "(peak_equity - equity) / peak_equity * 100"
 
-_RUNNING_TOTALS = {"step": "1L", "cash": "cash_change", "equity": "equity_change", "open_positions": "position_change"}
+_RUNNING_TOTALS = {
+    "step": "1L",
+    "cash": "cash_change",
+    "holdings": "holdings_change",
+    "equity": "cash_change + holdings_change",
+    "open_positions": "position_change",
+}
 _UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -33,8 +39,8 @@ def equity_path(
 ) -> DataFrame:
     """The state of each ``account`` after every move.
 
-    A move has an ``event_time``, the further ``order`` columns, and a ``cash_change``, ``equity_change`` and
-    ``position_change``. The result adds ``step``, ``cash``, ``equity``, ``open_positions``, the
+    A move has an ``event_time``, the further ``order`` columns, and a ``cash_change``, ``holdings_change`` and
+    ``position_change``. The result adds ``step``, ``cash``, ``holdings``, ``equity``, ``open_positions``, the
     ``peak_equity`` so far, and the ``day`` with its ``opening_equity`` and the ``day_low`` before the move.
 
     Paths are traced within blocks of time, relative to the block's start. One summary row per block then
@@ -64,7 +70,7 @@ def _trace_blocks(moves: DataFrame, account: str, order: Sequence[str]) -> DataF
 
 def _block_starts(local: DataFrame, account: str, terms: Terms) -> DataFrame:
     cash = double(terms.starting_cash)
-    initial = {"step": "0L", "cash": cash, "equity": cash, "open_positions": "0L"}
+    initial = {"step": "0L", "cash": cash, "holdings": "0D", "equity": cash, "open_positions": "0L"}
     earlier = f"OVER (PARTITION BY {account} ORDER BY day, block {_BEFORE_HERE})"
     same_day = f"PARTITION BY {account}, day ORDER BY block"
     summaries = local.groupBy(account, "day", "block").agg(
@@ -103,12 +109,11 @@ def equity_curve(trades: DataFrame, terms: Terms = Terms(), block_rows: int = BL
     paired = running(trades, ["portfolio_id", "pair"], ["event_time", "arrival"], blocks, previous, exclusive=True)
     moves = paired.selectExpr(
         "* EXCEPT (previous, at_cost, is_open)",
-        "cash_change + (at_cost - coalesce(previous.at_cost, 0D)) AS equity_change",
+        "at_cost - coalesce(previous.at_cost, 0D) AS holdings_change",
         "is_open - coalesce(previous.is_open, 0) AS position_change",
     )
     path = equity_path(checkpoint(moves), "portfolio_id", ["pair", "arrival"], terms, block_rows)
-    amounts = {"cash": "cash", "holdings": "equity - cash", "equity": "equity"}
-    return path.withColumns({name: snap_to_zero(amount) for name, amount in amounts.items()})
+    return path.withColumns({name: snap_to_zero(name) for name in ("cash", "holdings", "equity")})
 
 
 def max_drawdown(curve: DataFrame) -> DataFrame:

@@ -74,8 +74,8 @@ def score_trips(trips: DataFrame, entrants: DataFrame, terms: Terms = Terms()) -
     moves = trips.selectExpr(
         "param_id",
         "pair",
-        f"stack(2, buy_time, -paid, {stake} - paid, 1, sell_time, returned, returned - {stake}, -1)"
-        " AS (event_time, cash_change, equity_change, position_change)",
+        f"stack(2, buy_time, -paid, {stake}, 1, sell_time, returned, -{stake}, -1)"
+        " AS (event_time, cash_change, holdings_change, position_change)",
     ).where("event_time IS NOT NULL")
     forbidden = f"position_change > 0 AND (cash - cash_change < {stake} OR {over_daily_limit('day_low', terms)})"
     risks = (

@@ -48,7 +48,7 @@ def type_amounts(wire: DataFrame) -> DataFrame:
 
 def type_ticks(wire: DataFrame) -> DataFrame:
     """Every wire tick with real numbers and a real time; unreadable ones are null."""
-    timed = type_amounts(wire.withColumn("event_time", once(parse_time("time"))))
+    timed = type_amounts(wire.withColumn("event_time", parse_time("time")))
     return timed.select("arrival", "pair", *AMOUNTS, "event_time", "sequence")
 
 
@@ -63,6 +63,11 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where("pair <> '' AND event_time IS NOT NULL")
 
 
+def valid_wire_ticks(wire: DataFrame) -> DataFrame:
+    """``valid_ticks`` of ``type_ticks``, without parsing each time once for the filter and again for the result."""
+    return valid_ticks(type_ticks(wire).withColumn("event_time", once(F.col("event_time"))))
+
+
 def tradable_ticks(ticks: DataFrame) -> DataFrame:
     """The valid ticks whose price may drive a decision."""
     return valid_ticks(ticks).where("price > 0")
@@ -127,9 +132,9 @@ def with_lateness(ticks: DataFrame, start: DataFrame | None = None) -> DataFrame
     of the tick's own minute. ``start`` holds the ``frontier`` from before these ticks.
     """
     blocks = balanced_blocks(ticks, "arrival")
-    frontier = {"frontier": (F.max, "event_time")}
+    frontier = {"frontier": (F.max, "IF(pair <> '', event_time, NULL)")}
     return (
-        running(valid_ticks(ticks), [], ["arrival"], blocks, frontier, exclusive=True, start=start)
+        valid_ticks(running(ticks, [], ["arrival"], blocks, frontier, exclusive=True, start=start))
         .withColumn("minute", floor_time("event_time", MINUTE))
         .withColumn("overdue_s", seconds_between("minute", "coalesce(frontier, minute)") - MINUTE)
     )

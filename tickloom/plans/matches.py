@@ -11,7 +11,7 @@ from tickloom.operators.commentary import Model, trend_follower
 from tickloom.operators.live import match_live_log
 from tickloom.operators.matching import SIGNAL_FACTS, PatternIndex
 from tickloom.operators.patterns import HistorySplit, build_patterns, latest_queries
-from tickloom.operators.ticks import type_ticks
+from tickloom.operators.ticks import type_ticks, valid_wire_ticks
 from tickloom.operators.trends import PriceClock, price_trend
 from tickloom.session import checkpoint, concurrently, working_folder
 from tickloom.settings import Matching
@@ -91,7 +91,7 @@ def pattern_alerts(spark: SparkSession, data_dir: str, min_similarity: float = M
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a language model is told about each pair every five minutes."""
-    ticks = type_ticks(read_table(spark, data_dir, "wire_ticks"))
+    ticks = valid_wire_ticks(read_table(spark, data_dir, "wire_ticks"))
     trends, match_sets = concurrently(
         spark,
         lambda: checkpoint(price_trend(PriceClock(ticks), commentary.COMMENT_EVERY_MINUTES)),

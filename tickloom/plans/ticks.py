@@ -32,7 +32,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed ticks that have a pair and a time, with their spread and whether the price can be traded on."""
-    valid = ticks.valid_ticks(ticks.type_ticks(read_table(spark, data_dir, "wire_ticks")))
+    valid = ticks.valid_wire_ticks(read_table(spark, data_dir, "wire_ticks"))
     return ticks.with_spread(valid).withColumn("tradable", F.expr("coalesce(price > 0, false)"))
 
 
@@ -49,7 +49,7 @@ def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute's view of each pair's last quarter of an hour."""
-    return trends.price_trend(trends.PriceClock(ticks.type_ticks(read_table(spark, data_dir, "wire_ticks"))))
+    return trends.price_trend(trends.PriceClock(ticks.valid_wire_ticks(read_table(spark, data_dir, "wire_ticks"))))
 
 
 def stream_hot_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ class TickArchive:
 
     def _write_draft(self, ticks: DataFrame, file_rows: int = 0) -> Folder:
         draft = self.folder.draft()
-        writer = ticks.sortWithinPartitions("dt", "pair", "event_time").write.option("maxRecordsPerFile", file_rows)
+        writer = ticks.sortWithinPartitions("dt", "pair").write.option("maxRecordsPerFile", file_rows)
         writer.parquet(draft.path, partitionBy="dt", compression="zstd")
         return draft
 
