@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -74,20 +75,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup_table(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Narrow ``rows`` as the small side of a join: broadcast if a count shows them to be few, shuffled otherwise.
+def lookup_table(rows: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``rows`` as the small side of a join: broadcast if they prove to be few and narrow, shuffled otherwise.
 
-    Left to its estimates, Spark takes an aggregate to be as large as its input and may broadcast the wrong side.
+    Their size is measured as text. Left to its estimates, Spark takes an aggregate to be as large as its input
+    and may broadcast the wrong side.
     """
     stored = checkpoint(rows)
-    return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
+    count, size = stored.selectExpr("count(*)", "coalesce(sum(octet_length(string(struct(*)))), 0)").first()
+    return stored.hint("broadcast" if count <= max_rows and size <= max_bytes else "merge")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle should have to keep every core busy."""
+    context = spark.sparkContext
+    unless_set = context.defaultParallelism if _is_local(context) else max(context.defaultParallelism, 200)
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(unless_set)))
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Shuffle at full width. Adaptive execution would merge small inputs that are about to grow a lot."""
-    context = rows.sparkSession.sparkContext
-    unless_set = context.defaultParallelism if _is_local(context) else max(context.defaultParallelism, 200)
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", str(unless_set))), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
