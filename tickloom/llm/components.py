@@ -1,0 +1,59 @@
+"""Connected components: across the cluster by star contraction, and inside a task by union-find."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.llm.staging import settle
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it can reach, for links given in two columns.
+
+    Roots and unlinked nodes have no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
+    until every component is a star, which takes about log n passes even for a chain. Each step is a partial
+    aggregate and a join, so the neighbours of a hub are never gathered.
+    """
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
+    edges = settle(edges.distinct())
+    while not _are_stars(edges):
+        edges = settle(_small_star(_large_star(edges)))
+    return edges.withColumnRenamed("parent", "root")
+
+
+def _lowest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each edge up to its parent's lowest parent."""
+    above = _lowest_parents(edges).withColumnRenamed("node", "parent")
+    return edges.join(above, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Leave each node its lowest parent, and hang its other parents under that one."""
+    joined = edges.join(_lowest_parents(edges), "node")
+    return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a parent has no other edge."""
+    ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "vertex"))
+    degrees = ends.groupBy("vertex").agg(F.max("is_child").alias("is_child"), F.count("*").alias("degree"))
+    return degrees.where("is_child = 1 AND degree > 1").count() == 0
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> bool:
+    """Join the sets of ``left[i]`` and ``right[i]`` in place, and tell whether any were apart.
+
+    Before and after, ``roots[i]`` is the smallest member of the set that holds ``i``.
+    """
+    changed = False
+    while (apart := roots[left] != roots[right]).any():
+        left, right, changed = roots[left[apart]], roots[right[apart]], True
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots[:] = higher
+    return changed

@@ -1,0 +1,31 @@
+"""Steps between the passes of a corpus job."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.session import checkpoint
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` and release the shuffles that made them.
+
+    Spark would keep those files until its next garbage collection, so a job of several passes would need
+    the disk for all of them at once.
+    """
+    stored = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
+def frequency_cutoff(rows: DataFrame, count: str, max_rows: int) -> int:
+    """A value of the positive column ``count`` that at most ``max_rows`` rows exceed; 0 if they all fit.
+
+    It is read off a logarithmic histogram of at most 505 bins, so nothing is sorted.
+    """
+    histogram = rows.groupBy(F.floor(F.log2(count) * 8)).agg(F.max(count).alias("top"), F.count("*").alias("size"))
+    above = 0
+    for top, size in sorted(histogram.select("top", "size").collect(), reverse=True):
+        above += size
+        if above > max_rows:
+            return top
+    return 0
