@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.staging import settle
 
+TASK_EDGES = 20_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for links given in two columns.
@@ -16,10 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
-    edges = settle(edges.distinct())
-    while not _are_stars(edges):
-        edges = settle(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("parent", "root")
+    while True:
+        edges = settle(edges.distinct())
+        count, tangled = _census(edges)
+        edges = edges.coalesce(count // TASK_EDGES + 1)
+        if not tangled:
+            return edges.withColumnRenamed("parent", "root")
+        edges = _small_star(_large_star(edges))
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -28,21 +33,21 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge up to its parent's lowest parent."""
-    above = _lowest_parents(edges).withColumnRenamed("node", "parent")
+    above = settle(_lowest_parents(edges)).withColumnRenamed("node", "parent")
     return edges.join(above, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its lowest parent, and hang its other parents under that one."""
     joined = edges.join(_lowest_parents(edges), "node")
-    return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
+    return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge."""
+def _census(edges: DataFrame) -> tuple[int, int]:
+    """The number of edges, and of nodes that have a parent and a further edge. Stars have no such node."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "vertex"))
     degrees = ends.groupBy("vertex").agg(F.max("is_child").alias("is_child"), F.count("*").alias("degree"))
-    return degrees.where("is_child = 1 AND degree > 1").count() == 0
+    return tuple(degrees.selectExpr("coalesce(sum(degree), 0) div 2", "count_if(is_child = 1 AND degree > 1)").first())
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> bool:

@@ -166,7 +166,8 @@ def discover_identifiers(mentions: DataFrame, settings: Bootstrap = Bootstrap())
     edges = settle(pairs.groupBy("pattern", "value").agg(F.min("kind").alias("seed_kind")))
     discovered, count = no_rows(mentions.sparkSession, "value STRING, kind STRING, confidence DOUBLE"), 0
     for _ in range(settings.passes):
-        discovered = settle(_score_strings(edges, score_patterns(edges, discovered, settings), settings))
+        trusted = settle(score_patterns(edges, discovered, settings))
+        discovered = settle(_score_strings(edges, trusted, settings))
         count, earlier = discovered.count(), count
         if count == earlier:
             break

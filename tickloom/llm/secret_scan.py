@@ -89,7 +89,8 @@ def scan_secrets(docs: DataFrame, ledger_path: str | None = None, rules: Sequenc
     current = findings.withColumn("rule", F.array_position(versions, F.col("version"))).where("rule > 0")
     ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "kind")))
     per_blob = current.groupBy("blob").agg(F.transform(ordered, lambda found: found.dropFields("rule")).alias("spans"))
-    return paths.join(per_blob, "blob", "left").select("doc.*", "blob", F.coalesce("spans", F.array()).alias("spans"))
+    answered = paths.join(settle(per_blob), "blob", "left")
+    return answered.select("doc.*", "blob", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redact_secrets(

@@ -51,9 +51,9 @@ def find_near_duplicates(
     printed = settle(docs.select(document_key(), fingerprint(whole_text().cast("binary")).alias("fingerprint")))
     links = link_fingerprints(settle(printed.select("fingerprint").distinct()), max_distance)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    grouped = printed.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    grouped = settle(printed.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = grouped.groupBy("root").agg(F.min(F.struct(F.isnull("doc.doc_id"), "doc")).doc.alias("leader"))
-    return grouped.join(leaders, "root").selectExpr(
+    return grouped.join(settle(leaders), "root").selectExpr(
         "doc.*", "fingerprint", "leader.doc_id AS component_id", "doc = leader AS kept"
     )
 

@@ -10,7 +10,8 @@ def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and release the shuffles that made them.
 
     Spark would keep those files until its next garbage collection, so a job of several passes would need
-    the disk for all of them at once.
+    the disk for all of them at once. An aggregate is also settled before it is joined back on its own key:
+    Spark splits a hot join key only when both sides are shuffled for that join.
     """
     stored = checkpoint(rows)
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)

@@ -50,7 +50,7 @@ def find_vector_duplicates(
     linked = points.drop("cells").join(degrees, "point", "left").join(roots, "point", "left")
     linked = settle(linked.withColumn("root", F.coalesce("root", "point")))
     leaders = linked.groupBy("root").agg(F.min("first_id").alias("leader"))
-    return rows.join(linked.join(leaders, "root"), ["label", "embedding"], "left").selectExpr(
+    return rows.join(linked.join(settle(leaders), "root"), ["label", "embedding"], "left").selectExpr(
         "vec_id",
         "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
         "coalesce(leader, vec_id) AS component_id",
