@@ -38,6 +38,13 @@ def test_json_must_be_exactly_one_strict_document(spark):
     assert evaluate(spark, parse_json("x", "STRUCT<a STRING>"), cases) == cases
 
 
+def test_a_text_cannot_supply_the_end_of_the_list_that_it_is_parsed_in(spark):
+    frames = {'{"a": "],null]"}': {"a": "],null]"}, '{"a": "x"},null] junk': None, '{"a": "x"},5]': None}
+    assert evaluate(spark, parse_json("x", "STRUCT<a STRING>"), frames) == frames
+    pages = {"[[60,1,null]]": [[60, 1, None]], "[[60,1,2,1,2,3]],null] junk": None, "[[1]],null,null]": None}
+    assert evaluate(spark, parse_json("x", "ARRAY<ARRAY<DOUBLE>>"), pages) == pages
+
+
 def test_the_first_well_formed_verdict_counts(spark):
     cases = {
         "Sentiment: Bullish": "Bullish",

@@ -10,6 +10,7 @@ from tests.compare import run_sql
 from tests.rows import at, candle_rows, fetch, frame, records, write
 from tickloom.jobs import models as jobs
 from tickloom.models.clusters import assign_clusters
+from tickloom.models.forecasts import fit_profitable
 from tickloom.models.wording import labelled_comments
 from tickloom.plans import models, patterns_sql
 from tickloom.sources import schemas
@@ -50,10 +51,18 @@ def test_the_classifier_ranks_gains_about_as_well_as_the_forecast(spark, sample_
     scored = in_order(evaluation.predictions)
     area = area_under_roc(scored.profitable, scored.probability)
     assert area >= area_under_roc(scored.profitable, ridge_forecast) - 0.03
-    assert evaluation.report.first().area_under_roc == pytest.approx(area, abs=1e-3)
+    assert evaluation.report.first().estimated_auc == pytest.approx(area, abs=1e-3)
     assert fetch(models.profitable_pattern_classifier(spark, sample_dir)) == fetch(evaluation.predictions)
 
 
+def test_the_classifier_is_fitted_until_its_gradient_vanishes(spark, sample_dir):
+    indexed = run_sql(sample_dir, patterns_sql.BUILD_PATTERN_INDEX).select(["vector", "outcome_pct"])
+    model = fit_profitable(spark.createDataFrame(indexed), 0.1, penalty=0.002)
+    vectors, weights = np.vstack(indexed["vector"].to_pylist()), np.array(model.weights)
+    errors = 1 / (1 + np.exp(-vectors @ weights - model.intercept)) - (indexed["outcome_pct"].to_numpy() > 0.1)
+    assert np.abs(errors @ vectors / len(errors) + 0.002 * weights).max() < 1e-5
+
+
 def test_without_training_patterns_the_models_have_no_opinion(spark, tmp_path):
     history = write(tmp_path / "c.parquet", schemas.STORED_CANDLES, candle_rows([100] * 351 + list(range(100, 249))))
     assert fetch(jobs.train_outcome_model(spark, history, f"{tmp_path}/a").predictions, "predicted_pct") == [(0,)] * 30

@@ -27,11 +27,13 @@ def parse_time(text: str) -> Column:
 def parse_json(text: str, data_type: str) -> Column:
     """The value of a text that is exactly one JSON document of the given type.
 
-    ``from_json`` ignores whatever follows the first value, so the text is parsed as the head of a list that
-    must end in our own ``null``. The result is a one-row generator, so filters on it do not parse again.
+    ``from_json`` ignores whatever follows the first value, so the text is parsed as the head of a list of two.
+    A text could close that list by itself, but then it would not grow to three with one more element after it.
+    The result is a one-row generator, so filters on it do not parse again.
     """
     parsed = f"from_json(concat('[', {text}, ',null]'), 'ARRAY<{data_type}>', {_STRICT_JSON})"
-    return F.expr(f"explode(transform(array({parsed}), p -> IF(size(p) = 2 AND p[1] IS NULL, p[0], NULL)))")
+    stays_open = f"NOT contains({text}, ']') OR json_array_length(concat('[', {text}, ',null,null]')) = 3"
+    return F.expr(f"explode(transform(array({parsed}), p -> IF(size(p) = 2 AND ({stays_open}), p[0], NULL)))")
 
 
 def parse_sentiment(text: str) -> Column:

@@ -40,7 +40,8 @@ def refresh_index(
     """Apply to the index what new candles change in it, and return those differences.
 
     ``added`` is the folder of the new candles, and only the history around them is looked at. Without it,
-    the whole index is compared with the whole history.
+    the whole index is compared with the whole history. A pattern that keeps its span and outcomes is updated
+    without being reported.
     """
     table, series = PatternTable(spark, index), usable_candles(read_candle_files(spark, candles))
     if added is None:
@@ -48,4 +49,4 @@ def refresh_index(
     else:
         differences = checkpoint(diff_around(table.require(), series, read_candle_files(spark, added), shape))
     table.upsert(differences, delete_when="change = 'removed'")
-    return differences
+    return differences.where("change <> 'reshaped'")

@@ -14,6 +14,8 @@ from tickloom.functions.numbers import double
 
 # Partial sums are merged in no fixed order. Weights are cut to this many places so that reruns agree.
 WEIGHT_PLACES = 7
+# A fit ends when the loss improves by less than this share, however many iterations that takes.
+TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -60,14 +62,17 @@ def fit_profitable(patterns: DataFrame, min_gain_pct: float, penalty: float = 0.
     total, gains = patterns.selectExpr("count(*)", f"count_if({label})").first()
     if gains in (0, total):
         return LinearModel(math.log((gains + 1) / (total - gains + 1)), (), gains / max(total, 1))
-    logistic = LogisticRegression(standardization=False, regParam=penalty, maxIter=10, tol=1e-5)
+    logistic = LogisticRegression(standardization=False, regParam=penalty, maxIter=2**31 - 1, tol=TOLERANCE)
     return _from_fitted(logistic.fit(_examples(patterns, label)), gains / total)
 
 
 def area_under_roc(scored: DataFrame, bins: int = 10_000) -> DataFrame:
-    """One row: the chance that a ``profitable`` row gets a higher ``probability`` than another; null without both."""
+    """One row: the chance that a ``profitable`` row gets a higher ``probability`` than another; null without both.
+
+    This is an estimate, since probabilities in the same one of ``bins`` count as equal.
+    """
     histogram = scored.groupBy(F.expr(f"floor(probability * {bins}) AS bin")).agg(
         F.expr("double(count_if(profitable)) AS gains"), F.expr("double(count_if(NOT profitable)) AS others")
     )
     ranked = histogram.selectExpr("*", "sum(others) OVER (ORDER BY bin) - others / 2 AS outranked")
-    return ranked.selectExpr("try_divide(sum(gains * outranked), sum(gains) * sum(others)) AS area_under_roc")
+    return ranked.selectExpr("try_divide(sum(gains * outranked), sum(gains) * sum(others)) AS estimated_auc")

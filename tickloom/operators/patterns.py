@@ -103,12 +103,18 @@ def index_coverage(candles: DataFrame, shape: Shape = Shape()) -> DataFrame:
 
 
 def diff_patterns(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The patterns ``added``, ``changed`` or ``removed`` between two indexes; removed ones keep their old values."""
+    """The patterns that differ between two indexes; ``removed`` ones keep their old values.
+
+    Besides ``added`` and ``removed``, a pattern is ``changed`` if its end or an outcome differs, and ``reshaped``
+    if only the closes inside its run do.
+    """
     values = [name for name in PATTERN_COLUMNS if name not in PATTERN_KEY]
     before, after = (
         rows.select(*PATTERN_KEY, F.struct(*values).alias(name)) for rows, name in ((old, "before"), (new, "after"))
     )
-    change = "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END AS change"
+    same_label = " AND ".join(f"before.{name} <=> after.{name}" for name in ("window_end", *OUTCOMES))
+    change = f"""CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed'
+                      WHEN {same_label} THEN 'reshaped' ELSE 'changed' END AS change"""
     return (
         before.join(after, list(PATTERN_KEY), "full")
         .where("NOT before <=> after")
