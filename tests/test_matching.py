@@ -10,7 +10,7 @@ from tests.compare import run_sql
 from tests.rows import at, fetch, frame
 from tickloom.operators.families import connected_components, pattern_families
 from tickloom.operators.matching import PatternIndex, profitable, raise_alerts, ranked_matches, summarize_matches
-from tickloom.operators.shape_cells import Cells
+from tickloom.operators.shape_cells import Cells, with_place
 from tickloom.operators.shape_kernels import nearest
 from tickloom.plans import matches, matches_sql, patterns, patterns_sql
 from tickloom.session import checkpoint
@@ -75,7 +75,7 @@ def test_cells_stay_bounded_when_a_third_of_the_patterns_are_copies(spark):
     sizes = [size for _, size in fetch(cells.residents.groupBy("cell").count())]
     assert sum(sizes) == 6_000 and max(sizes) < 260
     askers = frame(spark, QUERIES, [("HOT", at(i), list(vector)) for i, vector in enumerate(shapes(100, 3))])
-    assert cells.within(askers, "0.5D").count() < 100 * len(sizes) / 3
+    assert cells.within(with_place(askers), "0.5D").count() < 100 * len(sizes) / 3
 
 
 def test_a_shortened_reach_still_finds_nine_in_ten_neighbours(spark):
@@ -87,6 +87,38 @@ def test_a_shortened_reach_still_finds_nine_in_ten_neighbours(spark):
     assert np.mean(np.array([distance for *_, distance in found]).reshape(300, 10) <= tenth) >= 0.9
 
 
+def test_a_shortened_reach_saves_comparisons_and_ignores_other_pairs(spark, monkeypatch):
+    comparisons, visit = [], Cells.visit
+
+    def counting(cells, visitors, *rest):
+        sizes = cells.residents.groupBy("pair", "cell").count()
+        comparisons[-1] += fetch(checkpoint(visitors).join(sizes, ["pair", "cell"]), "sum(count)")[0][0]
+        return visit(cells, visitors, *rest)
+
+    def search(reach: float, **others) -> list[tuple]:
+        comparisons.append(0)
+        index = PatternIndex(pattern_table(spark, A=shapes(1_500, 1), **others), 10, cell_rows=100)
+        return fetch(ranked_matches(index.search(queries, reach=reach)), "ts", "rank", "window_start")
+
+    monkeypatch.setattr(Cells, "visit", counting)
+    queries = frame(spark, QUERIES, [("A", at(i), list(vector)) for i, vector in enumerate(shapes(200, 2))])
+    assert search(1.0) != search(0.1) == search(0.1, LARGE=shapes(30_000, 3))
+    assert 2 * comparisons[1] < comparisons[0] < 200 * 1_500 / 2
+
+
+def test_routing_grows_far_more_slowly_than_queries_times_cells(spark):
+    def routes_and_cells(count: int) -> tuple[int, int]:
+        indexed, wanted = shapes(count, 1), shapes(60, 2)
+        tenth = np.partition(distances(wanted, indexed), 9, axis=1)[:, 9]
+        rows = [("A", at(i), list(vector), radius) for i, (vector, radius) in enumerate(zip(wanted, tenth))]
+        cells = Cells(pattern_table(spark, A=indexed), 100)
+        routes = cells.within(with_place(frame(spark, f"{QUERIES}, radius DOUBLE", rows)), "radius")
+        return routes.count(), cells.residents.select("cell").distinct().count()
+
+    (few_routes, few_cells), (routes, cells) = routes_and_cells(4_000), routes_and_cells(40_000)
+    assert routes / few_routes < cells / few_cells / 2 and routes < 60 * cells / 10
+
+
 def test_approximate_matches_of_the_sample_are_nearly_the_exact_ones(spark, sample_dir):
     exact = run_sql(sample_dir, matches_sql.MATCH_POINT_IN_TIME).to_pandas().groupby(["pair", "ts"]).distance
     found = matches.approx_pattern_matches(spark, sample_dir).toArrow().to_pandas()

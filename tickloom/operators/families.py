@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import double
-from tickloom.operators.shape_cells import CELL_ROWS, UNDIVIDED_CELLS, Cells, visit
+from tickloom.operators.shape_cells import CELL_ROWS, Cells
 from tickloom.operators.shape_kernels import link_cell
 from tickloom.session import checkpoint, lookup_table
 
@@ -25,12 +25,9 @@ def pattern_families(patterns: DataFrame, min_similarity: float, cell_rows: int
     earliest = (F.expr("min(window_start) AS window_start"), F.expr("count(*) AS copies"))
     shapes = checkpoint(patterns.groupBy("pair", "vector").agg(*earliest))
     cells = Cells(shapes, cell_rows)
-    visitors = cells.within(shapes, double(1 / min_similarity - 1))
+    visitors = cells.within(cells.placed, double(1 / min_similarity - 1))
     work = partial(link_cell, min_similarity=min_similarity)
-    batch_rows = cell_rows * UNDIVIDED_CELLS if cells.is_split else None
-    linked = checkpoint(visit(visitors, cells.residents, "window_start", batch_rows, work, StructType.fromDDL(_LINKED)))
-    if cells.is_split:
-        linked = _join_up(linked)
+    linked = _join_up(cells.visit(visitors, "window_start", 4 * cell_rows, work, StructType.fromDDL(_LINKED)))
 
     sizes = linked.groupBy(_NODE).agg(F.expr("sum(copies) AS family_size")).where("family_size > 1")
     repeats = (

@@ -14,22 +14,17 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from tickloom.functions import vectors
 from tickloom.functions.numbers import double, snap_to_zero
 from tickloom.functions.times import DAY, iso_time, period_number
-from tickloom.operators.ordered import running, top_per_key
+from tickloom.operators.ordered import running
 from tickloom.operators.runs import OUTCOMES
-from tickloom.operators.shape_cells import CELL_ROWS, Cells, measure, visit
+from tickloom.operators.shape_cells import CELL_ROWS, Cells, measure, with_place
 from tickloom.operators.shape_kernels import search_cell
-from tickloom.session import checkpoint, lookup_table
+from tickloom.session import checkpoint
 
-# A task gets so many queries that it makes about this many comparisons, but no more than BATCH_ROWS.
-TASK_COMPARISONS = 1_000_000_000
 BATCH_ROWS = 50_000
-# Up to this many queries per pair, one pass over the patterns is cheaper than shuffling them into cells.
-FEW_QUERIES = 3
 PATTERN_FACTS = ("volatility", "mean_price", *OUTCOMES)
 SIGNAL_FACTS = ("outcome_pct", "outcome_max_pct")
 
 _QUERY_KEY = ["pair", "ts"]
-_RANKING = ["distance", "window_start"]
 
 
 def profitable(patterns: DataFrame, min_gain_pct: float) -> DataFrame:
@@ -55,6 +50,11 @@ class PatternIndex:
         fields = (StructField(name, patterns.schema[name].dataType) for name in self._fields)
         self._matches_type = ArrayType(StructType([StructField("distance", DoubleType()), *fields]))
 
+    def stored(self) -> "PatternIndex":
+        """Lay the index out for many small searches, each of which then reads only the cells that it visits."""
+        self._cells.store()
+        return self
+
     def search(self, queries: DataFrame, point_in_time: bool = False, reach: float = 1.0) -> DataFrame:
         """One match set per query. Queries are unique by ``pair`` and ``ts``, and stored or checkpointed.
 
@@ -64,41 +64,28 @@ class PatternIndex:
         With ``point_in_time``, a query sees only patterns that ended before its ``ts``.
         """
         _, busiest, dimensions = measure(queries)
+        carried = queries.drop("vector").columns
+        unmatched = queries.select(*carried, F.array().cast(self._matches_type).alias("matches"))
         if not dimensions or not self.size:
-            return queries.drop("vector").withColumn("matches", F.array().cast(self._matches_type))
+            return unmatched
         if dimensions != self._cells.dimensions:
             raise ValueError(f"queries have {dimensions} values per vector but the index has {self._cells.dimensions}")
-        if busiest <= FEW_QUERIES:
-            return self._scan(queries, point_in_time)
-        per_task = min(self._batch_rows, TASK_COMPARISONS // self._cells.cell_rows)
-        batch_rows = per_task if busiest > per_task else None
+        batch_rows = self._batch_rows if busiest > self._batch_rows else None
 
         def ask(visitors: DataFrame, kept: Sequence[str]) -> DataFrame:
             schema = StructType([*visitors.select(kept).schema, StructField("matches", self._matches_type)])
             work = partial(search_cell, k=self._k, point_in_time=point_in_time)
-            return visit(visitors, self._cells.residents, "ts", batch_rows, work, schema.toNullable())
+            return self._cells.visit(visitors, "ts", batch_rows, work, schema.toNullable())
 
-        visitors, carried = self._cells.home(queries, "ts"), queries.drop("vector").columns
-        if not self._cells.is_split:
-            return ask(visitors, carried)
-        at_home = checkpoint(ask(visitors, visitors.columns))
+        placed = with_place(queries)
+        at_home = checkpoint(ask(self._cells.home(placed, "ts"), [*placed.columns, "cell"]))
         radius = f"coalesce(get(matches, {self._k - 1}).distance, double('Infinity')) AS radius"
-        bounded = at_home.where("vector IS NOT NULL").selectExpr(*queries.columns, "cell AS home", radius)
+        bounded = at_home.selectExpr(*placed.columns, "cell AS home", radius)
         travellers = self._cells.within(bounded, f"radius * {double(reach)}").where("cell <> home").drop("home")
         elsewhere = ask(travellers, carried).where("size(matches) > 0")
         best = F.expr(f"slice(sort_array(flatten(collect_list(matches))), 1, {self._k}) AS matches")
-        return elsewhere.unionByName(at_home.select(elsewhere.columns)).groupBy(carried).agg(best)
-
-    def _scan(self, queries: DataFrame, point_in_time: bool) -> DataFrame:
-        askers = queries.where("vector IS NOT NULL").selectExpr(*_QUERY_KEY, "vector AS wanted")
-        candidates = self._cells.residents.join(lookup_table(askers), "pair")
-        if point_in_time:
-            candidates = candidates.where("window_end < ts")
-        distance = vectors.squared_distance("wanted", "vector", self._cells.dimensions)
-        best = top_per_key(candidates.withColumn("distance", distance), _QUERY_KEY, _RANKING, self._k, "rank")
-        matches = F.sort_array(F.collect_list(F.struct("distance", *self._fields))).alias("matches")
-        answered = queries.drop("vector").join(best.groupBy(_QUERY_KEY).agg(matches), _QUERY_KEY, "left")
-        return answered.withColumn("matches", F.coalesce("matches", F.array().cast(self._matches_type)))
+        found = elsewhere.unionByName(at_home.select(elsewhere.columns)).unionByName(unmatched)
+        return found.repartition(*_QUERY_KEY).groupBy(carried).agg(best)
 
 
 def ranked_matches(match_sets: DataFrame) -> DataFrame:
@@ -129,6 +116,13 @@ def summarize_matches(match_sets: DataFrame) -> DataFrame:
     )
 
 
+def published_signals(match_sets: DataFrame) -> DataFrame:
+    """The signals as the trading jobs receive them: rounded, and timed at the end of their candle."""
+    means = (f"round({name}, 9) AS {name}" for name in ("avg_outcome", "avg_max_outcome"))
+    signals = summarize_matches(match_sets)
+    return signals.selectExpr("pair", "known_at AS ts", "price", "round(similarity, 4) AS similarity", *means)
+
+
 def raise_alerts(match_sets: DataFrame, min_similarity: float) -> DataFrame:
     """An alert for every query whose best published match is at least this similar."""
     message = F.format_string(

@@ -1,34 +1,36 @@
 """Dividing each pair's patterns into cells of similar shapes, so that comparing them spreads over many tasks.
 
-A cell is small enough for one task. Its bounding box gives a lower bound on the distance from any vector
-to everything in it, so a search visits only the cells that can hold an answer.
+The space of shapes is quartered again and again at fixed cuts. A vector's ``path`` has a 1 and then two bits for
+each quartering, so its prefixes name the *nodes* that contain it. A node that is small enough for one task is a
+*cell*; a short history is simply a tree of one node. A pair's tree depends on its own patterns alone.
+
+The box around a node's patterns bounds the distance from any vector to all of them. A search walks down the tree
+and leaves out every branch that cannot hold an answer.
 """
 
-import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import double
-from tickloom.functions.planning import once
 from tickloom.operators.ordered import top_per_key
-from tickloom.operators.shape_kernels import shape_axes
-from tickloom.session import checkpoint, lookup_table, spread
+from tickloom.operators.shape_kernels import PATH_LEVELS, locate, shape_axes
+from tickloom.session import checkpoint, lookup_table, spread, working_folder
 
-CELL_ROWS = 64_000
-# Dividing costs a second pass, which pays only for a pair that fills more than this many cells.
-UNDIVIDED_CELLS = 3
+CELL_ROWS = 16_000
 # Keeps rounding in the lower bounds from ruling out a cell that holds an exact tie.
 BOUND_MARGIN = 1e-9
-NO_CELL = -1
+# A scan of stored cells is told which ones to read while they are no more than this.
+LISTED_CELLS = 10_000
 
 _CELL = ["pair", "cell"]
-# Shapes are unevenly spread, so dense regions may be halved this many times more than an even spread needs.
-_SPARE_HALVINGS = 7
+# Shapes are unevenly spread, so dense regions may be quartered this many times more than an even spread needs.
+_SPARE_LEVELS = 4
+_PATH_BITS = 2 * PATH_LEVELS + 1
 
 
 def measure(rows: DataFrame) -> tuple[int, int, int]:
@@ -37,6 +39,12 @@ def measure(rows: DataFrame) -> tuple[int, int, int]:
     return tuple(pairs.selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)", "coalesce(max(dimensions), 0)").first())
 
 
+def with_place(rows: DataFrame) -> DataFrame:
+    """The rows that have a vector, with its coordinates along the shape ``axes`` and its ``path``."""
+    place = F.arrow_udf(locate, "axes ARRAY<DOUBLE>, path BIGINT")("vector")
+    return rows.where("vector IS NOT NULL").select("*", F.inline(F.array(place)))
+
+
 class Cells:
     """``residents`` is ``patterns`` with a ``cell`` column. ``patterns`` should be stored or checkpointed.
 
@@ -44,99 +52,138 @@ class Cells:
     """
 
     def __init__(self, patterns: DataFrame, cell_rows: int = CELL_ROWS, copies_needed: int | None = None):
-        self.size, largest, self.dimensions = measure(patterns)
-        self.is_split = largest > cell_rows * UNDIVIDED_CELLS
-        self.cell_rows = cell_rows if self.is_split else largest
-        self.residents = patterns.withColumn("cell", F.expr("0L"))
-        if not self.is_split:
-            return
+        self.size, _, self.dimensions = measure(patterns)
+        self._axes, self._cell_rows, self._is_stored = range(len(shape_axes(self.dimensions or 2))), cell_rows, False
+        levels = f"int(least(greatest(ceil(log(4, count(*) / {cell_rows})), 0) + {_SPARE_LEVELS}, {PATH_LEVELS}))"
+        depths = patterns.groupBy("pair").agg(F.expr(f"{levels} AS levels"))
         if copies_needed is not None:
             patterns = top_per_key(patterns, ["pair", "vector"], ["window_start"], copies_needed, "copy").drop("copy")
-        self._axes = {f"axis_{i}": weights for i, weights in enumerate(shape_axes(self.dimensions).tolist())}
-        halvings = math.ceil(math.log2(largest / cell_rows)) + _SPARE_HALVINGS
-        divided = self._divide(self._with_axes(patterns), halvings)
-        self.residents = divided.select(*patterns.columns, "cell")
-        extents = (F.expr(f"{fold}({axis}) AS {fold}_{axis}") for axis in self._axes for fold in ("min", "avg", "max"))
-        self._boxes = lookup_table(divided.groupBy(_CELL).agg(*extents))
-
-    def _with_axes(self, rows: DataFrame) -> DataFrame:
-        # Written out term by term, the products would make a method too long for the JVM to compile.
-        weights = ", ".join(f"array({', '.join(map(double, axis))})" for axis in self._axes.values())
-        product = "aggregate(zip_with(vector, axis, (a, b) -> a * b), 0D, (a, b) -> a + b)"
-        projected = rows.withColumn("axes", once(F.expr(f"transform(array({weights}), axis -> {product})")))
-        return projected.selectExpr(*rows.columns, *(f"get(axes, {i}) AS {axis}" for i, axis in enumerate(self._axes)))
-
-    def _divide(self, patterns: DataFrame, halvings: int) -> DataFrame:
-        """Halve the space of shapes, widest extent first, until no part holds more patterns than a cell may.
-
-        A pattern's ``path`` has one bit per halving, so its prefixes name the parts that contain it, and
-        counting paths once settles all levels. A part that is still crowded at the end is shared out by hash.
+        self.placed = checkpoint(with_place(patterns))
+        self._tree = lookup_table(self._grow(self.placed.join(lookup_table(depths), "pair")))
+        self._height = (self._tree.agg(F.max("node")).first()[0] or 1).bit_length() // 2
+
+        leaves = self._tree.where("shares > 0").select("pair", "node", "shares", "earliest")
+        housed = self.placed.withColumn("node", self._nodes_on_path()).join(leaves, ["pair", "node"])
+        share = "IF(window_start = earliest, 0, pmod(xxhash64(window_start), shares))"
+        self.residents = housed.select(*patterns.columns, _cell(share))
+
+    def _grow(self, placed: DataFrame) -> DataFrame:
+        """One row per node: its box, its ``size``, the ``fullest`` leaf under it, and for a leaf its ``shares``.
+
+        Counting the deepest nodes once settles all levels. One that is still crowded is shared out by hash;
+        its first share, where searches start, always gets the ``earliest`` pattern.
         """
-        extents = {axis: 2 * math.sqrt(self.dimensions / (i + 1)) for i, axis in enumerate(self._axes)}
-        cuts = sorted((extents[axis] / 2 ** (n + 1), axis) for axis in extents for n in range(halvings))[-halvings:]
-        bits = (f"shiftleft(floor({axis} * {double(1 / width)}) & 1, {bit})" for bit, (width, axis) in enumerate(cuts))
-        placed = checkpoint(patterns.withColumn("path", F.expr(f"{2**halvings}L | {' | '.join(bits)}")))
-        parts = (
-            placed.groupBy("pair", "path")
-            .agg(F.expr("count(*) AS crowd"))
-            .withColumn("prefix", F.expr(f"explode(transform(sequence(0, {halvings}), n -> shiftright(path, n)))"))
-            .withColumn("fits", F.expr(f"sum(crowd) OVER (PARTITION BY pair, prefix) <= {self.cell_rows}"))
-            .groupBy("pair", "path", F.expr(f"ceil(crowd / {self.cell_rows}) AS shares"))
-            .agg(F.expr("coalesce(min(IF(fits, prefix, NULL)), path) AS part"))
+        folds = {f"{side}_{i}": fold for i in self._axes for side, fold in (("low", "min"), ("high", "max"))}
+        box = [F.expr(f"{fold}({name}) AS {name}") for name, fold in (*folds.items(), ("earliest", "min"))]
+        deepest = (
+            placed.withColumns({name: F.expr(f"get(axes, {name.partition('_')[2]})") for name in folds})
+            .withColumnRenamed("window_start", "earliest")
+            .groupBy("pair", F.expr(f"shiftright(path, 2 * ({PATH_LEVELS} - levels)) AS bud"))
+            .agg(F.expr("count(*) AS size"), *box)
         )
-        cell = F.expr(f"part + shiftleft(pmod(xxhash64(window_start), shares), {halvings + 1}) AS cell")
-        return placed.join(lookup_table(parts), ["pair", "path"]).select(*patterns.columns, cell)
-
-    def _beside_boxes(self, rows: DataFrame) -> DataFrame:
-        gaps = (f"pow(greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D), 2)" for axis in self._axes)
-        offsets = (f"pow(avg_{axis} - {axis}, 2)" for axis in self._axes)
-        measures = {"bound": F.expr(" + ".join(gaps)), "off_centre": F.expr(" + ".join(offsets))}
-        return self._with_axes(rows).join(self._boxes, "pair").withColumns(measures)
-
-    def home(self, rows: DataFrame, time: str) -> DataFrame:
-        """Each row, identified by pair and ``time``, with the cell whose centre is closest to its vector, if any."""
-        if not self.is_split:
-            return rows.withColumn("cell", F.expr("0L"))
-        closest = F.expr("min_by(cell, shiftleft(bigint(off_centre * 1024), 32) + cell) AS cell")
-        homes = self._beside_boxes(rows.where("vector IS NOT NULL")).groupBy("pair", time).agg(closest)
-        return rows.join(homes, ["pair", time], "left").fillna(NO_CELL, ["cell"])
-
-    def within(self, rows: DataFrame, radius: str) -> DataFrame:
-        """Each row once for every cell that may hold a pattern within the squared distance ``radius``."""
-        if not self.is_split:
-            return rows.withColumn("cell", F.expr("0L"))
-        reachable = self._beside_boxes(rows).where(f"bound <= {radius} + {double(BOUND_MARGIN)}")
-        return reachable.select(*rows.columns, "cell")
-
-
-def visit(
-    visitors: DataFrame,
-    residents: DataFrame,
-    time: str,
-    batch_rows: int | None,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-) -> DataFrame:
-    """Run ``work`` on each cell's residents together with batches of about ``batch_rows`` of its visitors.
-
-    A popular cell is copied once per batch. ``batch_rows=None`` is for visitors known to be few in every cell.
-    """
-    task = [*_CELL, "batch"]
-    if batch_rows is None:
-        sides = [side.withColumn("batch", F.lit(0)) for side in (visitors, residents)]
-    else:
-        load = lookup_table(visitors.groupBy(_CELL).agg(F.expr(f"ceil(count(*) / {batch_rows}) AS batch")))
-        sides = [
-            visitors.join(load, _CELL).withColumn("batch", F.expr(f"pmod(xxhash64({time}), batch)")),
-            residents.join(load, _CELL).withColumn("batch", F.expr("explode(sequence(0L, batch - 1))")),
-        ]
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batch: pa.Table, cell: pa.Table) -> pa.Table:
-        if not batch.num_rows:
-            return arrow_schema.empty_table()
-        return work(batch, cell.drop_columns(task)).select(arrow_schema.names).cast(arrow_schema)
-
-    # Both sides may come from one table; toDF gives each its own columns, so that the cogroup can tell them apart.
-    left, right = (spread(side.toDF(*side.columns), *task).groupBy(task) for side in sides)
-    return left.cogroup(right).applyInArrow(run, schema)
+        leaves = (
+            deepest.withColumn("node", _ancestors("bud"))
+            .withColumn("parent", F.expr("shiftright(node, 2)"))
+            .withColumn("above", F.expr("sum(size) OVER (PARTITION BY pair, parent)"))
+            .where(f"node = 1 OR above > {self._cell_rows}")
+            .groupBy("pair", "parent", "node")
+            .agg(F.expr("sum(size) AS size"), F.expr("bool_or(node = bud) AS is_deepest"), *box)
+            .where(f"size <= {self._cell_rows} OR is_deepest")
+            .withColumnRenamed("node", "leaf")
+        )
+        return leaves.withColumn("node", _ancestors("leaf")).groupBy("pair", "node").agg(
+            F.expr("sum(size) AS size"),
+            F.expr("max(struct(size, leaf)).leaf AS fullest"),
+            F.expr(f"sum(IF(node = leaf, ceil(size / {self._cell_rows}), 0)) AS shares"),
+            *box,
+        )
+
+    def _nodes_on_path(self) -> Column:
+        prefixes = (f"shiftright(path, {2 * (PATH_LEVELS - level)})" for level in range(self._height + 1))
+        return F.expr(f"explode(array({', '.join(prefixes)}))")
+
+    def home(self, placed: DataFrame, time: str) -> DataFrame:
+        """Each row, identified by pair and ``time``, with the cell on its path; none if the pair has no patterns.
+
+        A path that ends where patterns are scarce leads to the fullest cell nearby, which gives a better bound.
+        """
+        hosts = self._tree.where(f"node = 1 OR size >= {self._cell_rows // 8}").select("pair", "node", "fullest")
+        passed = placed.withColumn("node", self._nodes_on_path()).join(hosts, ["pair", "node"])
+        deepest = top_per_key(passed, ["pair", time], [F.desc("node")], 1, "nearness")
+        return deepest.selectExpr(*placed.columns, "fullest AS cell")
+
+    def within(self, placed: DataFrame, radius: str) -> DataFrame:
+        """Each row once for every cell that may hold a pattern within the squared distance ``radius``.
+
+        Each level is one equi-join from a node to its children, at most four. A leaf is its own child.
+        """
+        parents = "explode(IF(shares > 0, array(shiftright(node, 2), node), array(shiftright(node, 2))))"
+        children = self._tree.withColumn("parent", F.expr(parents))
+        gaps = (f"pow(greatest(low_{i} - get(axes, {i}), get(axes, {i}) - high_{i}, 0D), 2)" for i in self._axes)
+        is_reachable = f"{' + '.join(gaps)} <= {radius} + {double(BOUND_MARGIN)}"
+        reached = placed.selectExpr("*", "0L AS node")
+        for _ in range(self._height + 1):
+            reached = reached.selectExpr(*placed.columns, "node AS parent").join(children, ["pair", "parent"])
+            reached = reached.where(is_reachable)
+        shared = reached.withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+        return shared.select(*placed.drop("axes", "path").columns, _cell("share"))
+
+    def store(self) -> None:
+        """Write the residents out cell by cell, so that a visit to a few cells reads only those."""
+        spark = self.residents.sparkSession
+        folder = working_folder(spark, "cells")
+        shelved = self.residents.withColumn("shelf", F.xxhash64(*_CELL)).hint("rebalance", "shelf")
+        shelved.sortWithinPartitions("shelf").write.option("parquet.page.row.count.limit", 2_000).parquet(folder)
+        self.residents, self._is_stored = spark.read.schema(shelved.schema).parquet(folder), True
+
+    def visit(
+        self,
+        visitors: DataFrame,
+        time: str,
+        batch_rows: int | None,
+        work: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType,
+    ) -> DataFrame:
+        """Run ``work`` on each cell's residents together with batches of about ``batch_rows`` of its visitors.
+
+        A popular cell is copied once per batch. ``batch_rows=None`` is for visitors known to be few in every cell.
+        """
+        task, residents = [*_CELL, "batch"], self.residents
+        if self._is_stored or batch_rows is not None:
+            visitors = checkpoint(visitors)
+        if self._is_stored:
+            residents = _on_visited_shelves(residents, visitors)
+        if batch_rows is None:
+            sides = [side.withColumn("batch", F.lit(0)) for side in (visitors, residents)]
+        else:
+            load = lookup_table(visitors.groupBy(_CELL).agg(F.expr(f"ceil(count(*) / {batch_rows}) AS batch")))
+            sides = [
+                visitors.join(load, _CELL).withColumn("batch", F.expr(f"pmod(xxhash64({time}), batch)")),
+                residents.join(load, _CELL).withColumn("batch", F.expr("explode(sequence(0L, batch - 1))")),
+            ]
+        arrow_schema = to_arrow_schema(schema)
+
+        def run(batch: pa.Table, cell: pa.Table) -> pa.Table:
+            if not batch.num_rows or not cell.num_rows:
+                return arrow_schema.empty_table()
+            return work(batch, cell.drop_columns(task)).select(arrow_schema.names).cast(arrow_schema)
+
+        # Both sides may come from one table; toDF gives each its own columns, so the cogroup can tell them apart.
+        left, right = (spread(side.toDF(*side.columns), *task).groupBy(task) for side in sides)
+        return left.cogroup(right).applyInArrow(run, schema)
+
+
+def _ancestors(node: str) -> Column:
+    """A row for the node itself and for each node above it."""
+    return F.expr(f"explode(transform(sequence(0, length(bin({node})) - 1, 2), bits -> shiftright({node}, bits)))")
+
+
+def _cell(share: str) -> Column:
+    return F.expr(f"node + shiftleft({share}, {_PATH_BITS}) AS cell")
+
+
+def _on_visited_shelves(residents: DataFrame, visitors: DataFrame) -> DataFrame:
+    shelves = [f"{shelf}L" for (shelf,) in visitors.select(F.xxhash64(*_CELL)).distinct().take(LISTED_CELLS + 1)]
+    if len(shelves) <= LISTED_CELLS:
+        residents = residents.where(f"shelf IN ({', '.join(shelves)})" if shelves else "false")
+    return residents.drop("shelf")

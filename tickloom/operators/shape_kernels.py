@@ -12,17 +12,35 @@ import pyarrow as pa
 TILE_SCORES = 2_500_000
 LINK_TILE = 384
 LANE_LENGTH = 32
+PATH_LEVELS = 20
 
 
-def shape_axes(dimensions: int, count: int = 4) -> np.ndarray:
+def shape_axes(dimensions: int, count: int = 11) -> np.ndarray:
     """The slowest cosine waves, as orthonormal rows.
 
-    Price shapes differ mostly along these, and a distance along orthonormal axes never exceeds the full one.
+    Price shapes differ mostly along the first, and a distance along orthonormal axes never exceeds the full one.
     """
     waves = np.arange(1, min(count, dimensions - 1) + 1)[:, None]
     return np.sqrt(2 / dimensions) * np.cos(np.pi * waves * (np.arange(dimensions) + 0.5) / dimensions)
 
 
+def locate(vectors: pa.Array) -> pa.Array:
+    """Each vector's coordinates along the shape axes, and its path: a bit per cut, the widest extent cut first."""
+    values = as_matrix(vectors)
+    axes = shape_axes(values.shape[1])
+    # Added up column by column, since a matrix product may round differently from one batch size to the next.
+    coordinates = sum(column[:, None] * weights for column, weights in zip(values.T, axes.T))
+    extents = 2 * np.sqrt(values.shape[1]) / np.arange(1, len(axes) + 1)
+    # An outlier joins the outermost part. Left as it is, it would wrap around and stretch a distant part's box.
+    inside = np.clip(coordinates, -0.4999 * extents, 0.4999 * extents)
+    cuts = ((extent / 2**n, axis) for axis, extent in enumerate(extents) for n in range(1, 2 * PATH_LEVELS + 1))
+    path = np.ones(len(values), np.int64)
+    for width, axis in sorted(cuts, reverse=True)[: 2 * PATH_LEVELS]:
+        path = 2 * path + np.floor(inside[:, axis] / width).astype(np.int64) % 2
+    listed = pa.FixedSizeListArray.from_arrays(coordinates.ravel(), len(axes)).cast(pa.list_(pa.float64()))
+    return pa.StructArray.from_arrays([listed, pa.array(path)], ["axes", "path"])
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return flat.flatten().to_numpy().reshape(len(vectors), -1)
@@ -90,21 +108,18 @@ def nearest(
 
 
 def search_cell(queries: pa.Table, patterns: pa.Table, k: int, point_in_time: bool) -> pa.Table:
-    """The queries, each with the list of its nearest patterns in this cell; empty for a query without a vector."""
+    """The queries, each with the list of its nearest patterns in this cell."""
     patterns = patterns.sort_by("window_start")
-    askers = np.flatnonzero(queries["vector"].is_valid().to_numpy())
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(askers) and len(patterns):
-        visible = np.full(len(askers), len(patterns))
-        if point_in_time:
-            visible = np.searchsorted(patterns["window_end"].to_numpy(), queries["ts"].to_numpy()[askers])
-        radius = queries["radius"].to_numpy()[askers] if "radius" in queries.column_names else None
-        found += nearest(as_matrix(queries["vector"].drop_null()), as_matrix(patterns["vector"]), visible, k, radius)
+    visible = np.full(len(queries), len(patterns))
+    if point_in_time:
+        visible = np.searchsorted(patterns["window_end"].to_numpy(), queries["ts"].to_numpy())
+    radius = queries["radius"].to_numpy() if "radius" in queries.column_names else None
+    found = nearest(as_matrix(queries["vector"]), as_matrix(patterns["vector"]), visible, k, radius)
     asker, pattern, distance = (np.concatenate(part) for part in zip(*found))
     matched = patterns.drop_columns("vector").take(pattern)
     fields = [pa.array(distance), *(column.combine_chunks() for column in matched.columns)]
     matches = pa.StructArray.from_arrays(fields, ["distance", *matched.column_names])
-    offsets = np.searchsorted(askers[asker], np.arange(len(queries) + 1)).astype(np.int32)
+    offsets = np.searchsorted(asker, np.arange(len(queries) + 1)).astype(np.int32)
     return queries.append_column("matches", pa.ListArray.from_arrays(offsets, matches))
 
 
@@ -143,7 +158,7 @@ def link_cell(visitors: pa.Table, residents: pa.Table, min_similarity: float) ->
     visitor, resident = member[: len(visitors)], member[len(visitors) :]
     ours, theirs, copies = as_matrix(visitors["vector"]), as_matrix(residents["vector"]), residents["copies"].to_numpy()
     left, right, error = _screen(ours, theirs)
-    radius, axes = 1 / min_similarity - 1, shape_axes(ours.shape[1]).T
+    radius, axes = 1 / min_similarity - 1, shape_axes(ours.shape[1], 4).T
 
     root, links = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for tile, near in _nearby_tiles(ours @ axes, theirs @ axes, radius + error):
