@@ -34,13 +34,15 @@ def test_running_aggregates_equal_one_pass_over_each_key(spark, exclusive, rever
     assert fetch(found, "n", *aggregates) == sorted(expected)
 
 
-def test_blocks_stay_small_and_ordered_despite_bursts_and_outliers(spark):
-    values = [-(2**62), *range(5_000), *range(10**9, 10**12, 10**9), 2**62]
-    table = frame(spark, "n BIGINT", [(value,) for value in values])
-    blocks = [block for _, block in fetch(table.withColumn("block", balanced_blocks(table, "n", block_rows=50)))]
-    assert blocks == sorted(blocks)
-    assert len(set(blocks)) > 100
-    assert max(map(blocks.count, set(blocks))) < len(values) / 25
+@pytest.mark.parametrize("count", [50_000, 400_000])
+def test_blocks_stay_small_and_ordered_despite_outliers_a_burst_and_a_crowded_value(spark, count):
+    value = f"""CASE WHEN id < 2 THEN (2 * id - 1) * {2**62} WHEN id % 3 = 0 THEN id
+                     WHEN id % 3 = 1 THEN id * 1000000 ELSE 77777777 END AS n"""
+    table = spark.range(count).selectExpr("id", value)
+    blocks = table.groupBy(balanced_blocks(table, "n", "id", block_rows=1_000).alias("block"))
+    spans = blocks.agg(F.count("*"), F.min(F.array("n", "id")), F.max(F.array("n", "id"))).orderBy("block").collect()
+    assert max(size for _, size, _, _ in spans) < 2_000
+    assert all(earlier[3] < later[2] for earlier, later in zip(spans, spans[1:]))
 
 
 @pytest.mark.parametrize("values", [[], [5], [5, 5, 5], [1, 2]])

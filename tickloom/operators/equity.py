@@ -12,7 +12,7 @@ from tickloom.functions.numbers import double, round_total, snap_to_zero
 from tickloom.functions.times import utc_day
 from tickloom.operators.ledger import IS_BUY
 from tickloom.operators.ordered import BLOCK_ROWS, balanced_blocks, running
-from tickloom.session import checkpoint
+from tickloom.session import checkpoint, lookup_table
 from tickloom.settings import Terms
 
 DRAWDOWN_PCT = "(peak_equity - equity) / peak_equity * 100"
@@ -34,6 +34,12 @@ def over_daily_limit(equity: str, terms: Terms) -> str:
     return f"(opening_equity > 0 AND {fall} < -{double(terms.daily_loss_limit)})"
 
 
+def breaches_limits(terms: Terms) -> str:
+    """SQL that tells whether a move is a purchase made without the cash for it, or after the day's breaker tripped."""
+    short_of_cash = f"cash - cash_change < {double(terms.trade_size)}"
+    return f"cash_change < 0 AND ({short_of_cash} OR {over_daily_limit('day_low', terms)})"
+
+
 def equity_path(
     moves: DataFrame, account: str, order: Sequence[str], terms: Terms = Terms(), block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -47,8 +53,9 @@ def equity_path(
     tells where each block starts, so a busy account is spread over as many tasks as it has blocks.
     """
     blocks = balanced_blocks(moves, "event_time", *order, block_rows=block_rows)
-    local = _trace_blocks(moves.withColumns({"day": utc_day("event_time"), "block": blocks}), account, order)
-    return local.join(_block_starts(local, account, terms), [account, "day", "block"]).selectExpr(
+    blocked = moves.withColumns({"day": utc_day("event_time"), "block": blocks})
+    local = checkpoint(_trace_blocks(blocked, account, order))
+    return local.join(lookup_table(_block_starts(local, account, terms)), [account, "day", "block"]).selectExpr(
         *moves.columns,
         *(f"start_{name} + local_{name} AS {name}" for name in _RUNNING_TOTALS),
         "greatest(earlier_peak, start_equity + local_peak) AS peak_equity",

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, TimestampType
 
-from tickloom.functions.numbers import double
 from tickloom.session import checkpoint
 
 BLOCK_ROWS = 1_000_000
-QUANTILES = 32
+MIN_QUANTILES = 32
+SAMPLES_PER_QUANTILE = 32
 
 # One of F.sum, F.max and F.min, and the SQL expression it is applied to.
 Running = tuple[Callable[[str], Column], str]
@@ -49,37 +49,46 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
 
 
 def balanced_blocks(rows: DataFrame, column: str, *ties: str, block_rows: int = BLOCK_ROWS) -> Column:
-    """Blocks of similar size along an integer or time whose density is unknown. Reads that column once.
+    """Blocks of about ``block_rows`` or fewer along an integer or time whose density is unknown.
 
-    Approximate quantiles cut the range into segments, and large segments are divided evenly again. A single
-    value with too many rows is divided by the ``ties``, the order's further columns. The cuts become
-    literals, so a retried task puts every row where it was before.
+    The range is cut at approximate quantiles, two for each ``block_rows``, so neither an outlier nor a burst can
+    swell a block. A single value with too many rows is divided by the ``ties``, the order's further columns.
+    The cuts become literals, so a retried task puts every row where it was before.
     """
     kind = rows.schema[column].dataType
     if isinstance(kind, StringType):
         return F.struct(column, balanced_blocks(rows, *ties, block_rows=block_rows)) if ties else F.col(column)
     value = f"unix_micros({column})" if isinstance(kind, TimestampType) else column
-    shares = ", ".join(double(i / QUANTILES) for i in range(QUANTILES + 1))
-    count, quantiles = rows.selectExpr("count(*)", f"percentile_approx({value}, array({shares}), 1000)").first()
+    count, quantiles = rows.select(F.count("*"), _quantiles(value, MIN_QUANTILES)).first()
+    parts = max(MIN_QUANTILES, math.ceil(2 * count / block_rows))
+    if parts > MIN_QUANTILES:
+        sample = rows.sample(min(1.0, SAMPLES_PER_QUANTILE * parts / count), seed=1)
+        quantiles = sample.select(_quantiles(value, parts)).first()[0]
     repeats = Counter(quantiles or [0])
-    crowded = [cut for cut, times in repeats.items() if ties and (times - 1) * count / QUANTILES > block_rows]
-    blocks = _segments(value, sorted({*repeats, *(cut + 1 for cut in crowded)}), math.ceil(count / block_rows))
+    crowded = [cut for cut, times in repeats.items() if ties and (times - 1) * count / parts > block_rows / 2]
+    blocks = _cuts_passed(value, sorted({*repeats, *(cut + 1 for cut in crowded)}))
     if not crowded:
         return blocks
     is_crowded = F.expr(value).isin(crowded)
     return F.struct(blocks, F.when(is_crowded, balanced_blocks(rows.where(is_crowded), *ties, block_rows=block_rows)))
 
 
-def _segments(value: str, cuts: Sequence[int], wanted: int) -> Column:
-    """The number of the span between two cuts that holds ``value``, subdivided to give ``wanted`` blocks or more."""
-    branches = " ".join(f"WHEN {value} < {cut}L THEN {i}" for i, cut in enumerate(cuts))
-    segment = f"CASE {branches} ELSE {len(cuts)} END"
-    pieces = math.ceil(wanted / max(len(cuts) - 1, 1))
-    if pieces <= 1:
-        return F.expr(segment)
-    edges = f"array({', '.join(f'{cut}L' for cut in cuts)})"
-    piece = f"width_bucket({value}, get({edges}, {segment} - 1), get({edges}, {segment}), {pieces})"
-    return F.expr(f"{segment} * {pieces + 2}L + coalesce({piece}, 0)")
+def _quantiles(value: str, parts: int) -> Column:
+    shares = ", ".join(f"{i / parts!r}D" for i in range(parts + 1))
+    return F.expr(f"percentile_approx({value}, array({shares}), {SAMPLES_PER_QUANTILE * parts})")
+
+
+def _cuts_passed(value: str, cuts: Sequence[int]) -> Column:
+    """How many of the sorted cuts are at or below ``value``: by branches if they are few, else by binary search."""
+    if len(cuts) <= 2 * MIN_QUANTILES:
+        branches = " ".join(f"WHEN {value} < {cut}L THEN {i}" for i, cut in enumerate(cuts))
+        return F.expr(f"CASE {branches} ELSE {len(cuts)} END")
+    table = F.split(F.lit(",".join(map(str, cuts))), ",").cast("ARRAY<BIGINT>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) <= F.expr(value), passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))]), F.lit(0), advance)
 
 
 def running(
@@ -162,3 +171,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
         shifts[partition] = offset + 1 - first_id
     position = F.expr(f"_id + get(array({', '.join(f'{shift}L' for shift in shifts)}), _partition)")
     return ordered.withColumn(name, position).drop("_partition", "_id"), before[-1]
+
+
+def with_arrival(rows: DataFrame, version: int) -> DataFrame:
+    """Number one batch of a log in order of ``ts`` and ``pair``, above the numbers of every earlier batch."""
+    numbered, _ = number_rows(rows, ["ts", "pair"], "arrival")
+    return numbered.withColumn("arrival", F.col("arrival") + (version << 32))

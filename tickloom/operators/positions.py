@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double
-from tickloom.functions.times import HOUR, iso_time, period_number
+from tickloom.functions.times import iso_time
 from tickloom.operators.ordered import balanced_blocks, last_by, running
+from tickloom.session import checkpoint
 from tickloom.settings import Terms
 
 _ORDER = ("portfolio_id", "order_id", "pair", "side", "price", "quantity", "signal_similarity", "signal_sentiment")
@@ -30,9 +31,7 @@ def eventful(intents: DataFrame) -> DataFrame:
     return intents.where("wants_entry OR wants_exit OR refused")
 
 
-def track_positions(
-    intents: DataFrame, keys: Sequence[str] = ("pair",), held: DataFrame | None = None, block_s: int = HOUR
-) -> DataFrame:
+def track_positions(intents: DataFrame, keys: Sequence[str] = ("pair",), held: DataFrame | None = None) -> DataFrame:
     """Add ``is_long``, the position just before each decision, and its ``spell``.
 
     ``intents`` is unique by keys and ``ts``. ``held`` has the keys and ``quantity`` of positions opened earlier.
@@ -48,7 +47,8 @@ def track_positions(
         start = held.where("quantity > 0").selectExpr(
             *keys, "timestamp(NULL) AS spell", "timestamp(NULL) AS entered", "quantity AS carried"
         )
-    tracked = running(intents, keys, ["ts"], period_number("ts", block_s), wishes, exclusive=True, start=start)
+    intents = checkpoint(intents)
+    tracked = running(intents, keys, ["ts"], balanced_blocks(intents, "ts"), wishes, exclusive=True, start=start)
     is_long = "IF(spell IS NULL, entered IS NOT NULL OR carried IS NOT NULL, coalesce(entered > spell, false))"
     return tracked.withColumn("is_long", F.expr(is_long)).drop("entered")
 
@@ -120,3 +120,8 @@ def trade_log_entries(orders: DataFrame, refused: DataFrame) -> DataFrame:
     refusals = refused.withColumn("reason", F.col("block_reason"))
     entries = with_signal_fields(orders.unionByName(refusals, allowMissingColumns=True))
     return entries.selectExpr("unix_micros(ts) AS arrival", *_ORDER, "ts", "status", "reason")
+
+
+def logged_requests(entries: DataFrame) -> DataFrame:
+    """The orders among an engine's log entries, in the form in which clearing receives them."""
+    return entries.where("status IS NULL").select("arrival", *_ORDER, iso_time("ts", fraction=True).alias("time"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double, round_total
-from tickloom.operators.equity import DRAWDOWN_PCT, equity_path, over_daily_limit
+from tickloom.operators.equity import DRAWDOWN_PCT, breaches_limits, equity_path
 from tickloom.operators.positions import eventful, refused_entries, strategy_trips, track_positions
 from tickloom.session import checkpoint
 from tickloom.settings import Terms
@@ -60,31 +60,28 @@ def score_trips(trips: DataFrame, entrants: DataFrame, terms: Terms = Terms()) -
     ``limit_breached`` tells whether either would have.
     """
     stake, cash = double(terms.trade_size), double(terms.starting_cash)
-    trips = price_trips(trips, terms)
-    totals = trips.groupBy("param_id").agg(
-        F.expr("count(*) AS buys"),
+    purchase, sale = f"buy_time, -paid, {stake}, 1", f"sell_time, returned, -{stake}, -1"
+    moves = price_trips(trips, terms).selectExpr(
+        "param_id",
+        "pair",
+        f"stack(2, {purchase}, pnl, returned - paid, fees, {sale}, NULL, NULL, NULL)"
+        " AS (event_time, cash_change, holdings_change, position_change, pnl, gain, fees)",
+    )
+    path = equity_path(moves.where("event_time IS NOT NULL"), "param_id", ["pair"], terms)
+    totals = path.groupBy("param_id").agg(
+        F.expr("count(pnl) AS buys"),
         F.expr("count_if(pnl > 0) AS wins"),
-        F.expr("sum(returned - paid) AS gain"),
+        F.expr("sum(gain) AS gain"),
         F.expr("sum(fees) AS fees"),
         F.expr("avg(IF(pnl > 0, pnl, NULL)) AS mean_win"),
         F.expr("avg(IF(pnl > 0, NULL, pnl)) AS mean_loss"),
         F.expr(f"avg(pnl / {stake}) AS mean_return"),
         F.expr(f"stddev_pop(pnl / {stake}) AS return_deviation"),
-    )
-    moves = trips.selectExpr(
-        "param_id",
-        "pair",
-        f"stack(2, buy_time, -paid, {stake}, 1, sell_time, returned, -{stake}, -1)"
-        " AS (event_time, cash_change, holdings_change, position_change)",
-    ).where("event_time IS NOT NULL")
-    forbidden = f"position_change > 0 AND (cash - cash_change < {stake} OR {over_daily_limit('day_low', terms)})"
-    risks = (
-        equity_path(moves, "param_id", ["pair"], terms)
-        .groupBy("param_id")
-        .agg(F.expr(f"max({DRAWDOWN_PCT}) AS drawdown"), F.expr(f"bool_or({forbidden}) AS limit_breached"))
+        F.expr(f"max({DRAWDOWN_PCT}) AS drawdown"),
+        F.expr(f"bool_or({breaches_limits(terms)}) AS limit_breached"),
     )
     sharpe = f"IF(return_deviation > {double(MIN_RETURN_DEVIATION)}, mean_return / return_deviation, 0D)"
-    measures = entrants.join(totals, "param_id", "left").join(risks, "param_id", "left").fillna(0).fillna(False)
+    measures = entrants.join(totals, "param_id", "left").fillna(0).fillna(False)
     return measures.select(
         *entrants.columns,
         round_total(f"{cash} + gain").alias("ending_balance"),

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double, round_total
-from tickloom.functions.times import HOUR, floor_time, period_number, shift_time
+from tickloom.functions.times import HOUR, floor_time, shift_time
 from tickloom.operators.decisions import entry_tests, exit_test
-from tickloom.operators.ordered import running
+from tickloom.operators.ordered import balanced_blocks, running
 from tickloom.operators.scoring import price_trips
 from tickloom.session import checkpoint, spread
 from tickloom.settings import Terms, Thresholds
@@ -83,10 +83,11 @@ def grid_trips(
         lanes += sharing
         sales.append(f"WHEN lane < {len(lanes)} THEN exit_{i}")
     levels, mask = _entry_masks(lanes, terms, tolerance)
+    signals = checkpoint(signals)
 
     # Only the first signal with a given mask can buy, which bounds a spell's rows however long it lasts.
     contenders = (
-        running(signals, keys, ["ts"], period_number("ts", HOUR), next_exits, reverse=True)
+        running(signals, keys, ["ts"], balanced_blocks(signals, "ts"), next_exits, reverse=True)
         .withColumns({test: F.expr(level) for test, level in levels.items()})
         .where(" AND ".join(f"{test} > 0" for test in levels))
         .withColumn("lane", F.expr(f"explode({_array(range(len(lanes)))})"))
