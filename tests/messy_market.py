@@ -186,6 +186,9 @@ class _Market:
             for portfolio in (1, 2, 3, 4, 5, 6, 20, 21)
         ]
 
+    def watchlists(self) -> list[tuple]:
+        return [(portfolio, self.odd_pair(self.pair())) for portfolio in (1, 1, 2, 3, 4, 7, 20, 30) for _ in range(4)]
+
 
 def write_messy_market(folder: Path, seed: int = 1) -> None:
     market = _Market(seed)

@@ -8,11 +8,11 @@ import pytest
 
 from tests.rows import at, candle_rows, fetch, frame, write
 from tickloom.session import checkpoint, lookup_table, shared_folder, working_folder
-from tickloom.sources import schemas
+from tickloom.sources import schemas, tables
 from tickloom.sources.archive import TickArchive, read_archive
 from tickloom.sources.candle_store import read_candle_files
 from tickloom.sources.inputs import Source, read_source
-from tickloom.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from tickloom.sources.tables import AppendTable, KeyedTable, SnapshotTable, StateTable
 
 SCHEMA = "key STRING, value INT"
 
@@ -56,6 +56,23 @@ def test_upserts_replace_delete_and_survive_compaction(spark, tmp_path):
     assert fetch(table.read()) == [("a", None), ("b", 3), ("c", 4)]
 
 
+def test_a_signed_version_is_skipped_for_its_own_writer_and_refused_to_another(spark, tmp_path):
+    table, rows = AppendTable(spark, tmp_path, SCHEMA), frame(spark, SCHEMA, [("a", 1)])
+    assert [table.append(rows, 1, "ours") for _ in range(2)] == [True, False]
+    with pytest.raises(OSError, match="another job"):
+        table.append(rows, 1, "theirs")
+    assert fetch(table.read()) == [("a", 1)]
+
+
+def test_a_state_table_expires_only_the_old_snapshots_of_its_own_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_SNAPSHOTS", 2)
+    StateTable(spark, tmp_path, SCHEMA).replace(frame(spark, SCHEMA, [("a", 1)]))
+    table = StateTable(spark, tmp_path, SCHEMA)
+    for version in range(1, 6):
+        table.replace(frame(spark, SCHEMA, [("a", version)]), version)
+    assert table.folder.names("snapshot=") == ["snapshot=1", "snapshot=4", "snapshot=5"]
+
+
 def day_ticks(spark, *days: str | None, count: int = 40):
     rows = [("AB"[i % 2], i % 7 * 1.1, None, None, None, at(i % 5), i // 2, day) for day in days for i in range(count)]
     return frame(spark, schemas.ARCHIVED_TICKS, rows + rows[:5])
@@ -141,7 +158,9 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, capsys, limit, join):
-    spark.range(100).join(lookup_table(spark.range(10), limit), "id").explain()
+@pytest.mark.parametrize(
+    ("limits", "join"), [((10, 100), "BroadcastHashJoin"), ((9, 100), "SortMergeJoin"), ((10, 20), "SortMergeJoin")]
+)
+def test_a_lookup_table_is_broadcast_only_up_to_its_limits(spark, capsys, limits, join):
+    spark.range(100).join(lookup_table(spark.range(10), *limits), "id").explain()
     assert join in capsys.readouterr().out

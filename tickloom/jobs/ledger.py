@@ -7,19 +7,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.engines import engine_controls, with_controls
 from tickloom.operators.ledger import balance_entries, cleared_trades, current_trades, latest_buys, sum_balances
 from tickloom.operators.portfolios import corrected_states, engine_health, reconcile
 from tickloom.session import checkpoint, concurrently
 from tickloom.settings import Terms
 from tickloom.sources import schemas
 from tickloom.sources.inputs import Location, read_source
-from tickloom.sources.ledger_store import BalanceSnapshot, Ledger
-from tickloom.sources.tables import SnapshotTable
+from tickloom.sources.ledger_store import BalanceSnapshot, Batch, Ledger
+from tickloom.sources.tables import AppendTable, SnapshotTable
 
 log = logging.getLogger(__name__)
 
 MAX_SNAPSHOT_AGE_S = 600
 
+_JOURNAL = Batch("journal", 0)
+
 
 def seed_ledger(spark: SparkSession, portfolios: Location, ledger: str, terms: Terms = Terms()) -> DataFrame:
     """Create the ledger if need be, and give each portfolio named in a table its starting cash, once only."""
@@ -31,10 +34,10 @@ def seed_ledger(spark: SparkSession, portfolios: Location, ledger: str, terms: T
 def open_ledger(spark: SparkSession, journal: Location, ledger: str, terms: Terms = Terms()) -> None:
     """Start a ledger from a journal of earlier trades. Does nothing to one that already has trades."""
     books = Ledger(spark, ledger).create()
-    if books.last_version() in (None, 0):
+    if books.last_version() in (None, books.version_of(_JOURNAL)):
         versions = read_source(spark, journal, schemas.TRADES)
         trades = current_trades(versions)
-        concurrently(spark, lambda: books.seed(versions, terms), lambda: books.record(trades, "journal", version=0))
+        concurrently(spark, lambda: books.seed(versions, terms), lambda: books.record(trades, "journal", _JOURNAL))
 
 
 def merge_orders(spark: SparkSession, orders: Location, ledger: str, terms: Terms = Terms()) -> DataFrame:
@@ -94,12 +97,26 @@ def reconcile_states(
     return findings
 
 
+def switch_log(spark: SparkSession, states: str) -> AppendTable:
+    """Every use of the kill switch on a table of engine states. It lies beside that table, which has its own writer."""
+    return AppendTable(spark, f"{str(states).rstrip('/')}_switches", schemas.SWITCHES)
+
+
 def kill_switch(
-    spark: SparkSession, states: str, release: bool = False, portfolios: Sequence[int] | None = None
+    spark: SparkSession,
+    states: str,
+    release: bool = False,
+    portfolios: Sequence[int] | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Stop the given engines, or all of them, from opening positions, or release them again."""
-    table = SnapshotTable(spark, states, schemas.SAVED_STATES)
-    chosen = F.lit(True) if portfolios is None else F.col("portfolio_id").isin(list(portfolios))
-    enabled = F.when(chosen, release).otherwise(F.col("trading_enabled"))
-    table.replace(table.require("engine states").withColumn("trading_enabled", enabled))
-    return engine_health(table.read())
+    """Stop the given engines, or all of them, from opening positions, or release them again.
+
+    This holds from ``as_of`` on, by default from now, and is safe while the live system runs.
+    """
+    saved = SnapshotTable(spark, states, schemas.SAVED_STATES).require("engine states")
+    switches, moment = switch_log(spark, states), F.lit(as_of or datetime.now(UTC))
+    chosen = F.explode(F.lit([None] if portfolios is None else list(portfolios)).cast("ARRAY<BIGINT>"))
+    thrown = {"arrival": F.lit(switches.next_version()).cast("bigint"), "ts": moment, "trading_enabled": F.lit(release)}
+    switches.append(spark.range(0, 1, 1, 1).select(chosen.alias("portfolio_id")).withColumns(thrown))
+    switched = with_controls(saved.select("portfolio_id"), engine_controls(saved, switches.read()), moment)
+    return engine_health(saved.drop("trading_enabled").join(switched.drop("circuit_broken"), "portfolio_id"))

@@ -1,56 +1,81 @@
-"""Many trading engines acting on the same market decisions, each with its own positions and safeguards."""
+"""Many trading engines acting on the same market decisions, each with its own watchlist, positions and switches."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import double
-from tickloom.functions.times import DAY, period_number, utc_day
-from tickloom.operators.equity import over_daily_limit
-from tickloom.operators.ordered import running
-from tickloom.operators.portfolios import EQUITY_AT_COST
+from tickloom.functions.times import utc_day
+from tickloom.operators.ledger import IS_BUY
+from tickloom.operators.ordered import last_by
+from tickloom.operators.portfolios import open_positions
+from tickloom.operators.positions import eventful
 from tickloom.session import lookup_table, spread
-from tickloom.settings import Terms
 
 ENGINE_KEY = ("portfolio_id", "pair")
 
 
-def engine_intents(decisions: DataFrame, watchlists: DataFrame, states: DataFrame, terms: Terms = Terms()) -> DataFrame:
-    """Each engine's wishes for the pairs that it watches, after its own kill switch, breaker and cash check.
+def engine_controls(saved: DataFrame, switches: DataFrame) -> DataFrame:
+    """What can stop each saved engine: ``was_enabled``, the ``switches`` thrown since, and the day ``tripped_on``.
 
-    A wish that repeats the one before it can change no position, so only the turns are copied to the engines.
+    A switch without a portfolio is meant for all. Switches are thrown by hand, so their lists stay short.
     """
-    wishes = decisions.where("wants_entry OR wants_exit").drop("block_reason", "refused")
-    previous = {"previous": (F.max, "struct(ts, wants_entry)")}
-    turns = running(wishes, ["pair"], ["ts"], period_number("ts", DAY), previous, exclusive=True)
-    turns = turns.where("NOT previous.wants_entry <=> wants_entry").withColumn("day", utc_day("ts"))
-    reason = f"""CASE WHEN NOT trading_enabled THEN 'kill_switch'
-                      WHEN circuit_broken AND coalesce(day <= trading_day, true) THEN 'drawdown'
-                      WHEN cash_balance < {double(terms.trade_size)} THEN 'no_cash' END"""
+    listed = F.expr("collect_list(struct(ts, arrival, trading_enabled))")
+    own = switches.groupBy("portfolio_id").agg(listed.alias("own"))
+    for_all = switches.where("portfolio_id IS NULL").agg(listed).scalar()
+    return saved.join(own, "portfolio_id", "left").select(
+        "portfolio_id",
+        F.col("trading_enabled").alias("was_enabled"),
+        F.concat(F.coalesce("own", F.array()), for_all).alias("switches"),
+        F.when(F.col("circuit_broken"), utc_day("saved_at")).alias("tripped_on"),
+    )
+
+
+def with_controls(rows: DataFrame, controls: DataFrame, time: Column) -> DataFrame:
+    """Set each row's ``trading_enabled`` and ``circuit_broken`` as they stand for its engine at ``time``.
+
+    The latest switch by then decides. A breaker that was saved as tripped holds for the rest of that day.
+    """
+    latest = "array_max(filter(switches, s -> s.ts <= moment))"
     return (
-        spread(watchlists.join(states.drop("positions"), "portfolio_id"), *ENGINE_KEY)
-        .join(lookup_table(turns.drop("previous")), "pair")
-        .withColumn("block_reason", F.expr(reason))
-        .withColumn("refused", F.expr("wants_entry AND block_reason IS NOT NULL"))
-        .withColumn("wants_entry", F.expr("wants_entry AND NOT refused"))
-        .select("portfolio_id", *wishes.columns, "block_reason", "refused")
+        rows.join(controls, "portfolio_id", "left")
+        .withColumn("moment", time)
+        .withColumn("trading_enabled", F.expr(f"coalesce({latest}.trading_enabled, was_enabled, true)"))
+        .withColumn("circuit_broken", F.coalesce(utc_day("moment") <= F.col("tripped_on"), F.isnotnull("tripped_on")))
+        .drop("moment", "was_enabled", "switches", "tripped_on")
     )
 
 
-def begin_trading_day(states: DataFrame) -> DataFrame:
-    """Saved states with what the breaker needs: the day they were saved on and their equity as its opening."""
-    return states.withColumns({"trading_day": utc_day("saved_at"), "opening_equity": F.expr(EQUITY_AT_COST)})
+def engine_intents(decisions: DataFrame, watchlists: DataFrame, states: DataFrame, controls: DataFrame) -> DataFrame:
+    """Each engine's wishes. It enters only pairs that it watches, but leaves any pair that it holds.
+
+    An entry that the market's gates refused stays refused, and the engine's own switch and breaker refuse more.
+    """
+    followed = watchlists.withColumn("watched", F.lit(True)).unionByName(open_positions(states), True)
+    engines = followed.groupBy(*ENGINE_KEY).agg(F.expr("count(watched) > 0 AS watched"))
+    wishes = spread(engines, *ENGINE_KEY).join(lookup_table(eventful(decisions)), "pair")
+    reason = """CASE WHEN NOT trading_enabled OR block_reason = 'kill_switch' THEN 'kill_switch'
+                     WHEN circuit_broken THEN 'drawdown' ELSE block_reason END"""
+    return (
+        with_controls(wishes, controls, F.col("ts"))
+        .withColumn("block_reason", F.expr(reason))
+        .withColumn("refused", F.expr("watched AND (wants_entry OR refused) AND block_reason IS NOT NULL"))
+        .withColumn("wants_entry", F.expr("watched AND wants_entry AND block_reason IS NULL"))
+        .select("portfolio_id", *decisions.columns)
+    )
 
 
-def watch_daily_loss(states: DataFrame, before: DataFrame, now: Column, terms: Terms = Terms()) -> DataFrame:
-    """Trip the breaker of each engine that has lost too much today. A new day resets it and the opening equity."""
-    carried = before.selectExpr("portfolio_id", "trading_day", "opening_equity", f"{EQUITY_AT_COST} AS last_equity")
-    same_day = "coalesce(today <= trading_day, today IS NULL)"
-    tripped = f"({same_day} AND circuit_broken IS TRUE) OR {over_daily_limit('equity', terms)}"
+def after_trades(states: DataFrame, trades: DataFrame) -> DataFrame:
+    """The states once their engines' cleared trades have moved cash, opened positions and closed them."""
+    moved = trades.selectExpr(*ENGINE_KEY, "arrival", f"IF({IS_BUY}, quantity, 0D) AS quantity", "price AS entry_price")
+    earlier = open_positions(states).withColumn("arrival", F.lit(-(2**63)))
+    held = last_by(earlier.unionByName(moved), ENGINE_KEY, "arrival")
+    positions = held.where("quantity > 0").groupBy("portfolio_id").agg(
+        F.expr("sort_array(collect_list(struct(pair, quantity, entry_price))) AS held")
+    )
+    flows = trades.groupBy("portfolio_id").agg(F.expr(f"sum(IF({IS_BUY}, -total_cost, total_cost)) AS flow"))
     return (
-        states.join(carried, "portfolio_id", "left")
-        .withColumn("now", now)
-        .withColumns({"today": utc_day("now"), "equity": F.expr(EQUITY_AT_COST)})
-        .withColumn("opening_equity", F.expr(f"coalesce(IF({same_day}, opening_equity, last_equity), equity)"))
-        .withColumn("circuit_broken", F.expr(tripped))
-        .selectExpr(*states.columns, "greatest(today, trading_day) AS trading_day", "opening_equity")
+        states.join(positions, "portfolio_id", "left")
+        .join(flows, "portfolio_id", "left")
+        .withColumn("cash_balance", F.expr("cash_balance + coalesce(flow, 0D)"))
+        .withColumn("positions", F.expr("coalesce(held, array())"))
+        .select(states.columns)
     )

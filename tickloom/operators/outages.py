@@ -1,44 +1,61 @@
 """Silences in the tick feed, found so that a late tick can still shorten, split or remove one.
 
 Every tick *covers* its feed for the allowed silence. Coverage is described by its edges: +1 where a stretch
-begins and -1 where it ends. Adding ticks means adding their edges and dropping those that now lie inside
-a stretch, so the edges kept number two per outage, however many ticks there were.
+begins and -1 where it ends. What is known already is one stretch from the first tick to the last, with a hole for
+each outage. Holes that new ticks cannot reach are left out, so revising costs the same however many there were.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, period_number, seconds_between, shift_time
+from tickloom.functions.times import DAY, fixed_time, period_number, seconds_between, shift_time
 from tickloom.operators.ordered import running
 from tickloom.operators.ticks import valid_ticks
 
 MAX_SILENCE_S = 60
-COVERAGE_EDGES = "pair STRING, time TIMESTAMP, change INT, previous_end TIMESTAMP"
+SPANS = "pair STRING, first TIMESTAMP, last TIMESTAMP"
 
 
-def coverage_edges(ticks: DataFrame, known: DataFrame | None = None, max_silence_s: int = MAX_SILENCE_S) -> DataFrame:
-    """The edges of each pair's coverage, and under pair '' of the whole feed's, after adding ticks to the ``known``."""
-    # No outage fits inside a slot as long as the allowed silence, so its first and last tick stand for all.
-    slots = (
+def tick_slots(ticks: DataFrame, max_silence_s: int = MAX_SILENCE_S) -> DataFrame:
+    """The ``first`` and ``last`` tick time in each slot of each pair, and under pair '' of the whole feed.
+
+    No outage fits inside a slot as long as the allowed silence, so these two stand for all its ticks.
+    """
+    return (
         valid_ticks(ticks)
         .groupBy("pair", period_number("event_time", max_silence_s).alias("slot"))
         .agg(F.expr("min(event_time) AS first"), F.expr("max(event_time) AS last"))
         .withColumn("pair", F.expr("explode(array(pair, ''))"))
         .groupBy("pair", "slot")
-        .agg(F.expr("min(first) AS first"), shift_time("max(last)", max_silence_s).alias("end"))
+        .agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+        .drop("slot")
+    )
+
+
+def overall_spans(slots: DataFrame) -> DataFrame:
+    return slots.groupBy("pair").agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+
+
+def revise_outages(
+    slots: DataFrame, spans: DataFrame, known: DataFrame, max_silence_s: int = MAX_SILENCE_S
+) -> DataFrame:
+    """The changes that new ``slots`` make to the ``known`` outages within the ``spans`` seen so far.
+
+    A row without ``silent_until`` stands for an outage that no longer starts there.
+    """
+    recent = known.where(F.col("silent_until") > fixed_time(slots, "min(first)"))
+    touched = recent.join(overall_spans(slots), "pair").where("silent_until > first AND silent_from < last")
+
+    def edges(rows: DataFrame, begin: str, last_tick: str) -> DataFrame:
+        ended = rows.withColumn("end", shift_time(last_tick, max_silence_s))
+        return ended.selectExpr("pair", f"stack(2, {begin}, false, end, true) AS (time, is_end)")
+
+    both = edges(slots.unionByName(spans), "first", "last").unionByName(edges(touched, "silent_until", "silent_from"))
+    before = {"depth": (F.sum, "IF(is_end, -1L, 1L)"), "previous_end": (F.max, "time")}
+    swept = running(both, ["pair"], ["time", "is_end"], period_number("time", DAY), before, exclusive=True)
+    resumed = swept.where("depth = 0").withColumn("silent_from", shift_time("previous_end", -max_silence_s))
+    return (
+        resumed.selectExpr("pair", "silent_from", "time AS silent_until")
+        .withColumn("seconds", seconds_between("silent_from", "silent_until"))
+        .join(touched.select("pair", "silent_from"), ["pair", "silent_from"], "full")
     )
-    edges = slots.selectExpr("pair", "stack(2, first, 1, end, -1) AS (time, change)")
-    if known is not None:
-        edges = edges.unionByName(known.select(edges.columns))
-    before = {"depth": (F.sum, "bigint(change)"), "previous_end": (F.max, "time")}
-    edges = edges.withColumn("is_end", F.expr("change < 0"))
-    swept = running(edges, ["pair"], ["time", "is_end"], period_number("time", DAY), before, exclusive=True)
-    return swept.where("coalesce(depth, 0) = IF(is_end, 1, 0)").select("pair", "time", "change", "previous_end")
-
-
-def outages(edges: DataFrame, max_silence_s: int = MAX_SILENCE_S) -> DataFrame:
-    """The silences between stretches of coverage, from the last tick before each to the first tick after it."""
-    resumed = edges.where("change > 0 AND previous_end IS NOT NULL")
-    last_tick = shift_time("previous_end", -max_silence_s)
-    silences = resumed.select("pair", last_tick.alias("silent_from"), F.expr("time AS silent_until"))
-    return silences.withColumn("seconds", seconds_between("silent_from", "silent_until"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import double
 from tickloom.functions.parsing import parse_json, parse_number, parse_time
 from tickloom.functions.planning import once
-from tickloom.functions.times import MINUTE, floor_time, iso_time, seconds_between, utc_day
+from tickloom.functions.times import MINUTE, fixed_time, floor_time, iso_time, seconds_between, shift_time, utc_day
 from tickloom.operators.ordered import balanced_blocks, number_rows, running
+from tickloom.session import checkpoint
 
 AMOUNTS = ("price", "best_bid", "best_ask", "volume_24h")
 QUOTE_FIELDS = (*AMOUNTS, "spread")
@@ -186,3 +187,17 @@ def archive_manifest(ticks: DataFrame) -> DataFrame:
         F.expr("min(price) AS min_price"),
         F.expr("max(price) AS max_price"),
     )
+
+
+def tick_activity(ticks: DataFrame, recent_s: int = 60) -> DataFrame:
+    """Per pair: its ``ticks``, ``last_time``, last ``price``, and ``recent_ticks`` within ``recent_s`` of the newest.
+
+    The recent ticks are counted in a second scan, which skips every row group that ends before them.
+    """
+    timed = valid_ticks(ticks)
+    last_price = "max(IF(price IS NULL, NULL, struct(event_time, sequence, price))).price AS price"
+    totals = timed.groupBy("pair").agg(*map(F.expr, ("count(*) AS ticks", "max(event_time) AS last_time", last_price)))
+    totals = checkpoint(totals)
+    since = fixed_time(totals.select(shift_time("max(last_time)", -recent_s).alias("since")), "since")
+    recent = timed.where(F.col("event_time") > since).groupBy("pair").agg(F.expr("count(*) AS recent_ticks"))
+    return totals.join(recent, "pair", "left").fillna(0, ["recent_ticks"])

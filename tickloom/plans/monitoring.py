@@ -74,7 +74,7 @@ def stream_signal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the signals into a table of checks per minute, and read it."""
     work, log = working_folder(spark, "signal-rate"), table_path(data_dir, "signal_feed")
     finish(monitors.start_signal_rate(spark, log, f"{work}/table", f"{work}/checkpoint", every=None))
-    return monitors.rate_table(spark, f"{work}/table").read()
+    return monitors.RateTable(spark, f"{work}/table").read()
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

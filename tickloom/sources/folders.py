@@ -47,6 +47,10 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot publish {target.path}; is another job writing to the same table?")
 
+    def remove(self) -> None:
+        """Delete a folder that this process wrote."""
+        self._files.delete(self._location, True)
+
     def write_once(self, name: str, text: str) -> None:
         """Create a small text file, unless it is there already."""
         if (self / name).exists():

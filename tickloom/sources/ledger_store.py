@@ -1,5 +1,8 @@
 """The ledger: trades, the balance entries they cause and the log of executed fills."""
 
+import hashlib
+import uuid
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +11,24 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import seconds_between
 from tickloom.operators.ledger import seed_entries, sum_balances, trade_entries
 from tickloom.operators.ordered import last_by
-from tickloom.session import concurrently
+from tickloom.session import checkpoint, concurrently
 from tickloom.settings import Terms
 from tickloom.sources import schemas
 from tickloom.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One delivery of a writer that numbers them upwards. A stream's checkpoint location is its ``writer``."""
+
+    writer: str
+    number: int
+
+    @property
+    def signature(self) -> str:
+        return f"{hashlib.sha256(self.writer.rstrip('/').encode()).hexdigest()[:16]}-{self.number}"
+
+
 class Ledger:
     """Four tables that always agree.
 
@@ -34,18 +49,35 @@ class Ledger:
 
     def seed(self, portfolios: DataFrame, terms: Terms = Terms()) -> None:
         """Give starting cash to each ``portfolio_id`` that has had none."""
-        self._seeds.append(seed_entries(portfolios, terms).join(self._seeds.read(), "portfolio_id", "left_anti"))
+        unseeded = checkpoint(seed_entries(portfolios, terms).join(self._seeds.read(), "portfolio_id", "left_anti"))
+        if not unseeded.isEmpty():
+            self._seeds.append(unseeded)
 
-    def record(self, trades: DataFrame, origin: str, version: int | None = None) -> None:
-        """Book trades, one row per ``trade_id``. Each wholly replaces an earlier version and its entries."""
+    def record(self, trades: DataFrame, origin: str, batch: Batch | None = None) -> None:
+        """Book trades, one row per ``trade_id``. Each wholly replaces an earlier version and its entries.
+
+        A ``batch`` is booked once, however often it is replayed and whoever has written in between.
+        """
         self._complete_last_version()
-        self._trades.upsert(trades.withColumn("origin", F.lit(origin)), version)
+        version, signature = (None, uuid.uuid4().hex) if batch is None else (self.version_of(batch), batch.signature)
+        self._trades.upsert(trades.withColumn("origin", F.lit(origin)), version, signature=signature)
         self._complete_last_version()
 
+    def version_of(self, batch: Batch) -> int:
+        """The version that holds this batch, or else the next free one."""
+        writer = batch.signature.partition("-")[0]
+        for version in range(self.last_version() or 0, 0, -1):
+            signer, _, number = (self._trades.signature(version) or "").partition("-")
+            if signer == writer and int(number) == batch.number:
+                return version
+            if signer == writer and int(number) < batch.number:
+                break
+        return self._trades.next_version()
+
     def _complete_last_version(self) -> None:
         version = self.last_version()
         if version is not None and version > self._committed():
-            trades = self.trades_of(version)
+            trades = self._trades.read_batch(version)
             concurrently(
                 trades.sparkSession,
                 lambda: self._entries.upsert(trade_entries(trades), version, delete_when="NOT complete"),
@@ -55,20 +87,14 @@ class Ledger:
     def last_version(self) -> int | None:
         return self._trades.last_version()
 
-    def trades(self) -> DataFrame:
-        return self._trades.read(self._committed())
-
-    def trades_of(self, version: int) -> DataFrame:
-        return self._trades.read_batch(version)
-
-    def entries_of(self, version: int) -> DataFrame:
-        return self._entries.read_batch(version)
+    def trades(self, through: int | None = None) -> DataFrame:
+        return self._trades.read(self._committed(through))
 
     def fills(self) -> DataFrame:
         return last_by(self._fills.read(self._committed(), numbered=True), ["trade_id"], "batch").drop("batch")
 
-    def entries(self) -> DataFrame:
-        return self._seeds.read().unionByName(self._entries.read(self._committed()))
+    def entries(self, through: int | None = None) -> DataFrame:
+        return self._seeds.read().unionByName(self._entries.read(self._committed(through)))
 
     def balances(self) -> DataFrame:
         return sum_balances(self.entries())
@@ -77,8 +103,8 @@ class Ledger:
         self._entries.compact()
         self._trades.compact()
 
-    def _committed(self) -> int:
-        versions = (self._entries.last_version(), self._fills.last_version())
+    def _committed(self, through: int | None = None) -> int:
+        versions = [self._entries.last_version(), self._fills.last_version(), *([] if through is None else [through])]
         return -1 if None in versions else min(versions)
 
 

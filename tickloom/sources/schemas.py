@@ -39,6 +39,8 @@ SAVED_STATES = (
     "positions ARRAY<STRUCT<pair STRING, quantity DOUBLE, entry_price DOUBLE>>, "
     "trading_enabled BOOLEAN, circuit_broken BOOLEAN"
 )
+WATCHLISTS = "portfolio_id BIGINT, pair STRING"
+SWITCHES = "arrival BIGINT, ts TIMESTAMP, portfolio_id BIGINT, trading_enabled BOOLEAN"
 
 INPUT_TABLES = {
     "ticker_messages": TICKER_MESSAGES,
@@ -53,10 +55,12 @@ INPUT_TABLES = {
     "trade_journal": TRADES,
     "trade_log": TRADE_LOG,
     "saved_states": SAVED_STATES,
+    "watchlists": WATCHLISTS,
 }
 
 # Outputs that more than one job reads or writes.
 HOT_TICKS = f"arrival BIGINT, {TICKS}"
+PRICES = "pair STRING, event_time TIMESTAMP, sequence BIGINT, price DOUBLE"
 MESSAGES = "arrival BIGINT, key STRING, value STRING, route INT"
 PATTERN_FACTS = (
     "volatility DOUBLE, mean_price DOUBLE, outcome_pct DOUBLE, outcome_max_pct DOUBLE, outcome_min_pct DOUBLE"

@@ -1,11 +1,13 @@
 """Stored tables as folders of numbered, write-once parts.
 
 A write that names its ``version`` does nothing when that version exists, which makes a replayed
-micro-batch or a rerun harmless. Without one it takes the next free number. Nothing is overwritten or
-removed, so readers are never disturbed and ``read(through=...)`` shows an earlier state.
-Each table has one writer at a time.
+micro-batch or a rerun harmless. Without one it takes the next free number. Nothing is overwritten, so
+readers are never disturbed and ``read(through=...)`` shows an earlier state. Each table has one writer at a time.
+
+A running stream opens parts by their numbers and does not list the folder, so its age costs it nothing.
 """
 
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,11 @@ from pyspark.sql.types import StructType
 from tickloom.operators.ordered import last_by
 from tickloom.sources.folders import Folder
 
+KEPT_SNAPSHOTS = 100
+# A keyed table that is compacted at least this often is read without listing it.
+COMPACT_EVERY = 20
+
+_SIGNED = "_signed-"
 _FORMAT_OPTIONS = {
     # Prices, times and ids hardly repeat, so dictionaries for them only slow the writer down.
     "parquet": {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.enable.dictionary#pair": "true"},
@@ -40,6 +47,7 @@ class Table:
         self.schema = schema
         self.file_format = file_format
         self.split_by = list(split_by)
+        self._newest: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -49,25 +57,48 @@ class Table:
         """Make the empty table and record its schema, unless that has been done."""
         self.folder.write_once("_schema.ddl", self.schema)
 
+    def has(self, version: int) -> bool:
+        return any(self._part(kind, version).exists() for kind in self.kinds)
+
     def last_version(self) -> int | None:
-        return max((version for kind in self.kinds for version in self._versions(kind)), default=None)
+        if self._newest is None or not self.has(self._newest) or self.has(self._newest + 1):
+            self._newest = max((version for kind in self.kinds for version in self._versions(kind)), default=None)
+        return self._newest
+
+    def signature(self, version: int) -> str | None:
+        """What the writer of a version signed it with, if anything."""
+        signed = (name for kind in self.kinds for name in self._part(kind, version).names(_SIGNED))
+        return next((name.removeprefix(_SIGNED) for name in signed), None)
 
     def next_version(self) -> int:
         return (self.last_version() or 0) + 1
 
+    def _part(self, kind: str, version: int) -> Folder:
+        return self.folder / f"{kind}={version}"
+
     def _versions(self, kind: str, through: int | None = None) -> list[int]:
         versions = (int(name.partition("=")[2]) for name in self.folder.names(f"{kind}="))
         return sorted(version for version in versions if through is None or version <= through)
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None, unless_empty: bool = False) -> bool:
-        target = self.folder / f"{kind}={self.next_version() if version is None else version}"
+    def _write(
+        self, rows: DataFrame, kind: str, version: int | None, unless_empty: bool = False, signature: str | None = None
+    ) -> bool:
+        """A write with a ``signature`` is skipped only for its own earlier attempt, and raises for any other."""
+        version = self.next_version() if version is None else version
+        target = self._part(kind, version)
         if target.exists():
+            if signature is not None and self.signature(version) != signature:
+                raise OSError(f"{target.path} was written by another job")
             return False
         draft = self.folder.draft()
         rows.write.save(draft.path, self.file_format, partitionBy=self.split_by, **_FORMAT_OPTIONS[self.file_format])
         if unless_empty and self.spark.read.load(draft.path, self.file_format, self.schema).isEmpty():
             return False
+        if signature is not None:
+            draft.write_once(f"{_SIGNED}{signature}", "")
         draft.publish_as(target)
+        if self._newest is not None:
+            self._newest = max(self._newest, version)
         return True
 
     def _read(self, kind: str, versions: Sequence[int], schema: str | None = None) -> DataFrame:
@@ -85,8 +116,8 @@ class AppendTable(Table):
 
     kinds = ("batch",)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> bool:
-        return self._write(rows.select(self.columns), "batch", version)
+    def append(self, rows: DataFrame, version: int | None = None, signature: str | None = None) -> bool:
+        return self._write(rows.select(self.columns), "batch", version, signature=signature)
 
     def read(self, through: int | None = None, after: int | None = None, numbered: bool = False) -> DataFrame:
         """All rows, or those of a range of versions. With ``numbered``, the column ``batch`` is each row's version."""
@@ -108,7 +139,8 @@ class SnapshotTable(Table):
         return self._write(rows.select(self.columns), "snapshot", version, unless_empty)
 
     def read(self, through: int | None = None) -> DataFrame:
-        return self._read("snapshot", self._versions("snapshot", through)[-1:]).drop("snapshot")
+        versions = [through] if through is not None and self.has(through) else self._versions("snapshot", through)
+        return self._read("snapshot", versions[-1:]).drop("snapshot")
 
     def require(self, contents: str) -> DataFrame:
         """``read`` for a job that must not mistake a wrong location for an empty table."""
@@ -117,6 +149,27 @@ class SnapshotTable(Table):
         return self.read()
 
 
+class StateTable(SnapshotTable):
+    """A table that a stream replaces in every batch.
+
+    Of the snapshots that this object has written, all but the last ``KEPT_SNAPSHOTS`` are removed again. Those
+    of an earlier run are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._own: deque[int] = deque()
+
+    def replace(self, rows: DataFrame, version: int | None = None, unless_empty: bool = False) -> bool:
+        version = self.next_version() if version is None else version
+        if not super().replace(rows, version, unless_empty):
+            return False
+        self._own.append(version)
+        if len(self._own) > KEPT_SNAPSHOTS:
+            self._part("snapshot", self._own.popleft()).remove()
+        return True
+
+
 class KeyedTable(SnapshotTable):
     """A table with one row per key. An upsert writes only its own rows; readers apply them to the snapshot."""
 
@@ -126,17 +179,29 @@ class KeyedTable(SnapshotTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame, version: int | None = None, delete_when: str = "false") -> bool:
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, delete_when: str = "false", signature: str | None = None
+    ) -> bool:
         """Insert, replace or delete whole rows. ``rows`` has each key once, and no null in a key."""
-        if self.last_version() is None or version in self._versions("snapshot"):
-            return self.replace(rows.where(f"NOT ({delete_when})"), version)
-        return self._write(rows.select(*self.columns, F.expr(delete_when).alias("deleted")), "changes", version)
+        if self.last_version() is None or (version is not None and self._part("snapshot", version).exists()):
+            kept = rows.where(f"NOT ({delete_when})").select(self.columns)
+            return self._write(kept, "snapshot", version, signature=signature)
+        changes = rows.select(*self.columns, F.expr(delete_when).alias("deleted"))
+        return self._write(changes, "changes", version, signature=signature)
+
+    def _current_parts(self, through: int | None) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the changes after it."""
+        for version in range(through, through - COMPACT_EVERY - 1, -1) if through is not None else ():
+            if self._part("snapshot", version).exists():
+                return [version], list(range(version + 1, through + 1))
+            if not self._part("changes", version).exists():
+                break
+        base = self._versions("snapshot", through)[-1:]
+        return base, [version for version in self._versions("changes", through) if not base or version > base[0]]
 
     def read(self, through: int | None = None) -> DataFrame:
-        base = self._versions("snapshot", through)[-1:]
-        stored = self._read("snapshot", base).drop("snapshot")
-        versions = [version for version in self._versions("changes", through) if not base or version > base[0]]
-        changes = self._read_changes(versions)
+        base, versions = self._current_parts(through)
+        stored, changes = self._read("snapshot", base).drop("snapshot"), self._read_changes(versions)
         if len(versions) > 1:
             changes = last_by(changes, self.keys, "changes")
         untouched = stored.join(changes, self.keys, "left_anti")
@@ -144,7 +209,7 @@ class KeyedTable(SnapshotTable):
 
     def read_batch(self, version: int) -> DataFrame:
         """The rows that one upsert inserted or replaced."""
-        if version not in self._versions("changes"):
+        if not self._part("changes", version).exists():
             return self._read("snapshot", [version]).drop("snapshot")
         return self._read_changes([version]).where("NOT deleted").select(self.columns)
 

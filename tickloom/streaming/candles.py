@@ -12,7 +12,7 @@ from tickloom.sources import schemas
 from tickloom.sources.archive import TickArchive
 from tickloom.sources.candle_store import CandleTable
 from tickloom.sources.inputs import Location, stream_source
-from tickloom.sources.tables import SnapshotTable
+from tickloom.sources.tables import StateTable
 from tickloom.streaming.runner import start_aggregate, start_batches
 
 _TICK = "STRUCT<event_time TIMESTAMP, sequence BIGINT, price DOUBLE>"
@@ -27,7 +27,7 @@ class LiveCandles:
 
     def __init__(self, spark: SparkSession, table: str, checkpoint: str, wait_s: int = WAIT_S):
         self.table = CandleTable(spark, table)
-        self._open = SnapshotTable(spark, f"{checkpoint}/open_candles", _OPEN_CANDLES)
+        self._open = StateTable(spark, f"{checkpoint}/open_candles", _OPEN_CANDLES)
         self._wait_s = wait_s
         self.outputs = [self.table.streamed, self._open]
 

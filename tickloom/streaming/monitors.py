@@ -1,16 +1,18 @@
 """Streams that keep monitoring tables current. None has a watermark: a row counts however late it comes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import MINUTE
+from tickloom import session
+from tickloom.functions.times import MINUTE, seconds_between
 from tickloom.operators.commentary import latest_narratives
 from tickloom.operators.monitoring import sliding_counts
-from tickloom.operators.outages import COVERAGE_EDGES, MAX_SILENCE_S, coverage_edges, outages
+from tickloom.operators.outages import MAX_SILENCE_S, SPANS, overall_spans, revise_outages, tick_slots
 from tickloom.operators.ticks import type_ticks
 from tickloom.sources import schemas
 from tickloom.sources.inputs import Location, stream_source
-from tickloom.sources.tables import KeyedTable, SnapshotTable
+from tickloom.sources.tables import COMPACT_EVERY, AppendTable, KeyedTable, StateTable
 from tickloom.streaming.runner import start_aggregate, start_batches
 
 
@@ -28,9 +30,17 @@ def start_latest_narratives(
     return start_aggregate(latest, current.upsert, current, checkpoint, every, "update")
 
 
-def rate_table(spark: SparkSession, table: str) -> KeyedTable:
-    schema = "pair STRING, window_start TIMESTAMP, window_end TIMESTAMP, checks BIGINT, checks_per_minute DOUBLE"
-    return KeyedTable(spark, table, schema, ["pair", "window_start"])
+class RateTable:
+    """One row per pair and window. Each batch stores only what it adds to the counts, so the stream has no state."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "pair STRING, window_start TIMESTAMP, window_end TIMESTAMP, events BIGINT"
+        self.increments = AppendTable(spark, path, schema)
+
+    def read(self) -> DataFrame:
+        windows = self.increments.read().groupBy("pair", "window_start", "window_end")
+        minutes = seconds_between("window_start", "window_end") / MINUTE
+        return windows.agg(F.sum("events").alias("checks"), (F.sum("events") / minutes).alias("checks_per_minute"))
 
 
 def start_signal_rate(
@@ -42,14 +52,18 @@ def start_signal_rate(
     every: str | None = "30 seconds",
 ) -> StreamingQuery:
     """Keep each pair's signal checks per minute over trailing windows that start every minute."""
-    rates = rate_table(spark, table)
-    counts = sliding_counts(stream_source(spark, signals, schemas.SIGNAL_FEED), "ts", span_minutes * MINUTE, MINUTE)
-    checks = counts.selectExpr("*", "events AS checks", f"events / {span_minutes} AS checks_per_minute")
-    return start_aggregate(checks, rates.upsert, rates, checkpoint, every, "update")
+    increments = RateTable(spark, table).increments
+
+    def handle(batch: DataFrame, version: int) -> None:
+        increments.append(sliding_counts(batch, "ts", span_minutes * MINUTE, MINUTE), version)
+
+    checks = stream_source(spark, signals, schemas.SIGNAL_FEED).select("pair", "ts")
+    return start_batches(checks, handle, [increments], checkpoint, every)
 
 
-def outage_table(spark: SparkSession, table: str) -> SnapshotTable:
-    return SnapshotTable(spark, table, "pair STRING, silent_from TIMESTAMP, silent_until TIMESTAMP, seconds DOUBLE")
+def outage_table(spark: SparkSession, table: str) -> KeyedTable:
+    schema = "pair STRING, silent_from TIMESTAMP, silent_until TIMESTAMP, seconds DOUBLE"
+    return KeyedTable(spark, table, schema, ["pair", "silent_from"])
 
 
 def start_outages(
@@ -62,11 +76,15 @@ def start_outages(
 ) -> StreamingQuery:
     """Keep the list of silences of each pair and, under an empty pair, of the whole feed."""
     silences = outage_table(spark, table)
-    edges = SnapshotTable(spark, f"{checkpoint}/coverage", COVERAGE_EDGES)
+    spans = StateTable(spark, f"{checkpoint}/spans", SPANS)
 
     def handle(batch: DataFrame, version: int) -> None:
-        edges.replace(coverage_edges(batch, edges.read(version - 1), max_silence_s), version)
-        silences.replace(outages(edges.read(version), max_silence_s), version)
+        slots, seen = session.checkpoint(tick_slots(batch, max_silence_s)), spans.read(version - 1)
+        changes = revise_outages(slots, seen, silences.read(version - 1), max_silence_s)
+        spans.replace(overall_spans(slots.unionByName(seen)), version)
+        silences.upsert(changes, version, delete_when="silent_until IS NULL")
+        if version % COMPACT_EVERY == 0:
+            silences.compact()
 
     times = type_ticks(stream_source(spark, ticks, schemas.WIRE_TICKS)).select("pair", "event_time")
-    return start_batches(times, handle, [edges, silences], checkpoint, every)
+    return start_batches(times, handle, [spans, silences], checkpoint, every)

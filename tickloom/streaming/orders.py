@@ -11,9 +11,9 @@ from tickloom.operators.ledger import IS_COMPLETE_ORDER, cleared_trades
 from tickloom.settings import Terms, Thresholds
 from tickloom.sources import schemas
 from tickloom.sources.inputs import Location, stream_source
-from tickloom.sources.ledger_store import Ledger
+from tickloom.sources.ledger_store import Batch, Ledger
 from tickloom.sources.messages import MessageLog
-from tickloom.sources.tables import AppendTable, SnapshotTable
+from tickloom.sources.tables import AppendTable, StateTable
 from tickloom.streaming.runner import start_batches
 
 
@@ -29,7 +29,7 @@ def start_positions(
 ) -> StreamingQuery:
     """Trade the threshold rule on live signals and publish its orders. Revised and late signals are skipped."""
     log = MessageLog(spark, orders)
-    saved = SnapshotTable(spark, f"{checkpoint}/positions", schemas.POSITIONS)
+    saved = StateTable(spark, f"{checkpoint}/positions", schemas.POSITIONS)
 
     def handle(batch: DataFrame, version: int) -> None:
         held = saved.read(version - 1)
@@ -59,13 +59,19 @@ def start_clearing(
     terms: Terms = Terms(),
     every: str | None = "15 seconds",
 ) -> StreamingQuery:
-    """Clear orders into trades, balance entries and fills. A portfolio is seeded when it first appears."""
+    """Clear orders into trades, balance entries and fills. A portfolio is seeded when it first appears.
+
+    Batch merges may write to the same ledger between two micro-batches.
+    """
     books, set_aside = Ledger(spark, ledger).create(), set_aside_orders(spark, ledger)
 
-    def handle(batch: DataFrame, version: int) -> None:
-        incomplete = batch.where(f"NOT ({IS_COMPLETE_ORDER})")
-        session.concurrently(spark, lambda: books.seed(batch, terms), lambda: set_aside.append(incomplete, version))
-        books.record(cleared_trades(batch, terms), "orders", version)
+    def handle(requests: DataFrame, version: int) -> None:
+        batch = Batch(str(checkpoint), version)
+        session.concurrently(
+            spark,
+            lambda: books.seed(requests, terms),
+            lambda: set_aside.append(requests.where(f"NOT ({IS_COMPLETE_ORDER})"), version, batch.signature),
+        )
+        books.record(cleared_trades(requests, terms), "orders", batch)
 
-    stream = stream_source(spark, orders, schemas.ORDER_REQUESTS)
-    return start_batches(stream, handle, [books, set_aside], checkpoint, every)
+    return start_batches(stream_source(spark, orders, schemas.ORDER_REQUESTS), handle, [set_aside], checkpoint, every)

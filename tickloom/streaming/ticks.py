@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.ticks import judge_sequences, latest_quotes, normalize_ticker, type_amounts, type_ticks
+from tickloom.operators.ticks import (
+    judge_sequences,
+    latest_quotes,
+    normalize_ticker,
+    tick_activity,
+    type_amounts,
+    type_ticks,
+)
 from tickloom.sources import schemas
 from tickloom.sources.inputs import Location, stream_source
 from tickloom.sources.messages import MessageLog
-from tickloom.sources.tables import AppendTable, SnapshotTable
+from tickloom.sources.tables import AppendTable, StateTable
 from tickloom.streaming.runner import paced, start_batches
 
 _QUOTES = (
@@ -19,9 +26,9 @@ _QUOTES = (
 )
 
 
-def published_counts(spark: SparkSession, output: str) -> SnapshotTable:
+def published_counts(spark: SparkSession, output: str) -> StateTable:
     """How many messages ingestion has published for each pair."""
-    return SnapshotTable(spark, f"{output}/counts", "pair STRING, published BIGINT")
+    return StateTable(spark, f"{output}/counts", "pair STRING, published BIGINT")
 
 
 def start_ingest(
@@ -50,6 +57,11 @@ def read_hot_ticks(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schemas.HOT_TICKS).parquet(str(table))
 
 
+def hot_tick_activity(spark: SparkSession, table: str, recent_s: int = 60) -> DataFrame:
+    """Show each pair's latest price and activity from whole commits of a hot table that another job is writing."""
+    return tick_activity(read_hot_ticks(spark, table), recent_s)
+
+
 def start_hot_ticks(
     spark: SparkSession, ticks: Location, table: str, checkpoint: str, every: str | None = "10 seconds"
 ) -> StreamingQuery:
@@ -64,7 +76,7 @@ def start_dedup(
 ) -> StreamingQuery:
     """Append the ticks that are neither redelivered nor overtaken, unchanged."""
     accepted = AppendTable(spark, table, schemas.WIRE_TICKS)
-    marks = SnapshotTable(spark, f"{checkpoint}/marks", "pair STRING, high_water BIGINT")
+    marks = StateTable(spark, f"{checkpoint}/marks", "pair STRING, high_water BIGINT")
 
     def handle(batch: DataFrame, version: int) -> None:
         before = marks.read(version - 1)
@@ -75,8 +87,8 @@ def start_dedup(
     return start_batches(stream_source(spark, ticks, schemas.WIRE_TICKS), handle, [accepted, marks], checkpoint, every)
 
 
-def quote_table(spark: SparkSession, table: str) -> SnapshotTable:
-    return SnapshotTable(spark, table, _QUOTES)
+def quote_table(spark: SparkSession, table: str) -> StateTable:
+    return StateTable(spark, table, _QUOTES)
 
 
 def start_quotes(
