@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_table, run_sql
+from tests.feeds import deliver
 from tests.rows import at, candle_rows, fetch, records, write
 from tickloom.functions.parsing import parse_time
 from tickloom.jobs import backfill, ticks
 from tickloom.jobs.backtest import backtest
-from tickloom.jobs.commentary import Commentary, comment_on_market
+from tickloom.jobs.commentary import Commentary, comment_on_market, latest_comments
 from tickloom.jobs.consensus import trade_on_consensus
 from tickloom.jobs.index import build_index, refresh_index
 from tickloom.jobs.warehouse import rebuild_warehouse
@@ -69,6 +70,16 @@ def test_a_refreshed_index_equals_a_rebuilt_one(spark, tmp_path):
     assert refresh_index(spark, history, index).isEmpty()
 
 
+def test_a_pattern_that_only_changes_shape_is_stored_but_not_reported(spark, tmp_path):
+    history, index = f"{tmp_path}/c", f"{tmp_path}/index"
+    write(tmp_path / "c/0.parquet", schemas.STORED_CANDLES, candle_rows(range(100, 220)))
+    build_index(spark, history, index)
+    before = fetch(PatternTable(spark, index).read(), "vector")
+    write(tmp_path / "c/1.parquet", schemas.STORED_CANDLES, [candle_rows([500], minutes=[9])[0] | {"arrival": -1}])
+    assert refresh_index(spark, history, index).isEmpty()
+    assert fetch(PatternTable(spark, index).read(), "vector") != before
+
+
 def test_replays_take_a_day_and_pairs_and_repeat_nothing(spark, messy_dir, tmp_path):
     archive, chosen = f"{tmp_path}/archive", {"date": "2024-03-13", "pairs": ["QGQHK-USD"]}
     ticks.load_archive(spark, table_path(messy_dir, "archived_ticks"), archive)
@@ -93,6 +104,39 @@ def test_consensus_resumes_from_its_positions_without_repeating_orders(spark, me
     assert fetch(logged.where("status IS NULL"), "order_id") == fetch(orders.select("order_id").distinct())
 
 
+def test_a_resumed_consensus_reads_no_earlier_day(spark, messy_dir, tmp_path):
+    archive, output = f"{tmp_path}/archive", f"{tmp_path}/out"
+    ticks.load_archive(spark, table_path(messy_dir, "archived_ticks"), archive)
+    feeds = [table_path(messy_dir, name) for name in ("signal_feed", "narratives", "gate_status")]
+    trade_on_consensus(spark, archive, *feeds, output, until=at(86_400))
+    for file in Path(archive).glob("dt=2024-03-12/*/*.parquet"):
+        file.write_text("deliberately corrupt content, made up for this test")
+    trade_on_consensus(spark, archive, *feeds, output)
+    decided = AppendTable(spark, f"{output}/decisions", schemas.DECISIONS).read()
+    assert_same_table(decided, run_sql(messy_dir, decisions_sql.ENTRY_GATES))
+
+
+def test_commentary_resumes_from_new_ticks_alone(spark, messy_dir, tmp_path, crash_at, caplog):
+    history, index, output = table_path(messy_dir, "candles"), f"{tmp_path}/index", f"{tmp_path}/out"
+    build_index(spark, history, index)
+    ordered = run_sql(messy_dir, "FROM wire_ticks WHERE time LIKE '2024-03-1_T%Z' ORDER BY time, arrival").to_pylist()
+    renumbered = [tick | {"arrival": i} for i, tick in enumerate(ordered)]
+    log = write(tmp_path / "wire_ticks.parquet", schemas.WIRE_TICKS, renumbered)
+    expected = fetch(comment_on_market(spark, log, history, index, f"{tmp_path}/at_once"), "pair", "ts", "change_pct")
+
+    for piece in deliver(str(tmp_path), "wire_ticks", tmp_path / "log", pieces=2):
+        only_new = f"{tmp_path}/log/{piece - 1}.parquet"
+        if piece == 2:
+            with crash_at("/narratives/"):
+                comment_on_market(spark, only_new, history, index, output)
+        comments = comment_on_market(spark, only_new, history, index, output)
+    assert fetch(comments, "pair", "ts", "change_pct") == expected
+    published = fetch(Commentary(spark, output).narratives.read(), "pair", "ts", "narrative")
+    assert published == fetch(comments.where("answer IS NOT NULL"), "pair", "ts", "answer")
+    assert fetch(latest_comments(spark, output)) == fetch(latest_comments(spark, f"{tmp_path}/at_once"))
+    assert latest_comments(spark, output, "NEW-USD").isEmpty() and "no comment on NEW-USD yet" in caplog.text
+
+
 def test_commentary_stores_answers_counts_failures_and_asks_only_once(spark, messy_dir, tmp_path, caplog):
     # A model made up for the test: it parrots its prompt, but fails on falling markets and is blank on flat ones.
     def parrot(prompt: str, *, temperature: float, max_tokens: int) -> str:

@@ -1,111 +1,137 @@
-"""The whole live system: its decisions against SQL over the whole log, and its books against each other."""
+"""The whole live system against SQL and a plain loop over the whole log, however that log is cut into batches."""
 
-from datetime import date
+from itertools import groupby
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, close, run_sql
 from tests.feeds import deliver
-from tests.rows import at, fetch, frame, records
+from tests.messy_market import LIVE_S
+from tests.rows import at, fetch, frame, records, write
 from tickloom.jobs.index import build_index
-from tickloom.operators.engines import begin_trading_day, engine_intents, watch_daily_loss
-from tickloom.operators.ledger import latest_buys
-from tickloom.operators.portfolios import asset_balances, open_positions
+from tickloom.jobs.ledger import kill_switch
+from tickloom.operators.engines import engine_controls, engine_intents
 from tickloom.plans import decisions, decisions_sql
 from tickloom.sources import schemas
-from tickloom.sources.inputs import table_path
+from tickloom.sources.inputs import read_table, table_path
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming.live import TradingDesk, start_live_trading
 from tickloom.streaming.runner import finish
 
-
-def orders_of_one_cycle(states: list[dict], watchlists: list[tuple], decided: list[dict]) -> list[tuple]:
-    orders = []
-    for state in states:
-        held = {position["pair"]: position["quantity"] for position in state["positions"] or ()}
-        for decision in decided:
-            portfolio, pair, time = state["portfolio_id"], decision["pair"], decision["ts"]
-            tripped = state["circuit_broken"] and time.date() <= (state["trading_day"] or date.max)
-            may_buy = state["trading_enabled"] is not False and not tripped and state["cash_balance"] >= 50
-            if (portfolio, pair) not in watchlists:
-                continue
-            if pair in held and decision["wants_exit"]:
-                orders.append((portfolio, pair, time, "SELL", held.pop(pair)))
-            elif pair not in held and decision["wants_entry"] and may_buy:
-                held[pair] = 50 / decision["price"]
-                orders.append((portfolio, pair, time, "BUY", held[pair]))
-    return sorted(orders)
+HALTED = at(LIVE_S[1] - 1200), at(LIVE_S[1] - 600)
 
 
-def test_the_loop_survives_a_crash_and_trades_from_reconciled_states(spark, messy_dir, tmp_path, crash_at):
-    history, index, output = table_path(messy_dir, "candles"), f"{tmp_path}/index", f"{tmp_path}/out"
-    inputs = [table_path(messy_dir, name) for name in ("gate_status", "saved_states", "trade_journal")]
+def run_in_pieces(spark, data_dir: str, folder: Path, pieces: int, crash_at) -> TradingDesk:
+    """All engines are switched off for ten minutes near the end, and the second batch dies at first."""
+    history, index, output = table_path(data_dir, "candles"), f"{folder}/index", f"{folder}/out"
+    inputs = [table_path(data_dir, name) for name in ("gate_status", "saved_states", "trade_journal", "watchlists")]
     build_index(spark, history, index)
+    TradingDesk(spark, output).open(*inputs[1:])
 
     def catch_up() -> None:
-        log, checkpoint = f"{tmp_path}/log", f"{tmp_path}/checkpoint"
-        finish(start_live_trading(spark, log, history, index, *inputs, output, checkpoint, every=None))
+        finish(start_live_trading(spark, f"{folder}/log", history, index, *inputs, output, f"{folder}/at", every=None))
 
-    for piece in deliver(messy_dir, "wire_ticks", tmp_path / "log"):
+    for piece in deliver(data_dir, "wire_ticks", folder / "log", pieces):
+        if piece == min(pieces, 2):
+            for moment, release in zip(HALTED, (False, True)):
+                kill_switch(spark, f"{output}/states", release, as_of=moment)
         if piece == 2:
             with crash_at("/ledger/trades/"):
                 catch_up()
         catch_up()
-
-    desk, decided = TradingDesk(spark, output), AppendTable(spark, f"{output}/decisions", schemas.DECISIONS)
-    assert_same_table(decided.read(), run_sql(messy_dir, decisions_sql.LIVE_DECISIONS))
-
-    watchlists = fetch(asset_balances(desk.balances.read(0)), "portfolio_id", "pair")
-    for version in (1, 2, 3):
-        cycle = records(decided.read_batch(version).orderBy("ts"))
-        sent = desk.trade_log.read_batch(version).where("status IS NULL")
-        expected = orders_of_one_cycle(records(desk.states.read(version - 1)), watchlists, cycle)
-        assert fetch(sent, "portfolio_id", "pair", "ts", "side", "quantity") == expected
-
-    sent = desk.trade_log.read().where("status IS NULL")
-    assert set(fetch(sent, "side")) == {("BUY",), ("SELL",)}
-    assert fetch(desk.ledger.trades().where("origin = 'orders'"), "trade_id") == fetch(sent, "order_id")
-    assert desk.orders.read().count() == sent.count()
-    balances = desk.ledger.balances()
-    states = desk.states.read().join(balances, "portfolio_id", "left_semi")
-    cash = fetch(balances.where("currency = 'USD'"), "portfolio_id", "amount")
-    assert close(fetch(states, "portfolio_id", "cash_balance"), cash)
-    buys = latest_buys(desk.ledger.trades())
-    held = asset_balances(balances).where("amount > 0").join(buys, ["portfolio_id", "pair"], "left")
-    assert close(fetch(open_positions(states)), fetch(held, "portfolio_id", "pair", "amount", "coalesce(price, 0)"))
+    return TradingDesk(spark, output)
+
+
+def plain_log(state: dict, watched: set[str], booked: dict[str, float], decided: list[dict]) -> list[tuple]:
+    """One engine's log, minute by minute. ``booked`` is what the journal leaves it of each currency."""
+    held, log = {position["pair"]: position["quantity"] for position in state["positions"]}, []
+    for time, minute in groupby(decided, lambda decision: decision["ts"]):
+        if (time.hour, time.minute) == (0, 0):
+            held = {f"{name}-USD": amount for name, amount in booked.items() if amount >= 1e-6}
+        enabled = time >= HALTED[1] or (time < HALTED[0] and state["trading_enabled"] is not False)
+        tripped = state["circuit_broken"] and state["saved_at"] and time.date() <= state["saved_at"].date()
+        for decision in minute:
+            pair, reason = decision["pair"], decision["block_reason"]
+            reason = "kill_switch" if not enabled or reason == "kill_switch" else "drawdown" if tripped else reason
+            currency = pair.replace("-USD", "")
+            if pair in held and decision["wants_exit"]:
+                booked[currency] -= held[pair]
+                log.append((state["portfolio_id"], pair, time, "SELL", held.pop(pair), None))
+            elif pair in watched - held.keys() and (decision["wants_entry"] or decision["refused"]):
+                log.append((state["portfolio_id"], pair, time, "BUY", 50 / decision["price"], reason))
+                if not reason:
+                    held[pair] = 50 / decision["price"]
+                    booked[currency] = booked.get(currency, 0) + held[pair]
+    return log
+
+
+def test_one_batch_and_several_give_the_same_orders_log_and_balances(spark, messy_dir, tmp_path, crash_at):
+    whole, cut = (run_in_pieces(spark, messy_dir, tmp_path / str(pieces), pieces, crash_at) for pieces in (1, 3))
+
+    def outcome(desk: TradingDesk) -> list:
+        states = desk.states.read().selectExpr("* EXCEPT (positions)", "positions.pair", "positions.quantity")
+        orders = desk.orders.read().selectExpr("get_json_object(value, '$.order_id')")
+        return [fetch(table) for table in (orders, desk.trade_log.read(), desk.ledger.balances(), states)]
+
+    assert close(outcome(cut), outcome(whole))
+    decided = AppendTable(spark, f"{tmp_path}/3/out/decisions", schemas.DECISIONS).read()
+    assert_same_table(decided, run_sql(messy_dir, decisions_sql.LIVE_DECISIONS))
+
+    watchlists, minutes = fetch(read_table(spark, messy_dir, "watchlists")), records(decided.orderBy("ts"))
+    journal = fetch(cut.ledger.entries(through=1).groupBy("portfolio_id", "currency").sum("amount"))
+    expected = []
+    for state in records(cut.first_states.read()):
+        watched = {pair for owner, pair in watchlists if owner == state["portfolio_id"]}
+        booked = {currency: amount for owner, currency, amount in journal if owner == state["portfolio_id"]}
+        expected += plain_log(state, watched, booked, minutes)
+    logged = fetch(cut.trade_log.read(), "portfolio_id", "pair", "ts", "side", "quantity", "reason")
+    assert close(logged, sorted(expected))
+    assert {("BUY", None), ("SELL", None), ("BUY", "kill_switch")} <= {(entry[3], entry[5]) for entry in logged}
+
+    sent = fetch(cut.trade_log.read().where("status IS NULL"), "order_id")
+    assert fetch(cut.ledger.trades().where("origin = 'orders'"), "trade_id") == sent
+    cash = fetch(cut.ledger.balances().where("currency = 'USD'"), "portfolio_id", "amount")
+    assert close(fetch(cut.states.read(), "portfolio_id", "cash_balance"), cash)
 
 
 def test_the_summary_of_the_sample_lists_every_engine(spark, sample_dir):
-    summary = decisions.live_trading_loop(spark, sample_dir)
-    engines = "SELECT portfolio_id FROM saved_states UNION SELECT portfolio_id FROM trade_journal"
-    assert_same_table(summary, run_sql(sample_dir, engines))
+    summary = decisions.live_trading_loop(spark, sample_dir).checkpoint()
+    tables = ("saved_states", "trade_journal", "watchlists")
+    assert_same_table(summary, run_sql(sample_dir, " UNION ".join(f"SELECT portfolio_id FROM {t}" for t in tables)))
     assert min(fetch(summary, "sum(buys)", "sum(sells)", "sum(blocked)")[0]) > 0
     assert summary.where("status = 2 AND buys > 0").isEmpty()
 
 
-def test_each_engine_applies_its_own_safeguards(spark):
-    switches = [(1000.0, True, False), (1000.0, False, True), (1000.0, True, True), (49.0, True, False)]
-    saved = [(i, at(0), cash, [], enabled, broken) for i, (cash, enabled, broken) in enumerate(switches)]
-    watchlists = frame(spark, "portfolio_id BIGINT, pair STRING", [(i, "A") for i in range(4)] + [(2, "B")])
-    entry = (10.0, 0.5, "Bullish", None, True, False, False)
-    moments = [("A", at(60)), ("A", at(120)), ("B", at(86_400))]
-    decided = frame(spark, schemas.DECISIONS, [moment + entry for moment in moments])
-    intents = engine_intents(decided, watchlists, begin_trading_day(frame(spark, schemas.SAVED_STATES, saved)))
-    assert fetch(intents, "portfolio_id", "pair", "block_reason", "wants_entry") == [
-        (0, "A", None, True),
-        (1, "A", "kill_switch", False),
-        (2, "A", "drawdown", False),
-        (2, "B", None, True),
-        (3, "A", "no_cash", False),
+@pytest.mark.parametrize(("pairs", "breached"), [(19, False), (20, True)])
+def test_a_portfolio_without_history_trades_and_is_told_when_it_overspends(spark, tmp_path, pairs, breached):
+    names = [f"P{i}-USD" for i in range(pairs)]
+    desk = TradingDesk(spark, f"{tmp_path}/desk")
+    desk.open(
+        write(tmp_path / "states.parquet", schemas.SAVED_STATES, []),
+        write(tmp_path / "journal.parquet", schemas.TRADES, []),
+        write(tmp_path / "watchlists.parquet", schemas.WATCHLISTS, [(7, name) for name in names]),
+    )
+    decided = [(name, at(60), 10.0, 0.5, "Bullish", None, True, False, False) for name in names]
+    desk.trade(frame(spark, schemas.DECISIONS, decided), F.lit(at(60)), 1)
+    assert fetch(desk.summary(), "portfolio_id", "buys", "limit_breached") == [(7, pairs, breached)]
+
+
+def test_each_engine_adds_its_own_safeguards_to_those_of_the_market(spark):
+    flags = [(True, False), (False, True), (True, True), (True, False)]
+    saved = frame(spark, schemas.SAVED_STATES, [(i, at(0), 1.0, [("B", 1.0, 1.0)], *f) for i, f in enumerate(flags)])
+    switches = frame(spark, schemas.SWITCHES, [(1, at(120), 1, True), (2, at(86_400), 0, False)])
+    watchlists = frame(spark, schemas.WATCHLISTS, [(0, "A"), (0, "A"), (1, "A"), (2, "A"), (3, None)])
+    wish = (10.0, 0.5, "Bullish", None, True, False, False)
+    refusal = (10.0, 0.5, "Bullish", "stale", False, False, True)
+    moments = [("A", at(60), *wish), ("A", at(120), *refusal), ("A", at(86_400), *wish), ("B", at(60), *wish)]
+    decided = frame(spark, schemas.DECISIONS, moments)
+    intents = engine_intents(decided, watchlists, saved, engine_controls(saved, switches))
+    reasons = fetch(intents.where("wants_entry OR refused"), "portfolio_id", "ts", "block_reason")
+    assert [[reason for engine, _, reason in reasons if engine == i] for i in range(4)] == [
+        [None, "stale", "kill_switch"],
+        ["kill_switch", "drawdown", None],
+        ["drawdown", "drawdown", None],
+        [],
     ]
-
-
-@pytest.mark.parametrize(
-    ("was_broken", "cash", "second", "is_broken"),
-    [(False, 980.0, 60, False), (False, 979.0, 60, True), (True, 1000.0, 60, True), (True, 990.0, 86_400, False)],
-)
-def test_the_live_breaker_trips_on_a_loss_and_resets_with_the_day(spark, was_broken, cash, second, is_broken):
-    before, after = (frame(spark, schemas.SAVED_STATES, [(1, at(0), c, [], True, was_broken)]) for c in (1000.0, cash))
-    watched = watch_daily_loss(after, begin_trading_day(before), F.lit(at(second)))
-    assert fetch(watched, "circuit_broken", "trading_day") == [(is_broken, at(second).date())]

@@ -37,7 +37,8 @@ def test_the_first_gate_that_applies_gives_the_reason(spark):
         | case
         for i, (case, _) in enumerate(cases)
     ]
-    decided = consensus_intents(entry_gates(frame(spark, CONTEXT, rows), frame(spark, schemas.GATE_STATUS, rows)))
+    context = frame(spark, CONTEXT, rows)
+    decided = consensus_intents(entry_gates(context, context.select("ts"), frame(spark, schemas.GATE_STATUS, rows)))
     expected = [(at(minutes=i), reason, reason is None) for i, (_, reason) in enumerate(cases)]
     assert fetch(decided, "ts", "block_reason", "wants_entry") == expected
 

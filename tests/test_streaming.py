@@ -7,13 +7,17 @@ from tests.compare import assert_same_table, run_sql
 from tests.feeds import deliver
 from tests.rows import at, fetch, wire_time, write
 from tickloom.functions.parsing import parse_time
+from tickloom.jobs.commentary import comment_on_market
+from tickloom.jobs.consensus import trade_on_consensus
 from tickloom.jobs.index import build_index
+from tickloom.jobs.ledger import merge_orders
 from tickloom.jobs.ticks import replay_archive
 from tickloom.operators.matching import published_matches
 from tickloom.plans import candles_sql, decisions_sql, ledger_sql, matches_sql, monitoring_sql, ticks_sql
-from tickloom.sources import schemas
+from tickloom.sources import schemas, tables
 from tickloom.sources.archive import TickArchive
 from tickloom.sources.candle_store import CandleTable
+from tickloom.sources.folders import Folder
 from tickloom.sources.inputs import Source, table_path
 from tickloom.sources.ledger_store import Ledger
 from tickloom.sources.messages import MessageLog, decode_messages
@@ -87,10 +91,14 @@ def test_matches(spark, bumpy_run, check, out, messy_dir, tmp_path):
         matches.start_matches(spark, f"{tmp_path}/log", history, index, out, f"{tmp_path}/checkpoint")
     build_index(spark, history, index)
     bumpy_run(matches.start_matches, "wire_ticks", "/buffer/", history, index)
-    tables = matches.MatchTables(spark, out)
-    check(published_matches(tables.match_sets.read()), matches_sql.STREAM_MATCHES)
-    check(tables.alerts.read(), f"SELECT * EXCLUDE (alert_number) FROM ({matches_sql.PATTERN_ALERTS})")
-    assert fetch(tables.latest.read(), "pair", "ts") == fetch(tables.match_sets.read().groupBy("pair").agg(F.max("ts")))
+    stored = matches.MatchTables(spark, out)
+    check(published_matches(stored.match_sets.read()), matches_sql.STREAM_MATCHES)
+    check(stored.alerts.read(), f"SELECT * EXCLUDE (alert_number) FROM ({matches_sql.PATTERN_ALERTS})")
+    assert fetch(stored.latest.read(), "pair", "ts") == fetch(stored.match_sets.read().groupBy("pair").agg(F.max("ts")))
+    signals = f"SELECT * EXCLUDE (feed, narrative) FROM ({matches_sql.PUBLISH_TRADER_FEEDS}) WHERE feed = 'signal'"
+    check(stored.signal_feed.read(), signals)
+    by_time = fetch(stored.signal_feed.read(), "pair", "ts", "arrival")
+    assert by_time == sorted(by_time, key=lambda row: row[::2]) and len({row[2] for row in by_time}) == len(by_time)
 
 
 def test_positions(spark, bumpy_run, check, out):
@@ -121,7 +129,7 @@ def test_signal_rate_when_a_written_batch_is_replayed(spark, check, out, messy_d
         # As if the stream had died after writing the batch but before recording that.
         for record in (tmp_path / "checkpoint/progress/commits").glob(f"*{piece - 1}*"):
             record.unlink()
-    check(monitors.rate_table(spark, out).read(), monitoring_sql.STREAM_SIGNAL_RATE)
+    check(monitors.RateTable(spark, out).read(), monitoring_sql.STREAM_SIGNAL_RATE)
 
 
 def test_outages(spark, bumpy_run, check, out):
@@ -144,6 +152,53 @@ def test_published_orders_can_be_cleared(spark, check, messy_dir, out, tmp_path)
     check(Ledger(spark, out).trades().withColumnRenamed("event_time", "ts"), decisions_sql.STREAM_POSITIONS)
 
 
+def test_matcher_and_commentator_feed_the_traders_whose_orders_are_cleared(spark, messy_dir, out):
+    log, history, index = table_path(messy_dir, "wire_ticks"), table_path(messy_dir, "candles"), f"{out}/index"
+    signals, narratives = f"{out}/matches/signal_feed", f"{out}/comments/narratives"
+    build_index(spark, history, index)
+    tiers = candles.start_tiers(spark, log, f"{out}/archive", f"{out}/candles", f"{out}/1", every=None)
+    finish(*tiers, matches.start_matches(spark, log, history, index, f"{out}/matches", f"{out}/2", every=None))
+    comment_on_market(spark, log, history, index, f"{out}/comments")
+
+    gates = table_path(messy_dir, "gate_status")
+    sent = trade_on_consensus(spark, f"{out}/archive", signals, narratives, gates, f"{out}/trader")
+    published = Source(f"{out}/trader/orders", "messages")
+    finish(
+        orders.start_clearing(spark, published, f"{out}/books", f"{out}/3", every=None),
+        orders.start_positions(spark, signals, f"{out}/orders", f"{out}/4", every=None),
+        monitors.start_latest_narratives(spark, narratives, f"{out}/latest", f"{out}/5", every=None),
+    )
+    assert fetch(Ledger(spark, f"{out}/books").trades(), "trade_id", "side") == fetch(sent, "order_id", "side")
+    assert set(fetch(sent, "side")) == {("BUY",), ("SELL",)}
+    assert MessageLog(spark, f"{out}/orders").read().count() > 0
+    assert ("Bullish",) in fetch(monitors.narrative_table(spark, f"{out}/latest").read(), "sentiment")
+
+
+def test_a_merge_between_two_batches_of_the_clearing_stream_loses_no_order(spark, out, tmp_path):
+    def order(folder: str, name: str, order_id: str, quantity: float) -> str:
+        row = (1, 1, order_id, "A-USD", "BUY", 10.0, quantity)
+        return write(tmp_path / f"{folder}/{name}.parquet", schemas.ORDER_REQUESTS, [row])
+
+    order("log", "1", "first", 1.0)
+    stream = orders.start_clearing(spark, f"{tmp_path}/log", out, f"{tmp_path}/state", every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        merge_orders(spark, order("batch", "1", "merged", 1.0), out)
+        order("log", "2", "second", 1.0)
+        while Ledger(spark, out).last_version() < 3:
+            stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    # Replaying the second batch must not undo a correction made since.
+    merge_orders(spark, order("batch", "2", "second", 5.0), out)
+    for record in (tmp_path / "state/progress/commits").glob("*1*"):
+        record.unlink()
+    finish(orders.start_clearing(spark, f"{tmp_path}/log", out, f"{tmp_path}/state", every=None))
+    assert fetch(Ledger(spark, out).trades(), "trade_id", "quantity") == [("first", 1), ("merged", 1), ("second", 5)]
+
+
 def land(tmp_path, number: int, seconds: list[float]) -> str:
     rows = [(100 * number + i, "A", "1", "1", "1", "1", wire_time(second)) for i, second in enumerate(seconds)]
     write(tmp_path / f"log/{number}.parquet", schemas.WIRE_TICKS, rows)
@@ -187,6 +242,41 @@ def test_a_new_checkpoint_over_old_output_is_refused(spark, out, tmp_path):
         ticks.start_dedup(spark, log, out, f"{tmp_path}/second", every=None)
 
 
+@pytest.mark.parametrize("start", [ticks.start_quotes, monitors.start_outages, monitors.start_signal_rate])
+def test_an_old_stream_lists_nothing_and_keeps_little_state(spark, out, tmp_path, monkeypatch, start):
+    monkeypatch.setattr(tables, "KEPT_SNAPSHOTS", 2)
+    monkeypatch.setattr(monitors, "COMPACT_EVERY", 3)
+    listed, names = [], Folder.names
+
+    def recording(folder: Folder, prefix: str) -> list[str]:
+        listed.append(names(folder, prefix))
+        return listed[-1]
+
+    monkeypatch.setattr(Folder, "names", recording)
+    for number in range(7):
+        event = {"arrival": number, "pair": "A", "time": wire_time(100 * number), "ts": at(100 * number)}
+        write(tmp_path / f"log/{number}.parquet", "arrival BIGINT, pair STRING, time STRING, ts TIMESTAMP", [event])
+    log = Source(f"{tmp_path}/log", options={"maxFilesPerTrigger": "1"})
+    stream = start(spark, log, out, f"{tmp_path}/state", every=None)
+    finish(stream)
+    assert stream.lastProgress.batchId == 6 and not stream.lastProgress.stateOperators
+    assert max(map(len, listed)) <= 1 and len(list(tmp_path.glob("state/*/snapshot=*"))) <= 2
+
+
+def test_the_hot_table_can_be_queried_while_it_grows(spark, out, tmp_path):
+    log = land(tmp_path, 0, [0, 30.001])
+    stream = ticks.start_hot_ticks(spark, log, out, f"{tmp_path}/state", every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        earlier = ticks.hot_tick_activity(spark, out)
+        land(tmp_path, 1, [30, 90])
+        while (reading := fetch(ticks.hot_tick_activity(spark, out))) == fetch(earlier):
+            assert stream.isActive
+    finally:
+        stream.stop()
+    assert (fetch(earlier), reading) == ([("A", 2, at(30.001), 1, 2)], [("A", 4, at(90), 1, 2)])
+
+
 def test_a_running_stream_picks_up_new_files(spark, out, tmp_path):
     query = ticks.start_quotes(spark, land(tmp_path, 0, [0]), out, f"{tmp_path}/state", every="100 milliseconds")
     try:

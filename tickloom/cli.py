@@ -59,6 +59,8 @@ COMMANDS: dict[str, Callable] = {
     "build-index": index.build_index,
     "refresh-index": index.refresh_index,
     "comment": commentary.comment_on_market,
+    "latest-comments": commentary.latest_comments,
+    "hot-activity": tick_streams.hot_tick_activity,
     "consensus": consensus.trade_on_consensus,
     "signals": backtest.compute_signals,
     "backtest": backtest.backtest,

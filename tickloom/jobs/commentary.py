@@ -3,25 +3,28 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.times import MINUTE, fixed_time, floor_time
 from tickloom.operators.commentary import (
     COMMENT_EVERY_MINUTES,
     Model,
     ask_model,
     build_prompts,
+    comment_reports,
     standing_comments,
     trend_follower,
 )
-from tickloom.operators.live import match_live_log
-from tickloom.operators.ordered import last_by
-from tickloom.operators.ticks import type_ticks, valid_wire_ticks
-from tickloom.operators.trends import PriceClock, price_trend
+from tickloom.operators.ordered import last_by, with_arrival
+from tickloom.operators.ticks import valid_wire_ticks
+from tickloom.operators.trends import TREND_MINUTES, PriceClock, price_trend
 from tickloom.session import checkpoint, concurrently
 from tickloom.settings import Matching, Shape
 from tickloom.sources import schemas
-from tickloom.sources.candle_store import PatternTable, read_candle_files
 from tickloom.sources.inputs import Location, read_source
-from tickloom.sources.tables import AppendTable, SnapshotTable
+from tickloom.sources.tables import AppendTable, StateTable
+from tickloom.streaming.candles import LiveCandles
+from tickloom.streaming.matches import LiveMatcher
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +36,15 @@ _ANSWERS = (
 
 
 class Commentary:
-    """``answers`` records every call with its trend and top match; ``latest`` is each pair's newest good answer."""
+    """``answers`` records every call with its trend and top match, and ``latest`` is each pair's newest good answer.
+
+    ``narratives`` is the log of good answers that the trading jobs read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.answers = AppendTable(spark, f"{path}/answers", _ANSWERS)
-        self.latest = SnapshotTable(spark, f"{path}/latest", _ANSWERS)
+        self.narratives = AppendTable(spark, f"{path}/narratives", schemas.NARRATIVES)
+        self.latest = StateTable(spark, f"{path}/latest", _ANSWERS)
 
     def ask(self, prompts: DataFrame, model: Model, version: int) -> DataFrame:
         """Store the model's answers and return the good ones. A version that is stored is not asked again."""
@@ -45,9 +52,20 @@ class Commentary:
         answers = self.answers.read_batch(version)
         calls, failures = answers.selectExpr("count(*)", "count_if(answer IS NULL)").first()
         log.info("%d of %d model calls failed or were blank", failures, calls)
-        candidates = self.latest.read().unionByName(self.answers.read(after=self.latest.last_version()))
-        self.latest.replace(last_by(candidates.where("answer IS NOT NULL"), ["pair"], "ts"), version)
-        return answers.where("answer IS NOT NULL")
+        good = answers.where("answer IS NOT NULL")
+        self.narratives.append(with_arrival(good.selectExpr("pair", "ts", "answer AS narrative"), version), version)
+        self.latest.replace(last_by(self.latest.read(version - 1).unionByName(good), ["pair"], "ts"), version)
+        return good
+
+
+def latest_comments(spark: SparkSession, commentary: str, pair: str | None = None) -> DataFrame:
+    """Show the latest stored comment on each pair, or on one, with the trend and top match that it was based on."""
+    latest = Commentary(spark, commentary).latest.require("commentary")
+    if pair is not None:
+        latest = latest.where(F.col("pair") == pair)
+        if latest.isEmpty():
+            log.warning("there is no comment on %s yet", pair)
+    return comment_reports(latest)
 
 
 def comment_on_market(
@@ -61,17 +79,46 @@ def comment_on_market(
     matching: Matching = Matching(),
     shape: Shape = Shape(),
 ) -> DataFrame:
-    """Ask the model about each pair and interval that it has not been asked about; return the comments in force."""
-    commentary = Commentary(spark, output)
+    """Ask the model about each pair at every interval since the last run; return the comments in force.
+
+    A run reads only the ticks that have arrived since, and one that stopped midway is finished first.
+    The trading jobs can read ``output/narratives`` as their comments.
+    """
+    commentary, state = Commentary(spark, output), f"{output}/state"
     wire = read_source(spark, ticks, schemas.WIRE_TICKS)
-    history, patterns = read_candle_files(spark, candles), PatternTable(spark, index).require()
+    live_candles = LiveCandles(spark, f"{state}/candles", state)
+    matcher = LiveMatcher(spark, candles, index, f"{state}/matches", state, matching, shape)
+    progress = StateTable(spark, f"{state}/progress", "arrival BIGINT")
+    prices = StateTable(spark, f"{state}/prices", schemas.PRICES)
 
-    def new_trends() -> DataFrame:
-        trends = price_trend(PriceClock(valid_wire_ticks(wire)), every_minutes)
-        return checkpoint(trends.join(commentary.answers.read(), ["pair", "ts"], "left_anti"))
+    def comment(version: int) -> None:
+        fresh = _unread(wire, progress, version)
+        trends, found = concurrently(
+            spark,
+            lambda: _new_trends(valid_wire_ticks(fresh), prices, version, every_minutes),
+            lambda: matcher.advance(live_candles.advance(fresh, version), version),
+        )
+        commentary.ask(build_prompts(trends, matcher.latest.read(version - 1).unionByName(found)), model, version)
 
-    trends, match_sets = concurrently(
-        spark, new_trends, lambda: match_live_log(type_ticks(wire), history, patterns, matching, shape)
-    )
-    commentary.ask(build_prompts(trends, match_sets), model, commentary.answers.next_version())
+    for version in range(commentary.latest.next_version(), progress.next_version() + 1):
+        comment(version)
     return standing_comments(commentary.answers.read())
+
+
+def _unread(wire: DataFrame, progress: StateTable, version: int) -> DataFrame:
+    """This version's share of the log. Its end is stored first, so a second attempt gets the same rows."""
+    earlier = progress.read(version - 1)
+    after = earlier.agg(F.max("arrival")).first()[0]
+    fresh = wire if after is None else wire.where(F.col("arrival") > after)
+    progress.replace(fresh.select("arrival").unionByName(earlier).selectExpr("max(arrival) AS arrival"), version)
+    return fresh.where(F.col("arrival") <= F.lit(progress.read(version).first()[0]))
+
+
+def _new_trends(ticks: DataFrame, prices: StateTable, version: int, every_minutes: int) -> DataFrame:
+    """The trends at the moments that these ticks move the clock past."""
+    earlier = prices.read(version - 1)
+    reached = fixed_time(earlier.select(floor_time("max(event_time)", MINUTE).alias("minute")), "minute")
+    look_back = reached - F.expr(f"INTERVAL {TREND_MINUTES} MINUTES")
+    clock = PriceClock(earlier.unionByName(ticks.select(earlier.columns)), look_back)
+    prices.replace(clock.recent_ticks(), version)
+    return checkpoint(price_trend(clock, every_minutes).where(F.coalesce(F.col("ts") > reached, F.lit(True))))

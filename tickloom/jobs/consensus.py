@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import DAY, fixed_time, floor_time
 from tickloom.operators import positions
-from tickloom.operators.decisions import consensus_intents, entry_gates, signal_context
+from tickloom.operators.decisions import SCORES, consensus_intents, entry_gates, signal_context
+from tickloom.operators.ordered import last_by
 from tickloom.operators.trends import PriceClock
 from tickloom.session import checkpoint, concurrently
 from tickloom.settings import GateLimits, Terms, Thresholds
@@ -16,13 +18,16 @@ from tickloom.sources.inputs import Location, read_source
 from tickloom.sources.messages import MessageLog, decode_messages
 from tickloom.sources.tables import AppendTable, SnapshotTable
 
+_DECISIONS = f"{schemas.DECISIONS}, price_ts TIMESTAMP, signal_ts TIMESTAMP, avg_outcome DOUBLE, avg_max_outcome DOUBLE"
+
 
 class _Engine:
     """One portfolio's decisions, published orders, log of sent and refused entries, and open positions."""
 
     def __init__(self, spark: SparkSession, path: str, portfolio_id: int, terms: Terms):
         self._spark, self._portfolio_id, self._terms = spark, portfolio_id, terms
-        self.decisions = AppendTable(spark, f"{path}/decisions", schemas.DECISIONS)
+        self.decisions = AppendTable(spark, f"{path}/decisions", _DECISIONS)
+        self.last_decisions = SnapshotTable(spark, f"{path}/last_decisions", _DECISIONS)
         self.orders = MessageLog(spark, f"{path}/orders")
         self.trade_log = AppendTable(spark, f"{path}/trade_log", schemas.TRADE_LOG)
         self.positions = SnapshotTable(spark, f"{path}/positions", schemas.POSITIONS)
@@ -35,8 +40,10 @@ class _Engine:
         tracked = checkpoint(positions.track_positions(positions.eventful(decisions), held=held))
         orders = positions.place_orders(tracked, f"consensus/{self._portfolio_id}", self._terms)
         entries = positions.trade_log_entries(orders, positions.refused_entries(tracked, self._terms))
+        latest = last_by(self.last_decisions.read().unionByName(decisions.drop("portfolio_id")), ["pair"], "ts")
         concurrently(
             self._spark,
+            lambda: self.last_decisions.replace(latest, version),
             lambda: self.orders.publish(positions.order_requests(orders), version),
             lambda: self.trade_log.append(entries, version),
         )
@@ -60,16 +67,21 @@ def trade_on_consensus(
 
     A run stores its decisions first and its positions last. One that stopped in between is first finished
     from its stored decisions, so orders, log and positions agree even if the inputs have grown meanwhile.
+    Only the day of the last decision and later ones are read.
     """
     engine = _Engine(spark, output, portfolio_id, terms)
     engine.act_on_stored_decisions()
 
-    context = signal_context(
-        PriceClock(read_archive(spark, ticks)),
+    inputs = (
+        read_archive(spark, ticks),
         read_source(spark, signals, schemas.SIGNAL_FEED),
         read_source(spark, narratives, schemas.NARRATIVES),
     )
-    gated = entry_gates(context, read_source(spark, gate_status, schemas.GATE_STATUS), thresholds, limits, terms)
+    known, since = engine.last_decisions.read(), None
+    if not known.isEmpty():
+        since, inputs = fixed_time(known, "max(ts)"), _resumed(known, *inputs)
+    clock, status = PriceClock(inputs[0], since), read_source(spark, gate_status, schemas.GATE_STATUS)
+    gated = entry_gates(signal_context(clock, *inputs[1:]), clock.minutes(), status, thresholds, limits, terms)
     due = gated.join(engine.positions.read(), "pair", "left").where("decided_through IS NULL OR ts > decided_through")
     if until is not None:
         due = due.where(F.col("ts") <= until)
@@ -77,3 +89,21 @@ def trade_on_consensus(
 
     engine.act_on_stored_decisions()
     return decode_messages(engine.orders.read(), schemas.ORDER_REQUESTS)
+
+
+def _resumed(known: DataFrame, ticks: DataFrame, signals: DataFrame, narratives: DataFrame) -> tuple[DataFrame, ...]:
+    """The inputs from the last decided day on. What each pair's last decision knew stands in for all before it."""
+    midnight = fixed_time(known.select(floor_time("max(ts)", DAY).alias("midnight")), "midnight")
+    day = F.date_from_unix_date((F.unix_seconds(midnight) / DAY).cast("int")).cast("string")
+
+    def continued(feed: DataFrame, time: str, *carried: str | Column) -> DataFrame:
+        earlier = known.select("pair", *carried).where(F.col(time) < midnight)
+        return feed.where(F.col(time) >= midnight).unionByName(earlier, allowMissingColumns=True)
+
+    eve = (midnight - F.expr("INTERVAL 1 MINUTE")).alias("ts")
+    new_days = ticks.where(F.expr("dt IS NULL OR dt = ''") | (F.col("dt") >= day))
+    return (
+        continued(new_days, "event_time", "price", F.expr("price_ts AS event_time")),
+        continued(signals, "ts", F.expr("signal_ts AS ts"), *SCORES),
+        continued(narratives, "ts", eve, F.expr("'Sentiment: ' || sentiment AS narrative")),
+    )

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tickloom.functions.parsing import parse_sentiment
 from tickloom.functions.times import DAY, iso_time, period_number
 from tickloom.operators.ordered import as_of_join, running
+from tickloom.operators.runs import OUTCOMES
 from tickloom.session import spread
 
 TEMPERATURE = 0.3
 MAX_TOKENS = 200
 COMMENT_EVERY_MINUTES = 5
 
-TREND_FACTS = ("current_price", "price_15m_ago", "high_15m", "low_15m", "change_pct", "volatility_pct", "direction")
+TREND_FACTS = ("direction", "current_price", "price_15m_ago", "high_15m", "low_15m", "change_pct", "volatility_pct")
 
 _TREND_TEXT = (
     "Comment briefly on the market %s.\n"
@@ -108,6 +109,21 @@ def standing_comments(answers: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "standing.answer AS narrative", "standing.ts AS narrative_ts").drop("standing")
 
 
+def comment_reports(answers: DataFrame) -> DataFrame:
+    """Stored answers as they are shown: the comment, its trend, and its top match at the matcher's precision."""
+    match = {
+        "window_start": "top_match.window_start",
+        "window_end": "top_match.window_end",
+        "distance": "round(top_match.distance, 4)",
+        "similarity": "best_similarity",
+        "volatility": "round(top_match.volatility, 6)",
+        "mean_price": "round(top_match.mean_price, 2)",
+        **{name: f"top_match.{name}" for name in OUTCOMES},
+    }
+    facts = (f"{value} AS match_{name}" for name, value in match.items())
+    return answers.selectExpr("pair", "ts", "answer AS narrative", *TREND_FACTS, *facts)
+
+
 def with_sentiment(narratives: DataFrame) -> DataFrame:
     return narratives.withColumn("sentiment", parse_sentiment("narrative"))
 

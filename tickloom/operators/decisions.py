@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double
-from tickloom.functions.times import DAY, period_number, seconds_between
+from tickloom.functions.times import DAY, MINUTE, ceil_time, period_number, seconds_between
 from tickloom.operators.commentary import with_sentiment
 from tickloom.operators.ordered import as_of_join, last_by
 from tickloom.operators.trends import PriceClock
@@ -28,17 +28,24 @@ def tradable_signals(feed: DataFrame) -> DataFrame:
     return final_revisions(feed).where("price > 0").fillna(0.0, SCORES).select("pair", "ts", "price", *SCORES)
 
 
+def _last_of_each_minute(feed: DataFrame, *columns: str) -> DataFrame:
+    """The one reading per pair that each whole minute newly sees, however dense the feed is."""
+    latest = F.max(F.struct("ts", "arrival", *columns)).alias("latest")
+    minutes = feed.groupBy("pair", ceil_time("ts", MINUTE).alias("minute")).agg(latest)
+    return minutes.selectExpr("pair", "minute AS ts", "latest.ts AS read_at", *(f"latest.{name}" for name in columns))
+
+
 def signal_context(clock: PriceClock, signals: DataFrame, narratives: DataFrame) -> DataFrame:
     """What was known about each pair at every minute: the latest price, signal and sentiment, however old."""
     return clock.sample(
-        signal=final_revisions(signals).select("pair", "ts", *SCORES),
-        comment=final_revisions(with_sentiment(narratives)).select("pair", "ts", "sentiment"),
+        signal=_last_of_each_minute(signals, *SCORES),
+        comment=_last_of_each_minute(with_sentiment(narratives), "sentiment"),
     ).selectExpr(
         "pair",
         "ts",
         "price",
         "price_ts",
-        "signal.ts AS signal_ts",
+        "signal.read_at AS signal_ts",
         *(f"coalesce(signal.{name}, 0D) AS {name}" for name in SCORES),
         "coalesce(comment.sentiment, 'Unknown') AS sentiment",
     )
@@ -46,13 +53,17 @@ def signal_context(clock: PriceClock, signals: DataFrame, narratives: DataFrame)
 
 def entry_gates(
     context: DataFrame,
+    minutes: DataFrame,
     gate_status: DataFrame,
     thresholds: Thresholds = Thresholds(),
     limits: GateLimits = GateLimits(),
     terms: Terms = Terms(),
 ) -> DataFrame:
-    """Add ``block_reason``, the first safeguard that forbids opening a position. What is unknown blocks nothing."""
-    in_force = as_of_join(context.select("ts").distinct(), {"status": gate_status}, [], "ts", period_number("ts", DAY))
+    """Add ``block_reason``, the first safeguard that forbids opening a position. What is unknown blocks nothing.
+
+    ``minutes`` lists each ``ts`` that the context may have once, so that the context is built only once.
+    """
+    in_force = as_of_join(minutes, {"status": gate_status}, [], "ts", period_number("ts", DAY))
     worthwhile = double(terms.trip_cost_pct * thresholds.min_viability_ratio)
     gates = {
         "kill_switch": "NOT status.trading_enabled",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double, round_scaled
 from tickloom.functions.times import DAY, MINUTE, ceil_time, period_number, shift_time
-from tickloom.operators.ordered import as_of_join
+from tickloom.operators.ordered import as_of_join, top_per_key
 from tickloom.operators.ticks import tradable_ticks
 from tickloom.session import checkpoint, spread
 
@@ -27,15 +27,15 @@ class PriceClock:
             tradable_ticks(ticks)
             .groupBy(minute.alias("ts"), "pair")
             .agg(F.expr("max(struct(event_time, sequence, price)) AS tick"))
-            .selectExpr("pair", "ts", "tick.price", "tick.event_time AS price_ts")
+            .selectExpr("pair", "ts", "tick.price", "tick.event_time AS price_ts", "tick.sequence")
         )
         self.until = self._quotes.agg(F.max("price_ts")).scalar() if until is None else until
 
-    def sample(self, **feeds: DataFrame) -> DataFrame:
-        """Per pair and minute ``ts``: the last ``price``, its ``price_ts``, and the last row of each further feed."""
+    def minutes(self, *keys: str) -> DataFrame:
+        """The clock's minutes ``ts``, once each or once for each ``pair`` that has started by then."""
         per_day = DAY // MINUTE
         days = (
-            self._quotes.groupBy("pair")
+            self._quotes.groupBy(*keys)
             .agg(F.min(period_number("ts", MINUTE)).alias("first"))
             .withColumn("until", self.until)
             .withColumn("last", period_number("until", MINUTE))
@@ -43,11 +43,23 @@ class PriceClock:
             .withColumn("day", F.expr(f"explode(sequence(floor(first / {per_day}), floor(last / {per_day})))"))
         )
         of_day = f"sequence(greatest(first, day * {per_day}), least(last, (day + 1) * {per_day} - 1))"
-        minutes = spread(days, "pair", "day").selectExpr("pair", f"explode({of_day}) AS minute")
-        minutes = minutes.selectExpr("pair", f"timestamp_seconds(minute * {MINUTE}) AS ts")
-        sampled = as_of_join(minutes, {"quote": self._quotes, **feeds}, ["pair"], "ts", period_number("ts", DAY))
+        minutes = spread(days, *keys, "day").selectExpr(*keys, f"explode({of_day}) AS minute")
+        return minutes.selectExpr(*keys, f"timestamp_seconds(minute * {MINUTE}) AS ts")
+
+    def sample(self, **feeds: DataFrame) -> DataFrame:
+        """Per pair and minute ``ts``: the last ``price``, its ``price_ts``, and the last row of each further feed.
+
+        A feed has at most one row per pair and minute, which bounds the day that one task handles.
+        """
+        readings = {"quote": self._quotes.drop("sequence"), **feeds}
+        sampled = as_of_join(self.minutes("pair"), readings, ["pair"], "ts", period_number("ts", DAY))
         return sampled.select("pair", "ts", "quote.price", "quote.price_ts", *feeds)
 
+    def recent_ticks(self) -> DataFrame:
+        """The few ticks that a later clock needs in order to continue this one's trends."""
+        recent = top_per_key(self._quotes, ["pair"], [F.desc("ts")], TREND_MINUTES + 2, "recency")
+        return recent.selectExpr("pair", "price_ts AS event_time", "sequence", "price")
+
 
 def price_trend(clock: PriceClock, every_minutes: int = 1) -> DataFrame:
     """Change, range and direction of each pair's last 15 minutes, wherever at least two samples exist."""

@@ -8,7 +8,7 @@ from tickloom.jobs.index import build_index
 from tickloom.operators import decisions, positions
 from tickloom.operators.commentary import with_sentiment
 from tickloom.operators.trends import PriceClock
-from tickloom.session import checkpoint, working_folder
+from tickloom.session import working_folder
 from tickloom.sources import schemas
 from tickloom.sources.inputs import read_table, table_path
 from tickloom.sources.messages import MessageLog, decode_messages
@@ -19,9 +19,15 @@ from tickloom.streaming.runner import finish
 _ORDER = ("order_id", "side", "price", "quantity")
 
 
+def _context(spark: SparkSession, data_dir: str, clock: PriceClock) -> DataFrame:
+    feeds = (read_table(spark, data_dir, name) for name in ("signal_feed", "narratives"))
+    return decisions.signal_context(clock, *feeds)
+
+
 def _consensus_intents(spark: SparkSession, data_dir: str) -> DataFrame:
-    gated = decisions.entry_gates(signal_context(spark, data_dir), read_table(spark, data_dir, "gate_status"))
-    return decisions.consensus_intents(gated)
+    clock = PriceClock(read_table(spark, data_dir, "archived_ticks"))
+    status = read_table(spark, data_dir, "gate_status")
+    return decisions.consensus_intents(decisions.entry_gates(_context(spark, data_dir, clock), clock.minutes(), status))
 
 
 def _threshold_intents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +41,7 @@ def extract_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's latest price, signal and sentiment at every minute."""
-    ticks, *feeds = (read_table(spark, data_dir, name) for name in ("archived_ticks", "signal_feed", "narratives"))
-    return decisions.signal_context(PriceClock(ticks), *feeds)
+    return _context(spark, data_dir, PriceClock(read_table(spark, data_dir, "archived_ticks")))
 
 
 def entry_gates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def entry_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocked_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that a risk gate prevented."""
-    eventful = checkpoint(positions.eventful(_consensus_intents(spark, data_dir)))
+    eventful = positions.eventful(_consensus_intents(spark, data_dir))
     refused = positions.with_signal_fields(positions.refused_entries(positions.track_positions(eventful)))
     columns = ["pair", "ts", "status", "block_reason AS reason", "price", "quantity", "signal_similarity"]
     return refused.selectExpr(columns)
@@ -84,7 +89,7 @@ def live_trading_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole live system over the tick log, and report each engine's final state and activity."""
     work = working_folder(spark, "live")
     log, history = table_path(data_dir, "wire_ticks"), table_path(data_dir, "candles")
-    records = (table_path(data_dir, name) for name in ("gate_status", "saved_states", "trade_journal"))
+    records = (table_path(data_dir, name) for name in ("gate_status", "saved_states", "trade_journal", "watchlists"))
     build_index(spark, history, f"{work}/index")
     finish(start_live_trading(spark, log, history, f"{work}/index", *records, work, f"{work}/checkpoint", every=None))
     return TradingDesk(spark, work).summary()

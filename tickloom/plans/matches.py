@@ -1,9 +1,10 @@
 """Queries that search the patterns, and what is made of the matches: signals, alerts, prompts and comments."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.jobs.backtest import NEIGHBOURS, compute_signals
-from tickloom.jobs.commentary import comment_on_market
+from tickloom.jobs.commentary import Commentary, comment_on_market, latest_comments
 from tickloom.jobs.index import build_index
 from tickloom.operators import commentary, matching
 from tickloom.operators.candles import usable_candles
@@ -19,8 +20,9 @@ from tickloom.sources.inputs import read_table, table_path
 from tickloom.streaming.matches import MatchTables, start_matches
 from tickloom.streaming.runner import finish
 
-# Approximate search visits other cells only within this share of a query's first bound.
-APPROXIMATE_REACH = 0.25
+# Approximate search uses small cells, and visits others only within this share of a query's first bound.
+APPROXIMATE_CELL_ROWS = 2_000
+APPROXIMATE_REACH = 0.3
 
 
 def _latest_match_sets(spark: SparkSession, data_dir: str, k: int, min_gain_pct: float) -> DataFrame:
@@ -62,9 +64,9 @@ def match_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pattern_matches(spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
-    """Nearly the nearest training patterns of every test run; exact for a history that fits one cell."""
+    """Nearly the nearest training patterns of every test run, from far fewer comparisons."""
     split = HistorySplit(read_table(spark, data_dir, "candles"))
-    index = PatternIndex(split.train_patterns, NEIGHBOURS, facts=())
+    index = PatternIndex(split.train_patterns, NEIGHBOURS, facts=(), cell_rows=APPROXIMATE_CELL_ROWS)
     found = index.search(split.test_queries, point_in_time=True, reach=reach)
     return matching.ranked_matches(found).select("pair", "ts", "rank", "window_start", "distance", "similarity")
 
@@ -109,3 +111,28 @@ def market_commentary(spark: SparkSession, data_dir: str, model: Model = trend_f
     build_index(spark, history, f"{work}/index")
     comments = comment_on_market(spark, log, history, f"{work}/index", f"{work}/output", model)
     return comments.select("pair", "ts", "direction", "narrative", "narrative_ts")
+
+
+def latest_commentary(spark: SparkSession, data_dir: str, model: Model = trend_follower) -> DataFrame:
+    """Comment on the tick log, and read each pair's last comment with the trend and top match behind it."""
+    work = working_folder(spark, "commentary")
+    log, history = table_path(data_dir, "wire_ticks"), table_path(data_dir, "candles")
+    build_index(spark, history, f"{work}/index")
+    comment_on_market(spark, log, history, f"{work}/index", f"{work}/output", model)
+    return latest_comments(spark, f"{work}/output")
+
+
+def publish_trader_feeds(spark: SparkSession, data_dir: str, model: Model = trend_follower) -> DataFrame:
+    """Run the matcher and the commentator, and read the two logs that they publish for the trading jobs."""
+    work = working_folder(spark, "trader-feeds")
+    log, history, index = table_path(data_dir, "wire_ticks"), table_path(data_dir, "candles"), f"{work}/index"
+    build_index(spark, history, index)
+    concurrently(
+        spark,
+        lambda: finish(start_matches(spark, log, history, index, f"{work}/matches", f"{work}/checkpoint", every=None)),
+        lambda: comment_on_market(spark, log, history, index, f"{work}/commentary", model),
+    )
+    signals = MatchTables(spark, f"{work}/matches").signal_feed.read().withColumn("feed", F.lit("signal"))
+    comments = Commentary(spark, f"{work}/commentary").narratives.read().withColumn("feed", F.lit("comment"))
+    both = signals.unionByName(comments, allowMissingColumns=True)
+    return both.selectExpr("feed", "pair", "ts", "* EXCEPT (feed, pair, ts)")

@@ -90,3 +90,22 @@ FROM ({trends}) WHERE minute(ts) % 5 = 0 WINDOW w AS (PARTITION BY pair ORDER BY
 
 
 MARKET_COMMENTARY = standing_comments(PRICE_TREND)
+
+_MATCH_FACTS = (
+    "window_start window_end distance similarity volatility mean_price outcome_pct outcome_max_pct outcome_min_pct"
+)
+
+LATEST_COMMENTARY = f"""
+SELECT a.pair, a.ts, narrative, t.direction, current_price, price_15m_ago, high_15m, low_15m, change_pct,
+       volatility_pct, {", ".join(f"m.{name} AS match_{name}" for name in _MATCH_FACTS.split())}
+FROM (SELECT pair, max(narrative_ts) AS ts, arg_max(narrative, ts) AS narrative FROM ({MARKET_COMMENTARY}) GROUP BY 1) a
+JOIN ({PRICE_TREND}) t ON t.pair = a.pair AND t.ts = a.ts
+ASOF LEFT JOIN ({_LIVE_CANDLES}) c ON c.pair = a.pair AND a.ts >= c.window_end
+LEFT JOIN ({_published(_nearest(_LIVE_RUNS, _PROFITABLE, 1))}) m ON m.pair = a.pair AND m.ts = c.window_start"""
+
+# Leaves out the arrival numbers, which depend on how the log was cut into batches.
+PUBLISH_TRADER_FEEDS = f"""
+SELECT 'signal' AS feed, pair, ts + INTERVAL 1 MINUTE AS ts, price, round(similarity, 4) AS similarity,
+       round(avg_outcome, 9) AS avg_outcome, round(avg_max_outcome, 9) AS avg_max_outcome
+FROM ({LIVE_SIGNALS})
+UNION ALL BY NAME SELECT 'comment' AS feed, pair, ts, narrative FROM ({MARKET_COMMENTARY}) WHERE ts = narrative_ts"""

@@ -4,9 +4,12 @@ Each micro-batch of ticks is one cycle:
 
     ticks -> candles -> pattern matches -> comments -> gated decisions -> orders -> ledger -> engine states
 
-The clock is the feed's own: a minute is decided once its candles have closed. Everything up to the
-decisions is therefore the same however the log is cut. The engines close the loop: each cycle trades from
-the positions, cash and breakers that the previous one reconciled from the ledger.
+The clock is the feed's own: a minute is decided once its candles have closed, a switch holds from its own
+time on, and the engines are reconciled with the ledger when the feed passes midnight. Orders, log and balances
+are therefore the same however the log is cut into batches.
+
+Neither an engine's cash nor its losses refuse an order, since that would chain every order to all before it.
+``limit_breached`` in the summary tells whether they would have.
 """
 
 from dataclasses import dataclass
@@ -16,31 +19,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import session
-from tickloom.functions.times import DAY
+from tickloom.functions.times import DAY, floor_time, period_number
 from tickloom.jobs.commentary import Commentary
-from tickloom.jobs.ledger import open_ledger
+from tickloom.jobs.ledger import open_ledger, switch_log
 from tickloom.operators import positions
 from tickloom.operators.commentary import COMMENT_EVERY_MINUTES, Model, build_prompts, trend_follower
 from tickloom.operators.decisions import SCORES, consensus_intents, entry_gates, signal_context
-from tickloom.operators.engines import ENGINE_KEY, begin_trading_day, engine_intents, watch_daily_loss
-from tickloom.operators.ledger import clear_orders, latest_buys, sum_balances
+from tickloom.operators.engines import ENGINE_KEY, after_trades, engine_controls, engine_intents, with_controls
+from tickloom.operators.equity import breaches_limits, equity_curve
+from tickloom.operators.ledger import clear_orders, latest_buys, sum_balances, trade_entries
 from tickloom.operators.matching import summarize_matches
-from tickloom.operators.ordered import top_per_key
-from tickloom.operators.portfolios import asset_balances, corrected_states, engine_health, open_positions, reconcile
+from tickloom.operators.portfolios import corrected_states, engine_health, open_positions, reconcile
 from tickloom.operators.trends import TREND_MINUTES, PriceClock, price_trend
 from tickloom.settings import GateLimits, Matching, Shape, Terms, Thresholds
 from tickloom.sources import schemas
 from tickloom.sources.inputs import Location, read_source, stream_source
-from tickloom.sources.ledger_store import Ledger
+from tickloom.sources.ledger_store import Batch, Ledger
 from tickloom.sources.messages import MessageLog
-from tickloom.sources.tables import AppendTable, SnapshotTable
+from tickloom.sources.tables import AppendTable, StateTable, no_rows
 from tickloom.streaming.candles import LiveCandles
 from tickloom.streaming.matches import LiveMatcher
 from tickloom.streaming.runner import start_batches
 
-_PRICES = "pair STRING, event_time TIMESTAMP, sequence BIGINT, price DOUBLE"
-_ENGINE_STATES = f"{schemas.SAVED_STATES}, trading_day DATE, opening_equity DOUBLE"
-
 
 @dataclass
 class _Market:
@@ -49,7 +49,7 @@ class _Market:
     candles: LiveCandles
     matcher: LiveMatcher
     commentary: Commentary
-    recent_prices: SnapshotTable
+    recent_prices: StateTable
     decisions: AppendTable
     gate_status: Location
     model: Model
@@ -65,10 +65,11 @@ class _Market:
         is_new = F.coalesce(F.col("ts") > since, F.lit(True))
         clock = PriceClock(self._prices(closed, version), since - F.expr(f"INTERVAL {TREND_MINUTES} MINUTES"), until)
 
-        found, trends = session.concurrently(
+        found, trends, _ = session.concurrently(
             spark,
             lambda: self.matcher.advance(closed, version),
             lambda: session.checkpoint(price_trend(clock, COMMENT_EVERY_MINUTES).where(is_new)),
+            lambda: self.recent_prices.replace(clock.recent_ticks(), version),
         )
         match_sets = self.matcher.latest.read(version - 1).unionByName(found)
         answers = self.commentary.ask(build_prompts(trends, match_sets), self.model, version)
@@ -78,7 +79,7 @@ class _Market:
         comments = answers.selectExpr("0L AS arrival", "pair", "ts", "answer AS narrative")
         context = signal_context(clock, signals, comments).where(is_new)
         status = read_source(spark, self.gate_status, schemas.GATE_STATUS)
-        gated = entry_gates(context, status, self.thresholds, self.limits, self.terms)
+        gated = entry_gates(context, clock.minutes(), status, self.thresholds, self.limits, self.terms)
         self.decisions.append(consensus_intents(gated, self.thresholds), version)
         return self.decisions.read_batch(version), until
 
@@ -87,68 +88,95 @@ class _Market:
         # A price timed exactly on the minute was not yet known when that minute was decided.
         time = "greatest(closed_at, window_start + INTERVAL 1 MICROSECOND) AS event_time"
         fresh = closed.where("close > 0").selectExpr("pair", time, "0L AS sequence", "close AS price")
-        prices = self.recent_prices.read(version - 1).unionByName(fresh)
-        recent = top_per_key(prices, ["pair"], [F.desc("event_time")], TREND_MINUTES + 1, "recency")
-        self.recent_prices.replace(recent, version)
-        return prices
+        return self.recent_prices.read(version - 1).unionByName(fresh)
 
 
 class TradingDesk:
-    """The engines, their orders and their ledger. Each engine watches the pairs in which it has a balance."""
+    """The engines, their orders and their ledger."""
 
     def __init__(self, spark: SparkSession, path: str, terms: Terms = Terms()):
         self._spark, self._ledger_path, self._terms = spark, f"{path}/ledger", terms
         self.ledger = Ledger(spark, self._ledger_path)
         self.orders = MessageLog(spark, f"{path}/orders")
         self.trade_log = AppendTable(spark, f"{path}/trade_log", schemas.TRADE_LOG)
-        self.balances = SnapshotTable(spark, f"{path}/balances", "portfolio_id BIGINT, currency STRING, amount DOUBLE")
-        self.states = SnapshotTable(spark, f"{path}/states", _ENGINE_STATES)
-        self.outputs = [self.ledger, self.orders, self.trade_log, self.balances, self.states]
-
-    def open(self, saved_states: Location, journal: Location) -> None:
-        """On the first start, take over the earlier trades and correct the saved states from them."""
-        if self.states.last_version() is not None:
-            return
+        self.states = StateTable(spark, f"{path}/states", schemas.SAVED_STATES)
+        self.first_states = AppendTable(spark, f"{path}/first_states", schemas.SAVED_STATES)
+        self.outputs = [self.orders, self.trade_log, self.states]
+        self._switches = switch_log(spark, f"{path}/states")
+        self._watchlists = no_rows(spark, schemas.WATCHLISTS)
+
+    def open(self, saved_states: Location, journal: Location, watchlists: Location) -> None:
+        """Take over the earlier trades, and admit every new engine with its saved state corrected from them."""
         saved = read_source(self._spark, saved_states, schemas.SAVED_STATES)
+        self._watchlists = session.checkpoint(read_source(self._spark, watchlists, schemas.WATCHLISTS))
         open_ledger(self._spark, journal, self._ledger_path, self._terms)
-        self.balances.replace(self.ledger.balances(), version=0)
-        self.states.replace(begin_trading_day(self._reconciled(saved, F.expr("timestamp(NULL)"), 0)), version=0)
+        self.ledger.seed(saved.unionByName(self._watchlists, allowMissingColumns=True), self._terms)
+        corrected = self._reconciled(saved, self.ledger.entries(), self.ledger.trades())
+        self.first_states.append(corrected.join(self.first_states.read(), "portfolio_id", "left_anti"))
+        if self.states.last_version() is None:
+            self.states.replace(self.first_states.read(), version=0)
 
     def trade(self, decisions: DataFrame, now: Column, version: int) -> None:
-        """Send and clear the orders that the decisions call for, then reconcile every engine with the ledger.
+        """Log, send and clear the orders that the decisions call for, and store the engines' new states.
 
-        These orders never revise earlier ones, so the ledger's new entries just add to the running balances
-        and a cycle's cost does not grow with the ledger's history.
+        The log is written first and a second attempt follows it, even if a switch was thrown in between.
         """
-        before, balances = self.states.read(version - 1), self.balances.read(version - 1)
-        intents = engine_intents(decisions, asset_balances(balances), before, self._terms)
-        tracked = session.checkpoint(positions.track_positions(intents, ENGINE_KEY, open_positions(before), DAY))
-        orders = session.checkpoint(positions.place_orders(tracked, "live", self._terms, ENGINE_KEY))
-        requests = positions.order_requests(orders)
-        entries = positions.trade_log_entries(orders, positions.refused_entries(tracked, self._terms))
+        batch, admitted, states = Batch("live", version), self.first_states.read(), self.states.read(version - 1)
+        states = states.unionByName(admitted.join(states, "portfolio_id", "left_anti"))
+        controls = session.lookup_table(engine_controls(admitted, self._switches.read()))
+        logged, day = no_rows(self._spark, schemas.TRADE_LOG), period_number("ts", DAY)
+        days = decisions.groupBy(day).agg(F.bool_or(F.col("ts") == floor_time("ts", DAY)))
+        for number, has_midnight in sorted(days.collect()):
+            if has_midnight:
+                states = session.checkpoint(self._at_midnight(states, self._cleared(logged), batch))
+            if self.trade_log.has(version):
+                entries = self.trade_log.read_batch(version).where(day == number)
+            else:
+                entries = session.checkpoint(self._log_entries(decisions.where(day == number), states, controls))
+            logged, states = logged.unionByName(entries), after_trades(states, self._cleared(entries))
+
+        self.trade_log.append(logged, version)
+        states = with_controls(states.withColumn("saved_at", F.coalesce(now, "saved_at")), controls, now)
         session.concurrently(
             self._spark,
-            lambda: self.orders.publish(requests, version),
-            lambda: self.trade_log.append(entries, version),
-            lambda: self.ledger.record(clear_orders(requests, self._terms), "orders", version),
+            lambda: self.orders.publish(positions.logged_requests(logged), version),
+            lambda: self.ledger.record(self._cleared(logged), "orders", batch),
+            lambda: self.states.replace(states, version),
         )
-        booked = self.ledger.entries_of(version).unionByName(balances, allowMissingColumns=True)
-        self.balances.replace(sum_balances(booked), version)
-        self.states.replace(watch_daily_loss(self._reconciled(before, now, version), before, now, self._terms), version)
 
     def summary(self) -> DataFrame:
         """One row per engine: its health, and what it has done since the system first started."""
-        entries = self.trade_log.read().groupBy("portfolio_id")
-        activity = entries.agg(
-            F.expr("count_if(status IS NULL AND side = 'BUY') AS buys"),
+        entries = self.trade_log.read()
+        breaches = equity_curve(self.ledger.trades(), self._terms).where(breaches_limits(self._terms))
+        marked = entries.join(breaches.selectExpr("trade_id AS order_id", "true AS breach"), "order_id", "left")
+        activity = marked.where("status IS NULL").groupBy("portfolio_id").agg(
+            F.expr("count_if(side = 'BUY') AS buys"),
             F.expr("count_if(side = 'SELL') AS sells"),
-            F.expr("count(status) AS blocked"),
+            F.expr("count(breach) > 0 AS limit_breached"),
         )
-        return engine_health(self.states.read()).join(activity, "portfolio_id", "left").fillna(0)
+        refusals = entries.groupBy("portfolio_id").agg(F.expr("count(status) AS blocked"))
+        engines = engine_health(self.states.read()).join(activity, "portfolio_id", "left")
+        return engines.join(refusals, "portfolio_id", "left").fillna(0).fillna(False)
+
+    def _log_entries(self, decisions: DataFrame, states: DataFrame, controls: DataFrame) -> DataFrame:
+        intents = positions.eventful(engine_intents(decisions, self._watchlists, states, controls))
+        tracked = session.checkpoint(positions.track_positions(intents, ENGINE_KEY, open_positions(states)))
+        orders = positions.place_orders(tracked, "live", self._terms, ENGINE_KEY)
+        return positions.trade_log_entries(orders, positions.refused_entries(tracked, self._terms))
+
+    def _cleared(self, entries: DataFrame) -> DataFrame:
+        return clear_orders(positions.logged_requests(entries), self._terms)
+
+    def _at_midnight(self, states: DataFrame, unbooked: DataFrame, batch: Batch) -> DataFrame:
+        """The states corrected from the ledger as it stood before this batch, and from the batch's trades so far."""
+        before = self.ledger.version_of(batch) - 1
+        entries = self.ledger.entries(before).unionByName(trade_entries(unbooked).drop("complete"))
+        return self._reconciled(states, entries, self.ledger.trades(before).drop("origin").unionByName(unbooked))
 
-    def _reconciled(self, states: DataFrame, now: Column, version: int) -> DataFrame:
-        balances, buys = self.balances.read(version), latest_buys(self.ledger.trades_of(version))
-        return corrected_states(states, reconcile(states, balances, buys, self._terms), now)
+    def _reconciled(self, states: DataFrame, entries: DataFrame, trades: DataFrame) -> DataFrame:
+        states, balances = session.checkpoint(states), session.checkpoint(sum_balances(entries))
+        findings = reconcile(states, balances, latest_buys(trades), self._terms)
+        return corrected_states(states, findings, F.expr("timestamp(NULL)"))
 
 
 def start_live_trading(
@@ -159,6 +187,7 @@ def start_live_trading(
     gate_status: Location,
     saved_states: Location,
     journal: Location,
+    watchlists: Location,
     output: str,
     checkpoint: str,
     model: Model = trend_follower,
@@ -171,19 +200,20 @@ def start_live_trading(
 ) -> StreamingQuery:
     """Run everything from ticks to reconciled positions, one cycle per micro-batch.
 
-    The gate status is read afresh in every cycle, so a new row there halts or resumes all buying.
+    ``watchlists`` names the pairs that each portfolio trades and is read at every start. The gate status and the
+    uses of ``kill-switch`` on ``output/states`` are read in every cycle.
     """
     desk = TradingDesk(spark, output, terms)
     matcher, _ = session.concurrently(
         spark,
         lambda: LiveMatcher(spark, history, index, f"{output}/matches", checkpoint, matching, shape),
-        lambda: desk.open(saved_states, journal),
+        lambda: desk.open(saved_states, journal, watchlists),
     )
     market = _Market(
         LiveCandles(spark, f"{output}/candles", checkpoint),
         matcher,
         Commentary(spark, f"{output}/commentary"),
-        SnapshotTable(spark, f"{checkpoint}/recent_prices", _PRICES),
+        StateTable(spark, f"{checkpoint}/recent_prices", schemas.PRICES),
         AppendTable(spark, f"{output}/decisions", schemas.DECISIONS),
         gate_status,
         model,

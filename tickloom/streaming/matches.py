@@ -6,15 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom import session
 from tickloom.operators.candles import usable_candles
 from tickloom.operators.live import extend_buffer, trim_buffer, warm_buffer
-from tickloom.operators.matching import PatternIndex, profitable, raise_alerts
-from tickloom.operators.ordered import last_by
+from tickloom.operators.matching import PatternIndex, profitable, published_signals, raise_alerts
+from tickloom.operators.ordered import last_by, with_arrival
 from tickloom.operators.patterns import as_queries
 from tickloom.operators.runs import describe_candles
 from tickloom.settings import Matching, Shape
 from tickloom.sources import schemas
 from tickloom.sources.candle_store import PatternTable, read_candle_files
 from tickloom.sources.inputs import Location, stream_source
-from tickloom.sources.tables import AppendTable, SnapshotTable
+from tickloom.sources.tables import AppendTable, StateTable
 from tickloom.streaming.candles import LiveCandles
 from tickloom.streaming.runner import start_batches
 
@@ -26,12 +26,13 @@ _ALERTS = (
 
 
 class MatchTables:
-    """What the matcher writes: every match set, each pair's latest one, and the alerts."""
+    """What the matcher writes: every match set, each pair's latest one, the alerts, and the traders' signal feed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.match_sets = AppendTable(spark, f"{path}/match_sets", schemas.MATCH_SETS)
-        self.latest = SnapshotTable(spark, f"{path}/latest", schemas.MATCH_SETS)
+        self.latest = StateTable(spark, f"{path}/latest", schemas.MATCH_SETS)
         self.alerts = AppendTable(spark, f"{path}/alerts", _ALERTS)
+        self.signal_feed = AppendTable(spark, f"{path}/signal_feed", schemas.SIGNAL_FEED)
 
 
 class LiveMatcher(MatchTables):
@@ -49,13 +50,13 @@ class LiveMatcher(MatchTables):
     ):
         super().__init__(spark, output)
         self._matching, self._shape = matching, shape
-        self._buffer = SnapshotTable(spark, f"{checkpoint}/buffer", _BUFFER)
-        self.outputs = [self.match_sets, self.latest, self.alerts, self._buffer]
+        self._buffer = StateTable(spark, f"{checkpoint}/buffer", _BUFFER)
+        self.outputs = [self.match_sets, self.latest, self.alerts, self.signal_feed, self._buffer]
         patterns, stored = PatternTable(spark, index).require(), usable_candles(read_candle_files(spark, history))
         self._index, _ = session.concurrently(
             spark,
-            lambda: PatternIndex(profitable(patterns, matching.min_gain_pct), matching.k),
-            lambda: self._buffer.replace(warm_buffer(stored, shape), version=0),
+            lambda: PatternIndex(profitable(patterns, matching.min_gain_pct), matching.k).stored(),
+            lambda: self._buffer.last_version() is None and self._buffer.replace(warm_buffer(stored, shape), version=0),
         )
 
     def advance(self, candles: DataFrame, version: int) -> DataFrame:
@@ -69,6 +70,7 @@ class LiveMatcher(MatchTables):
             candles.sparkSession,
             lambda: self.latest.replace(latest, version),
             lambda: self.alerts.append(raise_alerts(found, self._matching.alert_similarity), version),
+            lambda: self.signal_feed.append(with_arrival(published_signals(found), version), version),
             lambda: self._buffer.replace(trim_buffer(series, self._shape), version),
         )
         return found
@@ -85,7 +87,10 @@ def start_matches(
     shape: Shape = Shape(),
     every: str | None = "30 seconds",
 ) -> StreamingQuery:
-    """Find the most similar profitable patterns for every live candle, and alert on close matches."""
+    """Find the most similar profitable patterns for every live candle, and alert on close matches.
+
+    The trading jobs can read ``output/signal_feed`` as their signals.
+    """
     matcher = LiveMatcher(spark, history, index, output, checkpoint, matching, shape)
     candles = LiveCandles(spark, f"{output}/candles", checkpoint)
 
