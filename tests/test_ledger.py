@@ -1,5 +1,6 @@
 """Clearing, balances, risk measures and reconciliation on hand-worked cases."""
 
+import random
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tests.compare import close
 from tests.rows import at, fetch, frame, records, wire_time, write
 from tickloom.jobs import ledger as jobs
-from tickloom.operators import equity, ledger
+from tickloom.operators import equity, excursions, ledger
 from tickloom.sources import schemas
 from tickloom.sources.ledger_store import Ledger
 from tickloom.sources.tables import SnapshotTable
@@ -27,6 +28,27 @@ def test_a_buy_delivered_twice_and_its_sale(spark):
     assert close(fetch(ledger.round_trips(trades), "pnl"), [(4.8950025,)])
 
 
+def test_excursions_of_trips_from_seconds_to_decades_equal_a_plain_scan(spark):
+    chance = random.Random(1)
+
+    def some_minute() -> int:
+        return chance.choice([-1, 1]) * int(10 ** chance.uniform(0, 7.6))
+
+    lows = {some_minute(): float(chance.randint(1, 40)) for _ in range(600)}
+    candles = [(i, "A", at(60 * m), at(60 * m + 60), None, low + 1, low) for i, (m, low) in enumerate(lows.items())]
+    spans = [sorted(60 * some_minute() + chance.choice([0, 0.5]) for _ in range(2)) for _ in range(300)]
+    trips = [(i, 1, "A", at(a), 20.0, at(b) if i % 9 else None, i % 9 == 0) for i, (a, b) in enumerate(spans)]
+    schema = "buy_id INT, portfolio_id INT, pair STRING, buy_time TIMESTAMP, buy_price DOUBLE, sell_time TIMESTAMP"
+    trips_table = frame(spark, f"{schema}, is_open BOOLEAN", trips)
+    found = excursions.trade_excursions(trips_table, frame(spark, schemas.STORED_CANDLES, candles))
+
+    expected = []
+    for i, (start, end) in enumerate(spans):
+        held = [(low, at(60 * m)) for m, low in lows.items() if 60 * m >= start and (i % 9 == 0 or 60 * m + 60 <= end)]
+        expected.append((i, len(held), min(held)[1] if held else None))
+    assert fetch(found, "buy_id", "candles_held", "worst_at") == expected
+
+
 def curve_of(spark, changes_by_minute: dict):
     sales = [
         {"arrival": minute, "trade_id": str(minute), "portfolio_id": 1, "pair": "A-USD", "side": "SELL"}

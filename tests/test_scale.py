@@ -39,7 +39,8 @@ def uncoalesced(spark):
     ],
 )
 def test_no_task_gets_most_of_a_key_that_holds_all_rows(spark, uncoalesced, operator):
-    times = (f"timestamp_seconds(id * 60) AS {name}" for name in ("event_time", "ts", "window_start", "window_end"))
+    times = [f"timestamp_seconds(id * 60) AS {name}" for name in ("event_time", "window_start", "window_end")]
+    times += ["timestamp_millis(id) AS ts"]
     amounts = (f"1D + id % 7 AS {name}" for name in (*ticks.AMOUNTS, "close", "quantity", "fee", "total_cost"))
     one_key = spark.range(ROWS).selectExpr(
         *("id AS arrival", "id AS sequence", "string(id) AS trade_id", "'HOT' AS pair", "1L AS portfolio_id"),
@@ -65,13 +66,19 @@ def test_a_mass_of_trades_in_one_instant_is_divided_too(spark, uncoalesced):
 
 @pytest.mark.parametrize(
     "name",
-    ["entry_gates", "price_trend", "time_split", "freshness", "leaderboard", "daily_market_equity", "fill_quality"],
+    ["entry_gates", "price_trend", "time_split", "freshness", "leaderboard", "daily_market_equity", "fill_quality"]
+    + ["trade_excursions"],
 )
 def test_relational_queries_need_no_python_and_no_product_of_tables(spark, sample_dir, capsys, name):
     plan = plan_of(all_queries()[name](spark, sample_dir), capsys)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan)
 
 
+def test_the_gates_build_their_context_once(spark, sample_dir, capsys):
+    gated, context = (plan_of(all_queries()[q](spark, sample_dir), capsys) for q in ("entry_gates", "signal_context"))
+    assert gated.count("signal_feed.parquet") == context.count("signal_feed.parquet") > 0
+
+
 def test_candles_take_one_narrow_filtered_scan(spark, sample_dir, capsys):
     plan = plan_of(all_queries()["ohlcv"](spark, sample_dir), capsys)
     columns = "pair:string,price:double,event_time:timestamp,sequence:bigint"

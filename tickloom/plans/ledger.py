@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import ledger as jobs
-from tickloom.operators import equity, ledger, portfolios
+from tickloom.operators import equity, excursions, ledger, portfolios
 from tickloom.operators.ticks import latest_quotes, type_amounts
 from tickloom.session import concurrently, working_folder
 from tickloom.sources.inputs import read_table, table_path
@@ -100,6 +100,11 @@ def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.round_trips(current_trades(spark, data_dir))
 
 
+def trade_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the price ran against and in favour of each position while it was held."""
+    return excursions.trade_excursions(round_trips(spark, data_dir), read_table(spark, data_dir, "candles"))
+
+
 def fill_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fill against the quote of its moment, to test the assumed slippage."""
     return ledger.fill_quality(current_trades(spark, data_dir), read_table(spark, data_dir, "archived_ticks"))

@@ -117,6 +117,21 @@ FROM trades b
 LEFT JOIN trades s ON s.portfolio_id = b.portfolio_id AND s.pair = b.pair AND s.n = b.n + 1 AND s.side = 'SELL'
 WHERE b.side = 'BUY'"""
 
+TRADE_EXCURSIONS = f"""
+WITH priced AS (
+  SELECT * FROM candles WHERE low > 0 AND high > 0
+  QUALIFY row_number() OVER (PARTITION BY pair, window_start ORDER BY arrival) = 1)
+SELECT buy_id, portfolio_id, t.pair, is_open, count(low) AS candles_held,
+       CASE WHEN buy_price > 0 AND count(low) > 0 THEN least((min(low) - buy_price) / buy_price * 100, 0) END
+         AS adverse_pct,
+       CASE WHEN buy_price > 0 AND count(low) > 0 THEN greatest((max(high) - buy_price) / buy_price * 100, 0) END
+         AS favourable_pct,
+       first(window_start ORDER BY low, window_start) AS worst_at,
+       first(window_start ORDER BY high DESC, window_start) AS best_at
+FROM ({ROUND_TRIPS}) t
+LEFT JOIN priced c ON c.pair = t.pair AND window_start >= buy_time AND window_end <= coalesce(sell_time, 'infinity')
+GROUP BY buy_id, portfolio_id, t.pair, is_open, buy_price"""
+
 FILL_QUALITY = f"""
 SELECT t.trade_id, t.pair, side, fill_price, q.event_time AS quote_time,
        CASE side WHEN 'BUY' THEN best_ask ELSE best_bid END AS touch_price,
