@@ -5,20 +5,6 @@ from tests.llm.corpus import odd_rows, prose, write_corpus
 from tests.rows import fetch
 from tickloom.llm import queries
 
-REPORTS = (
-    queries.token_counts,
-    queries.personal_data,
-    queries.license_scan,
-    queries.benchmark_contamination,
-    queries.source_mixture,
-    queries.simhash_groups,
-    queries.substring_dedup,
-    queries.language_id,
-    queries.secret_scan,
-    queries.embedding_groups,
-    corpus_pipeline.run,
-)
-
 
 def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
     item, secret = prose(1, 40), "token=abcdef123"  # a made-up credential
@@ -53,6 +39,6 @@ def test_later_stages_take_rows_that_the_first_would_drop(spark, tmp_path):
     assert blank == [[(1,)], [(1,), (2,), (3,)], [(1,), (2,), (3,)], []]
 
 
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", [*queries.REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, report):
     assert report(spark, write_corpus(tmp_path)).collect() == []

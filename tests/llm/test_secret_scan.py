@@ -8,7 +8,7 @@ from tests.rows import fetch
 from tickloom.llm import queries
 from tickloom.llm.secret_scan import FORMAT_RULES, SecretRule, open_ledger, redact_secrets, scan_secrets
 
-PARTS = "password|PassWd|secret|Token|api_key|APIKEY|to\u212aen|\"|'|=|=|:|abc|0123456789ab|AKIA|ABCDEFG8|😀| ".split("|")
+PARTS = "password|PassWd|secret|Token|api_key|APIKEY|to\u212aen|\"|'|=|:|abc|0123456789ab|AKIA|ABCDEFG8|😀| ".split("|")
 PLAIN_RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),

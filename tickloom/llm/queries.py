@@ -128,6 +128,20 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_vector_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+REPORTS = (
+    token_counts,
+    personal_data,
+    license_scan,
+    benchmark_contamination,
+    source_mixture,
+    simhash_groups,
+    substring_dedup,
+    language_id,
+    secret_scan,
+    embedding_groups,
+)
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     def written(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
