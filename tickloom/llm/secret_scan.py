@@ -81,9 +81,11 @@ def scan_secrets(docs: DataFrame, ledger_path: str | None = None, rules: Sequenc
     texts = keyed_texts(docs)
     paths = settle(texts.select("doc", _blob()))
 
-    pending = lookup_table(_pending(paths, ledger.read(), versions))
-    if not pending.isEmpty():
-        ledger.append(_scan(texts.join(pending, "doc"), rules, versions).dropDuplicates(["blob"]))
+    pending = settle(_pending(paths, ledger.read(), versions))
+    if count := pending.count():
+        # Only a small increment is picked out by broadcast; a first scan shuffles the texts once.
+        wanted = lookup_table(pending) if 10 * count <= paths.count() else pending.hint("shuffle_hash")
+        ledger.append(_scan(texts.join(wanted, "doc"), rules, versions).dropDuplicates(["blob"]))
 
     findings = ledger.read().select("blob", F.inline("findings"))
     current = findings.withColumn("rule", F.array_position(versions, F.col("version"))).where("rule > 0")
