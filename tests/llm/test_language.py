@@ -84,6 +84,7 @@ def test_held_out_documents_teach_nothing_and_are_predicted_well(spark, tmp_path
     assert len(report) == len(rows) + 12 and all(0 <= row["score"] <= 1 for row in report)
 
 
-def test_without_labels_every_text_is_undetermined(spark):
-    docs = documents(spark, [(1, "some text", None)])
-    assert fetch(identify_languages(docs, train_language_identifier(docs)), "lang_pred", "rejected") == [("und", True)]
+def test_without_labels_every_text_is_undetermined_and_only_letterless_ones_are_rejected(spark):
+    docs = documents(spark, [(1, "some text", None), (2, "123", "en")])
+    found = identify_languages(docs, train_language_identifier(docs))
+    assert fetch(found, "doc_id", "lang_pred", "rejected") == [(1, "und", False), (2, "und", True)]

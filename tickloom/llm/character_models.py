@@ -49,16 +49,19 @@ class GramChunk:
         return cls(np.array(owners), lengths - order + 1, grams[example], sequence)
 
 
+def has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+
+
 def gram_chunks(texts: pa.Array, order: int, chunk_chars: int = CHUNK_CHARS) -> Iterator[GramChunk]:
     """All n-grams of the texts in chunks of bounded size, one n-gram for each character to predict.
 
     Texts are lower-cased, every run of characters other than letters and marks becomes one space, and a space
     opens and closes each text. Texts without a letter have no n-grams.
     """
-    lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM]{2,}|[^\pL\pM ]", " ")
     pieces, size = [], 0
-    for owner in np.flatnonzero(lettered):
+    for owner in np.flatnonzero(has_letter(texts)):
         padded = f"{_PADDING * (order - 2)} {plain[owner].as_py().strip(' ')} "
         for start in range(0, len(padded) - order + 1, chunk_chars):
             pieces.append((owner, padded[start : start + chunk_chars + order - 1]))

@@ -6,7 +6,8 @@ that is too high for the language: it is gibberish, or in a language that was ne
 
 The limit is calibrated on a tenth of the labelled texts, scored by models that have not seen them. It lies
 halfway between their typical entropy and that of the same texts read backwards, which have the right letters but
-are in no language. It is raised where it would reject more than a given share of the genuine texts.
+are in no language. It is raised where it would reject more than a given share of the genuine texts, or lie
+within four deviations of their mean. A language with fewer than three such texts gets no limit.
 """
 
 from collections.abc import Iterator, Mapping
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.planning import once
-from tickloom.llm.character_models import CharacterModels, SortedTable, gram_chunks
+from tickloom.llm.character_models import CharacterModels, SortedTable, gram_chunks, has_letter
 from tickloom.llm.documents import document_key, packed_rows
 from tickloom.llm.staging import frequency_cutoff, settle
 from tickloom.session import lookup_table
@@ -51,12 +52,13 @@ class LanguageIdentifier:
     def judge(self, texts: pa.Array) -> pa.Array:
         """A ``VERDICT`` for each text."""
         names = np.array([UNDETERMINED, *self.models.languages])
-        limits = np.array([-np.inf, *(self.limits.get(language, np.inf) for language in self.models.languages)])
+        limits = np.array([self.limits.get(name, np.inf) for name in names])
         entropies = np.nan_to_num(self.models.cross_entropies(texts), nan=np.inf)
         entropies = np.column_stack((np.full(len(texts), np.inf), entropies))
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         scores = np.exp2(-lowest) / np.maximum(np.exp2(-entropies).sum(axis=1), np.finfo(float).tiny)
-        columns = [pa.array(names[best], pa.string()), scores, pa.array(lowest, mask=best == 0), lowest > limits[best]]
+        rejected = (lowest > limits[best]) | ~has_letter(texts)
+        columns = [pa.array(names[best], pa.string()), scores, pa.array(lowest, mask=best == 0), rejected]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "entropy", "rejected"])
 
     def verdict(self, spark: SparkSession, text: Column) -> Column:
@@ -88,7 +90,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     Only the text is looked at. ``lang_pred`` is the best language even for a rejected text, on a tie the first
     by name, and ``score`` is its share of the languages' likelihoods per character. A null text or one without
-    a letter is ``und`` with score 0 and is rejected; so is every text if no language was learned.
+    a letter is ``und`` with score 0 and is rejected. If no language was learned, all other texts are ``und``
+    too, but not rejected.
     """
     verdict = identifier.verdict(docs.sparkSession, F.col("text"))
     return docs.select(document_key(), verdict.alias("verdict")).select("doc.*", "verdict.*")
@@ -171,5 +174,6 @@ def _calibrate(examples: DataFrame, blind: LanguageIdentifier, false_rejections:
     scored = both.select("lang", "backwards", blind.verdict(examples.sparkSession, F.col("text")).alias("verdict"))
     genuine, decoy = (F.when(F.col("backwards") == side, F.round("verdict.entropy", 2)) for side in (0, 1))
     halfway = (F.median(genuine) + F.median(decoy)) / 2
-    limit = F.greatest(halfway, F.percentile(genuine, 1 - false_rejections) + 0.005)
-    return dict(scored.groupBy("lang").agg(limit.alias("limit")).dropna().collect())
+    unusual = F.round(F.avg(genuine) + 4 * F.stddev(genuine), 2)
+    limit = F.greatest(halfway, unusual, F.percentile(genuine, 1 - false_rejections) + 0.005)
+    return dict(scored.groupBy("lang").agg(F.when(F.count(genuine) >= 3, limit).alias("limit")).dropna().collect())
