@@ -18,7 +18,7 @@ from tickloom.session import working_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that ``lang`` teaches.
 
-    A row's own ``lang`` may be null. If no row teaches any language, nothing fits and nothing stays.
+    A row's own ``lang`` may be null. If no row teaches any language, all texts with a letter stay.
     """
     return drop_unidentified(docs, learn_languages(docs))
 
