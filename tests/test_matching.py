@@ -8,7 +8,8 @@ from hypothesis.extra.numpy import arrays
 
 from tests.compare import run_sql
 from tests.rows import at, fetch, frame
-from tickloom.operators.families import connected_components, pattern_families
+from tickloom.operators.components import connected_components
+from tickloom.operators.families import pattern_families
 from tickloom.operators.matching import PatternIndex, profitable, raise_alerts, ranked_matches, summarize_matches
 from tickloom.operators.shape_cells import Cells, with_place
 from tickloom.operators.shape_kernels import nearest
@@ -174,5 +175,5 @@ def test_families_of_the_sample(spark, sample_dir):
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = np.random.default_rng(1).permutation(200).tolist()
     edges = [("A", max(ends), min(ends)) for ends in zip(chain, chain[1:])] + [("B", 5, 3)]
-    components = connected_components(frame(spark, "pair STRING, node INT, parent INT", edges))
+    components = connected_components(frame(spark, "pair STRING, node INT, parent INT", edges), ["pair"])
     assert fetch(components) == [*(("A", node, 0) for node in range(1, 200)), ("B", 5, 3)]

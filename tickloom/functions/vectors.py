@@ -34,11 +34,6 @@ def dot(vector: str, weights: Iterable[float]) -> Column:
     return F.expr(" + ".join(f"get({vector}, {i}) * {double(weight)}" for i, weight in enumerate(weights)))
 
 
-def squared_distance(left: str, right: str, dimensions: int) -> Column:
-    """The sum of squared differences, in double precision."""
-    return F.expr(" + ".join(f"pow(double(get({left}, {i})) - get({right}, {i}), 2)" for i in range(dimensions)))
-
-
 def similarity(distance: str) -> Column:
     """1 for identical shapes, falling towards 0 with their squared distance."""
     return F.expr(f"1D / (1D + {distance})")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.numbers import double
+from tickloom.operators.components import connected_components
 from tickloom.operators.shape_cells import CELL_ROWS, Cells
 from tickloom.operators.shape_kernels import link_cell
 from tickloom.session import checkpoint, lookup_table
@@ -56,35 +57,5 @@ def _join_up(linked: DataFrame) -> DataFrame:
         )
     )
     overlaps = shapes.selectExpr("pair", "explode(nodes) AS node", "node AS parent").where("node <> parent")
-    merged = shapes.join(connected_components(overlaps), _NODE, "left")
-    return merged.withColumn("node", F.expr("coalesce(parent, node)")).select(linked.columns)
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire edges from ``node`` to a smaller ``parent`` until every node points at its component's smallest.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). Long chains shrink geometrically, and no step gathers a node's neighbours in one place.
-    """
-    while True:
-        edges = checkpoint(edges.distinct())
-        ends = edges.selectExpr("pair", "stack(2, node, true, parent, false) AS (node, is_child)")
-        if ends.groupBy(_NODE).agg(F.expr("bool_or(is_child) AND count(*) > 1 AS inner")).where("inner").isEmpty():
-            return edges
-        edges = _small_star(checkpoint(_large_star(edges)))
-
-
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(_NODE).agg(F.expr("min(parent) AS lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge up to its parent's lowest parent."""
-    above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, ["pair", "parent"], "left").selectExpr(*_NODE, "coalesce(lowest, parent) AS parent")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node only its lowest parent, and hang its other parents on that one."""
-    joined = edges.join(_lowest_parents(edges), _NODE)
-    return joined.selectExpr("pair", "IF(parent = lowest, node, parent) AS node", "lowest AS parent")
+    merged = shapes.join(connected_components(overlaps, ["pair"]), _NODE, "left")
+    return merged.withColumn("node", F.expr("coalesce(root, node)")).select(linked.columns)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tickloom.functions.numbers import double
 from tickloom.operators.ordered import top_per_key
 from tickloom.operators.shape_kernels import PATH_LEVELS, locate, shape_axes
-from tickloom.session import checkpoint, lookup_table, spread, working_folder
+from tickloom.session import checkpoint, concurrently, lookup_table, spread, working_folder
 
 CELL_ROWS = 16_000
 # Keeps rounding in the lower bounds from ruling out a cell that holds an exact tie.
@@ -52,14 +52,18 @@ class Cells:
     """
 
     def __init__(self, patterns: DataFrame, cell_rows: int = CELL_ROWS, copies_needed: int | None = None):
-        self.size, _, self.dimensions = measure(patterns)
-        self._axes, self._cell_rows, self._is_stored = range(len(shape_axes(self.dimensions or 2))), cell_rows, False
         levels = f"int(least(greatest(ceil(log(4, count(*) / {cell_rows})), 0) + {_SPARE_LEVELS}, {PATH_LEVELS}))"
-        depths = patterns.groupBy("pair").agg(F.expr(f"{levels} AS levels"))
+        needed = patterns
         if copies_needed is not None:
-            patterns = top_per_key(patterns, ["pair", "vector"], ["window_start"], copies_needed, "copy").drop("copy")
-        self.placed = checkpoint(with_place(patterns))
-        self._tree = lookup_table(self._grow(self.placed.join(lookup_table(depths), "pair")))
+            needed = top_per_key(patterns, ["pair", "vector"], ["window_start"], copies_needed, "copy").drop("copy")
+        (self.size, _, self.dimensions), depths, self.placed = concurrently(
+            patterns.sparkSession,
+            lambda: measure(patterns),
+            lambda: lookup_table(patterns.groupBy("pair").agg(F.expr(f"{levels} AS levels"))),
+            lambda: checkpoint(with_place(needed)),
+        )
+        self._axes, self._cell_rows, self._is_stored = range(len(shape_axes(self.dimensions or 2))), cell_rows, False
+        self._tree = lookup_table(self._grow(self.placed.join(depths, "pair")))
         self._height = (self._tree.agg(F.max("node")).first()[0] or 1).bit_length() // 2
 
         leaves = self._tree.where("shares > 0").select("pair", "node", "shares", "earliest")

@@ -9,6 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from tickloom.operators.components import unite
+
 TILE_SCORES = 2_500_000
 LINK_TILE = 384
 LANE_LENGTH = 32
@@ -47,7 +49,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def exact_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances along the last axis, added up in the same order as the SQL expression adds them."""
+    """Squared distances along the last axis, added up from the first entry to the last."""
     return sum(np.square(left[..., i].astype(np.float64) - right[..., i]) for i in range(left.shape[-1]))
 
 
@@ -138,16 +140,6 @@ def _nearby_tiles(left: np.ndarray, right: np.ndarray, reach: float) -> Iterator
             pending += [(half, near) for half in halves]
 
 
-def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Merge the groups of ``a[i]`` and ``b[i]``. Every entry of ``root`` is its group's lowest member."""
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
-    return root
-
-
 def link_cell(visitors: pa.Table, residents: pa.Table, min_similarity: float) -> pa.Table:
     """Count each visitor's links into this cell and name the earliest shape that it is connected to here.
 
@@ -170,7 +162,7 @@ def link_cell(visitors: pa.Table, residents: pa.Table, min_similarity: float) ->
         linked[unsure] = 1 / (1 + distances) >= min_similarity
         row, other = row[linked], near[column[linked]]
         links[visitor[tile]] = np.bincount(row, copies[other], len(tile))
-        root = _unite(root, visitor[tile[row]], resident[other])
+        unite(root, visitor[tile[row]], resident[other])
 
     involved = np.flatnonzero((links > 0) | (root != np.arange(len(starts))))
     return pa.table(
