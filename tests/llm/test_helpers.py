@@ -5,9 +5,9 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import components
 from tests.rows import fetch, frame
-from tickloom.llm.components import connected_components
 from tickloom.llm.documents import word_pieces
-from tickloom.llm.staging import frequency_cutoff
+from tickloom.llm.frequencies import frequency_cutoff
+from tickloom.operators.components import connected_components
 
 
 @given(st.text("ab \n\x0b\x1cé", max_size=60), st.integers(1, 5), st.integers(1, 12))

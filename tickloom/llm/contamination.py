@@ -16,8 +16,7 @@ from tickloom.llm.arrays import indexes, let, total
 from tickloom.llm.documents import BARE_WORD, bare_words, keyed_texts, packed_rows, whole_text
 from tickloom.llm.regexes import regex
 from tickloom.llm.spans import merge_spans, span
-from tickloom.llm.staging import settle
-from tickloom.session import lookup_table
+from tickloom.session import lookup_table, settle
 
 WINDOW_WORDS = 13
 MIN_PERCENT = 5

@@ -1,22 +1,8 @@
-"""Steps between the passes of a corpus job."""
+"""Choosing the most frequent rows of a table that is too large to sort."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.session import checkpoint
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` and release the shuffles that made them.
-
-    Spark would keep those files until its next garbage collection, so a job of several passes would need
-    the disk for all of them at once. An aggregate is also settled before it is joined back on its own key:
-    Spark splits a hot join key only when both sides are shuffled for that join.
-    """
-    stored = checkpoint(rows)
-    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
-    return stored
-
 
 def frequency_cutoff(rows: DataFrame, count: str, max_rows: int) -> int:
     """A value of the positive column ``count`` that at most ``max_rows`` rows exceed; 0 if they all fit.

@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.components import unite
-from tickloom.llm.staging import settle
-from tickloom.session import lookup_table, spread
+from tickloom.operators.components import unite
+from tickloom.session import lookup_table, settle, spread
 
 BITS = 64
 STRIDE = 4

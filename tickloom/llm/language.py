@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.planning import once
 from tickloom.llm.character_models import CharacterModels, SortedTable, gram_chunks, has_letter
 from tickloom.llm.documents import document_key, packed_rows
-from tickloom.llm.staging import frequency_cutoff, settle
-from tickloom.session import lookup_table
+from tickloom.llm.frequencies import frequency_cutoff
+from tickloom.session import lookup_table, settle
 
 UNDETERMINED = "und"
 VERDICT = "lang_pred STRING, score DOUBLE, entropy DOUBLE, rejected BOOLEAN"

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import indexes
 from tickloom.llm.documents import document_key, one_copy, packed_rows, result_key, spaced_words, whole_text, with_text
-from tickloom.llm.staging import settle
 from tickloom.operators.ordered import number_rows, running
-from tickloom.session import lookup_table, spread
+from tickloom.session import lookup_table, settle, spread
 
 TASK_ROWS = 100_000
 MIN_LANES = 256

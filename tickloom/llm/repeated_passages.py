@@ -26,8 +26,7 @@ from tickloom.llm.documents import SPACED_WORD, keyed_texts
 from tickloom.llm.phrase_kernels import PassageAutomaton, WindowHasher
 from tickloom.llm.regexes import regex
 from tickloom.llm.spans import gaps_between, merge_spans, span
-from tickloom.llm.staging import settle
-from tickloom.session import lookup_table, shuffle_width, spread
+from tickloom.session import lookup_table, settle, shuffle_width, spread
 
 WINDOW_WORDS = 35
 SHARD_WORDS = 200_000

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.documents import keyed_texts, packed_rows, result_key, with_text
 from tickloom.llm.regexes import regex
 from tickloom.llm.spans import find_matches, replace_spans
-from tickloom.llm.staging import settle
-from tickloom.session import lookup_table, working_folder
+from tickloom.session import lookup_table, settle, working_folder
 from tickloom.sources.tables import AppendTable
 
 LEDGER = "blob BINARY, versions ARRAY<BIGINT>, findings ARRAY<STRUCT<start INT, end INT, kind STRING, version BIGINT>>"

@@ -18,8 +18,9 @@ from tokenizers import Tokenizer
 from tickloom.functions.planning import once
 from tickloom.llm.arrays import run_starts
 from tickloom.llm.documents import keyed_texts
+from tickloom.llm.frequencies import frequency_cutoff
 from tickloom.llm.regexes import regex
-from tickloom.llm.staging import frequency_cutoff, settle
+from tickloom.session import settle
 
 COMMON_PRE_TOKENS = 600_000
 COMMON_PRE_TOKEN_BYTES = 32

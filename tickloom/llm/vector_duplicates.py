@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.components import connected_components, unite
 from tickloom.llm.lattice import LatticeHash, unit_vectors
-from tickloom.llm.staging import settle
-from tickloom.session import shuffle_width, spread
+from tickloom.operators.components import connected_components, unite
+from tickloom.session import settle, shuffle_width, spread
 
 MIN_COSINE = 0.93
 TILE_VECTORS = 512
