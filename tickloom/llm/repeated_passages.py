@@ -84,7 +84,7 @@ def _candidate_stretches(texts: DataFrame, hasher: WindowHasher) -> DataFrame:
 
     content = F.col("text").cast("binary")
     anchors = settle(texts.select("doc", anchors_of(content).alias("anchors"))).select("doc", F.inline("anchors"))
-    recurring = anchors.groupBy("anchor").count().where("count > 1").select("anchor").hint("shuffle_hash")
+    recurring = settle(anchors.groupBy("anchor").count().where("count > 1").select("anchor")).hint("shuffle_hash")
     candidates = anchors.join(recurring, "anchor", "left_semi")
     wanted = settle(candidates.groupBy("doc").agg(F.collect_set(F.struct("first", "size")).alias("runs")))
     return (
