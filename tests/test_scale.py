@@ -66,8 +66,16 @@ def test_a_mass_of_trades_in_one_instant_is_divided_too(spark, uncoalesced):
 
 @pytest.mark.parametrize(
     "name",
-    ["entry_gates", "price_trend", "time_split", "freshness", "leaderboard", "daily_market_equity", "fill_quality"]
-    + ["trade_excursions"],
+    [
+        "entry_gates",
+        "price_trend",
+        "time_split",
+        "freshness",
+        "leaderboard",
+        "daily_market_equity",
+        "fill_quality",
+        "trade_excursions",
+    ],
 )
 def test_relational_queries_need_no_python_and_no_product_of_tables(spark, sample_dir, capsys, name):
     plan = plan_of(all_queries()[name](spark, sample_dir), capsys)

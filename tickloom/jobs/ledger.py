@@ -34,7 +34,7 @@ def seed_ledger(spark: SparkSession, portfolios: Location, ledger: str, terms: T
 def open_ledger(spark: SparkSession, journal: Location, ledger: str, terms: Terms = Terms()) -> None:
     """Start a ledger from a journal of earlier trades. Does nothing to one that already has trades."""
     books = Ledger(spark, ledger).create()
-    if books.last_version() in (None, books.version_of(_JOURNAL)):
+    if books.last_version() is None or books.last_version() == 1 == books.version_of(_JOURNAL):
         versions = read_source(spark, journal, schemas.TRADES)
         trades = current_trades(versions)
         concurrently(spark, lambda: books.seed(versions, terms), lambda: books.record(trades, "journal", _JOURNAL))

@@ -53,10 +53,13 @@ class LiveMatcher(MatchTables):
         self._buffer = StateTable(spark, f"{checkpoint}/buffer", _BUFFER)
         self.outputs = [self.match_sets, self.latest, self.alerts, self.signal_feed, self._buffer]
         patterns, stored = PatternTable(spark, index).require(), usable_candles(read_candle_files(spark, history))
+
+        def warm_up() -> None:
+            if self._buffer.last_version() is None:
+                self._buffer.replace(warm_buffer(stored, shape), version=0)
+
         self._index, _ = session.concurrently(
-            spark,
-            lambda: PatternIndex(profitable(patterns, matching.min_gain_pct), matching.k).stored(),
-            lambda: self._buffer.last_version() is None and self._buffer.replace(warm_buffer(stored, shape), version=0),
+            spark, lambda: PatternIndex(profitable(patterns, matching.min_gain_pct), matching.k).stored(), warm_up
         )
 
     def advance(self, candles: DataFrame, version: int) -> DataFrame:
