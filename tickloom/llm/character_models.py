@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 CHUNK_CHARS = 1 << 19
+_NORMALISED_AT_ONCE = 100
 _PADDING = "^"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,16 +54,23 @@ def has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
 
 
+def _plain_texts(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """The texts that have a letter, with their places, normalised a few at a time so that no batch is copied."""
+    for first in range(0, len(texts), _NORMALISED_AT_ONCE):
+        some = texts.slice(first, _NORMALISED_AT_ONCE)
+        plain = pc.replace_substring_regex(pc.utf8_lower(some), r"[^\pL\pM]{2,}|[^\pL\pM ]", " ")
+        yield from ((first + i, plain[i].as_py().strip(" ")) for i in np.flatnonzero(has_letter(some)))
+
+
 def gram_chunks(texts: pa.Array, order: int, chunk_chars: int = CHUNK_CHARS) -> Iterator[GramChunk]:
     """All n-grams of the texts in chunks of bounded size, one n-gram for each character to predict.
 
     Texts are lower-cased, every run of characters other than letters and marks becomes one space, and a space
     opens and closes each text. Texts without a letter have no n-grams.
     """
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM]{2,}|[^\pL\pM ]", " ")
     pieces, size = [], 0
-    for owner in np.flatnonzero(has_letter(texts)):
-        padded = f"{_PADDING * (order - 2)} {plain[owner].as_py().strip(' ')} "
+    for owner, plain in _plain_texts(texts):
+        padded = f"{_PADDING * (order - 2)} {plain} "
         for start in range(0, len(padded) - order + 1, chunk_chars):
             pieces.append((owner, padded[start : start + chunk_chars + order - 1]))
             size += len(pieces[-1][1])
