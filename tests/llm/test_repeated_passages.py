@@ -23,6 +23,7 @@ def test_removal_equals_counting_every_window(spark, tmp_path):
     texts = [prose(1, 100), "la " * 35, "lo " * 36, "tick tock " * 30, f"{prose(2, 40)} x {prose(2, 40)}"]
     texts += [prose(3, 34), prose(3, 34), prose(4, 35), prose(4, 35).replace(" ", "\n"), prose(4, 35).upper()]
     texts += [" ".join(long_text[35_000:45_000]), f"{'y' * 300_000} {prose(6, 40)}", f"{'y' * 300_000} {prose(6, 36)}"]
+    texts += [" ".join(f"https://example.com/{page}" for page in pages) for pages in (range(90), range(50, 140))]
     for i in range(120):
         start = chance.randint(0, 300)
         quoted = " ".join(long_text[start : start + chance.randint(30, 90)])

@@ -5,7 +5,6 @@ from itertools import repeat
 
 import ahocorasick
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh64_intdigest
 
 from tickloom.llm.documents import word_pieces
@@ -25,14 +24,17 @@ class WindowHasher:
 
         A window's anchor is the smallest hash among its runs of half a window's length. There is a row for
         each place where such a run is chosen, so the anchor of a window that recurs has two rows at least.
+        Anchors hash only 16 bytes of each word. That can add a candidate but never lose one, and ``windows``
+        then tells candidates apart by their whole words.
         """
         gram = (self.window + 1) // 2
         found = [np.empty((0, 3), np.int64)]
         for first, words in word_pieces(text, self.window):
             if len(words) >= self.window:
-                grams = np.correlate(_word_hashes(words), self.factors[0, :gram]).view(np.int64)
-                chosen = sliding_window_view(grams, self.window - gram + 1).argmin(axis=1)
-                chosen += np.arange(len(chosen))
+                halves = np.array(words, "S16").view(np.uint64)
+                codes = halves[::2] + halves[1::2] * self.factors[1, 0]
+                grams = np.correlate(codes, self.factors[0, :gram]).view(np.int64)
+                chosen = _sliding_argmin(grams, self.window - gram + 1)
                 borders = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1], [True])))
                 starts = borders[:-1]
                 found.append(np.stack((grams[chosen[starts]], first + starts, borders[1:] - starts), axis=1))
@@ -64,6 +66,15 @@ class WindowHasher:
         return np.correlate(words, self.factors[0]).view(np.int64)[0]
 
 
+def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
+    """Where each run of ``width`` values has its smallest upper half, the leftmost on a tie."""
+    smallest, covered = values >> 32 << 32 | np.arange(len(values)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
+    return smallest & 0xFFFFFFFF
+
+
 def _word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
 
