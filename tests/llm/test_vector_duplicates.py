@@ -3,7 +3,7 @@ import pytest
 
 from tests.llm.corpus import EMBEDDINGS, components, write_corpus
 from tests.rows import fetch, frame
-from tickloom.llm import queries
+from tickloom.llm import queries, vector_duplicates
 from tickloom.llm.lattice import ROOTS, LatticeHash, nearest_e8, unit_vectors
 from tickloom.llm.vector_duplicates import find_vector_duplicates
 
@@ -54,6 +54,20 @@ def test_links_and_groups_equal_comparing_every_two_vectors(spark, tile_vectors)
     assert fetch(find_vector_duplicates(table, tile_vectors=tile_vectors)) == expected
 
 
+def test_near_copies_that_meet_in_every_table_are_sent_to_few_cells(spark, monkeypatch):
+    seated, seat = [], vector_duplicates._seat
+
+    def counting(visits):
+        seated.append(visits.count())
+        return seat(visits)
+
+    monkeypatch.setattr(vector_duplicates, "_seat", counting)
+    vectors = np.concatenate([directions(100), turned(directions(100), 0.999, 1)])
+    table = frame(spark, EMBEDDINGS, [(i, vector, 0) for i, vector in enumerate(vectors.tolist())])
+    assert fetch(find_vector_duplicates(table)) == [(i, 1, i % 100, i < 100) for i in range(200)]
+    assert seated[0] < 2 * len(vectors)
+
+
 def test_unusable_rows_link_with_nothing(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(i, vector, 1) for i, vector in enumerate(unusable * 2)] + [(12, [1.0, 2.0], None), (13, [1.0, 2.0], None)]

@@ -3,25 +3,27 @@
 In each cell, the vectors that look into it (*seekers*) are compared with those at home in it (*residents*). A
 crowded cell is cut into tiles of bounded size. Two vectors may meet in many tables, but their link counts only
 where they meet first, so tasks return a count and one forest edge per vector instead of pairs. Equal vectors
-enter once, and only cells with someone to compare are sent any vector.
+enter once. No vector is sent to a cell that has nobody to compare, or whose members have all met before.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.lattice import LatticeHash, unit_vectors
 from tickloom.operators.components import connected_components, unite
-from tickloom.session import settle, shuffle_width, spread
+from tickloom.session import lookup_table, settle, shuffle_width, spread
 
 MIN_COSINE = 0.93
 TILE_VECTORS = 512
 BUNDLE_NUMBERS = 4_000_000
 
 _CELL = ["label", "dimension", "table", "name"]
+_IS_FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
+_IS_USABLE = f"(label IS NOT NULL AND {_IS_FINITE} AND exists(embedding, x -> x != 0)) IS TRUE"
 
 
 def find_vector_duplicates(
@@ -41,15 +43,17 @@ def find_vector_duplicates(
     Other columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.select("vec_id", "label", "embedding")
-    points = settle(_hashed_points(rows, lattice))
-    found = settle(_compare(points, min_cosine, tile_vectors))
+    usable = rows.where(_IS_USABLE)
+    points = settle(_hashed_points(usable, lattice))
+    found = settle(_compare(points, min_cosine, lattice.tables, tile_vectors))
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("point", "parent")).withColumnRenamed("node", "point")
 
-    linked = points.drop("cells").join(degrees, "point", "left").join(roots, "point", "left")
-    linked = settle(linked.withColumn("root", F.coalesce("root", "point")))
+    linked = points.select(_digest(), "point", "copies", "first_id").join(degrees, "point", "left")
+    linked = settle(linked.join(roots, "point", "left").withColumn("root", F.coalesce("root", "point")))
     leaders = linked.groupBy("root").agg(F.min("first_id").alias("leader"))
-    return rows.join(linked.join(settle(leaders), "root"), ["label", "embedding"], "left").selectExpr(
+    answered = usable.select("vec_id", _digest()).join(linked.join(settle(leaders), "root"), "digest")
+    return answered.unionByName(rows.where(~F.expr(_IS_USABLE)).select("vec_id"), allowMissingColumns=True).selectExpr(
         "vec_id",
         "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
         "coalesce(leader, vec_id) AS component_id",
@@ -57,8 +61,13 @@ def find_vector_duplicates(
     )
 
 
+def _digest() -> Column:
+    """128 bits that stand for a label and a vector where only their identity matters."""
+    return F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in (0, 1))).alias("digest")
+
+
 def _hashed_points(rows: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """The distinct usable vectors, each with a number (``point``), its ``copies``, ``first_id`` and ``cells``."""
+    """The distinct vectors, each with a number (``point``), its ``copies``, ``first_id`` and ``cells``."""
 
     @F.arrow_udf("ARRAY<ARRAY<INT>>")
     def cells(embeddings: pa.Array) -> pa.Array:
@@ -67,27 +76,24 @@ def _hashed_points(rows: DataFrame, lattice: LatticeHash) -> DataFrame:
         for dimension in np.unique(dimensions):
             alike = embeddings.filter(dimensions == dimension).flatten().to_numpy().reshape(-1, dimension)
             names[dimensions == dimension] = lattice.cells(unit_vectors(alike))
-        return pa.array(names.tolist(), pa.list_(pa.list_(pa.int32())))
+        by_table = pa.FixedSizeListArray.from_arrays(names.ravel(), lattice.probes + 1)
+        return pa.FixedSizeListArray.from_arrays(by_table, lattice.tables).cast(pa.list_(pa.list_(pa.int32())))
 
-    is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
     return (
-        rows.where(f"label IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
-        .groupBy("label", "embedding")
+        rows.groupBy("label", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("cells", cells("embedding"))
         .withColumn("point", F.monotonically_increasing_id())
     )
 
 
-def _compare(points: DataFrame, min_cosine: float, tile_vectors: int) -> DataFrame:
+def _compare(points: DataFrame, min_cosine: float, tables: int, tile_vectors: int) -> DataFrame:
     """``point``, some of its ``links``, and a ``parent`` in its component, from each bundle of tiles."""
     visits = points.select(
         "point", "label", F.size("embedding").alias("dimension"), F.posexplode("cells").alias("table", "names")
     ).select("point", *_CELL[:-1], F.posexplode(F.array_distinct("names")).alias("probe", "name"))
-    shared = settle(
-        visits.groupBy(*_CELL)
-        .agg(F.count("*").alias("seekers"), F.count_if(F.col("probe") == 0).alias("residents"))
-        .where("seekers > 1 AND residents > 0")
+    shared = lookup_table(
+        _meeting_places(visits)
         .withColumn("across", F.ceil(F.col("seekers") / tile_vectors))
         .withColumn("down", F.ceil(F.col("residents") / tile_vectors))
         .withColumn("cell", F.monotonically_increasing_id())
@@ -95,10 +101,33 @@ def _compare(points: DataFrame, min_cosine: float, tile_vectors: int) -> DataFra
     numbers = shared.selectExpr("coalesce(sum((seekers * down + residents * across) * (dimension + 64)), 0)").first()[0]
     bundles = max(4 * shuffle_width(points.sparkSession), math.ceil(numbers / BUNDLE_NUMBERS))
 
-    seats = _seat(visits.join(shared, _CELL)).join(points.select("point", "embedding", "cells", "copies"), "point")
+    contents = points.select("point", "embedding", F.flatten("cells").alias("cells"), "copies")
+    seats = _seat(visits.join(shared, _CELL)).join(contents, "point")
     bundled = spread(seats.withColumn("bundle", F.pmod(F.xxhash64("cell", "tile"), F.lit(bundles))), "bundle")
     schema = "point BIGINT, links BIGINT, parent BIGINT"
-    return bundled.groupBy("bundle").applyInArrow(lambda bundle: _link_bundle(bundle, min_cosine), schema)
+    return bundled.groupBy("bundle").applyInArrow(lambda bundle: _link_bundle(bundle, min_cosine, tables), schema)
+
+
+def _meeting_places(visits: DataFrame) -> DataFrame:
+    """The cells in which two vectors may meet for the first time, with their ``seekers`` and ``residents``.
+
+    Near copies share a cell in most tables. Of the cells that bring the same pairs together, only those of the
+    earliest table are needed. With at most one member who is not at home, everyone meets everyone.
+    """
+    member, is_resident = F.xxhash64("point"), F.col("probe") == 0
+    cells = visits.groupBy(*_CELL).agg(
+        F.count("*").alias("seekers"),
+        F.count_if(is_resident).alias("residents"),
+        F.bit_xor(member).alias("members"),
+        F.bit_xor(F.when(is_resident, member)).alias("hosts"),
+    )
+    company = "seekers, members, if(residents + 1 < seekers, hosts, NULL)"
+    return (
+        settle(cells.where("seekers > 1 AND residents > 0"))
+        .withColumn("earliest", F.expr(f"min(table) OVER (PARTITION BY {company})"))
+        .where("earliest = table")
+        .select(*_CELL, "seekers", "residents")
+    )
 
 
 def _seat(visits: DataFrame) -> DataFrame:
@@ -115,10 +144,10 @@ def _seat(visits: DataFrame) -> DataFrame:
     )
 
 
-def _link_bundle(bundle: pa.Table, min_cosine: float) -> pa.Table:
+def _link_bundle(bundle: pa.Table, min_cosine: float, tables: int) -> pa.Table:
     seats = bundle.sort_by([("cell", "ascending"), ("tile", "ascending")]).combine_chunks().to_batches()[0]
     column = {name: seats[name].to_numpy(zero_copy_only=False) for name in seats.schema.names if name != "cells"}
-    cells = seats["cells"].flatten().flatten().to_numpy().reshape(len(seats), len(seats["cells"][0]), -1)
+    cells = seats["cells"].flatten().to_numpy().reshape(len(seats), tables, -1)
     points, member = np.unique(column["point"], return_inverse=True)
     links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
 
