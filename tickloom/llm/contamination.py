@@ -16,7 +16,7 @@ from tickloom.llm.arrays import indexes, let, total
 from tickloom.llm.documents import BARE_WORD, bare_words, keyed_texts, packed_rows, whole_text
 from tickloom.llm.regexes import regex
 from tickloom.llm.spans import merge_spans, span
-from tickloom.session import lookup_table, settle
+from tickloom.session import checkpoint, lookup_table
 
 WINDOW_WORDS = 13
 MIN_PERCENT = 5
@@ -93,10 +93,10 @@ def _gram_hashes(words: Column, gram: int) -> Column:
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: float) -> DataFrame:
     """The documents that share a window with the benchmark."""
-    items = settle(_items(benchmark, window))
+    items = checkpoint(_items(benchmark, window))
     guarantees = sorted(row.needed for row in items.select("needed").distinct().collect()) or [window]
 
-    item_prints = settle(_with_context(winnow(items, guarantees).where("guarantee = needed"), window))
+    item_prints = checkpoint(_with_context(winnow(items, guarantees).where("guarantee = needed"), window))
     wanted = lookup_table(item_prints.select("fingerprint", "length").distinct())
     windows = lookup_table(_extend(item_prints, ["item_id"]).select("window", "item_id").distinct())
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import indexes
 from tickloom.llm.documents import document_key, one_copy, packed_rows, result_key, spaced_words, whole_text, with_text
 from tickloom.operators.ordered import number_rows, running
-from tickloom.session import lookup_table, settle, spread
+from tickloom.session import checkpoint, lookup_table, spread
 
 TASK_ROWS = 100_000
 MIN_LANES = 256
@@ -53,7 +53,7 @@ class Mixture:
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources by code point, null last, take the values of ``cycle`` in turn."""
-    sources = settle(docs.selectExpr("source", "source IS NULL AS unnamed").distinct())
+    sources = checkpoint(docs.selectExpr("source", "source IS NULL AS unnamed").distinct())
     numbered, _ = number_rows(sources, ["unnamed", "source"], "place")
     weight = F.lit([float(value) for value in cycle])[((F.col("place") - 1) % len(cycle)).cast("int")]
     return numbered.select("source", weight.alias("weight"))
@@ -68,16 +68,16 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     and empty texts have size 0 and are never taken. Repeated rows are separate documents. Reruns agree.
     """
     size = F.size(spaced_words(whole_text())).cast("long")
-    sized = settle(docs.select(document_key(), _origin(), size.alias("size")))
+    sized = checkpoint(docs.select(document_key(), _origin(), size.alias("size")))
     targets = _targets(sized, weights, recipe.max_epochs)
     smallest, words, most_rows = targets.selectExpr(
         "coalesce(min(nullif(target, 0D)), 0D)", "coalesce(bigint(round(sum(target))), 0)", "coalesce(max(rows), 0)"
     ).first()
     block_words = recipe.block_words or min(2048, max(1, int(smallest) // 100, words // 1_000_000))
 
-    seats = settle(apportion(targets, block_words, (2 * words + block_words) // (2 * block_words)))
+    seats = checkpoint(apportion(targets, block_words, (2 * words + block_words) // (2 * block_words)))
     seats = seats.withColumn("shard", F.expr(f"seat div {recipe.shard_blocks}"))
-    placed = settle(_line_up(sized, recipe.seed, most_rows).join(lookup_table(targets.drop("rows")), "origin"))
+    placed = checkpoint(_line_up(sized, recipe.seed, most_rows).join(lookup_table(targets.drop("rows")), "origin"))
     slices = _cut_into_blocks(placed, block_words, recipe.max_epochs).join(seats, ["origin", "block"])
 
     place = ["origin", "offset", "size"]
@@ -138,7 +138,7 @@ def _targets(sized: DataFrame, weights: DataFrame, max_epochs: int) -> DataFrame
     """``origin``, ``rows``, ``source_size`` and ``target``. Each pass caps more sources and reshares the rest."""
     given = weights.where("weight > 0").groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight"))
     sources = sized.groupBy("origin").agg(F.count("*").alias("rows"), F.sum("size").alias("source_size"))
-    sources = settle(sources.join(given, "origin", "left").fillna({"weight": 0.0}))
+    sources = checkpoint(sources.join(given, "origin", "left").fillna({"weight": 0.0}))
     cap, weight = F.col("source_size") * max_epochs, F.col("weight")
     per_weight = 0.0
     while True:

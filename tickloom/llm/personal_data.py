@@ -17,7 +17,7 @@ from tickloom.llm.arrays import let, total
 from tickloom.llm.documents import document_key, keyed_texts
 from tickloom.llm.regexes import regex
 from tickloom.llm.spans import excerpt, find_matches, fixed_width, replace_spans
-from tickloom.session import settle
+from tickloom.session import checkpoint
 from tickloom.sources.tables import no_rows
 
 CONTEXT_CHARS = 48
@@ -95,7 +95,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     different kinds may overlap; a discovered span overlaps nothing. Once discovered, a string is reported wherever
     it stands. Null and empty texts have no spans, and repeated rows get the same ones.
     """
-    mentions = settle(find_mentions(docs))
+    mentions = checkpoint(find_mentions(docs))
     seeds = mentions.where("kind IS NOT NULL").withColumns({"seed": F.lit(True), "confidence": F.lit(1.0)})
     others = mentions.where("kind IS NULL").drop("kind").withColumn("seed", F.lit(False))
     found = seeds.unionByName(others.join(discover_identifiers(mentions, settings), "value"))
@@ -163,11 +163,11 @@ def discover_identifiers(mentions: DataFrame, settings: Bootstrap = Bootstrap())
     Patterns and strings are scored in turn until a pass finds nothing new, or ``settings.passes`` times.
     """
     pairs = mentions.select(F.explode("patterns").alias("pattern"), "value", "kind")
-    edges = settle(pairs.groupBy("pattern", "value").agg(F.min("kind").alias("seed_kind")))
+    edges = checkpoint(pairs.groupBy("pattern", "value").agg(F.min("kind").alias("seed_kind")))
     discovered, count = no_rows(mentions.sparkSession, "value STRING, kind STRING, confidence DOUBLE"), 0
     for _ in range(settings.passes):
-        trusted = settle(score_patterns(edges, discovered, settings))
-        discovered = settle(_score_strings(edges, trusted, settings))
+        trusted = checkpoint(score_patterns(edges, discovered, settings))
+        discovered = checkpoint(_score_strings(edges, trusted, settings))
         count, earlier = discovered.count(), count
         if count == earlier:
             break

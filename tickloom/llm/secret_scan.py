@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.documents import keyed_texts, packed_rows, result_key, with_text
 from tickloom.llm.regexes import regex
 from tickloom.llm.spans import find_matches, replace_spans
-from tickloom.session import lookup_table, settle, working_folder
+from tickloom.session import checkpoint, lookup_table, working_folder
 from tickloom.sources.tables import AppendTable
 
 LEDGER = "blob BINARY, versions ARRAY<BIGINT>, findings ARRAY<STRUCT<start INT, end INT, kind STRING, version BIGINT>>"
@@ -78,9 +78,9 @@ def scan_secrets(docs: DataFrame, ledger_path: str | None = None, rules: Sequenc
     ledger = open_ledger(spark, ledger_path or working_folder(spark, "secret-ledger"))
     versions = F.array(*(F.lit(rule.version).cast("long") for rule in rules))
     texts = keyed_texts(docs)
-    paths = settle(texts.select("doc", _blob()))
+    paths = checkpoint(texts.select("doc", _blob()))
 
-    pending = settle(_pending(paths, ledger.read(), versions))
+    pending = checkpoint(_pending(paths, ledger.read(), versions))
     if count := pending.count():
         # Only a small increment is picked out by broadcast; a first scan shuffles the texts once.
         wanted = lookup_table(pending) if 10 * count <= paths.count() else pending.hint("shuffle_hash")
@@ -90,7 +90,7 @@ def scan_secrets(docs: DataFrame, ledger_path: str | None = None, rules: Sequenc
     current = findings.withColumn("rule", F.array_position(versions, F.col("version"))).where("rule > 0")
     ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "end", "kind")))
     per_blob = current.groupBy("blob").agg(F.transform(ordered, lambda found: found.dropFields("rule")).alias("spans"))
-    answered = paths.join(settle(per_blob), "blob", "left")
+    answered = paths.join(checkpoint(per_blob), "blob", "left")
     return answered.select("doc.*", "blob", F.coalesce("spans", F.array()).alias("spans"))
 
 
