@@ -8,6 +8,7 @@ from hypothesis.extra.numpy import arrays
 
 from tests.compare import run_sql
 from tests.rows import at, fetch, frame
+from tickloom.operators import shape_cells
 from tickloom.operators.components import connected_components
 from tickloom.operators.families import pattern_families
 from tickloom.operators.matching import PatternIndex, profitable, raise_alerts, ranked_matches, summarize_matches
@@ -79,6 +80,21 @@ def test_cells_stay_bounded_when_a_third_of_the_patterns_are_copies(spark):
     assert cells.within(with_place(askers), "0.5D").count() < 100 * len(sizes) / 3
 
 
+def test_a_single_query_shuffles_only_the_cells_that_it_visits(spark, monkeypatch):
+    shuffled, spread = [], shape_cells.spread
+
+    def recording(rows, *keys):
+        shuffled.append(fetch(rows, "pair", "cell"))
+        return spread(rows, *keys)
+
+    monkeypatch.setattr(shape_cells, "spread", recording)
+    index = PatternIndex(pattern_table(spark, A=shapes(3_000, 1), UNASKED=shapes(3_000, 2)), 3, cell_rows=100)
+    found = index.search(frame(spark, QUERIES, [("A", at(0), list(shapes(1, 1)[0]))]))
+    assert fetch(ranked_matches(found), "rank", "window_start")[0] == (1, at(0))
+    asker, home, traveller, elsewhere = shuffled
+    assert set(home) == set(asker) and set(elsewhere) == set(traveller) and len(home + elsewhere) < 3_000
+
+
 def test_a_shortened_reach_still_finds_nine_in_ten_neighbours(spark):
     indexed, wanted = shapes(6_000, 1), shapes(300, 2)
     queries = frame(spark, QUERIES, [("A", at(i), list(vector)) for i, vector in enumerate(wanted)])

@@ -13,7 +13,7 @@ from tickloom.operators.matching import SIGNAL_FACTS, PatternIndex, summarize_ma
 from tickloom.operators.patterns import HistorySplit
 from tickloom.operators.scoring import StrategyResult, score_trips
 from tickloom.operators.sweep import grid_table, grid_trips, leaders_and_laggards, rank_results
-from tickloom.session import checkpoint
+from tickloom.session import checkpoint, concurrently
 from tickloom.settings import Shape, Terms, Thresholds, threshold_grid
 from tickloom.sources import schemas
 from tickloom.sources.candle_store import read_candle_files
@@ -46,11 +46,17 @@ def compute_signals(
         history = checkpoint(newest_candles(usable_candles(history), max_candles))
     split = HistorySplit(history, shape)
     index = PatternIndex(split.train_patterns, NEIGHBOURS, SIGNAL_FACTS)
-    extent = spark.sql(f"SELECT {index.size}L AS index_size").withColumn("cutoff", split.cutoff)
-    cutoff = export_json(extent, f"{output}/split").select(iso_time("cutoff")).first()[0]
-    log.info("training ends at %s and gives an index of %d patterns", cutoff, index.size)
     table = SnapshotTable(spark, f"{output}/signals", schemas.SIGNALS)
-    table.replace(summarize_matches(index.search(split.test_queries, point_in_time=True)))
+
+    def describe_split() -> None:
+        extent = spark.sql(f"SELECT {index.size}L AS index_size").withColumn("cutoff", split.cutoff)
+        cutoff = export_json(extent, f"{output}/split").select(iso_time("cutoff")).first()[0]
+        log.info("training ends at %s and gives an index of %d patterns", cutoff, index.size)
+
+    def store_signals() -> None:
+        table.replace(summarize_matches(index.search(split.test_queries, point_in_time=True)))
+
+    concurrently(spark, describe_split, store_signals)
     return table.read()
 
 

@@ -16,7 +16,7 @@ from tickloom.functions.numbers import double, snap_to_zero
 from tickloom.functions.times import DAY, iso_time, period_number
 from tickloom.operators.ordered import running
 from tickloom.operators.runs import OUTCOMES
-from tickloom.operators.shape_cells import CELL_ROWS, Cells, measure, with_place
+from tickloom.operators.shape_cells import CELL_ROWS, Cells, with_place
 from tickloom.operators.shape_kernels import search_cell
 from tickloom.session import checkpoint
 
@@ -63,29 +63,27 @@ class PatternIndex:
         factor, which skips marginal cells at the price of an occasional miss.
         With ``point_in_time``, a query sees only patterns that ended before its ``ts``.
         """
-        _, busiest, dimensions = measure(queries)
-        carried = queries.drop("vector").columns
-        unmatched = queries.select(*carried, F.array().cast(self._matches_type).alias("matches"))
-        if not dimensions or not self.size:
-            return unmatched
-        if dimensions != self._cells.dimensions:
+        dimensions = queries.agg(F.max(F.array_size("vector"))).first()[0]
+        if dimensions and self.size and dimensions != self._cells.dimensions:
             raise ValueError(f"queries have {dimensions} values per vector but the index has {self._cells.dimensions}")
-        batch_rows = self._batch_rows if busiest > self._batch_rows else None
 
         def ask(visitors: DataFrame, kept: Sequence[str]) -> DataFrame:
             schema = StructType([*visitors.select(kept).schema, StructField("matches", self._matches_type)])
             work = partial(search_cell, k=self._k, point_in_time=point_in_time)
-            return self._cells.visit(visitors, "ts", batch_rows, work, schema.toNullable())
+            return self._cells.visit(visitors, "ts", self._batch_rows, work, schema.toNullable())
 
         placed = with_place(queries)
-        at_home = checkpoint(ask(self._cells.home(placed, "ts"), [*placed.columns, "cell"]))
+        at_home = checkpoint(ask(self._cells.home(placed), [*placed.columns, "cell"]))
         radius = f"coalesce(get(matches, {self._k - 1}).distance, double('Infinity')) AS radius"
         bounded = at_home.selectExpr(*placed.columns, "cell AS home", radius)
         travellers = self._cells.within(bounded, f"radius * {double(reach)}").where("cell <> home").drop("home")
-        elsewhere = ask(travellers, carried).where("size(matches) > 0")
-        best = F.expr(f"slice(sort_array(flatten(collect_list(matches))), 1, {self._k}) AS matches")
-        found = elsewhere.unionByName(at_home.select(elsewhere.columns)).unionByName(unmatched)
-        return found.repartition(*_QUERY_KEY).groupBy(carried).agg(best)
+        found = ask(travellers, _QUERY_KEY).where("size(matches) > 0")
+        elsewhere = found.groupBy(_QUERY_KEY).agg(F.expr("flatten(collect_list(matches)) AS rivals"))
+
+        carried = queries.drop("vector").columns
+        best = F.expr(f"nvl2(rivals, slice(sort_array(concat(matches, rivals)), 1, {self._k}), matches) AS matches")
+        unmatched = self._cells.homeless(queries).select(*carried, F.array().cast(self._matches_type).alias("matches"))
+        return at_home.join(elsewhere, _QUERY_KEY, "left").select(*carried, best).unionByName(unmatched)
 
 
 def ranked_matches(match_sets: DataFrame) -> DataFrame:

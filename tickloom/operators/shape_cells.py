@@ -20,6 +20,7 @@ from tickloom.functions.numbers import double
 from tickloom.operators.ordered import top_per_key
 from tickloom.operators.shape_kernels import PATH_LEVELS, locate, shape_axes
 from tickloom.session import checkpoint, concurrently, lookup_table, spread, working_folder
+from tickloom.sources.tables import no_rows
 
 CELL_ROWS = 16_000
 # Keeps rounding in the lower bounds from ruling out a cell that holds an exact tie.
@@ -33,12 +34,6 @@ _SPARE_LEVELS = 4
 _PATH_BITS = 2 * PATH_LEVELS + 1
 
 
-def measure(rows: DataFrame) -> tuple[int, int, int]:
-    """The number of rows, the most that any one pair has, and the length of their vectors."""
-    pairs = rows.groupBy("pair").agg(F.expr("count(*) AS n"), F.expr("max(array_size(vector)) AS dimensions"))
-    return tuple(pairs.selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)", "coalesce(max(dimensions), 0)").first())
-
-
 def with_place(rows: DataFrame) -> DataFrame:
     """The rows that have a vector, with its coordinates along the shape ``axes`` and its ``path``."""
     place = F.arrow_udf(locate, "axes ARRAY<DOUBLE>, path BIGINT")("vector")
@@ -52,24 +47,19 @@ class Cells:
     """
 
     def __init__(self, patterns: DataFrame, cell_rows: int = CELL_ROWS, copies_needed: int | None = None):
-        levels = f"int(least(greatest(ceil(log(4, count(*) / {cell_rows})), 0) + {_SPARE_LEVELS}, {PATH_LEVELS}))"
-        needed = patterns
-        if copies_needed is not None:
-            needed = top_per_key(patterns, ["pair", "vector"], ["window_start"], copies_needed, "copy").drop("copy")
-        (self.size, _, self.dimensions), depths, self.placed = concurrently(
+        (depths, self.size, self.dimensions), self.placed = concurrently(
             patterns.sparkSession,
-            lambda: measure(patterns),
-            lambda: lookup_table(patterns.groupBy("pair").agg(F.expr(f"{levels} AS levels"))),
-            lambda: checkpoint(with_place(needed)),
+            lambda: _measure(patterns, cell_rows),
+            lambda: checkpoint(with_place(_earliest_copies(patterns, copies_needed) if copies_needed else patterns)),
         )
         self._axes, self._cell_rows, self._is_stored = range(len(shape_axes(self.dimensions or 2))), cell_rows, False
         self._tree = lookup_table(self._grow(self.placed.join(depths, "pair")))
         self._height = (self._tree.agg(F.max("node")).first()[0] or 1).bit_length() // 2
 
         leaves = self._tree.where("shares > 0").select("pair", "node", "shares", "earliest")
-        housed = self.placed.withColumn("node", self._nodes_on_path()).join(leaves, ["pair", "node"])
+        passed = self.placed.withColumn("node", F.explode(F.array(self._nodes_on_path())))
         share = "IF(window_start = earliest, 0, pmod(xxhash64(window_start), shares))"
-        self.residents = housed.select(*patterns.columns, _cell(share))
+        self.residents = passed.join(leaves, ["pair", "node"]).select(*patterns.columns, _cell(share))
 
     def _grow(self, placed: DataFrame) -> DataFrame:
         """One row per node: its box, its ``size``, the ``fullest`` leaf under it, and for a leaf its ``shares``.
@@ -102,19 +92,25 @@ class Cells:
             *box,
         )
 
-    def _nodes_on_path(self) -> Column:
-        prefixes = (f"shiftright(path, {2 * (PATH_LEVELS - level)})" for level in range(self._height + 1))
-        return F.expr(f"explode(array({', '.join(prefixes)}))")
+    def _nodes_on_path(self) -> list[Column]:
+        return [F.shiftright("path", 2 * (PATH_LEVELS - level)) for level in range(self._height + 1)]
 
-    def home(self, placed: DataFrame, time: str) -> DataFrame:
-        """Each row, identified by pair and ``time``, with the cell on its path; none if the pair has no patterns.
+    def home(self, placed: DataFrame) -> DataFrame:
+        """Each row with the cell on its path; none if the pair has no patterns.
 
         A path that ends where patterns are scarce leads to the fullest cell nearby, which gives a better bound.
         """
         hosts = self._tree.where(f"node = 1 OR size >= {self._cell_rows // 8}").select("pair", "node", "fullest")
-        passed = placed.withColumn("node", self._nodes_on_path()).join(hosts, ["pair", "node"])
-        deepest = top_per_key(passed, ["pair", time], [F.desc("node")], 1, "nearness")
-        return deepest.selectExpr(*placed.columns, "fullest AS cell")
+        reached = placed.selectExpr("*", "bigint(NULL) AS cell")
+        for node in self._nodes_on_path():
+            reached = reached.withColumn("node", node).join(hosts, ["pair", "node"], "left")
+            reached = reached.selectExpr(*placed.columns, "coalesce(fullest, cell) AS cell")
+        return reached.where("cell IS NOT NULL")
+
+    def homeless(self, rows: DataFrame) -> DataFrame:
+        """The rows that get no home: they have no vector, or their pair has no patterns."""
+        roots = self._tree.where("node = 1").selectExpr("pair AS indexed")
+        return rows.join(roots, F.expr("pair = indexed AND vector IS NOT NULL"), "left_anti")
 
     def within(self, placed: DataFrame, radius: str) -> DataFrame:
         """Each row once for every cell that may hold a pattern within the squared distance ``radius``.
@@ -144,27 +140,24 @@ class Cells:
         self,
         visitors: DataFrame,
         time: str,
-        batch_rows: int | None,
+        batch_rows: int,
         work: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
     ) -> DataFrame:
         """Run ``work`` on each cell's residents together with batches of about ``batch_rows`` of its visitors.
 
-        A popular cell is copied once per batch. ``batch_rows=None`` is for visitors known to be few in every cell.
+        A cell is shuffled once per batch: a popular one is copied, and one without visitors is not moved at all.
         """
-        task, residents = [*_CELL, "batch"], self.residents
-        if self._is_stored or batch_rows is not None:
-            visitors = checkpoint(visitors)
-        if self._is_stored:
-            residents = _on_visited_shelves(residents, visitors)
-        if batch_rows is None:
-            sides = [side.withColumn("batch", F.lit(0)) for side in (visitors, residents)]
-        else:
-            load = lookup_table(visitors.groupBy(_CELL).agg(F.expr(f"ceil(count(*) / {batch_rows}) AS batch")))
-            sides = [
-                visitors.join(load, _CELL).withColumn("batch", F.expr(f"pmod(xxhash64({time}), batch)")),
-                residents.join(load, _CELL).withColumn("batch", F.expr("explode(sequence(0L, batch - 1))")),
-            ]
+        visitors = checkpoint(visitors)
+        if not visitors.count():
+            return no_rows(visitors.sparkSession, schema.toDDL())
+        load = lookup_table(visitors.groupBy(_CELL).agg(F.expr(f"ceil(count(*) / {batch_rows}) AS batch")))
+        residents = _on_visited_shelves(self.residents, load) if self._is_stored else self.residents
+        task = [*_CELL, "batch"]
+        sides = [
+            visitors.join(load, _CELL).withColumn("batch", F.expr(f"pmod(xxhash64({time}), batch)")),
+            residents.join(load, _CELL).withColumn("batch", F.expr("explode(sequence(0L, batch - 1))")),
+        ]
         arrow_schema = to_arrow_schema(schema)
 
         def run(batch: pa.Table, cell: pa.Table) -> pa.Table:
@@ -177,6 +170,21 @@ class Cells:
         return left.cogroup(right).applyInArrow(run, schema)
 
 
+def _measure(patterns: DataFrame, cell_rows: int) -> tuple[DataFrame, int, int]:
+    """From one scan: the most ``levels`` of each pair's tree, the number of patterns, and their vectors' length."""
+    levels = f"int(least(greatest(ceil(log(4, n / {cell_rows})), 0) + {_SPARE_LEVELS}, {PATH_LEVELS})) AS levels"
+    counted = patterns.groupBy("pair").agg(F.expr("count(*) AS n"), F.expr("max(array_size(vector)) AS dimensions"))
+    pairs = lookup_table(counted)
+    size, dimensions = pairs.selectExpr("coalesce(sum(n), 0)", "coalesce(max(dimensions), 0)").first()
+    return pairs.selectExpr("pair", levels), size, dimensions
+
+
+def _earliest_copies(patterns: DataFrame, copies: int) -> DataFrame:
+    """Of a pair's identical vectors, the first ``copies``. The leading hash spares the sort from comparing arrays."""
+    hashed = patterns.withColumn("digest", F.xxhash64("vector"))
+    return top_per_key(hashed, ["digest", "pair", "vector"], ["window_start"], copies, "copy").drop("digest", "copy")
+
+
 def _ancestors(node: str) -> Column:
     """A row for the node itself and for each node above it."""
     return F.expr(f"explode(transform(sequence(0, length(bin({node})) - 1, 2), bits -> shiftright({node}, bits)))")
@@ -186,8 +194,8 @@ def _cell(share: str) -> Column:
     return F.expr(f"node + shiftleft({share}, {_PATH_BITS}) AS cell")
 
 
-def _on_visited_shelves(residents: DataFrame, visitors: DataFrame) -> DataFrame:
-    shelves = [f"{shelf}L" for (shelf,) in visitors.select(F.xxhash64(*_CELL)).distinct().take(LISTED_CELLS + 1)]
+def _on_visited_shelves(residents: DataFrame, cells: DataFrame) -> DataFrame:
+    shelves = [f"{shelf}L" for (shelf,) in cells.select(F.xxhash64(*_CELL)).take(LISTED_CELLS + 1)]
     if len(shelves) <= LISTED_CELLS:
-        residents = residents.where(f"shelf IN ({', '.join(shelves)})" if shelves else "false")
+        residents = residents.where(f"shelf IN ({', '.join(shelves)})")
     return residents.drop("shelf")
