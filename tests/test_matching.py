@@ -155,6 +155,13 @@ def test_signal_and_alert_of_a_hand_worked_match(spark):
         index.search(frame(spark, QUERIES, [("A", at(0), [1.0, 0.0, -1.0])]))
 
 
+@pytest.mark.parametrize("indexed", [{}, {"OTHER": [[1.0, -1.0]]}])
+def test_queries_that_reach_no_cell_get_empty_match_sets(spark, indexed):
+    queries = frame(spark, QUERIES, [(None, at(0), [1.0, -1.0]), ("A", at(0), [1.0, -1.0]), ("OTHER", at(0), None)])
+    match_sets = PatternIndex(pattern_table(spark, **indexed), 5).search(queries)
+    assert fetch(match_sets, "pair", "size(matches)") == [(None, 0), ("A", 0), ("OTHER", 0)]
+
+
 def test_a_minimum_gain_of_zero_admits_losing_patterns_too(spark):
     indexed = pattern_table(spark, A=shapes(3, 1))
     assert [profitable(indexed, gain).count() for gain in (0.1, 0, -0.5)] == [1, 3, 2]

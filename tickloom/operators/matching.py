@@ -64,7 +64,10 @@ class PatternIndex:
         With ``point_in_time``, a query sees only patterns that ended before its ``ts``.
         """
         dimensions = queries.agg(F.max(F.array_size("vector"))).first()[0]
-        if dimensions and self.size and dimensions != self._cells.dimensions:
+        carried, nothing = queries.drop("vector").columns, F.array().cast(self._matches_type).alias("matches")
+        if not dimensions or not self.size:
+            return queries.select(*carried, nothing)
+        if dimensions != self._cells.dimensions:
             raise ValueError(f"queries have {dimensions} values per vector but the index has {self._cells.dimensions}")
 
         def ask(visitors: DataFrame, kept: Sequence[str]) -> DataFrame:
@@ -79,10 +82,8 @@ class PatternIndex:
         travellers = self._cells.within(bounded, f"radius * {double(reach)}").where("cell <> home").drop("home")
         found = ask(travellers, _QUERY_KEY).where("size(matches) > 0")
         elsewhere = found.groupBy(_QUERY_KEY).agg(F.expr("flatten(collect_list(matches)) AS rivals"))
-
-        carried = queries.drop("vector").columns
         best = F.expr(f"nvl2(rivals, slice(sort_array(concat(matches, rivals)), 1, {self._k}), matches) AS matches")
-        unmatched = self._cells.homeless(queries).select(*carried, F.array().cast(self._matches_type).alias("matches"))
+        unmatched = self._cells.homeless(queries).select(*carried, nothing)
         return at_home.join(elsewhere, _QUERY_KEY, "left").select(*carried, best).unionByName(unmatched)
 
 
