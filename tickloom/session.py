@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Split a hot join key even where the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Checkpoints are written and read through this serializer; Java's own is slower.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Without this, a stream's checkpoints would pile up for as long as it runs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One cycle of a stream generates more classes than the default cache holds, and would compile them all anew.
