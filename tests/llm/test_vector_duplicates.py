@@ -6,6 +6,7 @@ from tests.rows import fetch, frame
 from tickloom.llm import queries, vector_duplicates
 from tickloom.llm.lattice import ROOTS, LatticeHash, nearest_e8, unit_vectors
 from tickloom.llm.vector_duplicates import find_vector_duplicates
+from tickloom.session import lookup_table
 
 
 def turned(vectors: np.ndarray, cosine: float, seed: int) -> np.ndarray:
@@ -65,7 +66,24 @@ def test_near_copies_that_meet_in_every_table_are_sent_to_few_cells(spark, monke
     vectors = np.concatenate([directions(100), turned(directions(100), 0.999, 1)])
     table = frame(spark, EMBEDDINGS, [(i, vector, 0) for i, vector in enumerate(vectors.tolist())])
     assert fetch(find_vector_duplicates(table)) == [(i, 1, i % 100, i < 100) for i in range(200)]
-    assert seated[0] < 2 * len(vectors)
+    assert sum(seated) < 2 * len(vectors)
+
+
+def test_a_link_counts_once_in_several_passes_and_without_broadcasts(spark, monkeypatch):
+    seated, seat = [], vector_duplicates._seat
+
+    def counting(visits):
+        seated.append(seat(visits).count())
+        return seat(visits)
+
+    monkeypatch.setattr(vector_duplicates, "_seat", counting)
+    monkeypatch.setattr(vector_duplicates, "TASK_NUMBERS", 1)
+    monkeypatch.setattr(vector_duplicates, "lookup_table", lambda rows: lookup_table(rows, max_rows=0))
+    vectors = np.concatenate([turned(np.repeat(directions(1), 20, axis=0), 0.99, 1), directions(380)])
+    table = frame(spark, EMBEDDINGS, [(i, vector, 0) for i, vector in enumerate(vectors.tolist())])
+    expected = [(i, 19, 0, i == 0) if i < 20 else (i, 0, i, True) for i in range(400)]
+    assert fetch(find_vector_duplicates(table)) == expected
+    assert max(seated) <= len(vectors) < sum(seated)
 
 
 def test_unusable_rows_link_with_nothing(spark, tmp_path):

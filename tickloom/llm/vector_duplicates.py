@@ -4,9 +4,15 @@ In each cell, the vectors that look into it (*seekers*) are compared with those
 crowded cell is cut into tiles of bounded size. Two vectors may meet in many tables, but their link counts only
 where they meet first, so tasks return a count and one forest edge per vector instead of pairs. Equal vectors
 enter once. No vector is sent to a cell that has nobody to compare, or whose members have all met before.
+
+The tables are worked off a few at a time, and each pass releases its shuffle files before the next begins. The
+disk needed therefore does not grow with the number of tables.
 """
 
 import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +22,17 @@ from pyspark.sql import functions as F
 from tickloom.llm.lattice import LatticeHash, unit_vectors
 from tickloom.operators.components import connected_components, unite
 from tickloom.session import lookup_table, settle, shuffle_width, spread
+from tickloom.sources.tables import no_rows
 
 MIN_COSINE = 0.93
 TILE_VECTORS = 512
 BUNDLE_NUMBERS = 4_000_000
+COUNTED_TABLES = 5
+# A pass of comparisons moves as many numbers as the points hold, but at least this many for each task.
+TASK_NUMBERS = 500_000
 
 _CELL = ["label", "dimension", "table", "name"]
+_FOUND = "point BIGINT, links BIGINT, parent BIGINT"
 _IS_FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
 _IS_USABLE = f"(label IS NOT NULL AND {_IS_FINITE} AND exists(embedding, x -> x != 0)) IS TRUE"
 
@@ -45,7 +56,7 @@ def find_vector_duplicates(
     rows = vectors.select("vec_id", "label", "embedding")
     usable = rows.where(_IS_USABLE)
     points = settle(_hashed_points(usable, lattice))
-    found = settle(_compare(points, min_cosine, lattice.tables, tile_vectors))
+    found = _compare(points, min_cosine, lattice, tile_vectors)
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("point", "parent")).withColumnRenamed("node", "point")
 
@@ -67,17 +78,16 @@ def _digest() -> Column:
 
 
 def _hashed_points(rows: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """The distinct vectors, each with a number (``point``), its ``copies``, ``first_id`` and ``cells``."""
+    """The distinct vectors, each with a number (``point``), its ``copies``, ``first_id`` and ``cells`` by table."""
 
-    @F.arrow_udf("ARRAY<ARRAY<INT>>")
+    @F.arrow_udf("ARRAY<INT>")
     def cells(embeddings: pa.Array) -> pa.Array:
         names = np.empty((len(embeddings), lattice.tables, lattice.probes + 1), np.int32)
         dimensions = embeddings.value_lengths().to_numpy()
         for dimension in np.unique(dimensions):
             alike = embeddings.filter(dimensions == dimension).flatten().to_numpy().reshape(-1, dimension)
             names[dimensions == dimension] = lattice.cells(unit_vectors(alike))
-        by_table = pa.FixedSizeListArray.from_arrays(names.ravel(), lattice.probes + 1)
-        return pa.FixedSizeListArray.from_arrays(by_table, lattice.tables).cast(pa.list_(pa.list_(pa.int32())))
+        return pa.FixedSizeListArray.from_arrays(names.ravel(), math.prod(names.shape[1:])).cast(pa.list_(pa.int32()))
 
     return (
         rows.groupBy("label", "embedding")
@@ -87,43 +97,75 @@ def _hashed_points(rows: DataFrame, lattice: LatticeHash) -> DataFrame:
     )
 
 
-def _compare(points: DataFrame, min_cosine: float, tables: int, tile_vectors: int) -> DataFrame:
+def _compare(points: DataFrame, min_cosine: float, lattice: LatticeHash, tile_vectors: int) -> DataFrame:
     """``point``, some of its ``links``, and a ``parent`` in its component, from each bundle of tiles."""
-    visits = points.select(
-        "point", "label", F.size("embedding").alias("dimension"), F.posexplode("cells").alias("table", "names")
-    ).select("point", *_CELL[:-1], F.posexplode(F.array_distinct("names")).alias("probe", "name"))
     shared = lookup_table(
-        _meeting_places(visits)
+        _meeting_places(points, lattice)
         .withColumn("across", F.ceil(F.col("seekers") / tile_vectors))
         .withColumn("down", F.ceil(F.col("residents") / tile_vectors))
         .withColumn("cell", F.monotonically_increasing_id())
     )
-    numbers = shared.selectExpr("coalesce(sum((seekers * down + residents * across) * (dimension + 64)), 0)").first()[0]
-    bundles = max(4 * shuffle_width(points.sparkSession), math.ceil(numbers / BUNDLE_NUMBERS))
-
-    contents = points.select("point", "embedding", F.flatten("cells").alias("cells"), "copies")
-    seats = _seat(visits.join(shared, _CELL)).join(contents, "point")
-    bundled = spread(seats.withColumn("bundle", F.pmod(F.xxhash64("cell", "tile"), F.lit(bundles))), "bundle")
-    schema = "point BIGINT, links BIGINT, parent BIGINT"
-    return bundled.groupBy("bundle").applyInArrow(lambda bundle: _link_bundle(bundle, min_cosine, tables), schema)
+    per_table, width = lattice.probes + 1, shuffle_width(points.sparkSession)
+    sent = F.expr("seekers * down + residents * (across - 1)") * (F.col("dimension") + lattice.tables * per_table)
+    loads = dict(shared.groupBy("table").agg(F.sum(sent)).collect())
+    stored = points.selectExpr("coalesce(sum(size(embedding) + size(cells)), 0)").first()[0]
+
+    def compare_in(tables: Sequence[int]) -> DataFrame:
+        so_far, numbers = tables[-1] + 1, sum(loads[table] for table in tables)
+        bundles = max(4 * width, math.ceil(numbers / BUNDLE_NUMBERS))
+        contents = points.select("point", "embedding", F.slice("cells", 1, so_far * per_table).alias("cells"), "copies")
+        visits = _visits(points, lattice, tables).join(shared.where(F.col("table").isin(*tables)), _CELL)
+        seats = contents.join(lookup_table(settle(_seat(visits))), "point")
+        bundled = spread(seats.withColumn("bundle", F.pmod(F.xxhash64("cell", "tile"), F.lit(bundles))), "bundle")
+        return bundled.groupBy("bundle").applyInArrow(lambda bundle: _link_bundle(bundle, min_cosine, so_far), _FOUND)
+
+    found = (settle(compare_in(tables)) for tables in _passes(loads, max(stored, width * TASK_NUMBERS)))
+    return reduce(DataFrame.unionByName, found, no_rows(points.sparkSession, _FOUND))
+
+
+def _passes(loads: Mapping[int, int], room: int) -> Iterator[list[int]]:
+    """The tables in order, in groups whose loads together fit ``room``. A table with more than that goes alone."""
+    tables, used = [], 0
+    for table, load in sorted(loads.items()):
+        if tables and used + load > room:
+            yield tables
+            tables, used = [], 0
+        tables, used = [*tables, table], used + load
+    if tables:
+        yield tables
+
+
+def _visits(points: DataFrame, lattice: LatticeHash, tables: Sequence[int]) -> DataFrame:
+    """A row for each ``point`` and each cell of these tables that it looks into. ``probe`` is 0 in its home cell."""
+    per_table = lattice.probes + 1
+    names = F.array_distinct(F.slice("cells", F.col("table") * per_table + 1, per_table))
+    return (
+        points.withColumn("dimension", F.size("embedding"))
+        .withColumn("table", F.explode(F.lit(list(tables))))
+        .select("point", *_CELL[:-1], F.posexplode(names).alias("probe", "name"))
+    )
 
 
-def _meeting_places(visits: DataFrame) -> DataFrame:
+def _meeting_places(points: DataFrame, lattice: LatticeHash) -> DataFrame:
     """The cells in which two vectors may meet for the first time, with their ``seekers`` and ``residents``.
 
     Near copies share a cell in most tables. Of the cells that bring the same pairs together, only those of the
     earliest table are needed. With at most one member who is not at home, everyone meets everyone.
     """
     member, is_resident = F.xxhash64("point"), F.col("probe") == 0
-    cells = visits.groupBy(*_CELL).agg(
-        F.count("*").alias("seekers"),
-        F.count_if(is_resident).alias("residents"),
-        F.bit_xor(member).alias("members"),
-        F.bit_xor(F.when(is_resident, member)).alias("hosts"),
-    )
+
+    def shared_cells(tables: Sequence[int]) -> DataFrame:
+        cells = _visits(points, lattice, tables).groupBy(*_CELL).agg(
+            F.count("*").alias("seekers"),
+            F.count_if(is_resident).alias("residents"),
+            F.bit_xor(member).alias("members"),
+            F.bit_xor(F.when(is_resident, member)).alias("hosts"),
+        )
+        return settle(cells.where("seekers > 1 AND residents > 0"))
+
     company = "seekers, members, if(residents + 1 < seekers, hosts, NULL)"
     return (
-        settle(cells.where("seekers > 1 AND residents > 0"))
+        reduce(DataFrame.unionByName, map(shared_cells, batched(range(lattice.tables), COUNTED_TABLES)))
         .withColumn("earliest", F.expr(f"min(table) OVER (PARTITION BY {company})"))
         .where("earliest = table")
         .select(*_CELL, "seekers", "residents")
