@@ -1,9 +1,11 @@
 import random
 
+import pytest
+
 from tests.llm.corpus import BENCHMARK, bare, documents, in_order, odd_rows, prose, sha256, soup, write_corpus
 from tests.rows import fetch, frame
 from tickloom.llm import contamination, queries
-from tickloom.llm.contamination import drop_contaminated, find_contamination, winnow
+from tickloom.llm.contamination import drop_contaminated, find_contamination, screen, winnow
 from tickloom.session import lookup_table
 
 
@@ -56,6 +58,15 @@ def test_a_twentieth_contaminates_and_a_benchmark_too_large_to_broadcast_changes
     assert kept.columns == docs.columns and fetch(kept, "doc_id") == [(2,), (3,)]
 
 
+@pytest.mark.parametrize(("slots", "most_strays"), [(1 << 20, 5), (1 << 10, 1_500), (1, 100_000)])
+def test_the_screen_loses_no_wanted_fingerprint_however_full_it_is(spark, slots, most_strays):
+    smallest = ", ".join(f"xxhash64(id, {gram})" for gram in range(7))
+    prints = spark.range(105_000).selectExpr("id", f"least({smallest}) AS fingerprint")
+    passed = screen(prints, prints.where("id < 5000"), slots)
+    [(wanted, strays)] = fetch(passed, "count_if(id < 5000)", "count_if(id >= 5000)")
+    assert passed.columns == prints.columns and wanted == 5_000 and strays <= most_strays
+
+
 def test_winnowing_keeps_about_a_quarter_of_the_hashes(spark):
     prints = winnow(frame(spark, "words ARRAY<STRING>", [(prose(1, 4000).split(),)]), [13])
     assert 900 < prints.count() < 1100

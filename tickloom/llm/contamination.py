@@ -4,6 +4,9 @@ The *fingerprint* of a window of words is the smallest hash among its k-grams. E
 fingerprints, and neighbouring windows mostly share theirs, so a text keeps about one per four words and still
 no shared window can be missed. Fingerprints of documents and benchmark items are joined, and each hit is
 extended to the windows around it, which are compared word for word. A hash collision costs time only.
+
+Before that join, a Bloom filter of fixed size turns away nearly all fingerprints that no item has. A benchmark
+too large to broadcast therefore makes only the passages that resemble it travel, and not the corpus.
 """
 
 from collections.abc import Sequence
@@ -20,6 +23,8 @@ from tickloom.session import checkpoint, lookup_table
 
 WINDOW_WORDS = 13
 MIN_PERCENT = 5
+# The filter has up to this many 64-bit slots. Holding five million fingerprints, it lets one other in a hundred pass.
+FILTER_SLOTS = 1 << 20
 
 
 def find_contamination(
@@ -91,6 +96,18 @@ def _gram_hashes(words: Column, gram: int) -> Column:
     return paired(words) if half == 1 else let(_gram_hashes(words, half), paired)
 
 
+def screen(prints: DataFrame, wanted: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
+    """All ``prints`` whose ``fingerprint`` is among the ``wanted``, and a few more, without shuffling them.
+
+    A fingerprint sets four bits of one slot. They are read from its middle, since a minimum's top bits are biased.
+    """
+    slot = F.pmod("fingerprint", F.lit(slots))
+    marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {bit}) & 63))" for bit in (28, 34, 40, 46)))
+    marked = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(marks).alias("marks"))
+    is_marked = (slot == F.col("slot")) & (marks.bitwiseAND(F.col("marks")) == marks)
+    return prints.join(F.broadcast(marked), is_marked).drop("slot", "marks")
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: float) -> DataFrame:
     """The documents that share a window with the benchmark."""
     items = checkpoint(_items(benchmark, window))
@@ -101,7 +118,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: f
     windows = lookup_table(_extend(item_prints, ["item_id"]).select("window", "item_id").distinct())
 
     texts = keyed_texts(docs).select("doc", once(bare_words(F.col("text"))).alias("words"))
-    prints = _with_context(winnow(texts, guarantees), window)
+    prints = _with_context(screen(winnow(texts, guarantees), item_prints), window)
     shared = _extend(prints.join(wanted, "fingerprint"), ["doc", "n_words"]).join(windows, "window")
 
     places = F.collect_set(span(F.col("start"), F.col("start") + F.col("length")))
