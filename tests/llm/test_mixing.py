@@ -5,7 +5,7 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, prose, spaced, write_corpus
 from tests.rows import fetch, frame, records
 from tickloom.llm import queries
-from tickloom.llm.mixing import Recipe, mix_documents, plan_mixture
+from tickloom.llm.mixing import Recipe, mix_documents, plan_mixture, repeating_weights
 
 WEIGHTS = "source STRING, weight DOUBLE"
 
@@ -68,3 +68,10 @@ def test_the_mix_holds_the_planned_words_and_depends_on_the_seed_alone(spark):
 
     used = words_by_document((doc_id, taken) for doc_id, _, taken, *_ in mixed)
     assert used == planned(docs.repartition(3), Recipe.seed) != planned(docs, 7)
+
+
+def test_texts_are_shuffled_once_on_their_way_into_the_mix(spark, capsys):
+    docs = documents(spark, [(i, "a b c", "en", f"s{i % 2}") for i in range(6)])
+    mix_documents(docs, repeating_weights(docs, [1])).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not any("cast(doc" in line for line in shuffles)

@@ -101,7 +101,9 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
         .slices.groupBy(result_key(), _origin(), "offset", "size", "epoch")
         .agg(F.min("shard").alias("shard"), F.sum("words").alias("taken"))
     )
-    rows = packed_rows(docs).withColumn("origin", F.struct("row.source"))
+    # Were the keys' types to differ even in nullability, the join would cast them and shuffle the texts again.
+    key = F.col("doc").cast(uses.schema["doc"].dataType)
+    rows = packed_rows(docs).withColumns({"doc": key, "origin": F.struct("row.source")})
     used = one_copy(rows, "doc", "origin").join(uses, ["doc", "origin"])
     opening = F.regexp_substr("row.text", F.format_string(r"\A(?:\s*+\S++){%d}+", "taken"))
     cut = with_text(used, F.when(F.col("taken") < F.col("size"), opening).otherwise(F.col("row.text")))
