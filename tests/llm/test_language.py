@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, prose, soup, write_corpus
 from tests.rows import fetch, records
 from tickloom.llm import queries
-from tickloom.llm.language import Training, identify_languages, train_language_identifier
+from tickloom.llm.language import Training, drop_unidentified, identify_languages, train_language_identifier
 
 TAUGHT = ("de", "en", "es")
 EXAMPLES = [(i, prose(i, 30 + i % 50, TAUGHT[i % 3]), TAUGHT[i % 3]) for i in range(1000, 1240)]
@@ -63,6 +63,22 @@ def test_a_pruned_model_is_bounded_and_loses_no_probability(spark):
             assert chances.sum() + (models.alphabet - len(characters)) * chances[-1] == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("max_grams", [10, 900])
+def test_models_too_large_to_broadcast_give_the_same_verdicts(spark, identifier, max_grams):
+    joined = train_language_identifier(documents(spark, EXAMPLES), Training(max_grams=max_grams))
+    assert joined.models.alphabet == identifier.models.alphabet
+    assert joined.limits == pytest.approx(identifier.limits)
+    assert sum(len(table.hashes) for table in joined.models.shares) <= max_grams
+    # The gibberish is made up for the test.
+    texts = [prose(1, 40, lang) for lang in (*TAUGHT, "fi")] + ["xyzzy жж qqq " * 3, "12", "", None]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (9, texts[0])])
+    columns = ("doc_id", "lang_pred", "rejected", "entropy", "score")
+    found, expected = (fetch(identify_languages(docs, one), *columns) for one in (joined, identifier))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3:] for row in found] == [pytest.approx(row[3:], abs=1e-9) for row in expected]
+    assert fetch(drop_unidentified(docs, joined), "doc_id") == [(0,), (0,), (1,), (2,), (9,)]
+
+
 def test_taught_languages_are_accepted_and_others_rejected(spark, identifier):
     taught = [(prose(i, 40, lang), lang, False) for lang in TAUGHT for i in range(30)]
     strange = [prose(i, 40, "fi") for i in range(10)] + [text * 5 + "qxz" for text in soup(1, "abcdefghijklm ", 10)]

@@ -25,6 +25,11 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def gram_strings(grams: np.ndarray) -> pa.Array:
+    """Each row of a matrix of code points as a string."""
+    return pa.array(np.ascontiguousarray(grams).view(f"<U{grams.shape[1]}").ravel(), pa.string())
+
+
 @dataclass(frozen=True)
 class GramChunk:
     """The n-grams of some pieces of text. Piece ``i`` is from text ``owners[i]`` and has ``sizes[i]`` n-grams.
@@ -111,6 +116,9 @@ class CharacterModels:
 
     An unknown n-gram has no share and an unknown context backs off in full. Below the empty context, each of
     ``alphabet`` characters is equally likely.
+
+    Tables that are not ``complete`` hold some contexts only, but each with its shorter contexts and with all its
+    n-grams in all languages. They are exact after those contexts; other n-grams have to be scored elsewhere.
     """
 
     order: int
@@ -118,6 +126,24 @@ class CharacterModels:
     languages: Sequence[str]
     shares: Sequence[SortedTable]
     backoffs: Sequence[SortedTable]
+    complete: bool = True
+
+    def covers(self, grams: np.ndarray) -> np.ndarray:
+        """For each row, whether the tables hold all that its probability depends on."""
+        covered = np.full(len(grams), self.complete)
+        if not self.complete:
+            contexts, context_at = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
+            for backoffs in self.backoffs:
+                covered |= (backoffs.get(contexts, 0.0) > 0)[context_at]
+        return covered
+
+    def uncovered(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+        """The n-grams that the tables do not cover, chunk by chunk: the text's place, the n-gram and its count."""
+        for chunk in gram_chunks(texts, self.order):
+            wanted, width = ~self.covers(chunk.distinct)[chunk.sequence], len(chunk.distinct)
+            owners = np.repeat(chunk.owners, chunk.sizes)[wanted]
+            pairs, counts = np.unique(owners * width + chunk.sequence[wanted], return_counts=True)
+            yield pairs // width, gram_strings(chunk.distinct).take(pairs % width), counts
 
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For each language, the probability of each row's last character after the others."""
@@ -129,12 +155,23 @@ class CharacterModels:
                 probability = shares.get(whole, 0.0)[whole_at] + backoffs.get(context, 1.0)[context_at] * probability
             yield probability
 
-    def cross_entropies(self, texts: pa.Array, chunk_chars: int = CHUNK_CHARS) -> np.ndarray:
-        """Bits per character of each whole text (rows) in each language (columns); NaN for a text without letters."""
+    def cross_entropies(
+        self, texts: pa.Array, chunk_chars: int = CHUNK_CHARS, rare_bits: pa.Array | None = None
+    ) -> np.ndarray:
+        """Bits per character of each whole text (rows) in each language (columns); NaN for a text without letters.
+
+        ``rare_bits`` lists, by language, the bits of each text's uncovered n-grams; null where it has none.
+        """
         bits, characters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        if not self.complete:
+            if rare_bits is None:
+                raise ValueError("incomplete tables need the bits of the n-grams that they do not cover")
+            given = rare_bits.is_valid().to_numpy(zero_copy_only=False)
+            bits[given] = rare_bits.flatten().to_numpy().reshape(-1, len(self.languages))
         for chunk in gram_chunks(texts, self.order, chunk_chars):
-            starts = np.cumsum(chunk.sizes) - chunk.sizes
+            starts, covered = np.cumsum(chunk.sizes) - chunk.sizes, self.covers(chunk.distinct)
             np.add.at(characters, chunk.owners, chunk.sizes)
             for column, probability in zip(bits.T, self.probabilities(chunk.distinct)):
-                np.add.at(column, chunk.owners, np.add.reduceat(-np.log2(probability)[chunk.sequence], starts))
+                costs = np.where(covered, -np.log2(probability), 0.0)
+                np.add.at(column, chunk.owners, np.add.reduceat(costs[chunk.sequence], starts))
         return bits / np.where(characters > 0, characters, np.nan)[:, None]

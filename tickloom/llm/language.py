@@ -4,6 +4,8 @@ Spark counts the n-grams of all labelled text and derives continuation counts, d
 A text belongs to the language in which its cross-entropy per character is lowest, and it is *rejected* if even
 that is too high for the language: it is gibberish, or in a language that was never taught.
 
+No n-gram is dropped. Those of the commonest contexts are broadcast, and any others are scored by a join.
+
 The limit is calibrated on a tenth of the labelled texts, scored by models that have not seen them. It lies
 halfway between their typical entropy and that of the same texts read backwards, which have the right letters but
 are in no language. It is raised where it would reject more than a given share of the genuine texts, or lie
@@ -11,30 +13,32 @@ within four deviations of their mean. A language with fewer than three such text
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.planning import once
-from tickloom.llm.character_models import CharacterModels, SortedTable, gram_chunks, has_letter
+from tickloom.llm.character_models import CharacterModels, SortedTable, gram_chunks, gram_strings, has_letter
 from tickloom.llm.documents import document_key, packed_rows
 from tickloom.llm.frequencies import frequency_cutoff
 from tickloom.session import lookup_table, settle
 
 UNDETERMINED = "und"
 VERDICT = "lang_pred STRING, score DOUBLE, entropy DOUBLE, rejected BOOLEAN"
+FOLDS = 10
+# A model is numbered by the fold that it has not seen. The final one has seen them all.
+FINAL = -1
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_grams`` bounds the models, which are broadcast. All text is counted; if there are more n-grams than
-    that, the rarest hand their probability to the back-off weights. ``false_rejections`` is the largest share of
-    genuine texts that may be rejected.
+    """``max_grams`` bounds the n-grams that are broadcast for a model, all languages together. It only chooses the
+    join and changes no result. ``false_rejections`` is the largest share of genuine texts that may be rejected.
     """
 
     order: int = 4
@@ -44,16 +48,20 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Trained models, and the highest entropy that each language accepts. A language without a limit accepts all."""
+    """Trained models, and the highest entropy that each language accepts. A language without a limit accepts all.
+
+    If the models are too large to broadcast, ``models`` has their commonest contexts and ``contexts`` has them all.
+    """
 
     models: CharacterModels
     limits: Mapping[str, float] = field(default_factory=dict)
+    contexts: DataFrame | None = None
 
-    def judge(self, texts: pa.Array) -> pa.Array:
+    def judge(self, texts: pa.Array, rare_bits: pa.Array | None = None) -> pa.Array:
         """A ``VERDICT`` for each text."""
         names = np.array([UNDETERMINED, *self.models.languages])
         limits = np.array([self.limits.get(name, np.inf) for name in names])
-        entropies = np.nan_to_num(self.models.cross_entropies(texts), nan=np.inf)
+        entropies = np.nan_to_num(self.models.cross_entropies(texts, rare_bits=rare_bits), nan=np.inf)
         entropies = np.column_stack((np.full(len(texts), np.inf), entropies))
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         scores = np.exp2(-lowest) / np.maximum(np.exp2(-entropies).sum(axis=1), np.finfo(float).tiny)
@@ -61,15 +69,6 @@ class LanguageIdentifier:
         columns = [pa.array(names[best], pa.string()), scores, pa.array(lowest, mask=best == 0), rejected]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "entropy", "rejected"])
 
-    def verdict(self, spark: SparkSession, text: Column) -> Column:
-        shared = spark.sparkContext.broadcast(cloudpickle.dumps(self))
-
-        @F.arrow_udf(VERDICT)
-        def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(cloudpickle.loads(shared.value).judge, batches)
-
-        return once(judge(text))
-
 
 def train_language_identifier(labelled: DataFrame, settings: Training = Training()) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``. Rows in which either is null, or whose text has no letter, teach nothing.
@@ -78,11 +77,11 @@ def train_language_identifier(labelled: DataFrame, settings: Training = Training
     """
     if settings.order < 2:
         raise ValueError("Kneser-Ney smoothing needs an order of 2 or more")
-    is_calibration = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
-    examples = labelled.dropna(subset=["text", "lang"]).select("text", "lang", is_calibration.alias("calibration"))
-    final, blind = _estimate(_count_grams(examples, settings.order), settings)
-    limits = _calibrate(examples.where("calibration"), LanguageIdentifier(blind), settings.false_rejections)
-    return LanguageIdentifier(final, limits)
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
+    examples = labelled.dropna(subset=["text", "lang"]).select("text", "lang", fold.alias("fold"))
+    blind = _estimate(_count_grams(examples, settings.order), settings)
+    final = blind.pop(FINAL)
+    return replace(final, limits=_calibrate(examples, blind, settings.false_rejections))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -93,40 +92,107 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     a letter is ``und`` with score 0 and is rejected. If no language was learned, all other texts are ``und``
     too, but not rejected.
     """
-    verdict = identifier.verdict(docs.sparkSession, F.col("text"))
-    return docs.select(document_key(), verdict.alias("verdict")).select("doc.*", "verdict.*")
+    rows = docs.select(document_key(), "text", F.lit(FINAL).alias("model"))
+    return _with_verdicts(rows, F.col("text"), {FINAL: identifier}).select("doc.*", "verdict.*")
 
 
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """``docs`` without the rows that ``identify_languages`` rejects."""
-    verdict = identifier.verdict(docs.sparkSession, F.col("row.text"))
-    return packed_rows(docs).select("row", verdict.alias("verdict")).where("NOT verdict.rejected").select("row.*")
+    rows = packed_rows(docs).withColumn("model", F.lit(FINAL))
+    return _with_verdicts(rows, F.col("row.text"), {FINAL: identifier}).where("NOT verdict.rejected").select("row.*")
+
+
+def _with_verdicts(rows: DataFrame, text: Column, identifiers: Mapping[int, LanguageIdentifier]) -> DataFrame:
+    """Add the ``verdict`` on ``text`` by the identifier that each row's ``model`` names. All are of one training."""
+    contexts = next((one.contexts for one in identifiers.values() if one.contexts is not None), None)
+    packed = {model: cloudpickle.dumps(replace(one, contexts=None)) for model, one in identifiers.items()}
+    shared = rows.sparkSession.sparkContext.broadcast(packed)
+
+    def by_model(models: pa.Array, *columns: pa.Array) -> Iterator[tuple]:
+        numbers = models.to_numpy()
+        for model in np.unique(numbers):
+            places = np.flatnonzero(numbers == model)
+            own = columns if len(places) == len(numbers) else [column.take(places) for column in columns]
+            yield cloudpickle.loads(shared.value[model]), places, *own
+
+    def uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for identifier, places, texts in by_model(batch["model"], batch["text"]):
+                for owners, grams, counts in identifier.models.uncovered(texts):
+                    keys = batch.select(["model", "digest"]).take(places[owners])
+                    yield pa.record_batch([*keys.columns, grams, counts], ["model", "digest", "gram", "n"])
+
+    @F.arrow_udf(VERDICT)
+    def judge(models: pa.Array, texts: pa.Array, rare_bits: pa.Array) -> pa.Array:
+        judged = [(places, one.judge(*own)) for one, places, *own in by_model(models, texts, rare_bits)]
+        places, verdicts = zip(*judged)
+        return pa.concat_arrays(verdicts).take(np.argsort(np.concatenate(places)))
+
+    if contexts is None:
+        return rows.withColumn("verdict", once(judge("model", text, F.lit(None).cast("array<double>"))))
+
+    keyed = rows.withColumn("digest", F.unhex(F.md5(F.coalesce(text, F.lit("")))))
+    distinct = keyed.select("model", "digest", text.alias("text")).distinct()
+    uses = distinct.mapInArrow(uncovered, "model INT, digest BINARY, gram STRING, n BIGINT")
+    rare_bits = _rare_bits(uses, contexts, {model: one.models for model, one in identifiers.items()})
+    joined = keyed.join(settle(rare_bits), ["model", "digest"], "left")
+    return joined.withColumn("verdict", once(judge("model", text, "rare_bits")))
+
+
+def _rare_bits(uses: DataFrame, contexts: DataFrame, models: Mapping[int, CharacterModels]) -> DataFrame:
+    """``model``, ``digest`` and ``rare_bits``: what the n-grams in ``uses`` cost their text in each language.
+
+    Each distinct n-gram is interpolated once, order by order, so that no key meets more than an alphabet of them.
+    """
+    needed = [settle(uses.select("model", "gram").distinct())]
+    for _ in range(1, max(one.order for one in models.values())):
+        needed.append(needed[-1].selectExpr("model", "substring(gram, 2) AS gram").distinct())
+    alphabets = F.create_map(*(F.lit(value) for model, one in models.items() for value in (model, one.alphabet)))
+    uniform = (1 / alphabets[F.col("model")]).alias("p")
+    chances = contexts.where("order = 1").select("model", "lang", F.col("context").alias("gram"), uniform)
+    for order, grams in enumerate(reversed(needed), 1):
+        own = contexts.where(F.col("order") == order)
+        chances = (
+            grams.selectExpr("*", "substring(gram, 2) AS shorter", f"left(gram, {order - 1}) AS context")
+            .join(chances.withColumnRenamed("gram", "shorter"), ["model", "shorter"])
+            .join(own.select("model", "lang", "context", "backoff"), ["model", "lang", "context"], "left")
+            .join(own.select("model", "lang", F.inline("grams")), ["model", "lang", "gram"], "left")
+            .selectExpr("model", "lang", "gram", "coalesce(double(share), 0) + coalesce(double(backoff), 1) * p AS p")
+        )
+    return (
+        uses.join(settle(chances), ["model", "gram"])
+        .groupBy("model", "digest", "lang")
+        .agg(F.expr("sum(-n * log2(p)) AS bits"))
+        .groupBy("model", "digest")
+        .agg(F.expr("sort_array(collect_list(struct(lang, bits))).bits AS rare_bits"))
+    )
 
 
 def _count_grams(examples: DataFrame, order: int) -> DataFrame:
-    """``blind``, ``lang``, ``gram`` and ``n``. The blind counts leave out the calibration texts."""
+    """``model``, ``lang``, ``gram`` and ``n``. The counts of a model leave out the fold of its number."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch.select(["lang", "calibration"]).to_pandas().groupby(["lang", "calibration"]).indices
-            for (lang, calibration), rows in groups.items():
+            groups = batch.select(["lang", "fold"]).to_pandas().groupby(["lang", "fold"]).indices
+            for (lang, fold), rows in groups.items():
                 for chunk in gram_chunks(batch["text"].take(rows), order):
-                    grams = np.ascontiguousarray(chunk.distinct).view(f"<U{order}").ravel()
-                    labels = [pa.repeat(value, len(grams)) for value in (lang, bool(calibration))]
-                    columns = [*labels, pa.array(grams, pa.string()), np.bincount(chunk.sequence)]
-                    yield pa.record_batch(columns, ["lang", "calibration", "gram", "n"])
+                    labels = [pa.repeat(value, len(chunk.distinct)) for value in (lang, int(fold))]
+                    columns = [*labels, gram_strings(chunk.distinct), np.bincount(chunk.sequence)]
+                    yield pa.record_batch(columns, ["lang", "fold", "gram", "n"])
 
+    seen = (F.expr(f"struct({model} AS model, sum(if(fold = {model}, 0, n)) AS n)") for model in (FINAL, 0))
     return (
-        examples.mapInArrow(count, "lang STRING, calibration BOOLEAN, gram STRING, n BIGINT")
-        .withColumn("blind", F.expr("explode(if(calibration, array(false), array(false, true)))"))
-        .groupBy("blind", "lang", "gram")
-        .agg(F.sum("n").alias("n"))
+        examples.mapInArrow(count, "lang STRING, fold BIGINT, gram STRING, n BIGINT")
+        .groupBy("lang", "gram")
+        .agg(F.array(*seen).alias("seen"))
+        .select("lang", "gram", F.inline("seen"))
+        .where("n > 0")
     )
 
 
-def _estimate(longest: DataFrame, settings: Training) -> tuple[CharacterModels, CharacterModels]:
-    """The final and the blind models. Below the highest order, an n-gram counts the characters seen before it."""
-    model = ["blind", "lang"]
+def _estimate(longest: DataFrame, settings: Training) -> dict[int, LanguageIdentifier]:
+    """The models by number, without limits. Below the highest order, an n-gram counts the characters seen before it."""
+    model = ["model", "lang"]
     longest = settle(longest)
     suffixes = F.array(*(F.substring("gram", first, settings.order) for first in range(1, settings.order)))
     extended = longest.select(*model, F.explode(suffixes).alias("longer")).distinct()
@@ -136,42 +202,62 @@ def _estimate(longest: DataFrame, settings: Training) -> tuple[CharacterModels,
     # Ney's estimate n1 / (n1 + 2 n2), kept strictly between 0 and 1 where such n-grams are few.
     discount = F.expr("(count_if(n = 1) + 1) / (count_if(n = 1) + 2 * count_if(n = 2) + 2) AS discount")
     discounts = lookup_table(counts.groupBy(*model, "order").agg(discount))
-    kept = F.when(F.col("n") > frequency_cutoff(counts, "n", settings.max_grams), F.struct("gram", "n"))
-    contexts = (
+    contexts = settle(
         counts.groupBy(*model, "order", F.expr("left(gram, order - 1) AS context"))
-        .agg(F.sum("n").alias("total"), F.collect_list(kept).alias("kept"), F.sum(kept.n).alias("kept_total"))
-        .where("size(kept) > 0 OR order = 1")
+        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("gram", "n")).alias("seen"))
         .join(discounts, [*model, "order"])
         .selectExpr(
             *model,
+            "order",
             "context",
-            "(total - coalesce(kept_total, 0) + size(kept) * discount) / total AS backoff",
-            "kept.gram AS grams",
-            "transform(kept.n, n -> (n - discount) / total) AS shares",
+            "float(size(seen) * discount / total) AS backoff",
+            "transform(seen, one -> struct(one.gram AS gram, float((one.n - discount) / total) AS share)) AS grams",
         )
-        .toArrow()
     )
-    final, blind = (_load(contexts.filter(pc.field("blind") == blind), settings.order) for blind in (False, True))
-    return final, blind
+    characters = contexts.where("order = 1").select(*model, F.inline("grams"))
+    outlines = characters.groupBy("model").agg(F.size(F.collect_set("gram")) + 1, F.collect_set("lang")).collect()
+    complete = counts.where(F.col("model") == FINAL).count() <= settings.max_grams
+    common = contexts if complete else settle(_commonest(contexts, longest, settings))
+
+    identifiers = dict.fromkeys(range(FINAL, FOLDS), LanguageIdentifier(CharacterModels(settings.order, 1, [], [], [])))
+    for number, alphabet, languages in outlines:
+        tables = _load(common.where(F.col("model") == number).toArrow(), sorted(languages), settings.order)
+        models = CharacterModels(settings.order, alphabet, sorted(languages), *tables, complete)
+        identifiers[number] = LanguageIdentifier(models, contexts=None if complete else contexts)
+    return identifiers
+
+
+def _commonest(contexts: DataFrame, longest: DataFrame, settings: Training) -> DataFrame:
+    """The contexts that occur most often in any language, with at most ``max_grams`` n-grams in each model.
+
+    A context occurs no more often than its shorter ones, so those are always chosen with it.
+    """
+    is_final, order = F.col("model") == FINAL, settings.order
+    endings = F.array(*(F.substring("gram", first, order - first) for first in range(1, order + 1)))
+    occurrences = longest.where(is_final).select(F.explode(endings).alias("context"), "n")
+    occurrences = settle(occurrences.groupBy("context").agg(F.sum("n").alias("n")))
+    grams = contexts.where(is_final).join(occurrences, "context").select("n", F.explode("grams"))
+    cutoff = frequency_cutoff(grams, "n", settings.max_grams)
+    return contexts.join(occurrences.where(F.col("n") > cutoff), "context", "semi")
 
 
-def _load(contexts: pa.Table, order: int) -> CharacterModels:
-    languages = sorted(contexts["lang"].unique().to_pylist())
+def _load(contexts: pa.Table, languages: list[str], order: int) -> tuple[list[SortedTable], list[SortedTable]]:
     shares, backoffs = [], []
     for language in languages:
         own = contexts.filter(pc.field("lang") == language)
-        grams, values = pc.list_flatten(own["grams"]), pc.list_flatten(own["shares"])
+        grams, values = pc.list_flatten(own["grams"]).flatten()
         shares.append(SortedTable.of(grams.to_pylist(), values.to_numpy(), order))
         backoffs.append(SortedTable.of(own["context"].to_pylist(), own["backoff"].to_numpy(), order))
-    characters = pc.list_flatten(contexts.filter(pc.field("context") == "")["grams"]).unique()
-    return CharacterModels(order, len(characters) + 1, languages, shares, backoffs)
+    return shares, backoffs
 
 
-def _calibrate(examples: DataFrame, blind: LanguageIdentifier, false_rejections: float) -> dict[str, float]:
+def _calibrate(
+    examples: DataFrame, blind: Mapping[int, LanguageIdentifier], false_rejections: float
+) -> dict[str, float]:
     """Entropies are rounded to a hundredth of a bit, so exact percentiles need only a small histogram."""
-    taught = examples.where(F.col("lang").isin(list(blind.models.languages)))
-    both = taught.select("lang", F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "text"))
-    scored = both.select("lang", "backwards", blind.verdict(examples.sparkSession, F.col("text")).alias("verdict"))
+    taught = examples.where((F.col("fold") == 0) & F.col("lang").isin(list(blind[0].models.languages)))
+    sides = F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "text")
+    scored = _with_verdicts(taught.select("lang", F.col("fold").alias("model"), sides), F.col("text"), blind)
     genuine, decoy = (F.when(F.col("backwards") == side, F.round("verdict.entropy", 2)) for side in (0, 1))
     halfway = (F.median(genuine) + F.median(decoy)) / 2
     unusual = F.round(F.avg(genuine) + 4 * F.stddev(genuine), 2)
