@@ -1,4 +1,6 @@
 import math
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -91,6 +93,26 @@ def test_taught_languages_are_accepted_and_others_rejected(spark, identifier):
     assert verdicts[110:] == [("und", True, 0.0)] * 3
 
 
+@pytest.mark.parametrize(("distinct", "copies"), [(1, 40), (2, 1), (4, 1)])
+def test_a_rare_label_does_not_stop_gibberish_being_rejected(spark, distinct, copies):
+    rare = [(i, prose(i, 6, "fi"), "fi") for i in range(distinct)]
+    identifier = train_language_identifier(documents(spark, EXAMPLES + rare * copies))
+    # Random letters, made up for the test.
+    gibberish = [(i, "".join(random.Random(i).choices(string.ascii_lowercase + "    ", k=300))) for i in range(50, 150)]
+    found = identify_languages(documents(spark, rare + gibberish), identifier)
+    assert fetch(found.where("NOT rejected"), "doc_id", "lang_pred") == [(i, "fi") for i in range(distinct)]
+    assert all(math.isfinite(identifier.limits[lang]) for lang in (*TAUGHT, "fi"))
+
+
+def test_texts_of_every_fold_count_towards_the_limits(spark):
+    docs = documents(spark, EXAMPLES).where("pmod(xxhash64(text), 10) > 0")
+    # A deliberately mislabelled text, made up for the test. It is in no language that the other folds teach.
+    stray = documents(spark, [(1, prose(1, 40, "fi"), "en")]).where("pmod(xxhash64(text), 10) > 0")
+    held_out = train_language_identifier(docs).judge(pa.array([stray.first().text]))[0]["entropy"].as_py()
+    limits = train_language_identifier(docs.union(stray), Training(false_rejections=0)).limits
+    assert sorted(limits) == list(TAUGHT) and limits["en"] == pytest.approx(held_out, rel=0.05)
+
+
 def test_held_out_documents_teach_nothing_and_are_predicted_well(spark, tmp_path):
     truth = {doc_id: lang for doc_id, _, lang in EXAMPLES if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     rows = [(doc_id, text, "leak" if doc_id in truth else lang) for doc_id, text, lang in EXAMPLES]

@@ -6,10 +6,14 @@ that is too high for the language: it is gibberish, or in a language that was ne
 
 No n-gram is dropped. Those of the commonest contexts are broadcast, and any others are scored by a join.
 
-The limit is calibrated on a tenth of the labelled texts, scored by models that have not seen them. It lies
+The limit is calibrated on all labelled texts, each tenth of them scored by models trained on the other nine. It lies
 halfway between their typical entropy and that of the same texts read backwards, which have the right letters but
 are in no language. It is raised where it would reject more than a given share of the genuine texts, or lie
-within four deviations of their mean. A language with fewer than three such texts gets no limit.
+within four deviations of their mean.
+
+A barely trained model is the flattest and attracts gibberish, so every language gets a finite limit. With fewer
+than thirty distinct texts it is never above the typical reversed text. With fewer than three that can be held out,
+it lies halfway between the texts and their reversals as the final models score them, and admits those texts.
 """
 
 from collections.abc import Iterator, Mapping
@@ -33,6 +37,9 @@ VERDICT = "lang_pred STRING, score DOUBLE, entropy DOUBLE, rejected BOOLEAN"
 FOLDS = 10
 # A model is numbered by the fold that it has not seen. The final one has seen them all.
 FINAL = -1
+MODELS = (FINAL, *range(FOLDS))
+MIN_HELD_OUT = 3
+FEW_TEXTS = 30
 
 
 @dataclass(frozen=True)
@@ -48,7 +55,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Trained models, and the highest entropy that each language accepts. A language without a limit accepts all.
+    """Trained models, and the highest entropy that each language accepts. Training gives every language a limit.
 
     If the models are too large to broadcast, ``models`` has their commonest contexts and ``contexts`` has them all.
     """
@@ -73,7 +80,7 @@ class LanguageIdentifier:
 def train_language_identifier(labelled: DataFrame, settings: Training = Training()) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``. Rows in which either is null, or whose text has no letter, teach nothing.
 
-    Repeated rows count each time. Copies of a text are always on the same side of the calibration split.
+    Repeated rows count each time. Copies of a text are always in the same calibration fold.
     """
     if settings.order < 2:
         raise ValueError("Kneser-Ney smoothing needs an order of 2 or more")
@@ -81,7 +88,10 @@ def train_language_identifier(labelled: DataFrame, settings: Training = Training
     examples = labelled.dropna(subset=["text", "lang"]).select("text", "lang", fold.alias("fold"))
     blind = _estimate(_count_grams(examples, settings.order), settings)
     final = blind.pop(FINAL)
-    return replace(final, limits=_calibrate(examples, blind, settings.false_rejections))
+    limits = _calibrate(examples, blind, settings.false_rejections)
+    if scarce := [language for language in final.models.languages if language not in limits]:
+        limits |= _fallback_limits(examples.where(F.col("lang").isin(scarce)), final)
+    return replace(final, limits=limits)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -180,7 +190,7 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
                     columns = [*labels, gram_strings(chunk.distinct), np.bincount(chunk.sequence)]
                     yield pa.record_batch(columns, ["lang", "fold", "gram", "n"])
 
-    seen = (F.expr(f"struct({model} AS model, sum(if(fold = {model}, 0, n)) AS n)") for model in (FINAL, 0))
+    seen = (F.expr(f"struct({model} AS model, sum(if(fold = {model}, 0, n)) AS n)") for model in MODELS)
     return (
         examples.mapInArrow(count, "lang STRING, fold BIGINT, gram STRING, n BIGINT")
         .groupBy("lang", "gram")
@@ -219,7 +229,7 @@ def _estimate(longest: DataFrame, settings: Training) -> dict[int, LanguageIdent
     complete = counts.where(F.col("model") == FINAL).count() <= settings.max_grams
     common = contexts if complete else settle(_commonest(contexts, longest, settings))
 
-    identifiers = dict.fromkeys(range(FINAL, FOLDS), LanguageIdentifier(CharacterModels(settings.order, 1, [], [], [])))
+    identifiers = dict.fromkeys(MODELS, LanguageIdentifier(CharacterModels(settings.order, 1, [], [], [])))
     for number, alphabet, languages in outlines:
         tables = _load(common.where(F.col("model") == number).toArrow(), sorted(languages), settings.order)
         models = CharacterModels(settings.order, alphabet, sorted(languages), *tables, complete)
@@ -251,15 +261,38 @@ def _load(contexts: pa.Table, languages: list[str], order: int) -> tuple[list[So
     return shares, backoffs
 
 
+def _both_ways(examples: DataFrame, identifiers: Mapping[int, LanguageIdentifier]) -> DataFrame:
+    """``lang``, ``text_hash`` and an entropy, as ``genuine`` for each text and as ``decoy`` for its reversal.
+
+    Entropies are rounded to a hundredth of a bit, so exact percentiles need only a small histogram.
+    """
+    sides = F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "reading")
+    both = examples.select("model", "lang", F.xxhash64("text").alias("text_hash"), sides)
+    genuine, decoy = (F.when(F.col("backwards") == side, F.round("verdict.entropy", 2)) for side in (0, 1))
+    scored = _with_verdicts(both, F.col("reading"), identifiers)
+    return scored.select("lang", "text_hash", genuine.alias("genuine"), decoy.alias("decoy"))
+
+
 def _calibrate(
     examples: DataFrame, blind: Mapping[int, LanguageIdentifier], false_rejections: float
 ) -> dict[str, float]:
-    """Entropies are rounded to a hundredth of a bit, so exact percentiles need only a small histogram."""
-    taught = examples.where((F.col("fold") == 0) & F.col("lang").isin(list(blind[0].models.languages)))
-    sides = F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "text")
-    scored = _with_verdicts(taught.select("lang", F.col("fold").alias("model"), sides), F.col("text"), blind)
-    genuine, decoy = (F.when(F.col("backwards") == side, F.round("verdict.entropy", 2)) for side in (0, 1))
-    halfway = (F.median(genuine) + F.median(decoy)) / 2
-    unusual = F.round(F.avg(genuine) + 4 * F.stddev(genuine), 2)
-    limit = F.greatest(halfway, unusual, F.percentile(genuine, 1 - false_rejections) + 0.005)
-    return dict(scored.groupBy("lang").agg(F.when(F.count(genuine) >= 3, limit).alias("limit")).dropna().collect())
+    """The limits of the languages with enough texts that a model of their language has not seen."""
+    taught = F.array(*(F.lit(list(blind[fold].models.languages)).cast("array<string>") for fold in range(FOLDS)))
+    held_out = examples.where(F.array_contains(taught[F.col("fold")], F.col("lang"))).withColumnRenamed("fold", "model")
+    scored = settle(_both_ways(held_out, blind))
+    sizes = scored.dropna(subset="genuine").groupBy("lang").agg(F.count_distinct("text_hash").alias("texts"))
+    halfway = (F.median("genuine") + F.median("decoy")) / 2
+    unusual = F.round(F.avg("genuine") + 4 * F.stddev("genuine"), 2)
+    limit = F.greatest(halfway, unusual, F.percentile("genuine", 1 - false_rejections) + 0.005)
+    found = scored.groupBy("lang").agg(limit.alias("limit"), F.median("decoy").alias("decoy")).join(sizes, "lang")
+    return {
+        row.lang: min(row.limit, row.decoy) if row.texts < FEW_TEXTS else row.limit
+        for row in found.where(F.col("texts") >= MIN_HELD_OUT).collect()
+    }
+
+
+def _fallback_limits(examples: DataFrame, final: LanguageIdentifier) -> dict[str, float]:
+    """Limits from models that have seen the examples, for languages with too few texts to hold any out."""
+    scored = _both_ways(examples.withColumn("model", F.lit(FINAL)), {FINAL: final})
+    limit = F.greatest((F.median("genuine") + F.median("decoy")) / 2, F.max("genuine") + 0.005)
+    return dict(scored.groupBy("lang").agg(limit).collect())
