@@ -37,6 +37,16 @@ def test_sources_reach_their_capped_targets(spark, tmp_path):
     assert 0 < sum(targets[source] == 3 * size for source, size in sizes.items()) < len(sizes)
 
 
+def test_a_source_smaller_than_half_a_block_still_gets_its_target(spark):
+    large = spark.range(800).selectExpr("id AS doc_id", "repeat('a ', 10001) AS text", "string(id % 2) AS source")
+    docs = large.union(spark.sql("SELECT 800L, 'word', 'tiny'"))
+    mixture = plan_mixture(docs, repeating_weights(docs, [5, 2, 1]))
+    sources = fetch(mixture.documents.groupBy("source", "target").sum("taken"))
+    assert mixture.block_words == 8 and sources[-1] == ("tiny", 3, 3)
+    assert all(abs(taken - target) < 1 for _, target, taken in sources)
+    assert sum(taken for *_, taken in sources) == 800 * 10001 + 1
+
+
 def test_shard_quotas_are_those_of_handing_out_blocks_one_by_one(spark):
     weights = {"a": 7.0, "b": 3.0, "c": 3.0, "d": 1.1}
     docs = documents(spark, [(i, prose(i, 25), None, "abcde"[i % 5]) for i in range(100)])

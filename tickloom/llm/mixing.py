@@ -4,6 +4,8 @@ The mix consists of blocks with equally many words. They are handed out one by o
 highest quotient ``target / (2 * blocks so far + 1)``. Every prefix of that sequence is itself proportional, so
 cutting it into shards gives each shard integer quotas close to the targets. A source then fills its quotas from
 its documents in a seeded order, starting over only when it has used them all.
+
+Unless the recipe fixes the size of a block, each source ends with a shorter one for the remainder of its target.
 """
 
 import math
@@ -27,7 +29,8 @@ class Recipe:
     """No word is taken more than ``max_epochs`` times. A shard has ``shard_blocks`` blocks of ``block_words``.
 
     If ``block_words`` is None it is a hundredth of the smallest target, but at least a millionth of the whole
-    mix, and from 1 to 2,048.
+    mix, and from 1 to 2,048. A source's last block may then be partial, so that it meets its target to within a
+    word. A given ``block_words`` asks for whole blocks only, and a target under about half of one gets none.
     """
 
     max_epochs: int = 3
@@ -75,7 +78,14 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     ).first()
     block_words = recipe.block_words or min(2048, max(1, int(smallest) // 100, words // 1_000_000))
 
-    seats = checkpoint(apportion(targets, block_words, (2 * words + block_words) // (2 * block_words)))
+    if recipe.block_words:
+        targets = targets.withColumn("allowance", F.ceil(F.col("target") / block_words) * block_words)
+        claims, n_seats = targets, (2 * words + block_words) // (2 * block_words)
+    else:
+        targets = _in_whole_words(targets, words)
+        claims = targets.withColumn("target", F.col("allowance"))
+        n_seats = claims.agg(F.sum(F.ceil(F.col("target") / block_words))).first()[0] or 0
+    seats = checkpoint(apportion(claims, block_words, n_seats))
     seats = seats.withColumn("shard", F.expr(f"seat div {recipe.shard_blocks}"))
     placed = checkpoint(_line_up(sized, recipe.seed, most_rows).join(lookup_table(targets.drop("rows")), "origin"))
     slices = _cut_into_blocks(placed, block_words, recipe.max_epochs).join(seats, ["origin", "block"])
@@ -152,6 +162,15 @@ def _targets(sized: DataFrame, weights: DataFrame, max_epochs: int) -> DataFrame
         per_weight = raised
 
 
+def _in_whole_words(targets: DataFrame, words: int) -> DataFrame:
+    """Add ``allowance``: each target rounded, those with the largest fractions up, so that they sum to ``words``."""
+    spare = words - (targets.agg(F.sum(F.floor("target"))).first()[0] or 0)
+    fractions = targets.withColumn("shortfall", F.floor("target") - F.col("target"))
+    ranked, _ = number_rows(fractions, ["shortfall", "origin"], "place")
+    allowance = F.floor("target") + (F.col("place") <= spare).cast("long")
+    return ranked.select(*targets.columns, allowance.alias("allowance"))
+
+
 def _line_up(sized: DataFrame, seed: int, most_rows: int) -> DataFrame:
     """Add ``offset``, the words before each document when its source is put in seeded order."""
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc"))
@@ -161,15 +180,16 @@ def _line_up(sized: DataFrame, seed: int, most_rows: int) -> DataFrame:
 
 
 def _cut_into_blocks(placed: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
-    """One row for each document, epoch and block of its source that the document reaches into."""
-    begin, end = F.col("begin"), F.col("begin") + F.col("size")
+    """One row for each document, epoch and block of its source that the document reaches into, up to ``allowance``."""
+    begin, end = F.col("begin"), F.col("end")
     low, high = F.greatest(begin, F.col("block") * block_words), F.least(end, (F.col("block") + 1) * block_words)
-    reached = F.expr(f"sequence(begin div {block_words}, (begin + size - 1) div {block_words})")
+    reached = F.expr(f"sequence(begin div {block_words}, (end - 1) div {block_words})")
     return (
         placed.where("size > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("begin", F.expr("epoch * source_size + offset"))
-        .where(begin < F.col("target") + block_words)
+        .withColumn("end", F.expr("least(begin + size, allowance)"))
+        .where(begin < end)
         .withColumn("block", F.explode(reached))
         .withColumns({"first_word": low - begin, "words": high - low})
     )
