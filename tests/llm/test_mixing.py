@@ -67,7 +67,7 @@ def test_the_mix_holds_the_planned_words_and_depends_on_the_seed_alone(spark):
     weights = frame(spark, WEIGHTS, [("rare", 2.0), ("common", 3.0)])
     mixed = fetch(mix_documents(docs, weights), "doc_id", "epoch", "taken", "text", "n_chars")
     for doc_id, _, taken, text, n_chars in mixed:
-        assert texts[doc_id].startswith(text) and spaced(text) == spaced(texts[doc_id])[:taken] and n_chars == len(text)
+        assert text == texts[doc_id] and 0 < taken <= len(spaced(text)) and n_chars == len(text)
     assert {epoch for doc_id, epoch, *_ in mixed if doc_id < 10} == {0, 1, 2}
 
     def words_by_document(pairs) -> Counter:
@@ -80,6 +80,13 @@ def test_the_mix_holds_the_planned_words_and_depends_on_the_seed_alone(spark):
     assert used == planned(docs.repartition(3), Recipe.seed) != planned(docs, 7)
 
 
+def test_the_document_at_which_a_quota_ends_keeps_its_whole_text(spark):
+    heavy, light = prose(1, 100), prose(2, 100)
+    docs = documents(spark, [(1, heavy, "en", "heavy", len(heavy)), (2, light, "en", "light", len(light))])
+    mixed = fetch(mix_documents(docs, repeating_weights(docs, [3, 1])), "doc_id", "epoch", "taken", "text", "n_chars")
+    assert mixed == [(1, 0, 100, heavy, len(heavy)), (1, 1, 50, heavy, len(heavy)), (2, 0, 50, light, len(light))]
+
+
 def test_texts_are_shuffled_once_on_their_way_into_the_mix(spark, capsys):
     docs = documents(spark, [(i, "a b c", "en", f"s{i % 2}") for i in range(6)])
     mix_documents(docs, repeating_weights(docs, [1])).explain()

@@ -28,7 +28,10 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
     changed = set(fetch(outputs["secret_scan"], "doc_id", "text")) - {row[:2] for row in rows}
     assert changed == {(14, planted[14].replace(secret, "[REDACTED]"))}
     words = "sum(size(split(text, ' ')))"
-    assert fetch(mixed, words) == fetch(mixed, "sum(taken)") == fetch(outputs["secret_scan"], words)
+    assert fetch(mixed, "sum(taken)") == fetch(outputs["secret_scan"], words)
+    assert set(fetch(mixed, "doc_id", "text")) <= set(fetch(outputs["secret_scan"], "doc_id", "text"))
+    partly_used = fetch(mixed.where("taken != size(split(text, ' '))"), "source")
+    assert len(partly_used) == len(set(partly_used))
 
 
 def test_later_stages_take_rows_that_the_first_would_drop(spark, tmp_path):

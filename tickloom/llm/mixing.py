@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import indexes
-from tickloom.llm.documents import document_key, one_copy, packed_rows, result_key, spaced_words, whole_text, with_text
+from tickloom.llm.documents import document_key, one_copy, packed_rows, result_key, spaced_words, whole_text
 from tickloom.operators.ordered import number_rows, running
 from tickloom.session import checkpoint, lookup_table, spread
 
@@ -104,7 +104,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     """The mix as a table: a row of ``docs`` for each time that it is used.
 
     ``epoch``, ``shard`` (where that use begins) and ``taken`` (its words) are added, in place of columns with
-    those names. The one document per source at which its quota runs out is cut after the words taken.
+    those names. Texts are always whole. Where a source's quota runs out inside a document, only ``taken`` shows it:
+    the first ``taken`` words are those that count towards the mix.
     """
     uses = (
         plan_mixture(docs, weights, recipe)
@@ -115,10 +116,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     key = F.col("doc").cast(uses.schema["doc"].dataType)
     rows = packed_rows(docs).withColumns({"doc": key, "origin": F.struct("row.source")})
     used = one_copy(rows, "doc", "origin").join(uses, ["doc", "origin"])
-    opening = F.regexp_substr("row.text", F.format_string(r"\A(?:\s*+\S++){%d}+", "taken"))
-    cut = with_text(used, F.when(F.col("taken") < F.col("size"), opening).otherwise(F.col("row.text")))
     added = ("epoch", "shard", "taken")
-    return cut.select(F.col("row").dropFields(*added).alias("row"), *added).select("row.*", *added)
+    return used.select(F.col("row").dropFields(*added).alias("row"), *added).select("row.*", *added)
 
 
 def apportion(targets: DataFrame, block_words: int, n_seats: int) -> DataFrame:
