@@ -7,9 +7,9 @@ those of ``documents`` pass through, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.contamination import drop_contaminated
-from tickloom.llm.language import drop_unidentified
+from tickloom.llm.language import drop_unidentified, train_language_identifier
 from tickloom.llm.mixing import mix_documents, repeating_weights
-from tickloom.llm.queries import SOURCE_WEIGHTS, learn_languages, read_corpus_table
+from tickloom.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from tickloom.llm.secret_scan import redact_secrets
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.session import working_folder
@@ -18,9 +18,10 @@ from tickloom.session import working_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that ``lang`` teaches.
 
-    A row's own ``lang`` may be null. If no row teaches any language, all texts with a letter stay.
+    Every labelled row teaches, and a row's own ``lang`` may be null. If no row teaches any language, all texts with
+    a letter stay.
     """
-    return drop_unidentified(docs, learn_languages(docs))
+    return drop_unidentified(docs, train_language_identifier(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import odd_rows, prose, write_corpus
+from tests.llm.corpus import documents, odd_rows, prose, write_corpus
 from tests.rows import fetch
 from tickloom.llm import queries
 
@@ -34,6 +34,14 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
     assert len(partly_used) == len(set(partly_used))
 
 
+def test_the_language_stage_learns_from_every_labelled_row(spark, tmp_path):
+    common = documents(spark, [(i, prose(i, 60), "en") for i in range(100)])
+    rare = documents(spark, [(i, prose(i, 60, "fi"), "fi") for i in range(100, 130)]).where(queries.is_held_out())
+    docs = common.union(rare)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert rare.count() > 0 and fetch(kept, "doc_id") == fetch(docs, "doc_id")
+
+
 def test_later_stages_take_rows_that_the_first_would_drop(spark, tmp_path):
     data_dir = write_corpus(tmp_path, odd_rows([prose(1, 80)]))
     docs = queries.read_corpus_table(spark, data_dir)
