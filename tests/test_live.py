@@ -1,5 +1,6 @@
 """The whole live system against SQL and a plain loop over the whole log, however that log is cut into batches."""
 
+from hashlib import sha256
 from itertools import groupby
 from pathlib import Path
 
@@ -12,7 +13,8 @@ from tests.messy_market import LIVE_S
 from tests.rows import at, fetch, frame, records, write
 from tickloom.jobs.index import build_index
 from tickloom.jobs.ledger import kill_switch
-from tickloom.operators.engines import engine_controls, engine_intents
+from tickloom.operators import positions
+from tickloom.operators.engines import Cohorts, engine_controls, engine_intents
 from tickloom.plans import decisions, decisions_sql
 from tickloom.sources import schemas
 from tickloom.sources.inputs import read_table, table_path
@@ -118,6 +120,47 @@ def test_a_portfolio_without_history_trades_and_is_told_when_it_overspends(spark
     assert fetch(desk.summary(), "portfolio_id", "buys", "limit_breached") == [(7, pairs, breached)]
 
 
+def test_engines_that_act_alike_are_tracked_once_and_keep_their_own_orders(spark, tmp_path, monkeypatch):
+    engines, minutes, tracked, track = range(200), 100, [], positions.track_positions
+
+    def counted(intents, *rest):
+        tracked.append(intents.count())
+        return track(intents, *rest)
+
+    monkeypatch.setattr(positions, "track_positions", counted)
+    purchases = [(i, f"t{i}", i, "A-USD", "BUY", 1.0, 1.0, float(i), 0.0, float(i)) for i in engines if i % 2]
+    desk = TradingDesk(spark, f"{tmp_path}/desk")
+    desk.open(
+        write(tmp_path / "states.parquet", schemas.SAVED_STATES, []),
+        write(tmp_path / "journal.parquet", schemas.TRADES, purchases),
+        write(tmp_path / "watchlists.parquet", schemas.WATCHLISTS, [(i, "A-USD") for i in engines]),
+    )
+    wishes = [(at(60 * m), m % 50 == 0) for m in range(1, minutes + 1)]
+    decided = [("A-USD", time, 10.0, 0.5, "Bullish", None, not leave, leave, False) for time, leave in wishes]
+    desk.trade(frame(spark, schemas.DECISIONS, decided), F.lit(at(60 * minutes)), 1)
+    assert tracked == [2 * minutes]
+
+    def order(engine: int, minute: int, side: str, quantity: float) -> tuple:
+        time = at(60 * minute)
+        identity = f'{{"strategy":"live","portfolio_id":{engine},"pair":"A-USD","ts":{int(time.timestamp()) * 10**6}}}'
+        return engine, time, side, quantity, sha256(identity.encode()).hexdigest()[:32]
+
+    expected = []
+    for i in engines:
+        first_trip = [(50, "SELL", float(i))] if i % 2 else [(1, "BUY", 5.0), (50, "SELL", 5.0)]
+        expected += [order(i, *step) for step in (*first_trip, (51, "BUY", 5.0), (100, "SELL", 5.0))]
+    assert fetch(desk.trade_log.read(), "portfolio_id", "ts", "side", "quantity", "order_id") == expected
+
+
+def test_the_engines_of_a_popular_pair_are_shared_out_among_cohorts(spark):
+    saved, switches = (frame(spark, schema, []) for schema in (schemas.SAVED_STATES, schemas.SWITCHES))
+    watchlists = frame(spark, schemas.WATCHLISTS, [(i, "A") for i in range(500)])
+    cohorts = Cohorts(watchlists, saved, engine_controls(saved, switches), size=50)
+    assert cohorts.watchlists.count() == 10
+    entries = cohorts.watchlists.withColumns({"ts": F.lit(at(60)), "quantity": F.lit(1.0)})
+    assert fetch(cohorts.member_entries(entries), "portfolio_id", "pair") == fetch(watchlists)
+
+
 def test_each_engine_adds_its_own_safeguards_to_those_of_the_market(spark):
     flags = [(True, False), (False, True), (True, True), (True, False)]
     saved = frame(spark, schemas.SAVED_STATES, [(i, at(0), 1.0, [("B", 1.0, 1.0)], *f) for i, f in enumerate(flags)])

@@ -8,9 +8,12 @@ from tickloom.operators.ledger import IS_BUY
 from tickloom.operators.ordered import last_by
 from tickloom.operators.portfolios import open_positions
 from tickloom.operators.positions import eventful
-from tickloom.session import lookup_table, spread
+from tickloom.session import checkpoint, lookup_table, spread
 
 ENGINE_KEY = ("portfolio_id", "pair")
+COHORT_ENGINES = 1_000
+
+_CONTROLS = ("was_enabled", "switches", "tripped_on")
 
 
 def engine_controls(saved: DataFrame, switches: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def with_controls(rows: DataFrame, controls: DataFrame, time: Column) -> DataFra
         .withColumn("moment", time)
         .withColumn("trading_enabled", F.expr(f"coalesce({latest}.trading_enabled, was_enabled, true)"))
         .withColumn("circuit_broken", F.coalesce(utc_day("moment") <= F.col("tripped_on"), F.isnotnull("tripped_on")))
-        .drop("moment", "was_enabled", "switches", "tripped_on")
+        .drop("moment", *_CONTROLS)
     )
 
 
@@ -63,6 +66,50 @@ def engine_intents(decisions: DataFrame, watchlists: DataFrame, states: DataFram
     )
 
 
+class Cohorts:
+    """The engines that are bound to act alike in a pair, with one stand-in engine for each such cohort.
+
+    What an engine does in a pair depends only on whether it watches it, whether it holds it, and its controls.
+    So only the stand-ins, given by ``watchlists``, ``states`` and ``controls``, need to meet every decision.
+    A popular pair's engines are shared out by hash, about ``size`` to a cohort at most.
+    """
+
+    def __init__(self, watchlists: DataFrame, states: DataFrame, controls: DataFrame, size: int = COHORT_ENGINES):
+        followed = watchlists.withColumn("watched", F.lit(True)).unionByName(open_positions(states), True)
+        shares = lookup_table(followed.groupBy("pair").agg(F.expr(f"ceil(count(*) / {size}) AS shares")))
+        engines = followed.groupBy(*ENGINE_KEY).agg(
+            F.expr("count(watched) > 0 AS watched"), F.expr("max(IF(quantity > 0, quantity, NULL)) AS held")
+        )
+        self._cohorts = checkpoint(
+            engines.join(shares, "pair")
+            .join(controls, "portfolio_id", "left")
+            .withColumns({"holds": F.isnotnull("held"), "share": F.expr("pmod(xxhash64(portfolio_id), shares)")})
+            .groupBy("pair", "share", "watched", "holds", *_CONTROLS)
+            .agg(F.expr("sort_array(collect_list(struct(portfolio_id AS member, held))) AS members"))
+            .withColumn("portfolio_id", F.monotonically_increasing_id())
+        )
+        positions = "IF(holds, array(struct(pair, members[0].held AS quantity)), NULL) AS positions"
+        self.watchlists = self._cohorts.where("watched").select(*ENGINE_KEY)
+        self.states = self._cohorts.selectExpr("portfolio_id", positions)
+        self.controls = lookup_table(self._cohorts.select("portfolio_id", *_CONTROLS))
+
+    def member_entries(self, entries: DataFrame) -> DataFrame:
+        """The stand-ins' log entries as those of every engine that they stand for, without an ``order_id``.
+
+        A cohort that holds its pair begins with a sale, in which each engine sells the quantity that it had.
+        """
+        entries = entries.drop("order_id")
+        return (
+            spread(entries, "portfolio_id")
+            .withColumn("is_first", F.expr("row_number() OVER (PARTITION BY portfolio_id ORDER BY ts) = 1"))
+            .join(self._cohorts.select("portfolio_id", "members").hint("merge"), "portfolio_id")
+            .selectExpr("*", "inline(members)")
+            .withColumn("portfolio_id", F.col("member"))
+            .withColumn("quantity", F.expr("IF(is_first, coalesce(held, quantity), quantity)"))
+            .select(entries.columns)
+        )
+
+
 def after_trades(states: DataFrame, trades: DataFrame) -> DataFrame:
     """The states once their engines' cleared trades have moved cash, opened positions and closed them."""
     moved = trades.selectExpr(*ENGINE_KEY, "arrival", f"IF({IS_BUY}, quantity, 0D) AS quantity", "price AS entry_price")

@@ -33,7 +33,10 @@ def profitable(patterns: DataFrame, min_gain_pct: float) -> DataFrame:
 
 
 class PatternIndex:
-    """Stored or checkpointed patterns, prepared once for any number of searches for the ``k`` nearest."""
+    """Stored or checkpointed patterns, prepared once for any number of searches for the ``k`` nearest.
+
+    An index that is going to be ``stored`` need not be ``checkpointed`` first.
+    """
 
     def __init__(
         self,
@@ -42,9 +45,10 @@ class PatternIndex:
         facts: Sequence[str] = PATTERN_FACTS,
         cell_rows: int = CELL_ROWS,
         batch_rows: int = BATCH_ROWS,
+        checkpointed: bool = True,
     ):
         self._fields = ["window_start", "window_end", *facts]
-        self._cells = Cells(patterns.select("pair", "vector", *self._fields), cell_rows, copies_needed=k)
+        self._cells = Cells(patterns.select("pair", "vector", *self._fields), cell_rows, k, checkpointed)
         self._k, self._batch_rows = k, batch_rows
         self.size = self._cells.size
         fields = (StructField(name, patterns.schema[name].dataType) for name in self._fields)

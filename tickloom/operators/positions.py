@@ -6,7 +6,7 @@ at the exit wish that ends it, so it holds at most one trip.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import double
@@ -57,6 +57,12 @@ def _turns(tracked: DataFrame) -> DataFrame:
     return tracked.where("IF(is_long, wants_exit, wants_entry)")
 
 
+def order_id(strategy: str, keys: Sequence[str], time: str = "ts") -> Column:
+    """The id of the order that a strategy places for these keys at this time."""
+    identity = F.to_json(F.struct(F.lit(strategy).alias("strategy"), *keys, F.expr(f"unix_micros({time}) AS ts")))
+    return F.sha2(identity, 256).substr(1, 32)
+
+
 def place_orders(
     tracked: DataFrame, strategy: str, terms: Terms = Terms(), keys: Sequence[str] = ("pair",)
 ) -> DataFrame:
@@ -67,10 +73,9 @@ def place_orders(
     """
     names = ", ".join(keys)
     bought = f"max(IF(is_long, NULL, {double(terms.trade_size)} / price)) OVER (PARTITION BY {names}, spell)"
-    identity = F.to_json(F.struct(F.lit(strategy).alias("strategy"), *keys, F.expr("unix_micros(ts) AS ts")))
     return _turns(tracked).withColumns(
         {
-            "order_id": F.sha2(identity, 256).substr(1, 32),
+            "order_id": order_id(strategy, keys),
             "side": F.expr("IF(is_long, 'SELL', 'BUY')"),
             "quantity": F.expr(f"coalesce({bought}, carried)"),
         }

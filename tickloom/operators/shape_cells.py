@@ -44,13 +44,21 @@ class Cells:
     """``residents`` is ``patterns`` with a ``cell`` column. ``patterns`` should be stored or checkpointed.
 
     ``copies_needed`` says that of identical vectors only so many of the earliest can matter to the caller.
+    Unless ``checkpointed``, the patterns are placed anew for each use, which spares a copy before ``store``.
     """
 
-    def __init__(self, patterns: DataFrame, cell_rows: int = CELL_ROWS, copies_needed: int | None = None):
+    def __init__(
+        self,
+        patterns: DataFrame,
+        cell_rows: int = CELL_ROWS,
+        copies_needed: int | None = None,
+        checkpointed: bool = True,
+    ):
+        placed = with_place(_earliest_copies(patterns, copies_needed) if copies_needed else patterns)
         (depths, self.size, self.dimensions), self.placed = concurrently(
             patterns.sparkSession,
             lambda: _measure(patterns, cell_rows),
-            lambda: checkpoint(with_place(_earliest_copies(patterns, copies_needed) if copies_needed else patterns)),
+            lambda: checkpoint(placed) if checkpointed else placed,
         )
         self._axes, self._cell_rows, self._is_stored = range(len(shape_axes(self.dimensions or 2))), cell_rows, False
         self._tree = lookup_table(self._grow(self.placed.join(depths, "pair")))

@@ -8,7 +8,7 @@ from tickloom.jobs.index import build_index
 from tickloom.operators import decisions, positions
 from tickloom.operators.commentary import with_sentiment
 from tickloom.operators.trends import PriceClock
-from tickloom.session import working_folder
+from tickloom.session import brief_shuffles, scratch_space, working_folder
 from tickloom.sources import schemas
 from tickloom.sources.inputs import read_table, table_path
 from tickloom.sources.messages import MessageLog, decode_messages
@@ -90,6 +90,8 @@ def live_trading_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     work = working_folder(spark, "live")
     log, history = table_path(data_dir, "wire_ticks"), table_path(data_dir, "candles")
     records = (table_path(data_dir, name) for name in ("gate_status", "saved_states", "trade_journal", "watchlists"))
-    build_index(spark, history, f"{work}/index")
-    finish(start_live_trading(spark, log, history, f"{work}/index", *records, work, f"{work}/checkpoint", every=None))
+    index = f"{work}/index"
+    with scratch_space(spark), brief_shuffles(spark):
+        build_index(spark, history, index)
+        finish(start_live_trading(spark, log, history, index, *records, work, f"{work}/checkpoint", every=None))
     return TradingDesk(spark, work).summary()

@@ -1,19 +1,29 @@
 """Session set-up, and the shared folder that holds checkpoints and working tables."""
 
 import atexit
+import math
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial, reduce
 from urllib.parse import urlparse
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tickloom.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 << 20
+# Every pass scans the whole input, so beyond this many the passes grow instead.
+MAX_PASSES = 4
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,6 +45,11 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+# Per session: how many ``brief_shuffles`` blocks are open, and the setting from before the first.
+_brief: dict[SparkSession, tuple[int, str]] = {}
+_brief_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session, whatever its time zone."""
@@ -67,14 +82,76 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
-    """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A location in the shared folder that nothing has used yet; within a ``scratch_space``, a part of that."""
+    return f"{_scratch.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put the block's checkpoints and working folders into a new folder, and remove that when the block ends.
+
+    They cannot be read afterwards. The checkpoints are Parquet files, which are much smaller than Spark's own.
+    """
+    folder = Folder(spark, working_folder(spark, "scratch"))
+    outside = _scratch.set(folder.path)
+    try:
+        yield
+    finally:
+        _scratch.reset(outside)
+        folder.remove()
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each action's shuffle files when it ends, instead of at some later garbage collection.
+
+    This holds for the whole session until its last such block ends, and for good in a stream started meanwhile.
+    """
+    with _brief_lock:
+        blocks, before = _brief.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        _brief[spark] = blocks + 1, before
+    try:
+        yield
+    finally:
+        with _brief_lock:
+            blocks, before = _brief.pop(spark)
+            if blocks > 1:
+                _brief[spark] = blocks - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    if _scratch.get() is None:
+        shared_folder(spark)
+        return rows.checkpoint()
+    folder = working_folder(spark, "rows")
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def result_only(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Checkpoint what ``work`` returns, and remove whatever it checkpointed on the way."""
+    outside = copy_context()
+    with scratch_space(spark):
+        return outside.run(checkpoint, work())
+
+
+def in_passes(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame], pass_rows: int) -> DataFrame:
+    """``work(rows)``, checkpointed, for work that treats each ``key`` on its own and needs much disk on the way.
+
+    More than ``pass_rows`` are handled one share of the keys after another. Only its result outlasts a pass.
+    """
+    spark, outside = rows.sparkSession, copy_context()
+    with scratch_space(spark):
+        rows = checkpoint(rows)
+        passes = min(math.ceil(rows.count() / pass_rows), MAX_PASSES) or 1
+        shares = (rows.where(f"pmod(xxhash64({key}), {passes}) = {number}") for number in range(passes))
+        results = [outside.run(result_only, spark, partial(work, share)) for share in shares]
+    return reduce(DataFrame.unionByName, results)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -115,5 +192,5 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps side by side and return their results. All end before a failure is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in pending]

@@ -10,6 +10,9 @@ are therefore the same however the log is cut into batches.
 
 Neither an engine's cash nor its losses refuse an order, since that would chain every order to all before it.
 ``limit_breached`` in the summary tells whether they would have.
+
+A cycle's intermediate results and shuffle files go as soon as they are used up, so that catching up on a long log
+takes little more disk than the tables that it writes.
 """
 
 from dataclasses import dataclass
@@ -25,7 +28,7 @@ from tickloom.jobs.ledger import open_ledger, switch_log
 from tickloom.operators import positions
 from tickloom.operators.commentary import COMMENT_EVERY_MINUTES, Model, build_prompts, trend_follower
 from tickloom.operators.decisions import SCORES, consensus_intents, entry_gates, signal_context
-from tickloom.operators.engines import ENGINE_KEY, after_trades, engine_controls, engine_intents, with_controls
+from tickloom.operators.engines import ENGINE_KEY, Cohorts, after_trades, engine_controls, engine_intents, with_controls
 from tickloom.operators.equity import breaches_limits, equity_curve
 from tickloom.operators.ledger import clear_orders, latest_buys, sum_balances, trade_entries
 from tickloom.operators.matching import summarize_matches
@@ -41,6 +44,10 @@ from tickloom.streaming.candles import LiveCandles
 from tickloom.streaming.matches import LiveMatcher
 from tickloom.streaming.runner import start_batches
 
+PASS_TRADES = 2_000_000
+
+_STRATEGY = "live"
+
 
 @dataclass
 class _Market:
@@ -132,10 +139,11 @@ class TradingDesk:
             if self.trade_log.has(version):
                 entries = self.trade_log.read_batch(version).where(day == number)
             else:
-                entries = session.checkpoint(self._log_entries(decisions.where(day == number), states, controls))
+                entries = self._log_entries(decisions.where(day == number), states, controls)
             logged, states = logged.unionByName(entries), after_trades(states, self._cleared(entries))
 
         self.trade_log.append(logged, version)
+        logged = self.trade_log.read_batch(version)
         states = with_controls(states.withColumn("saved_at", F.coalesce(now, "saved_at")), controls, now)
         session.concurrently(
             self._spark,
@@ -147,8 +155,7 @@ class TradingDesk:
     def summary(self) -> DataFrame:
         """One row per engine: its health, and what it has done since the system first started."""
         entries = self.trade_log.read()
-        breaches = equity_curve(self.ledger.trades(), self._terms).where(breaches_limits(self._terms))
-        marked = entries.join(breaches.selectExpr("trade_id AS order_id", "true AS breach"), "order_id", "left")
+        marked = entries.join(self._breaches().selectExpr("trade_id AS order_id", "true AS breach"), "order_id", "left")
         activity = marked.where("status IS NULL").groupBy("portfolio_id").agg(
             F.expr("count_if(side = 'BUY') AS buys"),
             F.expr("count_if(side = 'SELL') AS sells"),
@@ -158,11 +165,31 @@ class TradingDesk:
         engines = engine_health(self.states.read()).join(activity, "portfolio_id", "left")
         return engines.join(refusals, "portfolio_id", "left").fillna(0).fillna(False)
 
+    def _breaches(self) -> DataFrame:
+        """The ``trade_id`` of every booked purchase that went beyond its portfolio's limits."""
+        # Ids do not compress, so those that follow from the trade itself are left out on the way.
+        own_id = positions.order_id(_STRATEGY, ENGINE_KEY, "event_time")
+        trades = self.ledger.trades().withColumn("trade_id", F.nullif("trade_id", own_id))
+
+        def breaching(trades: DataFrame) -> DataFrame:
+            breaches = equity_curve(trades, self._terms).where(breaches_limits(self._terms))
+            return breaches.select(F.coalesce("trade_id", own_id).alias("trade_id"))
+
+        with session.brief_shuffles(self._spark):
+            return session.in_passes(trades, "portfolio_id", breaching, PASS_TRADES)
+
     def _log_entries(self, decisions: DataFrame, states: DataFrame, controls: DataFrame) -> DataFrame:
-        intents = positions.eventful(engine_intents(decisions, self._watchlists, states, controls))
-        tracked = session.checkpoint(positions.track_positions(intents, ENGINE_KEY, open_positions(states)))
-        orders = positions.place_orders(tracked, "live", self._terms, ENGINE_KEY)
-        return positions.trade_log_entries(orders, positions.refused_entries(tracked, self._terms))
+        """Every engine's entries, checkpointed but for their ids."""
+        entries = session.result_only(self._spark, lambda: self._entries_by_cohort(decisions, states, controls))
+        return entries.withColumn("order_id", F.when(F.isnull("status"), positions.order_id(_STRATEGY, ENGINE_KEY)))
+
+    def _entries_by_cohort(self, decisions: DataFrame, states: DataFrame, controls: DataFrame) -> DataFrame:
+        cohorts = Cohorts(self._watchlists, states, controls)
+        intents = positions.eventful(engine_intents(decisions, cohorts.watchlists, cohorts.states, cohorts.controls))
+        tracked = session.checkpoint(positions.track_positions(intents, ENGINE_KEY, open_positions(cohorts.states)))
+        orders = positions.place_orders(tracked, _STRATEGY, self._terms, ENGINE_KEY)
+        refused = positions.refused_entries(tracked, self._terms)
+        return cohorts.member_entries(positions.trade_log_entries(orders, refused))
 
     def _cleared(self, entries: DataFrame) -> DataFrame:
         return clear_orders(positions.logged_requests(entries), self._terms)
@@ -204,11 +231,12 @@ def start_live_trading(
     uses of ``kill-switch`` on ``output/states`` are read in every cycle.
     """
     desk = TradingDesk(spark, output, terms)
-    matcher, _ = session.concurrently(
-        spark,
-        lambda: LiveMatcher(spark, history, index, f"{output}/matches", checkpoint, matching, shape),
-        lambda: desk.open(saved_states, journal, watchlists),
-    )
+    with session.brief_shuffles(spark):
+        matcher, _ = session.concurrently(
+            spark,
+            lambda: LiveMatcher(spark, history, index, f"{output}/matches", checkpoint, matching, shape),
+            lambda: desk.open(saved_states, journal, watchlists),
+        )
     market = _Market(
         LiveCandles(spark, f"{output}/candles", checkpoint),
         matcher,
@@ -223,7 +251,12 @@ def start_live_trading(
     )
 
     def cycle(wire: DataFrame, version: int) -> None:
-        desk.trade(*market.decide(wire, version), version)
+        # A batch comes in the stream's own copy of the session.
+        with session.brief_shuffles(spark), session.brief_shuffles(wire.sparkSession):
+            with session.scratch_space(spark):
+                decisions, now = market.decide(wire, version)
+            with session.scratch_space(spark):
+                desk.trade(decisions, now, version)
 
     outputs = [*market.candles.outputs, *matcher.outputs, market.decisions, *desk.outputs]
     return start_batches(stream_source(spark, ticks, schemas.WIRE_TICKS), cycle, outputs, checkpoint, every)

@@ -18,6 +18,8 @@ from tickloom.sources.tables import AppendTable, StateTable
 from tickloom.streaming.candles import LiveCandles
 from tickloom.streaming.runner import start_batches
 
+PASS_QUERIES = 400_000
+
 _BUFFER = "pair STRING, window_start TIMESTAMP, window_end TIMESTAMP, close DOUBLE"
 _ALERTS = (
     "pair STRING, ts TIMESTAMP, similarity DOUBLE, window_start TIMESTAMP, window_end TIMESTAMP, "
@@ -58,15 +60,17 @@ class LiveMatcher(MatchTables):
             if self._buffer.last_version() is None:
                 self._buffer.replace(warm_buffer(stored, shape), version=0)
 
-        self._index, _ = session.concurrently(
-            spark, lambda: PatternIndex(profitable(patterns, matching.min_gain_pct), matching.k).stored(), warm_up
-        )
+        def lay_out() -> PatternIndex:
+            return PatternIndex(profitable(patterns, matching.min_gain_pct), matching.k, checkpointed=False).stored()
+
+        self._index, _ = session.concurrently(spark, lay_out, warm_up)
 
     def advance(self, candles: DataFrame, version: int) -> DataFrame:
         """Store and return the match sets of newly closed candles."""
         series = session.checkpoint(extend_buffer(self._buffer.read(version - 1), candles))
-        queries = session.checkpoint(as_queries(describe_candles(series, self._shape)))
-        self.match_sets.append(self._index.search(queries), version)
+        with session.scratch_space(candles.sparkSession):
+            queries = as_queries(describe_candles(series, self._shape))
+            self.match_sets.append(session.in_passes(queries, "pair", self._index.search, PASS_QUERIES), version)
         found = self.match_sets.read_batch(version)
         latest = last_by(self.latest.read(version - 1).unionByName(found), ["pair"], "ts")
         session.concurrently(
