publish_trader_feeds: search for matches once for both feeds

Symptom: The matcher and the commentator each built the live candles, warmed a buffer, laid out the index and searched it, from the same ticks and history.
Evidence: On the large input (0.06 GB) the candles were scanned 6 times, the tick log 8 times and the index 6 times, and every layout and search stage ran twice.
Fix: comment_on_market takes an optional matches folder and quotes the match sets stored there. The query runs the matcher first and passes its output on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2672 -> 2000 s, shuffle 8.29 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 15.31 -> 7.68 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 9523 -> 6062 s, shuffle 51.92 -> 22.11 GB, spill 0.00 -> 0.00 GB, read 91.33 -> 46.82 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2168 -> 1983 s, shuffle 8.25 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 15.18 -> 7.63 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -1,6 +1,7 @@
 """Having a language model comment on every pair at a fixed interval."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tickloom.sources import schemas
 from tickloom.sources.inputs import Location, read_source
 from tickloom.sources.tables import AppendTable, StateTable
 from tickloom.streaming.candles import LiveCandles
-from tickloom.streaming.matches import LiveMatcher
+from tickloom.streaming.matches import LiveMatcher, MatchTables
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,9 @@ _ANSWERS = (
     f"top_match {schemas.MATCH}"
 )
 
+# Given one version's ticks and its number, the match sets that its prompts may quote.
+_MatchSource = Callable[[DataFrame, int], DataFrame]
+
 
 class Commentary:
     """``answers`` records every call with its trend and top match, and ``latest`` is each pair's newest good answer.
@@ -78,33 +82,63 @@ def comment_on_market(
     every_minutes: int = COMMENT_EVERY_MINUTES,
     matching: Matching = Matching(),
     shape: Shape = Shape(),
+    matches: str | None = None,
 ) -> DataFrame:
     """Ask the model about each pair at every interval since the last run; return the comments in force.
 
     A run reads only the ticks that have arrived since, and one that stopped midway is finished first.
     The trading jobs can read ``output/narratives`` as their comments.
+
+    ``matches`` is the output of a matcher that has caught up with the same log. Its match sets are then quoted
+    instead of being searched for again, and ``candles``, ``index``, ``matching`` and ``shape`` play no part.
     """
     commentary, state = Commentary(spark, output), f"{output}/state"
     wire = read_source(spark, ticks, schemas.WIRE_TICKS)
-    live_candles = LiveCandles(spark, f"{state}/candles", state)
-    matcher = LiveMatcher(spark, candles, index, f"{state}/matches", state, matching, shape)
+    if matches is None:
+        find_matches = _own_matches(spark, candles, index, state, commentary.latest.next_version(), matching, shape)
+    else:
+        find_matches = _stored_matches(spark, matches, wire)
     progress = StateTable(spark, f"{state}/progress", "arrival BIGINT")
     prices = StateTable(spark, f"{state}/prices", schemas.PRICES)
 
     def comment(version: int) -> None:
         fresh = _unread(wire, progress, version)
-        trends, found = concurrently(
+        trends, match_sets = concurrently(
             spark,
             lambda: _new_trends(valid_wire_ticks(fresh), prices, version, every_minutes),
-            lambda: matcher.advance(live_candles.advance(fresh, version), version),
+            lambda: find_matches(fresh, version),
         )
-        commentary.ask(build_prompts(trends, matcher.latest.read(version - 1).unionByName(found)), model, version)
+        commentary.ask(build_prompts(trends, match_sets), model, version)
 
     for version in range(commentary.latest.next_version(), progress.next_version() + 1):
         comment(version)
     return standing_comments(commentary.answers.read())
 
 
+def _own_matches(
+    spark: SparkSession, candles: str, index: str, state: str, first_version: int, matching: Matching, shape: Shape
+) -> _MatchSource:
+    """Build the live candles and search the index for them, going on from ``first_version``."""
+    live_candles = LiveCandles(spark, f"{state}/candles", state)
+    matcher = LiveMatcher(spark, candles, index, f"{state}/matches", state, matching, shape)
+    if matcher.latest.next_version() < first_version:
+        raise RuntimeError(f"the runs recorded in {state} quoted a matcher's output, so this one must be given it too")
+
+    def search(wire: DataFrame, version: int) -> DataFrame:
+        found = matcher.advance(live_candles.advance(wire, version), version)
+        return matcher.latest.read(version - 1).unionByName(found)
+
+    return search
+
+
+def _stored_matches(spark: SparkSession, matches: str, wire: DataFrame) -> _MatchSource:
+    """Quote all that a matcher has stored, since its batches are not cut where the commentator's are."""
+    match_sets = MatchTables(spark, matches).match_sets
+    if match_sets.last_version() is None and not wire.isEmpty():
+        raise FileNotFoundError(f"no match sets at {matches}")
+    return lambda *_: match_sets.read()
+
+
 def _unread(wire: DataFrame, progress: StateTable, version: int) -> DataFrame:
     """This version's share of the log. Its end is stored first, so a second attempt gets the same rows."""
     earlier = progress.read(version - 1)

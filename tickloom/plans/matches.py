@@ -127,11 +127,8 @@ def publish_trader_feeds(spark: SparkSession, data_dir: str, model: Model = tren
     work = working_folder(spark, "trader-feeds")
     log, history, index = table_path(data_dir, "wire_ticks"), table_path(data_dir, "candles"), f"{work}/index"
     build_index(spark, history, index)
-    concurrently(
-        spark,
-        lambda: finish(start_matches(spark, log, history, index, f"{work}/matches", f"{work}/checkpoint", every=None)),
-        lambda: comment_on_market(spark, log, history, index, f"{work}/commentary", model),
-    )
+    finish(start_matches(spark, log, history, index, f"{work}/matches", f"{work}/checkpoint", every=None))
+    comment_on_market(spark, log, history, index, f"{work}/commentary", model, matches=f"{work}/matches")
     signals = MatchTables(spark, f"{work}/matches").signal_feed.read().withColumn("feed", F.lit("signal"))
     comments = Commentary(spark, f"{work}/commentary").narratives.read().withColumn("feed", F.lit("comment"))
     both = signals.unionByName(comments, allowMissingColumns=True)
