@@ -1,13 +1,22 @@
 """Work that several steps need is done once, and gives what doing it for each of them would."""
 
 from collections.abc import Callable
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.rows import fetch, records
-from tickloom.jobs.commentary import Commentary, comment_on_market
+from tests.compare import assert_same_table, run_sql
+from tests.rows import fetch, frame, records
+from tickloom.jobs.commentary import Commentary, comment_on_market, latest_comments
 from tickloom.jobs.index import build_index
+from tickloom.operators import shape_cells
+from tickloom.operators.matching import PatternIndex
+from tickloom.operators.trends import PriceClock
+from tickloom.plans import candles_sql, matches_sql
 from tickloom.plans.matches import publish_trader_feeds
+from tickloom.sources import schemas
+from tickloom.sources.candle_store import CandleTable
 from tickloom.sources.inputs import table_path
 from tickloom.streaming.candles import LiveCandles
 from tickloom.streaming.matches import LiveMatcher, start_matches
@@ -68,3 +77,23 @@ def test_an_empty_log_needs_no_match_sets(spark, inputs, tmp_path):
     (tmp_path / "log").mkdir()
     comments = comment_on_market(spark, f"{tmp_path}/log", *inputs[1:], f"{tmp_path}/out", matches=f"{tmp_path}/none")
     assert comments.isEmpty()
+
+
+def test_the_commentator_parses_the_log_and_scans_the_index_once(spark, messy_dir, inputs, tmp_path, calls_of):
+    closings, clocks = calls_of(LiveCandles, "advance"), calls_of(PriceClock, "__init__")
+    measured, grown = calls_of(shape_cells, "_measure"), calls_of(shape_cells.Cells, "_grow")
+    comment_on_market(spark, *inputs, str(tmp_path))
+
+    assert closings[0][1].inputFiles() == clocks[0][1].inputFiles() == []
+    drafts = [Path(urlparse(name).path) for rows in (measured[0][0], grown[0][1]) for name in rows.inputFiles()]
+    assert drafts and not any(file.exists() for file in drafts)
+    # The messy log has repeated ticks, and ticks without a pair, a time or a price.
+    candles = CandleTable(spark, f"{tmp_path}/state/candles").read()
+    assert_same_table(candles, run_sql(messy_dir, candles_sql.STREAM_OHLCV))
+    assert_same_table(latest_comments(spark, str(tmp_path)), run_sql(messy_dir, matches_sql.LATEST_COMMENTARY))
+
+
+def test_an_empty_index_can_be_stored_and_matches_nothing(spark):
+    index = PatternIndex(frame(spark, schemas.PATTERNS, []), k=5, checkpointed=False).stored()
+    queries = frame(spark, "pair STRING, ts TIMESTAMP, vector ARRAY<FLOAT>", [("A-USD", None, [1.0, -1.0])])
+    assert fetch(index.search(queries), "pair", "matches") == [("A-USD", [])]

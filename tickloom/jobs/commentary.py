@@ -35,7 +35,7 @@ _ANSWERS = (
     f"top_match {schemas.MATCH}"
 )
 
-# Given one version's ticks and its number, the match sets that its prompts may quote.
+# Given one version's valid ticks and its number, the match sets that its prompts may quote.
 _MatchSource = Callable[[DataFrame, int], DataFrame]
 
 
@@ -103,10 +103,14 @@ def comment_on_market(
 
     def comment(version: int) -> None:
         fresh = _unread(wire, progress, version)
+        valid = valid_wire_ticks(fresh).select("arrival", "pair", "event_time", "sequence", "price")
+        if matches is None:
+            # Trends and candles take four passes between them, and each would read and parse the log anew.
+            valid = checkpoint(valid)
         trends, match_sets = concurrently(
             spark,
-            lambda: _new_trends(valid_wire_ticks(fresh), prices, version, every_minutes),
-            lambda: find_matches(fresh, version),
+            lambda: _new_trends(valid, prices, version, every_minutes),
+            lambda: find_matches(valid, version),
         )
         commentary.ask(build_prompts(trends, match_sets), model, version)
 
@@ -124,8 +128,8 @@ def _own_matches(
     if matcher.latest.next_version() < first_version:
         raise RuntimeError(f"the runs recorded in {state} quoted a matcher's output, so this one must be given it too")
 
-    def search(wire: DataFrame, version: int) -> DataFrame:
-        found = matcher.advance(live_candles.advance(wire, version), version)
+    def search(ticks: DataFrame, version: int) -> DataFrame:
+        found = matcher.advance(live_candles.advance(ticks, version, typed=True), version)
         return matcher.latest.read(version - 1).unionByName(found)
 
     return search

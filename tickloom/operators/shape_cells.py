@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 from tickloom.functions.numbers import double
 from tickloom.operators.ordered import top_per_key
 from tickloom.operators.shape_kernels import PATH_LEVELS, locate, shape_axes
-from tickloom.session import checkpoint, concurrently, lookup_table, spread, working_folder
+from tickloom.session import checkpoint, concurrently, lookup_table, set_aside, spread, working_folder
+from tickloom.sources.folders import Folder
 from tickloom.sources.tables import no_rows
 
 CELL_ROWS = 16_000
@@ -44,7 +45,7 @@ class Cells:
     """``residents`` is ``patterns`` with a ``cell`` column. ``patterns`` should be stored or checkpointed.
 
     ``copies_needed`` says that of identical vectors only so many of the earliest can matter to the caller.
-    Unless ``checkpointed``, the patterns are placed anew for each use, which spares a copy before ``store``.
+    Unless ``checkpointed``, only those are kept and counted, in a compact draft that ``store`` removes again.
     """
 
     def __init__(
@@ -54,9 +55,14 @@ class Cells:
         copies_needed: int | None = None,
         checkpointed: bool = True,
     ):
-        placed = with_place(_earliest_copies(patterns, copies_needed) if copies_needed else patterns)
+        spark = patterns.sparkSession
+        needed = _earliest_copies(patterns, copies_needed) if copies_needed else patterns
+        self._draft = None if checkpointed else Folder(spark, working_folder(spark, "patterns"))
+        if self._draft:
+            patterns = needed = set_aside(needed, self._draft.path)
+        placed = with_place(needed)
         (depths, self.size, self.dimensions), self.placed = concurrently(
-            patterns.sparkSession,
+            spark,
             lambda: _measure(patterns, cell_rows),
             lambda: checkpoint(placed) if checkpointed else placed,
         )
@@ -143,6 +149,8 @@ class Cells:
         shelved = self.residents.withColumn("shelf", F.xxhash64(*_CELL)).hint("rebalance", "shelf")
         shelved.sortWithinPartitions("shelf").write.option("parquet.page.row.count.limit", 2_000).parquet(folder)
         self.residents, self._is_stored = spark.read.schema(shelved.schema).parquet(folder), True
+        if self._draft:
+            self._draft.remove()
 
     def visit(
         self,

@@ -128,9 +128,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if _scratch.get() is None:
         shared_folder(spark)
         return rows.checkpoint()
-    folder = working_folder(spark, "rows")
+    return set_aside(rows, working_folder(spark, "rows"))
+
+
+def set_aside(rows: DataFrame, folder: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet files in a new ``folder``."""
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def result_only(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:

@@ -31,12 +31,12 @@ class LiveCandles:
         self._wait_s = wait_s
         self.outputs = [self.table.streamed, self._open]
 
-    def advance(self, wire: DataFrame, version: int) -> DataFrame:
-        """Store and return the candles that these ticks close."""
-        advanced = advance_candles(type_ticks(wire), self._open.read(version - 1), self._wait_s)
+    def advance(self, ticks: DataFrame, version: int, typed: bool = False) -> DataFrame:
+        """Store and return the candles that these ticks close. They are wire ticks, unless already ``typed``."""
+        advanced = advance_candles(ticks if typed else type_ticks(ticks), self._open.read(version - 1), self._wait_s)
         closed = closed_candles(advanced)
         concurrently(
-            wire.sparkSession,
+            ticks.sparkSession,
             lambda: self.table.append(closed, version),
             lambda: self._open.replace(advanced.where("NOT closed"), version),
         )
