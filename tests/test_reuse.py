@@ -4,14 +4,15 @@ from collections.abc import Callable
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_table, run_sql
-from tests.rows import fetch, frame, records
+from tests.rows import at, fetch, frame, records
 from tickloom.jobs.commentary import Commentary, comment_on_market, latest_comments
 from tickloom.jobs.index import build_index
 from tickloom.operators import shape_cells
-from tickloom.operators.matching import PatternIndex
+from tickloom.operators.matching import PatternIndex, ranked_matches
 from tickloom.operators.trends import PriceClock
 from tickloom.plans import candles_sql, matches_sql
 from tickloom.plans.matches import publish_trader_feeds
@@ -97,3 +98,25 @@ def test_an_empty_index_can_be_stored_and_matches_nothing(spark):
     index = PatternIndex(frame(spark, schemas.PATTERNS, []), k=5, checkpointed=False).stored()
     queries = frame(spark, "pair STRING, ts TIMESTAMP, vector ARRAY<FLOAT>", [("A-USD", None, [1.0, -1.0])])
     assert fetch(index.search(queries), "pair", "matches") == [("A-USD", [])]
+
+
+def test_a_search_shuffles_no_axes_and_reopens_only_pairs_with_several_cells(spark, calls_of):
+    random, k = np.random.default_rng(3), 4
+    shapes = {pair: random.integers(-2, 3, (n, 4)) / 2 for pair, n in (("LONG", 400), ("FULL", 40), ("FEW", 2))}
+    patterns = [(pair, at(i), at(i + 1), v.tolist()) for pair, rows in shapes.items() for i, v in enumerate(rows)]
+    asked = [(p, at(1_000 + i), (random.integers(-2, 3, 4) / 2).tolist()) for p in shapes for i in range(20)]
+    unmatched = [("LONG", at(0), None), ("FEW", at(0), None), ("NEW", at(0), [1.0] * 4), (None, at(0), [1.0] * 4)]
+    grown, visits, walks = (calls_of(shape_cells.Cells, name) for name in ("_grow", "visit", "within"))
+
+    index = PatternIndex(frame(spark, schemas.PATTERNS, patterns), k, facts=(), cell_rows=40)
+    found = index.search(frame(spark, "pair STRING, ts TIMESTAMP, vector ARRAY<FLOAT>", asked + unmatched))
+
+    expected = []
+    for pair, ts, vector in asked:
+        nearest = sorted((float(np.square(shape - vector).sum()), at(i)) for i, shape in enumerate(shapes[pair]))
+        expected += [(pair, ts, rank, *match) for rank, match in enumerate(nearest[:k], 1)]
+    assert fetch(ranked_matches(found), "pair", "ts", "rank", "distance", "window_start") == sorted(expected)
+    assert found.count() == len(asked + unmatched)
+    assert fetch(grown[0][1].where("levels > 0").select("pair").distinct()) == [("LONG",)]
+    assert fetch(walks[0][1].select("pair").distinct()) == [("LONG",)]
+    assert len(visits) == 2 and not any("axes" in visit[1].columns for visit in visits)

backtest_sweep: shuffle only what the pattern search needs

Symptom: The sweep shuffled 580 MB for 0.04 GB of candles, most of it in the neighbour search and much of that never used.
Evidence: On the large input all 500,242 match sets were reshuffled to meet 3,495 rival rows (167 MB), queries carried their axes into the cells (85 MB), and pairs that fit one cell were summarized four levels deep (43 MB for all trees).
Fix: A pair that fits one cell gets a tree of only its root, and its match sets skip the join with rivals. Axes are recomputed for the queries that go on to other cells instead of being shuffled. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1977 -> 2192 s, shuffle 6.30 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.58 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 7621 -> 5233 s, shuffle 40.41 -> 22.90 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.45 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 2444 -> 1338 s, shuffle 6.30 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.58 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -16,7 +16,7 @@ from tickloom.functions.numbers import double, snap_to_zero
 from tickloom.functions.times import DAY, iso_time, period_number
 from tickloom.operators.ordered import running
 from tickloom.operators.runs import OUTCOMES
-from tickloom.operators.shape_cells import CELL_ROWS, Cells, with_place
+from tickloom.operators.shape_cells import CELL_ROWS, ONLY_CELL, Cells, with_place
 from tickloom.operators.shape_kernels import search_cell
 from tickloom.session import checkpoint
 
@@ -79,16 +79,20 @@ class PatternIndex:
             work = partial(search_cell, k=self._k, point_in_time=point_in_time)
             return self._cells.visit(visitors, "ts", self._batch_rows, work, schema.toNullable())
 
-        placed = with_place(queries)
-        at_home = checkpoint(ask(self._cells.home(placed), [*placed.columns, "cell"]))
+        # The axes take more room than the vector, so they are worked out again rather than shuffled along.
+        housed = self._cells.home(with_place(queries)).drop("axes", "path")
+        at_home = checkpoint(ask(housed, housed.columns))
+        # Where a pair has no other cell, the match sets are final and need not be shuffled to meet any rivals.
+        final, provisional = at_home.where(f"cell = {ONLY_CELL}"), at_home.where(f"cell <> {ONLY_CELL}")
         radius = f"coalesce(get(matches, {self._k - 1}).distance, double('Infinity')) AS radius"
-        bounded = at_home.selectExpr(*placed.columns, "cell AS home", radius)
+        bounded = with_place(provisional.selectExpr(*_QUERY_KEY, "vector", "cell AS home", radius))
         travellers = self._cells.within(bounded, f"radius * {double(reach)}").where("cell <> home").drop("home")
         found = ask(travellers, _QUERY_KEY).where("size(matches) > 0")
         elsewhere = found.groupBy(_QUERY_KEY).agg(F.expr("flatten(collect_list(matches)) AS rivals"))
         best = F.expr(f"nvl2(rivals, slice(sort_array(concat(matches, rivals)), 1, {self._k}), matches) AS matches")
+        merged = provisional.join(elsewhere, _QUERY_KEY, "left").select(*carried, best)
         unmatched = self._cells.homeless(queries).select(*carried, nothing)
-        return at_home.join(elsewhere, _QUERY_KEY, "left").select(*carried, best).unionByName(unmatched)
+        return merged.unionByName(final.select(merged.columns)).unionByName(unmatched)
 
 
 def ranked_matches(match_sets: DataFrame) -> DataFrame:

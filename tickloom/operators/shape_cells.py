@@ -24,6 +24,8 @@ from tickloom.sources.folders import Folder
 from tickloom.sources.tables import no_rows
 
 CELL_ROWS = 16_000
+# The root of a tree, which is a cell only when it holds all of its pair's patterns.
+ONLY_CELL = 1
 # Keeps rounding in the lower bounds from ruling out a cell that holds an exact tie.
 BOUND_MARGIN = 1e-9
 # A scan of stored cells is told which ones to read while they are no more than this.
@@ -188,7 +190,8 @@ class Cells:
 
 def _measure(patterns: DataFrame, cell_rows: int) -> tuple[DataFrame, int, int]:
     """From one scan: the most ``levels`` of each pair's tree, the number of patterns, and their vectors' length."""
-    levels = f"int(least(greatest(ceil(log(4, n / {cell_rows})), 0) + {_SPARE_LEVELS}, {PATH_LEVELS})) AS levels"
+    deepest = f"least(ceil(log(4, n / {cell_rows})) + {_SPARE_LEVELS}, {PATH_LEVELS})"
+    levels = f"int(IF(n <= {cell_rows}, 0, {deepest})) AS levels"
     counted = patterns.groupBy("pair").agg(F.expr("count(*) AS n"), F.expr("max(array_size(vector)) AS dimensions"))
     pairs = lookup_table(counted)
     size, dimensions = pairs.selectExpr("coalesce(sum(n), 0)", "coalesce(max(dimensions), 0)").first()
